@@ -80,9 +80,8 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
         resting.append(state.where(F.col("target").isNull()))
         passing = state.where(F.col("target").isNotNull())
         previous, targets = targets, single_value(passing, F.count_distinct("target"))
-        # Once the targets stop shrinking they are the nodes on cycles. The stride must then
-        # still be long enough to have gone round the longest cycle that they could form.
-        if targets == 0 or (targets == previous and stride >= 2 * targets):
+        # Once the targets stop shrinking, they are exactly the nodes on cycles.
+        if targets == 0 or (targets == previous and 2 * _longest_cycle_seen(passing) < stride):
             break
         state = materialize(_pass_up(passing, stride))
         stride *= 2
@@ -121,9 +120,22 @@ def _pass_up(passing: DataFrame, stride: int) -> DataFrame:
     return _combine(union_all([kept, handed]))
 
 
+def _on_cycles(passing: DataFrame) -> DataFrame:
+    return matched(passing, passing.select(F.col("target").alias("node")))
+
+
+def _longest_cycle_seen(passing: DataFrame) -> int:
+    """The most nodes on cycles that agree on ``lowest``.
+
+    A part's lowest id reaches its cycle within half a stride and spreads along it for the other
+    half. So if this is under half a stride, every cycle has been gone round completely.
+    """
+    return single_value(_on_cycles(passing).groupBy("lowest").count(), F.max("count"))
+
+
 def _cycle_totals(nodes: DataFrame, passing: DataFrame) -> DataFrame:
     """Recount for nodes on cycles, whose ``lowest`` node id names their connected part."""
-    on_cycles = matched(passing, passing.select(F.col("target").alias("node")))
+    on_cycles = _on_cycles(passing)
     members = passing.select("node", "target").join(nodes.select("node", "marked"), "node")
     parts = (
         lookup(members, on_cycles.select(F.col("node").alias("target"), "lowest"), "target")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.logic import any_of
 from shelflife.operators.frames import fan_out, single_value, union_all
+from shelflife.operators.joins import lookup
 from shelflife.session import materialize
 from shelflife.sources.schemas import by_home
 from shelflife.sources.tables import Tables
@@ -61,13 +62,20 @@ def references(tables: Tables, links: Iterable[Link]) -> DataFrame:
     return union_all(
         tables.labelled(home)
         .where(any_of(record["applies"] for record in home_records))
-        .select(*ROW_KEY, fan_out(home_records))
+        .select(*ROW_KEY, *_as_columns(home_records))
         .where("applies")
         .drop("applies")
         for home, home_records in records.items()
     )
 
 
+def _as_columns(records: list[dict[str, Column | str]]) -> list[Column]:
+    """A table with one link is only projected, which lets Spark fold its constants and filters."""
+    if len(records) > 1:
+        return [fan_out(records)]
+    return [F.lit(value).alias(name) for name, value in records[0].items()]
+
+
 def as_parents(ledger: DataFrame) -> DataFrame:
     """A ledger under the column names by which :func:`references` point at it."""
     return ledger.withColumnsRenamed(dict(zip(ROW_KEY, PARENT_KEY)))
@@ -95,7 +103,7 @@ def owned_rows(
     while step:
         wanted = parents.where(F.col("table_name").isin(sorted({link.parent for link in step})))
         reached = references(tables, step).where(F.col("parent_id").isNotNull())
-        reached = reached.join(as_parents(wanted), PARENT_KEY)
+        reached = lookup(reached, as_parents(wanted), PARENT_KEY, "inner")
         type_agrees = F.coalesce("required_type", "object_type_id").eqNullSafe(
             F.col("object_type_id")
         )

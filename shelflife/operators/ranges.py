@@ -87,12 +87,13 @@ def flag_covered(rows: DataFrame, row_id: str, ranges: DataFrame, flag: str) ->
 def count_under_cutoffs(cutoffs: DataFrame, row_ids: DataFrame, name: str) -> DataFrame:
     """Add to each ``table_name`` and ``cutoff_id`` the number of its ``row_ids`` at or below it.
 
-    ``cutoffs`` is a summary with a fixed handful of rows; one pass over the ids serves them all.
+    ``cutoffs`` is a summary whose handful of rows is fixed by the code, not by the data, so it is
+    broadcast, and one pass over the ids serves them all without a shuffle.
     """
     cutoffs = materialize(cutoffs)
     key = ["table_name", "cutoff_id"]
     counts = (
-        row_ids.join(cutoffs.select(*key).distinct(), "table_name")
+        row_ids.join(F.broadcast(cutoffs.select(*key).distinct()), "table_name")
         .where(F.col("row_id") <= F.col("cutoff_id"))
         .groupBy(*key)
         .agg(F.count("*").alias(name))

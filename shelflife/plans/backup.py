@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelflife.errors import InputError, VerificationError
 from shelflife.functions.logic import translate
 from shelflife.functions.measures import total
-from shelflife.operators.frames import stacked, union_all
+from shelflife.operators.frames import single_value, stacked, union_all
 from shelflife.session import in_parallel, materialize
 from shelflife.sources.schemas import key_columns
 from shelflife.sources.tables import Export, Tables
@@ -18,23 +18,18 @@ from shelflife.sources.text_dump import TextDump
 
 PURGED_TABLES = ("reading", "contact", "tenant", "side_record", "invoice_detail", "sm_bill")
 
-# Texts at least as long as their SHA-256 in hex are compared by it, and so are never shuffled.
-_DIGEST_BYTES = 64
 
-
-def back_up(tables: Tables, folder: str, names: Sequence[str] = PURGED_TABLES) -> DataFrame:
-    """Dump tables as text, restore them and compare every value; return the figures per column.
+def back_up(tables: Tables, backup_folder: str, names: Sequence[str] = PURGED_TABLES) -> DataFrame:
+    """Dump tables as text, restore them and check every value; return the figures per column.
 
     The backup is marked complete only if no row is missing and no value has changed.
     """
-    return verify_backup(tables, TextDump.create(tables, names, folder))
+    return verify_backup(tables, TextDump.create(tables, names, backup_folder))
 
 
 def verify_backup(tables: Tables, dump: TextDump) -> DataFrame:
-    """Compare a dump with the tables it was made from, and mark it complete if they agree."""
-    report = materialize(
-        union_all(_compare(name, tables.table(name), dump.table(name)) for name in dump.manifest)
-    )
+    """Mark a dump complete if it agrees with the tables that it was made from, or else fail."""
+    report = compare_backup(tables, dump)
     dumped = translate("table_name", {name: entry["rows"] for name, entry in dump.manifest.items()})
     damage = report.where((F.col("mismatches") > 0) | (F.col("row_count") != dumped)).first()
     if damage is not None:
@@ -44,40 +39,70 @@ def verify_backup(tables: Tables, dump: TextDump) -> DataFrame:
     return report
 
 
-def restore_backup(spark: SparkSession, backup_folder: str, export_folder: str) -> Export:
-    """Turn a verified backup into a new export."""
-    dump, export = TextDump(spark, backup_folder), Export(spark, export_folder)
-    if not dump.is_complete():
-        raise InputError(f"the backup in {backup_folder} was never verified")
-    in_parallel(spark, lambda name: dump.table(name).write.parquet(export.path(name)), dump.manifest)
-    return export
+def compare_backup(tables: Tables, dump: TextDump) -> DataFrame:
+    """Profile each restored column and count the rows in which it differs from the source.
+
+    Joining a backup to its source would shuffle the whole database twice. Both are fingerprinted
+    instead, without a shuffle, and only a table whose fingerprints differ is joined row by row.
+    """
 
+    def compare(name: str) -> DataFrame:
+        source, restored = tables.table(name), dump.table(name)
+        profile = materialize(_profile(name, restored))
+        if profile.first().fingerprint == single_value(source, _fingerprint(source)):
+            return profile.withColumn("mismatches", F.lit(0).cast("bigint"))
+        mismatches = materialize(_mismatches(source, restored, key_columns(name)))
+        return profile.join(mismatches, "column_name").select(*profile.columns, "mismatches")
 
-def _compare(name: str, source: DataFrame, restored: DataFrame) -> DataFrame:
-    keys = key_columns(name)
-    texts = [column for column, kind in source.dtypes if kind == "string"]
+    return union_all(in_parallel(tables.spark, compare, dump.manifest)).drop("fingerprint")
+
+
+def restore_backup(spark: SparkSession, backup_folder: str, export_folder: str) -> DataFrame:
+    """Turn a verified backup into a new export, and return the size of its tables."""
+    dump = TextDump(spark, backup_folder)
+    if not dump.is_complete():
+        raise InputError(f"the backup in {backup_folder} was never verified")
+    export = Export.create(spark, export_folder)
+
+    def restore(name: str) -> None:
+        dump.table(name).write.parquet(export.path(name), compression="zstd")
+
+    in_parallel(spark, restore, dump.manifest)
+    return export.stored_sizes(dump.manifest)
+
+
+def _fingerprint(rows: DataFrame) -> Column:
+    """An order-free sum of 64-bit row hashes. The hash skips nulls, so they are flagged too."""
+    nulls = (F.isnull(column) for column in rows.columns)
+    return total(F.xxhash64(*rows.columns, *nulls).cast("decimal(28,0)"))
+
+
+def _profile(name: str, restored: DataFrame) -> DataFrame:
+    fingerprint, no_text = _fingerprint(restored), F.lit(None).cast("bigint")
+    return stacked(
+        restored,
+        (
+            {
+                "table_name": name,
+                "column_name": column,
+                "row_count": F.count("*"),
+                "null_count": F.count_if(F.isnull(column)),
+                "text_bytes": total(F.octet_length(column)) if kind == "string" else no_text,
+                "fingerprint": fingerprint,
+            }
+            for column, kind in restored.dtypes
+        ),
+    )
 
-    def comparable(column: str) -> Column:
-        if column not in texts:
-            return F.col(column)
-        is_long = F.octet_length(column) >= _DIGEST_BYTES
-        return F.when(is_long, F.sha2(column, 256)).otherwise(F.col(column)).alias(column)
 
-    values = F.struct(*map(comparable, source.columns))
-    lengths = (F.octet_length(column).alias(f"{column}_bytes") for column in texts)
-    pairs = restored.select(*keys, values.alias("restored"), *lengths).join(
+def _mismatches(source: DataFrame, restored: DataFrame, keys: list[str]) -> DataFrame:
+    values = F.struct(*source.columns)
+    pairs = restored.select(*keys, values.alias("restored")).join(
         source.select(*keys, values.alias("source")), keys, "full"
     )
 
     def figures(column: str) -> dict:
-        value = F.col(f"restored.{column}")
-        return {
-            "table_name": name,
-            "column_name": column,
-            "row_count": F.count("restored"),
-            "null_count": F.count("restored") - F.count(value),
-            "text_bytes": total(f"{column}_bytes") if column in texts else F.lit(None).cast("long"),
-            "mismatches": F.count_if(~value.eqNullSafe(F.col(f"source.{column}"))),
-        }
+        same = F.col("restored")[column].eqNullSafe(F.col("source")[column])
+        return {"column_name": column, "mismatches": F.count_if(~same)}
 
     return stacked(pairs, map(figures, source.columns))

@@ -20,8 +20,8 @@ from shelflife.operators.ranges import count_under_cutoffs
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import accounts, communities, readings
 from shelflife.rules.dictionary import DICTIONARY, table_sizes
-from shelflife.sources import files
-from shelflife.sources.cutoff_report import read_report, write_report
+from shelflife.session import materialize
+from shelflife.sources.cutoff_report import read_report, require_unused, write_report
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Warehouse
 
@@ -38,8 +38,7 @@ def identify_cutoffs(
     The reading cutoff is safe by construction. The contact cutoff is safe only if no recently
     updated contact lies under it; otherwise the report asks for review.
     """
-    if files.exists(tables.spark, report_path):
-        raise InputError(f"{report_path} exists already; a reviewed report is never replaced")
+    require_unused(tables.spark, report_path)
     tables.require("reading", "sm_usage", "contact", "side_record", "invoice_detail", DICTIONARY)
     stats = table_sizes(tables, PROFILED_TABLES).select(
         "table_name",
@@ -48,25 +47,37 @@ def identify_cutoffs(
         megabytes(F.col("index_bytes")).alias("index_mb"),
         megabytes(F.col("data_bytes") + F.col("index_bytes")).alias("total_mb"),
     )
-    cutoffs = _reading_cutoff(tables, policy).unionByName(_contact_cutoff(tables, policy))
-    write_report(report_path, policy.as_of, cutoffs, stats)
+    reading = materialize(_reading_cutoff(tables, policy))
+    under_cutoff = F.col("reading_id") < reading.select("cutoff_id").scalar()
+    deletable = readings.deletable_readings(tables, policy).where(under_cutoff)
+    reading = reading.withColumn("estimated_deletions", deletable.agg(F.count("*")).scalar())
+    found = _contact_cutoff(tables, policy).unionByName(reading)
+    write_report(report_path, policy.as_of, found, stats)
+    return read_report(tables.spark, report_path)
+
+
+def save_cutoffs(
+    tables: Tables,
+    report_path: str,
+    policy: Policy = DEFAULT_POLICY,
+    names: Sequence[str] = ("reading", "contact"),
+) -> DataFrame:
+    """Save only what the purges need of a cutoff report, from one narrow scan per table."""
+    finders = {"reading": _reading_cutoff, "contact": _contact_cutoff}
+    if not set(names) <= finders.keys():
+        raise InputError(f"only {' and '.join(finders)} have a cutoff in the report")
+    require_unused(tables.spark, report_path)
+    write_report(report_path, policy.as_of, union_all(finders[n](tables, policy) for n in names))
     return read_report(tables.spark, report_path)
 
 
 def _reading_cutoff(tables: Tables, policy: Policy) -> DataFrame:
-    cutoff, size = tables.table("reading").agg(readings.first_recent_id(policy), F.count("*")).first()
-    cutoff_id = F.lit(cutoff).cast("bigint")
-    return (
-        readings.deletable_readings(tables, policy)
-        .where(F.col("reading_id") < cutoff_id)
-        .agg(
-            F.lit("reading").alias("table_name"),
-            cutoff_id.alias("cutoff_id"),
-            moment(policy.reading_horizon).alias("cutoff_date"),
-            F.lit(size).cast("bigint").alias("total_rows"),
-            F.count("*").alias("estimated_deletions"),
-            F.lit(True).alias("is_safe"),
-        )
+    return tables.table("reading").agg(
+        F.lit("reading").alias("table_name"),
+        readings.first_recent_id(policy).alias("cutoff_id"),
+        moment(policy.reading_horizon).alias("cutoff_date"),
+        F.count("*").alias("total_rows"),
+        F.lit(True).alias("is_safe"),
     )
 
 

@@ -13,7 +13,7 @@ from shelflife.operators.links import owned_rows
 from shelflife.plans.backup import back_up
 from shelflife.plans.contacts import frozen_ledger, remove_once
 from shelflife.plans.cutoffs import identify_cutoffs
-from shelflife.plans.readings import id_link_candidates, id_link_ledger
+from shelflife.plans.readings import id_rule_ledger
 from shelflife.plans.removal import (
     as_ledger,
     enforce_limit,
@@ -111,7 +111,7 @@ def execute(
             if phase in phases:
                 rows, names = ledger.where(owners), cascade.tables
                 counts[phase] = remove_once(warehouse, f"{run}_{phase}", rows, names, confirm)
-    return union_all(rows.select(F.lit(phase).alias("phase"), "*") for phase, rows in counts.items())
+    return union_all(rows.select(F.lit(name).alias("phase"), "*") for name, rows in counts.items())
 
 
 def _reading_phase(
@@ -120,19 +120,17 @@ def _reading_phase(
     run = run_name("executed_readings", policy.reading_horizon)
     if warehouse.is_done(run):
         return logged_counts(warehouse, run)
-    chosen = id_link_ledger(warehouse, cutoff, policy).where(~F.col("billed_by_id"))
     with warehouse.change(confirm) as change:
-        ledger = change.append(run, chosen.drop("billed_by_id"))
+        ledger = change.append(run, id_rule_ledger(warehouse, cutoff, policy))
         change.finish(run)
-        return remove(change, run, ledger, ["reading"], id_link_candidates(cutoff, policy))
+        return remove(change, run, ledger, ["reading"])
 
 
-def _per_table(phases: DataFrame, confirmed: bool) -> DataFrame:
-    """Add the phases up. In a preview each starts from the full table, in a run from the last."""
+def _per_table(phases: DataFrame) -> DataFrame:
+    """Add the phases up. The first phase to touch a table saw it at its largest."""
     size, deleted = F.max(F.col("rows_deleted") + F.col("rows_retained")), F.sum("rows_deleted")
-    retained = F.min("rows_retained") if confirmed else size - deleted
     return phases.groupBy("table_name").agg(
-        deleted.alias("rows_deleted"), retained.alias("rows_retained")
+        deleted.alias("rows_deleted"), (size - deleted).alias("rows_retained")
     )
 
 
@@ -145,15 +143,20 @@ def guarded_execute(
     backup_folder: str | None = None,
     confirm: bool = False,
 ) -> DataFrame:
-    """Execute only after a preview within the deletion limit and, if asked, a verified backup."""
-    planned = _per_table(execute(warehouse, report_path, policy, target=target), confirmed=False)
+    """Purge readings and closed contacts, after checking the deletion limit and taking a backup.
+
+    A restart keeps the backup that its first start verified.
+    """
+    planned = _per_table(execute(warehouse, report_path, policy, target=target))
     if not confirm:
         return planned
     enforce_limit(planned, policy)
-    if backup_folder:
-        back_up(warehouse, backup_folder, EXECUTED_TABLES)
-    done = execute(warehouse, report_path, policy, target=target, confirm=True)
-    return _per_table(done, confirmed=True)
+    backed_up = f"{run_name('backup', policy.as_of)}/{backup_folder}"
+    if backup_folder and not warehouse.is_done(backed_up):
+        with warehouse.change() as change:
+            back_up(warehouse, backup_folder, EXECUTED_TABLES)
+            change.finish(backed_up)
+    return _per_table(execute(warehouse, report_path, policy, target=target, confirm=True))
 
 
 def full_cleanup(
@@ -164,7 +167,10 @@ def full_cleanup(
     *,
     confirm: bool = False,
 ) -> DataFrame:
-    """Identify the cutoffs, preview, check the limit, back up and purge, in one go."""
+    """Identify the cutoffs, preview, check the limit, back up and purge, in one go.
+
+    After a stop, go on with :func:`guarded_execute` and the saved report.
+    """
     identify_cutoffs(warehouse, report_path, policy)
     return guarded_execute(
         warehouse, report_path, policy, backup_folder=backup_folder, confirm=confirm

@@ -39,7 +39,7 @@ def purge_lines_with_holds(
     run = run_name("invoice_lines", policy.invoice_horizon)
     with warehouse.change(confirm) as change:
         ledger = change.append(run, as_ledger(unmatched(lines.where(candidates), held), LINES))
-        remove(change, run, ledger, [LINES], candidates)
+        remove(change, run, ledger, [LINES])
         held_lines = matched(lines, held).select("invoice_detail_id")
         change.require_none(
             held_lines.join(change.table(LINES), "invoice_detail_id", "left_anti"),
@@ -91,16 +91,26 @@ def purge_lines_by_due_date(
 def tier_lines(
     warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
 ) -> DataFrame:
-    """Keep the young lines live, move the middle-aged to a yearly archive and delete the rest."""
-    lines, tier, year = warehouse.table(LINES), rule.line_tier(policy), F.year(rule.line_date())
+    """Keep the young lines live, move the middle-aged to a yearly archive and delete the rest.
+
+    Lines that an earlier run archived are deleted from there once they are old enough.
+    """
+    lines, tier = warehouse.table(LINES), rule.line_tier(policy)
+    year = F.year(rule.line_date())
+    deleted = [lines.where(tier == "delete")]
     with warehouse.change(confirm) as change:
+        if warehouse.has(LINE_ARCHIVE):
+            archive = warehouse.table(LINE_ARCHIVE)
+            deleted.append(archive.where(tier == "delete"))
+            if deleted[-1].count():
+                change.replace(LINE_ARCHIVE, archive.where(tier != "delete"), {"line_year": year})
         change.append(LINE_ARCHIVE, lines.where(tier == "archive"), {"line_year": year})
         run = run_name("line_tiers", policy.horizon(policy.invoice_live_years))
         remove_where(change, run, [LINES], tier != "keep")
     tiers = {
         "keep": change.table(LINES),
         "archive": change.table(LINE_ARCHIVE),
-        "delete": lines.where(tier == "delete"),
+        "delete": union_all(deleted),
     }
     return (
         union_all(rows.withColumn("tier", F.lit(name)) for name, rows in tiers.items())

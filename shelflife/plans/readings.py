@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.dates import before, since
 from shelflife.functions.logic import holds
 from shelflife.functions.measures import total
 from shelflife.operators.frames import literal_rows, union_all
-from shelflife.operators.joins import lookup
+from shelflife.operators.joins import lookup, unmatched
 from shelflife.operators.ranges import range_bounds
 from shelflife.operators.scans import OrderedScan
 from shelflife.plans.batch_log import RANGES, BatchLog
@@ -58,7 +58,7 @@ def purge_by_range(
     with warehouse.change(confirm) as change:
         chosen = rule.deletable_readings(warehouse, policy).where(in_reach)
         ledger = change.append(run, as_ledger(chosen, "reading"))
-        remove(change, run, ledger, ["reading"], in_reach & rule.is_old(policy))
+        remove(change, run, ledger, ["reading"])
         visited = as_ledger(warehouse.table("reading").where(in_reach), "reading")
         bounds = range_bounds(F.col("row_id"), F.lit(position), F.lit(last_id), width)
         ranges = (
@@ -91,24 +91,13 @@ def resume_purge(
     )
 
 
-def _outcome_without_billing(cutoff: int | None, policy: Policy) -> Column:
-    return (
-        F.when(~holds(F.col("reading_id") <= F.lit(cutoff)), "above_cutoff")
-        .when(F.col("reading_date").isNull(), "undated")
-        .when(since("reading_date", policy.reading_horizon), "recent")
+def id_rule_ledger(tables: Tables, cutoff: int | None, policy: Policy) -> DataFrame:
+    """The readings within the cutoff that were read long ago and whose id is in no usage row."""
+    candidates = tables.table("reading").where(
+        (F.col("reading_id") <= F.lit(cutoff)) & before("reading_date", policy.reading_horizon)
     )
-
-
-def id_link_candidates(cutoff: int | None, policy: Policy) -> Column:
-    """The readings that the id rule removes unless billed: read long ago and within the cutoff."""
-    return (F.col("reading_id") <= F.lit(cutoff)) & before("reading_date", policy.reading_horizon)
-
-
-def id_link_ledger(tables: Tables, cutoff: int | None, policy: Policy) -> DataFrame:
-    """The id rule's candidates, with whether each is ``billed_by_id``."""
-    candidates = tables.table("reading").where(id_link_candidates(cutoff, policy))
-    judged = rule.with_billed_by_id(candidates, tables.table("sm_usage"))
-    return as_ledger(judged, "reading", "billed_by_id")
+    billed = tables.table("sm_usage").select("reading_id")
+    return as_ledger(unmatched(candidates, billed), "reading")
 
 
 def purge_by_id_link(
@@ -121,18 +110,19 @@ def purge_by_id_link(
     """Purge readings by when they were read and their id in billing; count every outcome."""
     cutoff = read_cutoff(warehouse.spark, report_path, "reading", policy.reading_horizon)
     run = run_name("readings_by_id_link", policy.reading_horizon)
-    out_of_reach = (
-        warehouse.labelled("reading")
-        .select("row_id", _outcome_without_billing(cutoff, policy).alias("outcome"))
-        .dropna(subset="outcome")
+    spared_as = (
+        F.when(~holds(F.col("reading_id") <= F.lit(cutoff)), "above_cutoff")
+        .when(F.col("reading_date").isNull(), "undated")
+        .when(since("reading_date", policy.reading_horizon), "recent")
     )
-    billed = F.col("billed_by_id")
+    readings = warehouse.labelled("reading").select("row_id", spared_as.alias("outcome"))
     with warehouse.change(confirm) as change:
-        judged = change.append(run, id_link_ledger(warehouse, cutoff, policy))
-        remove(change, run, judged.where(~billed), ["reading"], id_link_candidates(cutoff, policy))
-    judged = judged.select("row_id", F.when(billed, "billed").otherwise("deleted").alias("outcome"))
+        ledger = change.append(run, id_rule_ledger(warehouse, cutoff, policy))
+        remove(change, run, ledger, ["reading"])
+    by_billing = F.when(F.col("table_name").isNull(), "billed").otherwise("deleted")
+    candidates = readings.where("outcome IS NULL").join(ledger, "row_id", "left")
     return (
-        out_of_reach.unionByName(judged)
+        union_all([readings.dropna(), candidates.withColumn("outcome", by_billing)])
         .groupBy("outcome")
         .agg(
             F.count("*").alias("readings"),
@@ -167,7 +157,7 @@ def monthly_cleanup(
     )
     with warehouse.change(confirm) as change:
         ledger = change.append(run, as_ledger(chosen, "reading", "billed_later"))
-        entry = remove(change, run, ledger, ["reading"], rule.is_old(policy)).select(
+        entry = remove(change, run, ledger, ["reading"]).select(
             F.lit(run_date).alias("run_date"),
             F.lit(policy.reading_horizon.date()).alias("cutoff_date"),
             F.col("rows_deleted").alias("records_deleted"),
@@ -202,7 +192,7 @@ def archive_and_purge(
             staged.join(archive, "reading_id", "left_anti"), "a staged reading is not archived"
         )
         run = run_name("archived_readings", policy.reading_horizon)
-        remove(change, run, as_ledger(staged, "reading"), ["reading"], rule.is_old(policy))
+        remove(change, run, as_ledger(staged, "reading"), ["reading"])
         archived = archive.join(staged, "reading_id", "left_semi")
         return _rows_by_import_year(readings, archived, change.table("reading"), "APPLIED")
 
@@ -234,7 +224,7 @@ def restore_from_archive(
         change.append("reading", missing)
         merged = change.table("reading")
         copies = (
-            union_all([live.select("reading_id"), merged.select("reading_id", F.lit(1).alias("kept"))])
+            union_all([live, merged.withColumn("kept", F.lit(True))])
             .groupBy("reading_id")
             .agg(F.count("kept").alias("copies"))
         )

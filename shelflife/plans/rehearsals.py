@@ -33,11 +33,11 @@ from shelflife.sources.tables import Export
 from shelflife.sources.warehouse import Warehouse
 
 
-def warehouse_with_report(spark: SparkSession, folder: str) -> tuple[Warehouse, str]:
-    """A throwaway warehouse and the path of a fresh cutoff report for it."""
+def _with_cutoffs(spark: SparkSession, folder: str, *names: str) -> tuple[Warehouse, str]:
+    """A throwaway warehouse and the path of a fresh report with the named tables' cutoffs."""
     warehouse = Warehouse.temporary(spark, folder)
     report_path = f"{warehouse.folder}/cutoff_report.json"
-    cutoffs.identify_cutoffs(warehouse, report_path)
+    cutoffs.save_cutoffs(warehouse, report_path, names=names)
     return warehouse, report_path
 
 
@@ -71,17 +71,20 @@ def upsert_cutoff_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def dry_run_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Identify the cutoffs, then count what the reading and account purges would remove."""
-    return execution.dry_run(*warehouse_with_report(spark, folder))
+    return execution.dry_run(*_with_cutoffs(spark, folder, "reading"))
 
 
 def purge_all_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Identify the cutoffs, execute all three phases and list the tables that lost rows."""
-    counts = execution.execute(*warehouse_with_report(spark, folder), confirm=True)
+    counts = execution.execute(*_with_cutoffs(spark, folder, "reading", "contact"), confirm=True)
     return counts.where(F.col("rows_deleted") > 0).drop("rows_retained")
 
 
 def full_cleanup(spark: SparkSession, folder: str) -> DataFrame:
-    """Go from identification through preview and verified backup to the purge."""
+    """Go from identification through preview and verified backup to the purge.
+
+    The deletion limit is lifted, so that the figures also show what a refused purge would do.
+    """
     warehouse = Warehouse.temporary(spark, folder)
     report_path, backup_folder = f"{warehouse.folder}/report.json", f"{warehouse.folder}/backup"
     unlimited = replace(DEFAULT_POLICY, max_deletion_percent=100)
@@ -90,18 +93,18 @@ def full_cleanup(spark: SparkSession, folder: str) -> DataFrame:
 
 def purge_readings_by_range(spark: SparkSession, folder: str) -> DataFrame:
     """Purge readings from the first id to the cutoff, with a log of its own."""
-    warehouse, report_path = warehouse_with_report(spark, folder)
+    warehouse, report_path = _with_cutoffs(spark, folder, "reading")
     return readings.purge_by_range(warehouse, report_path, log_table="range_log", confirm=True)
 
 
 def resume_reading_purge(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the reading purge that the export's log has begun."""
-    return readings.resume_purge(*warehouse_with_report(spark, folder), confirm=True)
+    return readings.resume_purge(*_with_cutoffs(spark, folder, "reading"), confirm=True)
 
 
 def purge_readings_by_id_link(spark: SparkSession, folder: str) -> DataFrame:
     """Purge readings by when they were read and by their id in billing."""
-    return readings.purge_by_id_link(*warehouse_with_report(spark, folder), confirm=True)
+    return readings.purge_by_id_link(*_with_cutoffs(spark, folder, "reading"), confirm=True)
 
 
 def monthly_reading_cleanup(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,12 +221,12 @@ def load_text_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backup_and_verify(spark: SparkSession, folder: str) -> DataFrame:
-    """Dump the tables that purges touch, restore them and compare every value."""
+    """Dump the tables that purges touch, restore them and check every value."""
     return backup.back_up(Export(spark, folder), scratch_folder(spark, "backup"))
 
 
 def reclaimed_storage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Execute all three phases, compact the purged tables and measure the space gained."""
-    warehouse, report_path = warehouse_with_report(spark, folder)
+    warehouse, report_path = _with_cutoffs(spark, folder, "reading", "contact")
     execution.execute(warehouse, report_path, confirm=True)
     return storage.reclaim_storage(warehouse, execution.EXECUTED_TABLES)

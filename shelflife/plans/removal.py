@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.errors import LimitExceeded
-from shelflife.functions.logic import holds, translate
+from shelflife.functions.logic import holds
 from shelflife.functions.measures import exceeds_percent
-from shelflife.operators.frames import literal_rows, union_all
+from shelflife.operators.frames import literal_rows, single_value, union_all
 from shelflife.operators.links import ROW_KEY
 from shelflife.policy import Policy
 from shelflife.session import in_parallel
-from shelflife.sources.schemas import SIDE_RECORD, by_home, id_column
+from shelflife.sources.schemas import by_home, home_of, id_column
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Change
 
+logger = logging.getLogger(__name__)
+
 PURGE_LOG = "purge_log"
 COUNTS = ("table_name", "rows_deleted", "rows_retained")
 
@@ -58,50 +61,46 @@ def enforce_limit(counts: DataFrame, policy: Policy) -> None:
         )
 
 
-def remove(
-    change: Change,
-    run: str,
-    ledger: DataFrame,
-    names: Sequence[str],
-    candidates: Column | None = None,
-) -> DataFrame:
-    """Remove a ledger's rows from the named tables and kinds, and return the counts per name.
+def remove(change: Change, run: str, ledger: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Remove a stored ledger's rows from the named tables and kinds; return the counts per name.
 
-    Each stored table is rewritten once. Rows of other kinds, and rows outside ``candidates`` if
-    the caller knows such a condition, are copied without taking part in the join.
+    Each stored table is rewritten once, and only if it loses rows. Ids rise with time, so the
+    chosen rows usually span a small part of a table; the rest is copied without being shuffled.
     """
     before = change.warehouse
     ledger = ledger.where(F.col("table_name").isin(*names)).select(*ROW_KEY)
+    if not change.confirmed:
+        for home in by_home(names):
+            spared = before.labelled(home).join(ledger, ROW_KEY, "left_anti")
+            change.replace(home, spared.drop(*ROW_KEY))
+        return preview(before, ledger, names)
+    at_risk = _spans(ledger)
 
-    def retained(home: str, members: list[str]) -> DataFrame:
+    def retained(home: str) -> DataFrame:
         rows = before.labelled(home)
-        at_risk = F.lit(True) if candidates is None else holds(candidates)
-        if home == SIDE_RECORD:
-            at_risk &= F.col("source_table").isin(members)
-        spared = rows.where(at_risk).join(ledger, ROW_KEY, "left_anti")
-        return rows.where(~at_risk).unionByName(spared).drop(*ROW_KEY)
+        spared = rows.where(at_risk[home]).join(ledger, ROW_KEY, "left_anti")
+        return rows.where(~at_risk[home]).unionByName(spared)
 
-    elapsed_ms = _rewrite(change, names, retained)
-    if not change.confirmed:
-        return preview(before, ledger, names)
-    rows = _before_and_after(change, lambda tables: tables.row_ids(names))
-    rows = rows.join(ledger.withColumn("chosen", F.lit(True)), ROW_KEY, "left")
-    return _verify_and_log(change, run, rows, elapsed_ms)
+    def chosen(tables: Tables) -> Iterator[DataFrame]:
+        for home, span in at_risk.items():
+            yield tables.labelled(home).where(span).join(ledger, ROW_KEY, "left_semi")
+
+    return _rewrite(change, run, names, at_risk.keys(), retained, chosen)
 
 
 def remove_where(change: Change, run: str, names: Sequence[str], condition: Column) -> DataFrame:
     """Like :func:`remove` for one table, or some kinds, where a row's own columns decide."""
-    before = change.warehouse
-    chosen = holds(condition) & F.col("table_name").isin(*names)
-    elapsed_ms = _rewrite(
-        change, names, lambda home, _: before.labelled(home).where(~chosen).drop(*ROW_KEY)
-    )
+    before, home = change.warehouse, home_of(names[0])
+    goes = holds(condition) & F.col("table_name").isin(*names)
+    retained = before.labelled(home).where(~goes)
+
+    def chosen(tables: Tables) -> Iterator[DataFrame]:
+        yield tables.labelled(home).where(goes)
+
     if not change.confirmed:
-        return preview(before, before.labelled(*names).where(chosen), names)
-    rows = _before_and_after(
-        change, lambda tables: tables.labelled(*names).select("table_name", chosen.alias("chosen"))
-    )
-    return _verify_and_log(change, run, rows, elapsed_ms)
+        change.replace(home, retained.drop(*ROW_KEY))
+        return preview(before, union_all(chosen(before)), names)
+    return _rewrite(change, run, names, [home], lambda _: retained, chosen)
 
 
 def logged_counts(tables: Tables, run: str) -> DataFrame:
@@ -109,42 +108,55 @@ def logged_counts(tables: Tables, run: str) -> DataFrame:
     return tables.table(PURGE_LOG).where(F.col("run") == run).select(*COUNTS)
 
 
-def _rewrite(
-    change: Change, names: Sequence[str], retained: Callable[[str, list[str]], DataFrame]
-) -> dict[str, int]:
-    """Write the retained tables side by side; return how long each name's table took."""
-    homes = by_home(names)
-
-    def write(home: str) -> dict[str, int]:
-        started = time.monotonic()
-        change.replace(home, retained(home, homes[home]))
-        return dict.fromkeys(homes[home], round(1000 * (time.monotonic() - started)))
-
-    timings = in_parallel(change.spark, write, homes)
-    return {name: elapsed for timing in timings for name, elapsed in timing.items()}
-
-
-def _before_and_after(change: Change, read: Callable[[Tables], DataFrame]) -> DataFrame:
-    versions = ((change.warehouse, False), (change, True))
-    return union_all(read(each).withColumn("written", F.lit(written)) for each, written in versions)
+def _spans(ledger: DataFrame) -> dict[str, Column]:
+    """For each stored table that loses rows, a condition that covers them and reaches the scan."""
+    extents = ledger.groupBy("table_name").agg(F.min("row_id"), F.max("row_id"))
+    ids = {name: ends for name, *ends in single_value(extents, F.collect_list(F.struct("*")))}
+    spans = {}
+    for home, members in by_home(sorted(ids)).items():
+        ends = [end for name in members for end in ids[name]]
+        in_range = F.col("row_id").between(min(ends), max(ends))
+        spans[home] = F.col("table_name").isin(members) & in_range
+    return spans
 
 
-def _verify_and_log(
-    change: Change, run: str, rows: DataFrame, elapsed_ms: dict[str, int]
+def _rewrite(
+    change: Change,
+    run: str,
+    names: Sequence[str],
+    homes: Collection[str],
+    retained: Callable[[str], DataFrame],
+    chosen: Callable[[Tables], Iterator[DataFrame]],
 ) -> DataFrame:
-    written, chosen = F.col("written"), F.col("chosen")
-    names = literal_rows(change.spark, [(name,) for name in elapsed_ms], "table_name string")
+    """Write the retained tables side by side, then count them against the input and log that."""
+
+    def write(home: str) -> int:
+        started = time.monotonic()
+        change.replace(home, retained(home).drop(*ROW_KEY))
+        logger.info("%s: wrote the retained rows of %s", run, home)
+        return round(1000 * (time.monotonic() - started))
+
+    elapsed_ms = dict(zip(homes, in_parallel(change.spark, write, homes)))
+    parts = {
+        "rows_before": [change.warehouse.row_ids(names)],
+        "rows_deleted": chosen(change.warehouse),
+        "rows_retained": [change.row_ids(names)],
+        "survivors": chosen(change),
+    }
+    tagged = [
+        rows.select("table_name", F.lit(part).alias("part"))
+        for part, frames in parts.items()
+        for rows in frames
+    ]
+    timings = [(name, elapsed_ms.get(home_of(name), 0)) for name in names]
     balance = (
-        union_all([rows, names])
+        union_all([*tagged, literal_rows(change.spark, timings, "table_name string, ms bigint")])
         .groupBy(F.lit(run).alias("run"), "table_name")
         .agg(
-            F.count_if(~written).alias("rows_before"),
-            F.count_if(~written & chosen).alias("rows_deleted"),
-            F.count_if(written).alias("rows_retained"),
-            F.count_if(written & chosen).alias("survivors"),
+            *(F.count_if(F.col("part") == part).alias(part) for part in parts),
+            F.localtimestamp().alias("finished_at"),
+            F.max("ms").alias("execution_time_ms"),
         )
-        .withColumn("finished_at", F.localtimestamp())
-        .withColumn("execution_time_ms", translate("table_name", elapsed_ms))
     )
     logged = change.append(PURGE_LOG, balance)
     change.require_none(

@@ -15,7 +15,7 @@ from shelflife.operators.links import ROW_KEY
 from shelflife.plans.removal import remove, remove_where, run_name
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules.cascades import CONTACT_DETAILS, EMAIL_CONTENT
-from shelflife.sources.schemas import CONTACT_TYPE
+from shelflife.sources.schemas import CONTACT_TYPE, TABLES
 from shelflife.sources.warehouse import Warehouse
 
 ORPHAN_COUNTS = "orphan_counts"
@@ -71,11 +71,11 @@ def purge_email_attachments(
     )
     expired = holds(before("email_date", horizon))
     with warehouse.change(confirm) as change:
-        dated = change.append(run, dated)
-        remove(change, run, dated.where(expired), EMAIL_CONTENT)
+        remove(change, run, change.append(run, dated.where(expired)), EMAIL_CONTENT)
     return (
         rekeyed(dated, ["email_id"])
-        .groupBy(F.col("table_name").alias("source_table"), F.year("email_date").alias("email_year"))
+        .withColumnRenamed("table_name", "source_table")
+        .groupBy("source_table", F.year("email_date").alias("email_year"))
         .agg(
             F.count_if(expired).alias("rows_deleted"),
             F.count_if(~expired).alias("rows_retained"),
@@ -90,8 +90,8 @@ def purge_side_tables(
 ) -> DataFrame:
     """Remove the rows of each kind in ``policy.side_table_years`` that are past its own horizon."""
     horizons = {kind: policy.horizon(years) for kind, years in policy.side_table_years.items()}
-    if not horizons:
-        raise InputError("the policy names no side tables")
+    if not horizons or horizons.keys() & TABLES.keys():
+        raise InputError("side_table_years must name one or more kinds of side_record")
     expired = holds(
         any_of(
             (F.col("source_table") == kind) & before("record_date", horizon)

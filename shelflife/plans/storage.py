@@ -23,7 +23,9 @@ def _file_lengths(spark: SparkSession, paths: list[str]) -> DataFrame:
     return reader.load(paths).select("length")
 
 
-def compact(warehouse: Warehouse, names: Sequence[str], file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(
+    warehouse: Warehouse, names: Sequence[str], file_bytes: int = TARGET_FILE_BYTES
+) -> None:
     """Rewrite tables as evenly sized files in id order.
 
     A purge leaves the oldest files nearly empty, and a join can scatter the rows. Sorted files
@@ -33,8 +35,9 @@ def compact(warehouse: Warehouse, names: Sequence[str], file_bytes: int = TARGET
 
         def rewrite(name: str) -> None:
             rows, keys = warehouse.table(name), key_columns(name)
-            stored = single_value(_file_lengths(change.spark, warehouse.paths(name)), total("length"))
-            spread = rows.repartitionByRange(max(1, math.ceil(stored / file_bytes)), *keys)
+            lengths = _file_lengths(change.spark, warehouse.paths(name))
+            file_count = max(1, math.ceil(single_value(lengths, total("length")) / file_bytes))
+            spread = rows.repartitionByRange(file_count, *keys)
             change.replace(name, spread.sortWithinPartitions(*keys))
             change.require_size(name, rows)
 

@@ -51,13 +51,16 @@ class Policy:
     @classmethod
     def from_toml(cls, path: str) -> Policy:
         """Read a policy file. Unknown settings are refused, as a typo could shorten retention."""
-        with open(path, "rb") as handle:
-            settings = tomllib.load(handle)
+        try:
+            with open(path, "rb") as handle:
+                settings = tomllib.load(handle)
+            if "as_of" in settings:
+                settings["as_of"] = datetime.fromisoformat(str(settings["as_of"]))
+        except (OSError, ValueError) as error:
+            raise InputError(f"cannot read the policy {path}: {error}") from error
         unknown = sorted(settings.keys() - {known.name for known in fields(cls)})
         if unknown:
             raise InputError(f"unknown settings in {path}: {', '.join(unknown)}")
-        if "as_of" in settings:
-            settings["as_of"] = datetime.fromisoformat(str(settings["as_of"]))
         return cls(**settings)
 
     def on(self, day: date) -> Policy:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.operators.joins import flag_matches
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import accounts as rule
 from shelflife.sources.warehouse import open_tables
@@ -56,8 +55,10 @@ def account_rule_conflicts(
     residents = rule.tenancy_history(tables, policy).select(
         "contact_id", (F.col("other_tenancies") > 0).alias("has_live_tenancy")
     )
-    for flag, choose in (("is_inactive", rule.inactive_contacts), ("is_stale", rule.stale_accounts)):
-        residents = flag_matches(residents, choose(tables, policy).select("contact_id"), flag)
+    rules = {"is_inactive": rule.inactive_contacts, "is_stale": rule.stale_accounts}
+    for flag, choose in rules.items():
+        chosen = choose(tables, policy).select("contact_id", F.lit(True).alias(flag))
+        residents = residents.join(chosen, "contact_id", "left").fillna(False, [flag])
     clear = F.col("is_inactive") & F.col("is_stale") & ~F.col("has_live_tenancy")
     return residents.where(F.col("is_inactive") | F.col("is_stale")).select(
         "contact_id",

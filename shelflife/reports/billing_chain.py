@@ -247,11 +247,12 @@ def undatable_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Count the lines that reach no bill, by the first table that their chain fails to reach."""
     tables = open_tables(spark, folder)
     lines = tables.labelled(LINES).withColumn("has_line", F.lit(True))
+    links = lines.select("invoice_detail_id", "invoice_id", "has_line")
     subscriptions = (
         tables.labelled(SUBSCRIPTION_LINES)
         .groupBy("table_name", "invoice_detail_id")
         .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
-        .join(lines.select("invoice_detail_id", "invoice_id", "has_line"), "invoice_detail_id", "left")
+        .join(links, "invoice_detail_id", "left")
     )
     chains = (
         union_all([subscriptions, lines.withColumn("lines", F.lit(1))])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.measures import total_if
 from shelflife.operators.frames import literal_rows
+from shelflife.operators.joins import rekeyed
 from shelflife.operators.links import (
     PARENT_KEY,
     ROW_KEY,
@@ -81,10 +82,13 @@ def cascade_integrity_check(
     tables = open_tables(spark, folder)
     retired = tables.table("contact").where(is_retired(policy))
     removed = owned_rows(tables, retired, cascade.links, materialize).select(*ROW_KEY)
-    return (
+    stranded = (
         references(tables, ALL_REFERENCES)
-        .join(as_parents(removed), PARENT_KEY)
+        .join(as_parents(removed), PARENT_KEY, "left_semi")
         .join(removed, ROW_KEY, "left_anti")
+    )
+    return (
+        rekeyed(stranded, ["parent_id"])
         .withColumnRenamed("table_name", "child_table")
         .groupBy(*_EDGE)
         .agg(

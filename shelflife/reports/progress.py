@@ -70,7 +70,7 @@ def completion_estimate(
 
 
 def deletion_log_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the logged ranges into unbroken stretches, showing the gaps that no restart revisits."""
+    """Merge the logged ranges into unbroken stretches, showing gaps that no restart revisits."""
     ranges = _log(open_tables(spark, folder)).select(
         "table_name",
         F.col("batch_start_id").alias("start_id"),
@@ -93,7 +93,8 @@ def unusual_deletion_batches(spark: SparkSession, folder: str, sigmas: float = 3
         return F.struct(count.alias("count"), summed.alias("sum"), spread.alias("spread"))
 
     def score(column: str, usual: str) -> Column:
-        excess = F.col(column).cast("decimal(10,0)") * F.col(f"{usual}.count") - F.col(f"{usual}.sum")
+        value = F.col(column).cast("decimal(10,0)")
+        excess = value * F.col(f"{usual}.count") - F.col(f"{usual}.sum")
         return F.try_divide(excess.cast("double"), F.col(f"{usual}.spread"))
 
     usual = log.groupBy("table_name").agg(

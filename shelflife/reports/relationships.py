@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,7 +107,7 @@ def link_table_census(spark: SparkSession, folder: str) -> DataFrame:
             {"distinct_parents": "parent_id", "distinct_contacts": "contact_id"},
         ),
     ]
-    return union_all(
+    census = union_all(
         rows.agg(
             F.lit(name).alias("relationship"),
             F.count("*").alias("row_count"),
@@ -114,7 +116,10 @@ def link_table_census(spark: SparkSession, folder: str) -> DataFrame:
             F.max("row_id").alias("max_id"),
         )
         for name, rows, ends in relationships
-    ).select("relationship", "row_count", "distinct_parents", "distinct_contacts", "min_id", "max_id")
+    )
+    return census.select(
+        "relationship", "row_count", "distinct_parents", "distinct_contacts", "min_id", "max_id"
+    )
 
 
 def contact_dependency_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,20 +146,19 @@ def retired_contact_dependents(
     spark: SparkSession,
     folder: str,
     policy: Policy = DEFAULT_POLICY,
-    contacts: DataFrame | None = None,
+    contact_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Count per table the rows that hang directly on the retired contacts.
 
-    Pass ``contacts``, a frame with ``contact_id``, to size up any other selection instead.
+    With ``contact_ids``, it sizes up those particular contacts instead, retired or not.
     """
     tables = open_tables(spark, folder)
-    if contacts is None:
-        contacts = tables.table("contact").where(is_retired(policy))
+    wanted = F.col("contact_id").isin(*contact_ids) if contact_ids else is_retired(policy)
     per_contact = (
         references(tables, _CONTACT_LINKS)
         .groupBy("table_name", F.col("parent_id").alias("contact_id"))
         .count()
-        .join(contacts.select("contact_id").distinct(), "contact_id")
+        .join(tables.table("contact").where(wanted).select("contact_id"), "contact_id")
     )
     links = [(child, link.column) for link in _CONTACT_LINKS for child in link.children]
     per_table = per_contact.groupBy("table_name").agg(

@@ -36,6 +36,7 @@ def declared_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 def polymorphic_table_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """List the tables with ``object_id`` and ``object_type_id``, a pair that no key protects."""
     column = F.col("column_name")
+    has_pair = F.bool_or(column == "object_id") & F.bool_or(column == "object_type_id")
     return (
         open_tables(spark, folder)
         .table(DICTIONARY)
@@ -43,7 +44,7 @@ def polymorphic_table_discovery(spark: SparkSession, folder: str) -> DataFrame:
         .agg(
             joined_names(F.when(column.endswith("_id"), column)).alias("id_columns"),
             F.count("referenced_table_name").alias("declared_keys"),
-            (F.bool_or(column == "object_id") & F.bool_or(column == "object_type_id")).alias("pair"),
+            has_pair.alias("pair"),
         )
         .where("pair")
         .drop("pair")

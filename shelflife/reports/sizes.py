@@ -15,6 +15,7 @@ def table_size_report(spark: SparkSession, folder: str) -> DataFrame:
     """Show the rows and the estimated data and index size of every table, and their ``TOTAL``."""
     tables = open_tables(spark, folder)
     names = [name for name in TABLES if name != DICTIONARY and tables.has(name)]
+    tables.require(DICTIONARY, *names)
     figures = ("row_count", "data_bytes", "index_bytes")
     size, is_total = F.col("data_bytes") + F.col("index_bytes"), F.col("table_name").isNull()
     size_of_all_tables = F.max(F.when(is_total, size)).over(Window.partitionBy())

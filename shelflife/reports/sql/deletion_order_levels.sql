@@ -6,7 +6,8 @@ WITH RECURSIVE base AS (
 ), reach AS (
     FROM edges UNION SELECT r.a, e.b FROM reach r JOIN edges e ON e.a = r.b
 ), grouped AS (
-    SELECT table_name, least(table_name, min(mutual.b)) AS group_name, count(mutual.b) > 0 AS in_cycle
+    SELECT table_name, least(table_name, min(mutual.b)) AS group_name,
+           count(mutual.b) > 0 AS in_cycle
     FROM base
     LEFT JOIN (FROM reach INTERSECT SELECT b, a FROM reach) mutual ON mutual.a = table_name
     GROUP BY 1

@@ -1,6 +1,7 @@
 -- uses: dated_line, row_width
 SELECT retention_years, category, n AS line_count,
-       ((n * 20000 + total) // nullif(2 * total, 0) * 0.01)::DECIMAL(5,2) AS percentage, total_amount,
+       ((n * 20000 + total) // nullif(2 * total, 0) * 0.01)::DECIMAL(5,2) AS percentage,
+       total_amount,
        n * coalesce((SELECT width FROM row_width WHERE table_name = 'invoice_detail'), 0) / 1048576
            AS estimated_mb
 FROM (SELECT retention_years, category, count(invoice_detail_id) AS n,

@@ -38,18 +38,27 @@ def _by_table(rows: DataFrame) -> Column:
     return F.map_from_entries(F.sort_array(F.collect_list(F.struct("table_name", figures))))
 
 
-def write_report(path: str, as_of: datetime, cutoffs: DataFrame, table_stats: DataFrame) -> None:
-    """Save two summaries, each with one row per ``table_name``, as one nested JSON document.
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Refuse a path that is taken, since the report there may have been reviewed and approved."""
+    if files.exists(spark, path):
+        raise InputError(f"{path} exists already, and a report is never replaced")
+
+
+def write_report(
+    path: str, as_of: datetime, cutoffs: DataFrame, stats: DataFrame | None = None
+) -> None:
+    """Save summaries that have one row per ``table_name`` as one nested JSON document.
 
     Everything is computed before the file is created, so a failure leaves no report.
     """
+    table_stats = F.lit(None) if stats is None else stats.agg(_by_table(stats)).scalar()
     report = cutoffs.agg(
         _by_table(cutoffs).alias("cutoffs"), F.bool_and("is_safe").alias("is_safe")
     ).select(
         F.localtimestamp().alias("generated_at"),
         moment(as_of).alias("as_of"),
         "cutoffs",
-        table_stats.agg(_by_table(table_stats)).scalar().alias("table_stats"),
+        table_stats.alias("table_stats"),
         F.when(F.col("is_safe"), "SAFE").otherwise("REQUIRES_REVIEW").alias("safety_status"),
     )
     document = report.select(F.to_json(F.struct("*"), _JSON_OPTIONS)).first()[0]
@@ -82,7 +91,7 @@ def read_cutoff(spark: SparkSession, path: str, table: str, horizon: datetime) -
     if len(reports) != 1:
         raise InputError(f"{path} must hold exactly one cutoff report")
     nested = (reports[0].cutoffs or {}).get(table)
-    if nested is None:
+    if nested is None or all(value is None for value in nested):
         flat = reports[0][f"{table}_cutoff"]
         if flat is None:
             raise InputError(f"the cutoff report {path} has no cutoff for {table}")

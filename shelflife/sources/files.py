@@ -58,6 +58,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any missing parents."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new, uniquely named folder that is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

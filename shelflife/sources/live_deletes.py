@@ -6,7 +6,7 @@ Spark's JDBC writer can only insert, so tasks use a Python DB-API connection ins
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -61,11 +61,12 @@ class LiveDatabase:
             .agg(F.sort_array(F.collect_list("row_id")).alias("row_ids"))
         )
 
-    def delete(self, run: str, batches: DataFrame) -> DataFrame:
+    def delete(self, run: str, batches: DataFrame, guards: Mapping[str, str]) -> DataFrame:
         """A frame that deletes the batches when it is computed, with one row per transaction.
 
         A batch and its log row commit together. A task that is run again finds the log row and
         reports the recorded count, so lost executors neither repeat nor miscount a batch.
+        ``guards`` holds, per table, a SQL condition that a row must still meet to be deleted.
         """
         connect, marker, pause_seconds = self.connect, self.placeholder, self.pause_seconds
 
@@ -79,8 +80,8 @@ class LiveDatabase:
             if logged := cursor.fetchall():
                 return logged[0][0], False
             started = time.monotonic()
-            listed = ", ".join([marker] * len(ids))
-            cursor.execute(f"DELETE FROM {table} WHERE {table}_id IN ({listed})", ids)
+            listed, guard = ", ".join([marker] * len(ids)), guards.get(table, "1 = 1")
+            cursor.execute(f"DELETE FROM {table} WHERE {table}_id IN ({listed}) AND {guard}", ids)
             deleted, elapsed_ms = cursor.rowcount, round(1000 * (time.monotonic() - started))
             cursor.execute(
                 "INSERT INTO purge_transaction_log (run, table_name, batch_start_id, batch_end_id,"

@@ -80,8 +80,18 @@ class Export(Tables):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
+        if not files.exists(spark, self.folder):
+            raise InputError(f"there is no export at {self.folder}")
         self._opened: dict[str, DataFrame] = {}
 
+    @classmethod
+    def create(cls, spark: SparkSession, folder: str) -> Export:
+        """An export without tables yet, for a job to fill."""
+        if files.list_names(spark, folder):
+            raise InputError(f"{folder} is not empty; an export needs a folder of its own")
+        files.create_folder(spark, folder)
+        return cls(spark, folder)
+
     def path(self, name: str) -> str:
         """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
@@ -99,6 +109,8 @@ class Export(Tables):
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table's files, present and future, as a stream with the declared schema."""
+        if files.list_names(self.spark, self.path(name)):
+            self.require(name)
         reader = self.spark.readStream.schema(schema_of(name))
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         pattern = f"{self.folder}/{{{name}.parquet}}"

@@ -18,6 +18,12 @@ from shelflife.sources.tables import Tables
 
 _MANIFEST = "manifest.json"
 _COMPLETE = "COMPLETE"
+_WRITE_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "zlib.compress.level": "BEST_SPEED",
+    # A gzip file is read by one task, so files are kept small enough to restore in parallel.
+    "maxRecordsPerFile": "1000000",
+}
 
 
 class TextDump(Tables):
@@ -35,11 +41,12 @@ class TextDump(Tables):
         cls, tables: Tables, names: Sequence[str], folder: str, compression: str = "gzip"
     ) -> TextDump:
         """Write one new folder per table, then a manifest with their schemas and row counts."""
+        if files.list_names(tables.spark, folder):
+            raise InputError(f"{folder} is not empty; a dump needs a folder of its own")
 
         def dump(name: str) -> dict:
             rows = tables.table(name)
-            writer = rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-            writer.json(f"{folder}/{name}", compression=compression)
+            rows.write.options(**_WRITE_OPTIONS).json(f"{folder}/{name}", compression=compression)
             return {"schema": rows.schema.toNullable().toDDL(), "rows": rows.count()}
 
         manifest = dict(zip(names, in_parallel(tables.spark, dump, names)))

@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflife.errors import ConcurrentChange, InputError, VerificationError
 from shelflife.session import scratch_folder
@@ -46,11 +47,7 @@ class Warehouse(Tables):
         if given and given != export:
             raise InputError(f"{folder} was started from {export}, not from {given}")
         self.export = Export(spark, export)
-        self._number: int = manifest.get("number", 0)
-        self._steps: dict[str, int] = manifest.get("steps", {})
-        self._versions = {
-            name: _Version(**version) for name, version in manifest.get("tables", {}).items()
-        }
+        self._adopt(manifest)
 
     @classmethod
     def temporary(cls, spark: SparkSession, export_folder: str) -> Warehouse:
@@ -73,7 +70,8 @@ class Warehouse(Tables):
     def superseded(self) -> list[str]:
         """Folders left by earlier versions and stopped runs, for an operator to remove.
 
-        Purged rows are recoverable from them, and still take up space, until that is done.
+        Purged rows are recoverable from them, and still take up space, until that is done. Ask
+        while no job is running, since the folders of an unpublished change are listed too.
         """
         current = {path for name in self._versions for path in self.paths(name)}
         stored = (
@@ -98,35 +96,46 @@ class Warehouse(Tables):
         if confirm:
             self._publish(change)
 
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.folder}/{_MANIFESTS}/{number:010d}.json"
+
     def _latest_manifest(self) -> dict:
         names = files.list_names(self.spark, f"{self.folder}/{_MANIFESTS}")
         if not names:
             return {}
         return json.loads(files.read_text(self.spark, f"{self.folder}/{_MANIFESTS}/{names[-1]}"))
 
+    def _adopt(self, manifest: dict) -> None:
+        self._number: int = manifest.get("number", 0)
+        self._steps: dict[str, int] = manifest.get("steps", {})
+        self._versions = {
+            name: _Version(**version) for name, version in manifest.get("tables", {}).items()
+        }
+
     def _read(self, version: _Version) -> DataFrame:
         reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.folder}/{folder}" for folder in version.folders))
 
     def _publish(self, change: Change) -> None:
+        """Jobs that write different tables, such as a purge and a stream, may run side by side."""
         with self._lock:
+            if files.exists(self.spark, self._manifest_path(self._number + 1)):
+                self._adopt(self._latest_manifest())
             if any(self._versions.get(name) != change._base.get(name) for name in change._written):
                 raise ConcurrentChange(f"another job changed the same tables in {self.folder}")
-            number = self._number + 1
             versions = {**self._versions, **change._written}
-            steps = {**self._steps, **change._steps}
             manifest = {
-                "number": number,
+                "number": self._number + 1,
                 "export": self.export.folder,
-                "steps": steps,
+                "steps": {**self._steps, **change._steps},
                 "tables": {name: version._asdict() for name, version in versions.items()},
             }
-            path = f"{self.folder}/{_MANIFESTS}/{number:010d}.json"
+            path = self._manifest_path(manifest["number"])
             try:
                 files.create_text(self.spark, path, json.dumps(manifest, indent=1))
             except FileExistsError as error:
-                raise ConcurrentChange(f"another job published to {self.folder}") from error
-            self._number, self._versions, self._steps = number, versions, steps
+                raise ConcurrentChange(f"another job has just published {path}") from error
+            self._adopt(manifest)
 
 
 class Change(Tables):
@@ -186,8 +195,12 @@ class Change(Tables):
 
     def require_none(self, offenders: DataFrame, problem: str) -> None:
         """Abandon the change if a check on the written data finds any row."""
-        if self.confirmed and (example := offenders.first()) is not None:
-            raise VerificationError(f"{problem}: {example.asDict()}")
+        if not self.confirmed:
+            return
+        # Unlike first(), an aggregate looks at all partitions at once instead of in waves.
+        count, example = offenders.agg(F.count("*"), F.first(F.to_json(F.struct("*")))).first()
+        if count:
+            raise VerificationError(f"{problem} ({count} in all), for example {example}")
 
     def require_size(self, name: str, source: DataFrame) -> None:
         """Abandon the change unless a written table has as many rows as its source."""

@@ -100,15 +100,18 @@ def _account_updates(export: Export, files_per_batch: int) -> DataFrame:
     )
 
 
-def account_activity(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each account's stored activity, and the time until which it must therefore be retained."""
-    period = F.make_ym_interval(F.lit(policy.account_years))
-    return _ACCOUNTS.read(tables).withColumn("retain_until", F.col("last_activity") + period)
+def account_activity(policy: Policy = DEFAULT_POLICY) -> Monitor:
+    """The job that tracks each account's activity, and so the time until which it is retained."""
+
+    def read(tables: Tables) -> DataFrame:
+        period = F.make_ym_interval(F.lit(policy.account_years))
+        return _ACCOUNTS.read(tables).withColumn("retain_until", F.col("last_activity") + period)
+
+    return Monitor("account_activity", _account_updates, _ACCOUNTS.upsert, read)
 
 
 DELETION_RATE = Monitor("deletion_rate", _hour_updates, _HOURS.upsert, _HOURS.read)
 READING_CUTOFFS = Monitor("reading_cutoffs", _day_updates, _DAYS.upsert, reading_calendar)
-ACCOUNT_ACTIVITY = Monitor("account_activity", _account_updates, _ACCOUNTS.upsert, account_activity)
 
 
 def stream_deletion_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +124,8 @@ def stream_reading_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     return READING_CUTOFFS.replay(spark, folder)
 
 
-def stream_account_activity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_account_activity(
+    spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Stream invoices, postings, notes and emails into each account's earliest deletion date."""
-    return ACCOUNT_ACTIVITY.replay(spark, folder)
+    return account_activity(policy).replay(spark, folder)

@@ -7,6 +7,9 @@ as tables, to which a batch only appends, and only the meters that it touches ar
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,6 @@ from shelflife.operators.frames import union_all
 from shelflife.operators.joins import matched, rekeyed, unmatched
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules.readings import billing_key, is_old
-from shelflife.session import materialize
 from shelflife.sources.tables import Export, Tables
 from shelflife.sources.warehouse import Change
 from shelflife.streaming.sink import KeyedTable, Monitor, compaction_due
@@ -43,28 +45,42 @@ class _Backlog:
         return union_all([readings.select("*", billing_key()).select(*_READING), usage])
 
     def store(self, change: Change, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, change.spark)
-        is_usage = F.col("reading_id").isNull()
-        used_now = batch.where(is_usage).select("billing_key")
-        # Stored tables are filtered by the batch, so a small batch scans but never shuffles them.
+        """Record a batch's guids and readings, and bring the units that it affects up to date."""
         billed = change.table_or_empty(self.billed, "billing_key string")
-        used_before = materialize(matched(billed, batch.select("billing_key")))
-        first_used = change.append(self.billed, unmatched(used_now.distinct(), used_before))
+        # Stored tables are filtered by the batch, so a small batch scans but never shuffles them.
+        with _cached(batch), _cached(matched(billed, batch.select("billing_key"))) as used_before:
+            touched = self._enter(change, batch, used_before)
+        self.units.upsert(change, _sum_up(change.table(self.entries), touched), batch_id)
+        if compaction_due(batch_id):
+            change.replace(self.billed, change.table(self.billed))
+            change.replace(self.entries, _net(change.table(self.entries)).where("NOT withdrawn"))
 
+    def read(self, tables: Tables) -> DataFrame:
+        """The units that have a backlog."""
+        return self.units.read(tables).where(F.col("deletable_readings") > 0)
+
+    def _enter(self, change: Change, batch: DataFrame, used_before: DataFrame) -> DataFrame:
+        """Append new readings and withdrawals. A guid is first used once, so none is doubled."""
+        is_usage = F.col("reading_id").isNull()
+        used_now = batch.where(is_usage).select("billing_key").distinct()
+        first_used = change.append(self.billed, unmatched(used_now, used_before))
         added = unmatched(batch.where(~is_usage), used_before.unionByName(first_used))
         withdrawn = matched(change.table_or_empty(self.entries, _ENTRY_SCHEMA), first_used)
         news = [
             added.withColumn("withdrawn", F.lit(False)),
             withdrawn.withColumn("withdrawn", F.lit(True)),
         ]
-        touched = change.append(self.entries, union_all(news)).select("logical_unit_id")
-        self.units.upsert(change, _sum_up(change.table(self.entries), touched), batch_id)
-        if compaction_due(batch_id):
-            change.replace(self.billed, change.table(self.billed))
-            change.replace(self.entries, _net(change.table(self.entries)).where("NOT withdrawn"))
+        return change.append(self.entries, union_all(news)).select("logical_unit_id")
 
-    def read(self, tables: Tables) -> DataFrame:
-        return self.units.read(tables).where(F.col("deletable_readings") > 0)
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for several uses. Counting them lets the joins that follow see their true size."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def _net(entries: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class Monitor:
-    """A streaming job: the updates it derives, how it stores a batch, and how to read the result."""
+    """A streaming job: the updates it derives, how it stores a batch and how it reads them back."""
 
     name: str
     updates: Callable[[Export, int], DataFrame]

@@ -49,8 +49,8 @@ def assert_matches(frame: DataFrame, statement: str, folder: str) -> None:
     """Require the same column names, types and rows."""
     with connect(folder) as connection:
         result = connection.sql(statement)
-        types = [str(kind).lower() for kind in result.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)]
+        types = (str(kind).lower() for kind in result.types)
+        columns = list(zip(result.columns, (_SPARK_TYPES.get(kind, kind) for kind in types)))
         expected = in_order(result.fetchall())
     assert frame.dtypes == columns
     actual = rows_of(frame)
