@@ -21,6 +21,7 @@ from shelflife.catalog import REHEARSALS, REPORTS
 from shelflife.errors import InputError, RetentionError
 from shelflife.operators.frames import literal_rows
 from shelflife.plans import (
+    audit,
     backup,
     contacts,
     copy_table,
@@ -106,6 +107,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "load-text-dates": loading.load_text_dates,
     "backup": backup.back_up,
     "restore-backup": backup.restore_backup,
+    "audit": audit.audit_purges,
     "reclaim-storage": storage.reclaim_storage,
     "superseded": superseded,
     "extract": source_database.extract,

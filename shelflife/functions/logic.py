@@ -20,8 +20,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def translate(column: str, values: Mapping[str, object]) -> Column:
-    """Look a text column up in a fixed mapping; null for a text that it lacks."""
+def translate(column: str, values: Mapping) -> Column:
+    """Look a column up in a fixed mapping; null for a value that it lacks."""
     entries = [F.lit(item) for entry in values.items() for item in entry]
     return F.create_map(*entries)[F.col(column)]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,11 @@ def megabytes(size_bytes: Column) -> Column:
     return F.round(size_bytes.cast("decimal(19,0)") / MEGABYTE, 2).cast("decimal(22,2)")
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row's values. ``xxhash64`` skips nulls, so they are flagged as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def joined_names(name: Column | str) -> Column:
     """The distinct table or column names of a group, sorted and comma-separated; null if none."""
     names = F.sort_array(F.collect_set(name))

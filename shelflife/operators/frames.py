@@ -30,6 +30,14 @@ def single_value(rows: DataFrame, aggregate: Column) -> Any:
     return rows.agg(aggregate).first()[0]
 
 
+def pinned(summary: DataFrame) -> DataFrame:
+    """Compute a summary once and keep it as a local relation, so that reusing it costs nothing.
+
+    Only for frames whose number of rows is fixed by the code, such as one row per purged table.
+    """
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+
+
 def _record_array(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.array(
         *(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in records)

@@ -19,8 +19,9 @@ from shelflife.session import materialize
 from shelflife.sources.schemas import by_home
 from shelflife.sources.tables import Tables
 
-ROW_KEY = ["table_name", "row_id"]
-PARENT_KEY = ["parent_table", "parent_id"]
+# Ids come first: a join's sort is fast only on its first key, and names hardly tell rows apart.
+ROW_KEY = ["row_id", "table_name"]
+PARENT_KEY = ["parent_id", "parent_table"]
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,8 @@ def owned_rows(
     ``store`` may write each level so that the next one starts from it.
     """
     ownership = ["contact_id", "object_type_id"]
+    if "object_type_id" not in owners.columns:
+        owners = owners.withColumn("object_type_id", F.lit(None).cast("int"))
     parents = owners.select(
         F.lit("contact").alias("table_name"), F.col("contact_id").alias("row_id"), *ownership
     )
@@ -130,4 +133,7 @@ def closure(tables: Tables, start: DataFrame, links: Sequence[Link]) -> DataFram
             .distinct()
         )
         found.append(materialize(children.join(union_all(found), ROW_KEY, "left_anti")))
-    return union_all(rows.withColumn("depth", F.lit(depth)) for depth, rows in enumerate(found))
+    return union_all(
+        rows.select("table_name", "row_id", F.lit(depth).alias("depth"))
+        for depth, rows in enumerate(found)
+    )

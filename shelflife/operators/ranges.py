@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.logic import holds
-from shelflife.operators.frames import fan_out, union_all
-from shelflife.operators.joins import lookup
+from shelflife.operators.frames import fan_out, pinned, union_all
 from shelflife.operators.scans import OrderedScan
-from shelflife.session import materialize
 
 
 def range_bounds(row_id: Column, position: Column, last_id: Column, width: int) -> list[Column]:
@@ -87,15 +85,13 @@ def flag_covered(rows: DataFrame, row_id: str, ranges: DataFrame, flag: str) ->
 def count_under_cutoffs(cutoffs: DataFrame, row_ids: DataFrame, name: str) -> DataFrame:
     """Add to each ``table_name`` and ``cutoff_id`` the number of its ``row_ids`` at or below it.
 
-    ``cutoffs`` is a summary whose handful of rows is fixed by the code, not by the data, so it is
-    broadcast, and one pass over the ids serves them all without a shuffle.
+    ``cutoffs`` is a summary whose handful of rows is fixed by the code, not by the data. Its ids
+    become literals, so one pass over ``row_ids`` serves them all without a join.
     """
-    cutoffs = materialize(cutoffs)
-    key = ["table_name", "cutoff_id"]
-    counts = (
-        row_ids.join(F.broadcast(cutoffs.select(*key).distinct()), "table_name")
-        .where(F.col("row_id") <= F.col("cutoff_id"))
-        .groupBy(*key)
-        .agg(F.count("*").alias(name))
-    )
-    return lookup(cutoffs, counts, key).select(*cutoffs.columns, name).fillna(0, [name])
+    cutoffs = pinned(cutoffs)
+    table, row_id = F.col("table_name"), F.col("row_id")
+    bounds = [(row.table_name, F.lit(row.cutoff_id)) for row in cutoffs.collect()]
+    counts = F.array(*(F.count_if((table == t) & (row_id <= top)) for t, top in bounds))
+    is_own = F.array(*((table == t) & F.col("cutoff_id").eqNullSafe(top) for t, top in bounds))
+    own_place = F.array_position(is_own, True).cast("int")
+    return cutoffs.withColumn(name, F.element_at(row_ids.agg(counts).scalar(), own_place))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelflife.errors import InputError, VerificationError
 from shelflife.functions.logic import translate
-from shelflife.functions.measures import total
-from shelflife.operators.frames import single_value, stacked, union_all
-from shelflife.session import in_parallel, materialize
+from shelflife.functions.measures import row_hash, total
+from shelflife.operators.frames import pinned, single_value, stacked, union_all
+from shelflife.session import in_parallel
 from shelflife.sources.schemas import key_columns
 from shelflife.sources.tables import Export, Tables
 from shelflife.sources.text_dump import TextDump
@@ -48,10 +48,10 @@ def compare_backup(tables: Tables, dump: TextDump) -> DataFrame:
 
     def compare(name: str) -> DataFrame:
         source, restored = tables.table(name), dump.table(name)
-        profile = materialize(_profile(name, restored))
+        profile = pinned(_profile(name, restored))
         if profile.first().fingerprint == single_value(source, _fingerprint(source)):
             return profile.withColumn("mismatches", F.lit(0).cast("bigint"))
-        mismatches = materialize(_mismatches(source, restored, key_columns(name)))
+        mismatches = pinned(_mismatches(source, restored, key_columns(name)))
         return profile.join(mismatches, "column_name").select(*profile.columns, "mismatches")
 
     return union_all(in_parallel(tables.spark, compare, dump.manifest)).drop("fingerprint")
@@ -72,9 +72,8 @@ def restore_backup(spark: SparkSession, backup_folder: str, export_folder: str)
 
 
 def _fingerprint(rows: DataFrame) -> Column:
-    """An order-free sum of 64-bit row hashes. The hash skips nulls, so they are flagged too."""
-    nulls = (F.isnull(column) for column in rows.columns)
-    return total(F.xxhash64(*rows.columns, *nulls).cast("decimal(28,0)"))
+    """A sum of row hashes, which does not depend on the order of the rows."""
+    return total(row_hash(rows.columns).cast("decimal(28,0)"))
 
 
 def _profile(name: str, restored: DataFrame) -> DataFrame:

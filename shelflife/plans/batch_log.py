@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.measures import total
-from shelflife.session import materialize
+from shelflife.functions.measures import total_if
 from shelflife.sources.schemas import DELETION_LOG, TABLES
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Change
@@ -18,33 +17,35 @@ RANGES = "table_name string, batch_start_id bigint, batch_end_id bigint, records
 
 
 class BatchLog:
-    """A log with the columns of ``deletion_log``, as it stood when a run began."""
+    """A log with the columns of ``deletion_log``, as it stood when a run on some tables began.
 
-    def __init__(self, tables: Tables, name: str = DELETION_LOG) -> None:
-        self.name = name
-        self.rows = tables.table_or_empty(name, TABLES[DELETION_LOG])
-        self._started = time.monotonic()
+    ``positions`` holds the highest id that each table's purge had reached, 0 if it had not begun,
+    and ``deleted_so_far`` the rows that the log counted for all of them.
+    """
 
-    def positions(self, names: Sequence[str]) -> dict[str, int]:
-        """The highest id that each table's purge has reached, 0 if it has not begun."""
-        ends = (F.when(F.col("table_name") == name, F.col("batch_end_id")) for name in names)
-        reached = self.rows.agg(*map(F.max, ends)).first()
-        return {name: position or 0 for name, position in zip(names, reached)}
+    def __init__(self, tables: Tables, names: Sequence[str], log_table: str = DELETION_LOG) -> None:
+        self._log_table = log_table
+        self._started = time.monotonic()
+        table = F.col("table_name")
+        ends = (F.max(F.when(table == name, F.col("batch_end_id"))) for name in names)
+        figures = tables.table_or_empty(log_table, TABLES[DELETION_LOG]).agg(
+            F.max("log_id"), total_if(table.isin(*names), "records_deleted"), *ends
+        )
+        self._last_id, self.deleted_so_far, *reached = (figure or 0 for figure in figures.first())
+        self.positions = dict(zip(names, reached))
 
-    def append(self, change: Change, ranges: DataFrame) -> DataFrame:
-        """Log ranges under new ids, in the same change as their removal, and return them.
+    def append(self, change: Change, ranges: DataFrame, counts: DataFrame) -> DataFrame:
+        """Log ranges under new ids, in the change that removed their rows, and return them.
 
         All ranges are purged in one parallel pass, so each is given a share of the run's
-        duration in proportion to the rows that it lost.
+        duration: its part of all the rows deleted, which ``counts`` gives per table.
         """
         if not change.confirmed:
             return ranges
-        ranges = materialize(ranges)
-        last_id = self.rows.agg(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
-        share = F.try_divide("records_deleted", ranges.agg(total("records_deleted")).scalar())
+        share = F.try_divide("records_deleted", counts.agg(F.sum("rows_deleted")).scalar())
         elapsed_ms = 1000 * (time.monotonic() - self._started)
         entries = ranges.select(
-            (last_id + 1 + F.monotonically_increasing_id()).alias("log_id"),
+            (F.monotonically_increasing_id() + self._last_id + 1).alias("log_id"),
             "table_name",
             "batch_start_id",
             "batch_end_id",
@@ -52,5 +53,5 @@ class BatchLog:
             F.localtimestamp().alias("deleted_at"),
             F.coalesce(F.ceil(share * elapsed_ms), F.lit(0)).cast("int").alias("execution_time_ms"),
         )
-        logged = change.append(self.name, entries).select(*ranges.columns)
+        logged = change.append(self._log_table, entries).select(*ranges.columns)
         return logged.withColumn("records_deleted", F.col("records_deleted").cast("bigint"))

@@ -1,15 +1,8 @@
-"""Purging contacts together with the rows that hang on them.
-
-Each purge first stores its ledger: the chosen contacts and every row they own, judged on the
-untouched tables. Removal works from that ledger only, so removing tenancies cannot save their
-contact, and removing emails cannot strand their attachments. All tables are then published in one
-step, and a stop never leaves a contact half removed.
-"""
+"""Purging accounts and communities together with the rows that hang on them."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +11,14 @@ from shelflife.errors import InputError
 from shelflife.functions.logic import translate
 from shelflife.operators.frames import literal_rows, single_value
 from shelflife.operators.joins import matched
-from shelflife.operators.links import ROW_KEY, owned_rows
 from shelflife.operators.ranges import range_bounds
 from shelflife.plans.batch_log import RANGES, BatchLog
-from shelflife.plans.removal import logged_counts, preview, remove, run_name
+from shelflife.plans.cascade_run import CascadeRun
+from shelflife.plans.removal import remove, run_name
 from shelflife.plans.staging import stage_stale_accounts
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import cascades
 from shelflife.rules.accounts import inactive_contacts
-from shelflife.rules.cascades import Cascade
 from shelflife.rules.communities import closed_contacts, held_units, is_community
 from shelflife.rules.dictionary import object_types
 from shelflife.sources.schemas import CONTACT_TYPE, TENANT_TYPE
@@ -35,49 +27,14 @@ from shelflife.sources.warehouse import Change, Warehouse
 logger = logging.getLogger(__name__)
 
 
-def frozen_ledger(
-    warehouse: Warehouse, run: str, choose: Callable[[], DataFrame], cascade: Cascade, confirm: bool
-) -> DataFrame:
-    """The stored ledger of a run. Only the run's first start calls ``choose`` for the contacts."""
-    if warehouse.has(run):
-        return warehouse.table(run)
-    with warehouse.change(confirm) as change:
-        return owned_rows(warehouse, choose(), cascade.links, lambda rows: change.append(run, rows))
-
-
-def remove_once(
-    warehouse: Warehouse,
-    run: str,
-    ledger: DataFrame,
-    names: Sequence[str],
-    confirm: bool,
-    check: Callable[[Change], None] | None = None,
-) -> DataFrame:
-    """Remove a ledger from those named tables that the run has not finished; count them all."""
-    pending = [name for name in names if not warehouse.is_done(f"{run}/{name}")]
-    if pending and not confirm:
-        return preview(warehouse, ledger, pending)
-    if pending:
-        with warehouse.change() as change:
-            remove(change, run, ledger, pending)
-            if check:
-                check(change)
-            for name in pending:
-                change.finish(f"{run}/{name}")
-    return logged_counts(warehouse, run).where(F.col("table_name").isin(*names))
-
-
-def _numbered(counts: DataFrame, cascade: Cascade, label: str) -> DataFrame:
-    return counts.select(translate("table_name", cascade.step_of).alias(label), "*")
-
-
-def _inactive_ledger(warehouse: Warehouse, policy: Policy, confirm: bool) -> tuple[str, DataFrame]:
-    run = run_name("inactive_accounts", policy.account_horizon)
-
-    def choose() -> DataFrame:
-        return inactive_contacts(warehouse, policy)
-
-    return run, frozen_ledger(warehouse, run, choose, cascades.INACTIVE_ACCOUNT, confirm)
+def _inactive_run(warehouse: Warehouse, policy: Policy, confirm: bool) -> CascadeRun:
+    return CascadeRun(
+        warehouse,
+        run_name("inactive_accounts", policy.account_horizon),
+        cascades.INACTIVE_ACCOUNT,
+        lambda: inactive_contacts(warehouse, policy),
+        confirm,
+    )
 
 
 def purge_inactive_accounts(
@@ -91,12 +48,11 @@ def purge_inactive_accounts(
 
     ``only`` limits the run to one of those tables; later runs take the others.
     """
-    cascade = cascades.INACTIVE_ACCOUNT
-    if only is not None and only not in cascade.tables:
-        raise InputError(f"{only} is not one of {', '.join(cascade.tables)}")
-    run, ledger = _inactive_ledger(warehouse, policy, confirm)
-    counts = remove_once(warehouse, run, ledger, [only] if only else cascade.tables, confirm)
-    return _numbered(counts, cascade, "delete_order")
+    known = cascades.INACTIVE_ACCOUNT.tables
+    if only is not None and only not in known:
+        raise InputError(f"{only} is not one of {', '.join(known)}")
+    run = _inactive_run(warehouse, policy, confirm)
+    return run.with_steps(run.remove([only] if only else known), "delete_order")
 
 
 def resume_account_purge(
@@ -110,43 +66,36 @@ def resume_account_purge(
 
     Positions and ranges are in contact ids. Returns the ranges that lost rows, as logged.
     """
-    log = BatchLog(warehouse)
-    run, ledger = _inactive_ledger(warehouse, policy, confirm)
-    positions = {
-        name: position
-        for name, position in log.positions(cascades.INACTIVE_ACCOUNT.tables).items()
-        if not warehouse.is_done(f"{run}/{name}")
-    }
-    nothing = literal_rows(warehouse.spark, [], RANGES)
-    if not positions:
-        return nothing
-    owner, position = F.col("contact_id"), translate("table_name", positions)
-    last_owner, touched = ledger.agg(
-        F.max(owner), F.collect_set(F.when(owner > position, F.col("table_name")))
-    ).first()
-    if not touched:
-        return nothing
-    remaining = ledger.where(owner > position)
-    bounds = range_bounds(owner, position, F.lit(last_owner), width)
-    ranges = remaining.groupBy("table_name", *bounds).agg(F.count("*").alias("records_deleted"))
+    names = cascades.INACTIVE_ACCOUNT.tables
+    log = BatchLog(warehouse, names)
+    run = _inactive_run(warehouse, policy, confirm)
+    owner, position = F.col("contact_id"), translate("table_name", log.positions)
+    remaining = run.rows_left(names, owner > position)
+    if confirm and remaining.isEmpty():
+        return literal_rows(warehouse.spark, [], RANGES)
+    bounds = range_bounds(owner, position, run.ledger.agg(F.max(owner)).scalar(), width)
+    ranges = (
+        remaining.select("table_name", *bounds)
+        .groupBy("table_name", "batch_start_id", "batch_end_id")
+        .agg(F.count("*").alias("records_deleted"))
+    )
     with warehouse.change(confirm) as change:
-        remove(change, f"{run}_resumed", remaining, sorted(touched))
-        return log.append(change, ranges)
+        counts = remove(change, f"{run.name}_resumed", remaining, names)
+        return log.append(change, ranges, counts)
 
 
 def purge_staged_accounts(
     warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
 ) -> DataFrame:
     """Stage the stale accounts, then remove them with their mail, payments, invoices and bills."""
-    run, cascade = run_name("stale_accounts", policy.account_horizon), cascades.STALE_ACCOUNT
-
-    def choose() -> DataFrame:
-        staged = stage_stale_accounts(warehouse, policy, confirm=confirm)
-        return staged.withColumn("object_type_id", F.lit(None).cast("int"))
-
-    ledger = frozen_ledger(warehouse, run, choose, cascade, confirm)
-    counts = remove_once(warehouse, run, ledger, cascade.tables, confirm)
-    return _numbered(counts, cascade, "step_number")
+    run = CascadeRun(
+        warehouse,
+        run_name("stale_accounts", policy.account_horizon),
+        cascades.STALE_ACCOUNT,
+        lambda: stage_stale_accounts(warehouse, policy, confirm=confirm),
+        confirm,
+    )
+    return run.with_steps(run.remove(), "step_number")
 
 
 def require_held_contacts_kept(change: Change) -> None:
@@ -160,27 +109,29 @@ def purge_closed_communities(
     warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
 ) -> DataFrame:
     """Remove closed communities with their addresses, phones, notes and directly linked rows."""
-    run, cascade = run_name("closed_communities", policy.community_horizon), cascades.COMMUNITY
-
-    def choose() -> DataFrame:
-        return closed_contacts(warehouse, policy).where(is_community())
-
-    ledger = frozen_ledger(warehouse, run, choose, cascade, confirm)
-    return remove_once(warehouse, run, ledger, cascade.tables, confirm, require_held_contacts_kept)
+    run = CascadeRun(
+        warehouse,
+        run_name("closed_communities", policy.community_horizon),
+        cascades.COMMUNITY,
+        lambda: closed_contacts(warehouse, policy).where(is_community()),
+        confirm,
+    )
+    return run.remove(check=require_held_contacts_kept)
 
 
 def purge_tenant_contacts(
     warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
 ) -> DataFrame:
     """Remove inactive residents with their details, mail and links; return the audit trail."""
-    run, cascade = run_name("tenant_contacts", policy.account_horizon), cascades.TENANT_CONTACT
-
-    def choose() -> DataFrame:
-        return inactive_contacts(warehouse, policy).where(F.col("object_type_id") == TENANT_TYPE)
-
-    ledger = frozen_ledger(warehouse, run, choose, cascade, confirm)
-    remove_once(warehouse, run, ledger, cascade.tables, confirm)
-    return ledger.select(*ROW_KEY, "contact_id")
+    run = CascadeRun(
+        warehouse,
+        run_name("tenant_contacts", policy.account_horizon),
+        cascades.TENANT_CONTACT,
+        lambda: inactive_contacts(warehouse, policy).where(F.col("object_type_id") == TENANT_TYPE),
+        confirm,
+    )
+    run.remove()
+    return run.ledger.select("table_name", "row_id", "contact_id")
 
 
 def purge_contacts_by_level(
@@ -191,11 +142,11 @@ def purge_contacts_by_level(
     code = single_value(named_contact, F.min("object_type_id"))
     if code != CONTACT_TYPE:
         logger.warning("the object type named Contact is %s; using %s", code, CONTACT_TYPE)
-    run, cascade = run_name("contacts_by_level", policy.community_horizon), cascades.FIVE_LEVELS
-
-    def choose() -> DataFrame:
-        return closed_contacts(warehouse, policy)
-
-    ledger = frozen_ledger(warehouse, run, choose, cascade, confirm)
-    counts = remove_once(warehouse, run, ledger, cascade.tables, confirm)
-    return _numbered(counts, cascade, "delete_level")
+    run = CascadeRun(
+        warehouse,
+        run_name("contacts_by_level", policy.community_horizon),
+        cascades.FIVE_LEVELS,
+        lambda: closed_contacts(warehouse, policy),
+        confirm,
+    )
+    return run.with_steps(run.remove(), "delete_level")

@@ -14,13 +14,12 @@ from shelflife.errors import InputError
 from shelflife.functions.dates import before, moment
 from shelflife.functions.logic import holds, safety_status
 from shelflife.functions.measures import megabytes, percent
-from shelflife.operators.frames import single_value, union_all
+from shelflife.operators.frames import pinned, union_all
 from shelflife.operators.joins import matched
 from shelflife.operators.ranges import count_under_cutoffs
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import accounts, communities, readings
 from shelflife.rules.dictionary import DICTIONARY, table_sizes
-from shelflife.session import materialize
 from shelflife.sources.cutoff_report import read_report, require_unused, write_report
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Warehouse
@@ -47,8 +46,8 @@ def identify_cutoffs(
         megabytes(F.col("index_bytes")).alias("index_mb"),
         megabytes(F.col("data_bytes") + F.col("index_bytes")).alias("total_mb"),
     )
-    reading = materialize(_reading_cutoff(tables, policy))
-    under_cutoff = F.col("reading_id") < reading.select("cutoff_id").scalar()
+    reading = pinned(_reading_cutoff(tables, policy))
+    under_cutoff = F.col("reading_id") < F.lit(reading.first().cutoff_id)
     deletable = readings.deletable_readings(tables, policy).where(under_cutoff)
     reading = reading.withColumn("estimated_deletions", deletable.agg(F.count("*")).scalar())
     found = _contact_cutoff(tables, policy).unionByName(reading)
@@ -159,7 +158,7 @@ def _contact_review(tables: Tables, policy: Policy) -> DataFrame:
     )
     endangered = union_all(rows.withColumn("table_name", F.lit(name)) for name, *_, rows in rules)
     review = count_under_cutoffs(cutoffs, endangered, "recent_under_cutoff")
-    return review.withColumn("total_rows", F.lit(single_value(contacts, F.count("*"))))
+    return review.withColumn("total_rows", contacts.agg(F.count("*")).scalar())
 
 
 def update_cutoff_schedule(

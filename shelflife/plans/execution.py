@@ -11,7 +11,7 @@ from shelflife.functions.measures import exceeds_percent
 from shelflife.operators.frames import union_all
 from shelflife.operators.links import owned_rows
 from shelflife.plans.backup import back_up
-from shelflife.plans.contacts import frozen_ledger, remove_once
+from shelflife.plans.cascade_run import CascadeRun
 from shelflife.plans.cutoffs import identify_cutoffs
 from shelflife.plans.readings import id_rule_ledger
 from shelflife.plans.removal import (
@@ -98,19 +98,16 @@ def execute(
     if "reading" in cutoffs:
         counts["readings"] = _reading_phase(warehouse, cutoffs["reading"], policy, confirm)
     if "contact" in cutoffs:
-        run = run_name("closed_contacts", policy.community_horizon)
-
-        def choose() -> DataFrame:
-            return closed_up_to(warehouse, cutoffs["contact"], policy)
-
-        ledger = frozen_ledger(warehouse, run, choose, ANY_CONTACT, confirm)
-        for phase, owners, cascade in (
-            ("communities", is_community(), COMMUNITY),
-            ("others", ~holds(is_community()), ANY_CONTACT),
-        ):
-            if phase in phases:
-                rows, names = ledger.where(owners), cascade.tables
-                counts[phase] = remove_once(warehouse, f"{run}_{phase}", rows, names, confirm)
+        run = CascadeRun(
+            warehouse,
+            run_name("closed_contacts", policy.community_horizon),
+            ANY_CONTACT,
+            lambda: closed_up_to(warehouse, cutoffs["contact"], policy),
+            confirm,
+        )
+        counts["communities"] = run.remove(COMMUNITY.tables, phase=("communities", is_community()))
+        if "others" in phases:
+            counts["others"] = run.remove(phase=("others", ~holds(is_community())))
     return union_all(rows.select(F.lit(name).alias("phase"), "*") for name, rows in counts.items())
 
 

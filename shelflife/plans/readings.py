@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.dates import before, since
 from shelflife.functions.logic import holds
-from shelflife.functions.measures import total
 from shelflife.operators.frames import literal_rows, union_all
 from shelflife.operators.joins import lookup, unmatched
 from shelflife.operators.ranges import range_bounds
@@ -45,8 +44,8 @@ def purge_by_range(
     ``up_to`` ends the run at an earlier id, to spread a purge over several maintenance windows.
     """
     spark = warehouse.spark
-    log = BatchLog(warehouse, log_table)
-    position = log.positions(["reading"])["reading"]
+    log = BatchLog(warehouse, ["reading"], log_table)
+    position = log.positions["reading"]
     last_id = read_cutoff(spark, report_path, "reading", policy.reading_horizon)
     if last_id is not None and up_to is not None:
         last_id = min(last_id, up_to)
@@ -58,7 +57,7 @@ def purge_by_range(
     with warehouse.change(confirm) as change:
         chosen = rule.deletable_readings(warehouse, policy).where(in_reach)
         ledger = change.append(run, as_ledger(chosen, "reading"))
-        remove(change, run, ledger, ["reading"])
+        counts = remove(change, run, ledger, ["reading"])
         visited = as_ledger(warehouse.table("reading").where(in_reach), "reading")
         bounds = range_bounds(F.col("row_id"), F.lit(position), F.lit(last_id), width)
         ranges = (
@@ -66,7 +65,7 @@ def purge_by_range(
             .groupBy("table_name", *bounds)
             .agg(F.count("deleted").alias("records_deleted"))
         )
-        return log.append(change, ranges).drop("table_name")
+        return log.append(change, ranges, counts).drop("table_name")
 
 
 def resume_purge(
@@ -81,13 +80,13 @@ def resume_purge(
 
     Readings at or below the logged position stay, even in ranges that the log skipped.
     """
-    earlier = BatchLog(warehouse).rows.where(F.col("table_name") == "reading")
+    deleted_earlier = BatchLog(warehouse, ["reading"]).deleted_so_far
     ranges = purge_by_range(warehouse, report_path, policy, width=width, confirm=confirm)
-    deleted, deleted_earlier = F.col("records_deleted"), earlier.agg(total("records_deleted"))
+    deleted = F.col("records_deleted")
     return (
         OrderedScan.over(ranges.where(deleted > 0), "batch_start_id")
         .with_running_total("total_deleted", deleted)
-        .rows.withColumn("total_deleted", F.col("total_deleted") + deleted_earlier.scalar())
+        .rows.withColumn("total_deleted", F.col("total_deleted") + deleted_earlier)
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.plans import (
+    audit,
     backup,
     contacts,
     copy_table,
@@ -225,6 +226,13 @@ def backup_and_verify(spark: SparkSession, folder: str) -> DataFrame:
     return backup.back_up(Export(spark, folder), scratch_folder(spark, "backup"))
 
 
+def purge_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Execute all three phases, then compare the purged tables with the export row by row."""
+    warehouse, report_path = _with_cutoffs(spark, folder, "reading", "contact")
+    execution.execute(warehouse, report_path, confirm=True)
+    return audit.audit_purges(warehouse, execution.EXECUTED_TABLES)
+
+
 def reclaimed_storage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Execute all three phases, compact the purged tables and measure the space gained."""
     warehouse, report_path = _with_cutoffs(spark, folder, "reading", "contact")

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.errors import LimitExceeded
+from shelflife.errors import LimitExceeded, VerificationError
 from shelflife.functions.logic import holds
-from shelflife.functions.measures import exceeds_percent
-from shelflife.operators.frames import literal_rows, single_value, union_all
+from shelflife.functions.measures import exceeds_percent, total
+from shelflife.operators.frames import literal_rows, pinned, union_all
 from shelflife.operators.links import ROW_KEY
 from shelflife.policy import Policy
 from shelflife.session import in_parallel
@@ -67,40 +67,21 @@ def remove(change: Change, run: str, ledger: DataFrame, names: Sequence[str]) ->
     Each stored table is rewritten once, and only if it loses rows. Ids rise with time, so the
     chosen rows usually span a small part of a table; the rest is copied without being shuffled.
     """
-    before = change.warehouse
     ledger = ledger.where(F.col("table_name").isin(*names)).select(*ROW_KEY)
-    if not change.confirmed:
-        for home in by_home(names):
-            spared = before.labelled(home).join(ledger, ROW_KEY, "left_anti")
-            change.replace(home, spared.drop(*ROW_KEY))
-        return preview(before, ledger, names)
-    at_risk = _spans(ledger)
-
-    def retained(home: str) -> DataFrame:
-        rows = before.labelled(home)
-        spared = rows.where(at_risk[home]).join(ledger, ROW_KEY, "left_anti")
-        return rows.where(~at_risk[home]).unionByName(spared)
 
-    def chosen(tables: Tables) -> Iterator[DataFrame]:
-        for home, span in at_risk.items():
-            yield tables.labelled(home).where(span).join(ledger, ROW_KEY, "left_semi")
+    def retained(rows: DataFrame, span: Column) -> DataFrame:
+        return rows.where(~span).unionByName(rows.where(span).join(ledger, ROW_KEY, "left_anti"))
 
-    return _rewrite(change, run, names, at_risk.keys(), retained, chosen)
+    return _rewrite(change, run, ledger, names, retained, lambda rows: rows.join(ledger, ROW_KEY))
 
 
 def remove_where(change: Change, run: str, names: Sequence[str], condition: Column) -> DataFrame:
     """Like :func:`remove` for one table, or some kinds, where a row's own columns decide."""
-    before, home = change.warehouse, home_of(names[0])
     goes = holds(condition) & F.col("table_name").isin(*names)
-    retained = before.labelled(home).where(~goes)
-
-    def chosen(tables: Tables) -> Iterator[DataFrame]:
-        yield tables.labelled(home).where(goes)
-
-    if not change.confirmed:
-        change.replace(home, retained.drop(*ROW_KEY))
-        return preview(before, union_all(chosen(before)), names)
-    return _rewrite(change, run, names, [home], lambda _: retained, chosen)
+    ledger = change.warehouse.labelled(*names).where(goes)
+    return _rewrite(
+        change, run, ledger, names, lambda rows, _: rows.where(~goes), lambda rows: rows.where(goes)
+    )
 
 
 def logged_counts(tables: Tables, run: str) -> DataFrame:
@@ -108,10 +89,9 @@ def logged_counts(tables: Tables, run: str) -> DataFrame:
     return tables.table(PURGE_LOG).where(F.col("run") == run).select(*COUNTS)
 
 
-def _spans(ledger: DataFrame) -> dict[str, Column]:
+def _spans(losses: DataFrame) -> dict[str, Column]:
     """For each stored table that loses rows, a condition that covers them and reaches the scan."""
-    extents = ledger.groupBy("table_name").agg(F.min("row_id"), F.max("row_id"))
-    ids = {name: ends for name, *ends in single_value(extents, F.collect_list(F.struct("*")))}
+    ids = {loss.table_name: loss.id_range for loss in losses.collect()}
     spans = {}
     for home, members in by_home(sorted(ids)).items():
         ends = [end for name in members for end in ids[name]]
@@ -123,44 +103,55 @@ def _spans(ledger: DataFrame) -> dict[str, Column]:
 def _rewrite(
     change: Change,
     run: str,
+    ledger: DataFrame,
     names: Sequence[str],
-    homes: Collection[str],
-    retained: Callable[[str], DataFrame],
-    chosen: Callable[[Tables], Iterator[DataFrame]],
+    retained: Callable[[DataFrame, Column], DataFrame],
+    chosen: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Write the retained tables side by side, then count them against the input and log that."""
+    """Write the ``retained`` rows of each table side by side, then look for ``chosen`` ones."""
+    before = change.warehouse
+    if not change.confirmed:
+        for home in by_home(names):
+            change.replace(home, retained(before.labelled(home), F.lit(True)).drop(*ROW_KEY))
+        return preview(before, ledger, names)
+
+    id_range = F.array(F.min("row_id"), F.max("row_id")).alias("id_range")
+    losses = pinned(ledger.groupBy("table_name").agg(F.count("*").alias("rows_deleted"), id_range))
+    spans = _spans(losses)
 
     def write(home: str) -> int:
         started = time.monotonic()
-        change.replace(home, retained(home).drop(*ROW_KEY))
+        change.replace(home, retained(before.labelled(home), spans[home]).drop(*ROW_KEY))
         logger.info("%s: wrote the retained rows of %s", run, home)
         return round(1000 * (time.monotonic() - started))
 
-    elapsed_ms = dict(zip(homes, in_parallel(change.spark, write, homes)))
-    parts = {
-        "rows_before": [change.warehouse.row_ids(names)],
-        "rows_deleted": chosen(change.warehouse),
-        "rows_retained": [change.row_ids(names)],
-        "survivors": chosen(change),
-    }
-    tagged = [
-        rows.select("table_name", F.lit(part).alias("part"))
-        for part, frames in parts.items()
-        for rows in frames
-    ]
-    timings = [(name, elapsed_ms.get(home_of(name), 0)) for name in names]
+    elapsed_ms = dict(zip(spans, in_parallel(change.spark, write, spans)))
+    counted = {"rows_before": before.row_ids(names), "rows_retained": change.row_ids(names)}
+    if spans:
+        written = union_all(change.labelled(home).where(span) for home, span in spans.items())
+        counted["survivors"] = chosen(written)
+    timings = {name: elapsed_ms.get(home_of(name), 0) for name in names}
+    return _verify_and_log(change, run, losses, counted, timings)
+
+
+def _verify_and_log(
+    change: Change,
+    run: str,
+    losses: DataFrame,
+    counted: Mapping[str, DataFrame],
+    timings: Mapping[str, int],
+) -> DataFrame:
+    figures = ("rows_before", "rows_deleted", "rows_retained", "survivors", "execution_time_ms")
+    ones = (rows.select("table_name", F.lit(1).alias(name)) for name, rows in counted.items())
+    timed = literal_rows(change.spark, timings.items(), "table_name string, execution_time_ms long")
     balance = (
-        union_all([*tagged, literal_rows(change.spark, timings, "table_name string, ms bigint")])
+        union_all([*ones, losses, timed.withColumn("survivors", F.lit(0))])
         .groupBy(F.lit(run).alias("run"), "table_name")
-        .agg(
-            *(F.count_if(F.col("part") == part).alias(part) for part in parts),
-            F.localtimestamp().alias("finished_at"),
-            F.max("ms").alias("execution_time_ms"),
-        )
-    )
-    logged = change.append(PURGE_LOG, balance)
-    change.require_none(
-        logged.where("survivors > 0 OR rows_before <> rows_deleted + rows_retained"),
-        "the written table is not the input less the chosen rows",
+        .agg(*(total(figure).alias(figure) for figure in figures))
+        .withColumn("finished_at", F.localtimestamp())
     )
+    logged = pinned(change.append(PURGE_LOG, balance))
+    wrong = logged.where("survivors > 0 OR rows_before <> rows_deleted + rows_retained").first()
+    if wrong is not None:
+        raise VerificationError(f"a written table is not its input less the chosen rows: {wrong}")
     return logged.select(*COUNTS)

@@ -51,7 +51,7 @@ def purge_orphans(
         )
         change.replace(ORPHAN_COUNTS, stacked(orphans, per_kind))
         remove(change, run, ledger, [*ORPHAN_KINDS, *EMAIL_CONTENT])
-    return ledger.toDF("source_table", "record_id", "reason")
+    return ledger.selectExpr("table_name AS source_table", "row_id AS record_id", "reason")
 
 
 def purge_email_attachments(

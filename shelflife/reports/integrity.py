@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.functions.logic import translate
 from shelflife.functions.measures import total_if
 from shelflife.operators.frames import literal_rows
 from shelflife.operators.joins import rekeyed
@@ -21,6 +22,8 @@ from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules.cascades import ALL_REFERENCES, EMAIL_CONTENT, INACTIVE_ACCOUNT, Cascade
 from shelflife.rules.communities import is_retired
 from shelflife.session import materialize
+from shelflife.sources.schemas import OWNER_TABLES, SIDE_RECORD
+from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import open_tables
 
 DIRECT_REFERENCES = (
@@ -39,21 +42,15 @@ DIRECT_REFERENCES = (
 _EDGE = ["child_table", "link_column", "parent_table"]
 
 
-def reference_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the linked, empty and orphaned child rows of every direct reference.
-
-    All references share one join, and children are counted per parent id before it.
-    """
-    tables = open_tables(spark, folder)
-    parents = tables.row_ids(sorted({link.parent for link in DIRECT_REFERENCES}))
+def _audit(children: DataFrame, edge: list[str], tables: Tables, parents: set[str]) -> DataFrame:
+    """All edges share one join, and children are counted per parent id before it."""
+    existing = as_parents(tables.row_ids(sorted(parents))).withColumn("found", F.lit(True))
     empty, linked = F.col("parent_id").isNull(), F.col("found").isNotNull()
-    audit = (
-        references(tables, DIRECT_REFERENCES)
-        .withColumnRenamed("table_name", "child_table")
-        .groupBy(*_EDGE, "parent_id")
+    return (
+        children.groupBy(*edge, "parent_id")
         .count()
-        .join(as_parents(parents).withColumn("found", F.lit(True)), PARENT_KEY, "left")
-        .groupBy(*_EDGE)
+        .join(existing, PARENT_KEY, "left")
+        .groupBy(*edge)
         .agg(
             F.sum("count").alias("child_rows"),
             total_if(empty, "count").alias("null_links"),
@@ -62,6 +59,13 @@ def reference_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(~empty & ~linked).alias("missing_parents"),
         )
     )
+
+
+def reference_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the linked, empty and orphaned child rows of every direct reference."""
+    tables = open_tables(spark, folder)
+    children = references(tables, DIRECT_REFERENCES).withColumnRenamed("table_name", "child_table")
+    audit = _audit(children, _EDGE, tables, {link.parent for link in DIRECT_REFERENCES})
     edges = [
         (child, link.column, link.parent) for link in DIRECT_REFERENCES for child in link.children
     ]
@@ -69,6 +73,19 @@ def reference_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return expected.join(audit, _EDGE, "left").fillna(0)
 
 
+def polymorphic_orphan_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the rows whose polymorphic owner is missing, per table and exported object type."""
+    tables = open_tables(spark, folder)
+    edge = ["child_table", "object_type_id", "parent_table"]
+    owned = tables.row_ids([SIDE_RECORD, "tenant"], "object_type_id", "object_id").select(
+        F.col("table_name").alias("child_table"),
+        "object_type_id",
+        translate("object_type_id", OWNER_TABLES).alias("parent_table"),
+        F.col("object_id").alias("parent_id"),
+    )
+    return _audit(owned.dropna(subset="parent_table"), edge, tables, set(OWNER_TABLES.values()))
+
+
 def cascade_integrity_check(
     spark: SparkSession,
     folder: str,

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from shelflife.functions.measures import joined_names
 from shelflife.operators.joins import flag_matches
 from shelflife.operators.table_graph import count_paths, levels_children_first, reversed_edges
-from shelflife.rules.dictionary import DICTIONARY, base_tables, foreign_keys
-from shelflife.sources.schemas import TABLES
+from shelflife.rules.dictionary import DICTIONARY, SOURCE_TABLES, base_tables, foreign_keys
 from shelflife.sources.warehouse import open_tables
 
 
 def declared_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List every declared foreign key with the exported rows on both sides, null if none."""
     tables = open_tables(spark, folder)
-    counts = tables.row_counts(TABLES)
+    counts = tables.row_counts(SOURCE_TABLES)
     return (
         tables.table(DICTIONARY)
         .where(F.col("referenced_table_name").isNotNull())

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import megabytes, percent
-from shelflife.rules.dictionary import DICTIONARY, table_sizes
-from shelflife.sources.schemas import TABLES
+from shelflife.rules.dictionary import DICTIONARY, SOURCE_TABLES, table_sizes
 from shelflife.sources.warehouse import open_tables
 
 
 def table_size_report(spark: SparkSession, folder: str) -> DataFrame:
     """Show the rows and the estimated data and index size of every table, and their ``TOTAL``."""
     tables = open_tables(spark, folder)
-    names = [name for name in TABLES if name != DICTIONARY and tables.has(name)]
+    names = [name for name in SOURCE_TABLES if tables.has(name)]
     tables.require(DICTIONARY, *names)
     figures = ("row_count", "data_bytes", "index_bytes")
     size, is_total = F.col("data_bytes") + F.col("index_bytes"), F.col("table_name").isNull()

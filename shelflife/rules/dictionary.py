@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import total
+from shelflife.sources.schemas import TABLES
 from shelflife.sources.tables import Tables
 
 DICTIONARY = "data_dictionary"
+SOURCE_TABLES = tuple(name for name in TABLES if name != DICTIONARY)
 
 
 def _codes(tables: Tables, table: str, column: str, label: str) -> DataFrame:

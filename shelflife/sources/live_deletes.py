@@ -33,7 +33,7 @@ class LiveDatabase:
     """How to reach the source database, and how much load it may be given.
 
     ``connect`` runs on executors and returns a connection that does not commit by itself.
-    ``placeholder`` is its driver's parameter marker. A table's key is named ``<table>_id``.
+    ``placeholder`` is how its statements mark a parameter. A table's key is named ``<table>_id``.
     """
 
     connect: Callable[[], Any] = field(repr=False)

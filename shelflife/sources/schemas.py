@@ -25,6 +25,18 @@ COMMUNITY_TYPE = 49
 INVOICE_TYPE = 71
 TENANT_TYPE = 94
 
+# The table that holds the owner, for each object type whose owners are exported.
+OWNER_TABLES = {
+    1: "contact",
+    2: "contact",
+    5: "contact",
+    41: "community_logical_unit",
+    49: "contact",
+    71: "invoice",
+    94: "contact",
+    110: "contact",
+}
+
 _SUBSCRIPTION_LINE = """
     subscription_invoice_detail_id bigint, subscription_id bigint, invoice_detail_id bigint,
     invoice_id bigint, amount decimal(12,2), created_on timestamp_ntz, updated_on timestamp_ntz"""

@@ -8,6 +8,7 @@ import pytest
 
 from shelflife.errors import InputError, LimitExceeded, VerificationError
 from shelflife.plans import contacts, execution
+from shelflife.plans.audit import audit_purges
 from shelflife.plans.cutoffs import save_cutoffs
 from shelflife.plans.removal import PURGE_LOG
 from shelflife.policy import DEFAULT_POLICY
@@ -58,7 +59,11 @@ def remaining(warehouse, names=ACCOUNT_TABLES):
 
 @pytest.mark.parametrize(
     "purge",
-    [contacts.purge_inactive_accounts, contacts.purge_staged_accounts, contacts.resume_account_purge],
+    [
+        contacts.purge_inactive_accounts,
+        contacts.purge_staged_accounts,
+        contacts.resume_account_purge,
+    ],
 )
 def test_a_stop_leaves_no_account_half_removed(accounts, purge):
     untouched = remaining(accounts)
@@ -68,6 +73,7 @@ def test_a_stop_leaves_no_account_half_removed(accounts, purge):
     purge(reopened(accounts), confirm=True)
     assert remaining(accounts) == SURVIVORS
 
+    assert all(values_of(audit_purges(reopened(accounts)), "passed"))
     published = sorted(Path(accounts.folder).rglob("*"))
     purge(reopened(accounts), confirm=True)
     assert sorted(Path(accounts.folder).rglob("*")) == published
@@ -82,6 +88,23 @@ def test_purging_parents_first_strands_no_children(accounts):
     assert reopened(accounts).table(PURGE_LOG).dropna().count() == 8
 
 
+def test_rows_that_another_purge_took_meanwhile_are_not_counted(accounts):
+    contacts.purge_inactive_accounts(accounts, only="email_attachment", confirm=True)
+    contacts.purge_staged_accounts(accounts, confirm=True)
+    counts = contacts.purge_inactive_accounts(accounts, confirm=True)
+    assert values_of(counts.where("rows_deleted > 0"), "table_name") == ["email_attachment"]
+    assert remaining(accounts) == SURVIVORS
+
+
+def test_the_audit_finds_unlogged_removals_and_changed_rows(accounts):
+    with accounts.change() as change:
+        change.replace("contact", accounts.table("contact").where("contact_id = 1"))
+        change.replace("tenant", accounts.table("tenant").replace(MOVED_OUT, None))
+    failed = audit_purges(accounts).where("NOT passed")
+    found = rows_of(failed, "table_name", "rows_gone", "rows_changed")
+    assert found == [("contact", 1, 0), ("tenant", 0, 2)]
+
+
 def test_an_unknown_table_or_target_is_refused(accounts):
     with pytest.raises(InputError, match="not one of"):
         contacts.purge_inactive_accounts(accounts, only="reading")

@@ -35,7 +35,7 @@ def test_the_report_is_one_nested_document(spark, export_of, report_path):
         {"contact_id": 1, "last_updated_on": LATELY},
         {"contact_id": 2, "contact_type_id": 3, "company_name": "zy", "last_updated_on": LONG_AGO},
     ]
-    width = {"table_name": "reading", "column_name": "guid", "data_bytes": 2**19, "index_bytes": None}
+    width = {"table_name": "reading", "column_name": "guid", "data_bytes": 2**19}
     folder = export_of(reading=readings, contact=contacts, data_dictionary=[width])
     cutoffs.identify_cutoffs(Export(spark, folder), report_path)
 
@@ -44,8 +44,9 @@ def test_the_report_is_one_nested_document(spark, export_of, report_path):
     assert report["safety_status"] == "REQUIRES_REVIEW"
     assert report["cutoffs"]["contact"]["estimated_deletions"] == 1
     assert report["cutoffs"]["reading"]["estimated_deletions"] == 1
-    assert report["table_stats"].keys() == set(cutoffs.PROFILED_TABLES)
-    assert report["table_stats"]["reading"] == {"rows": 2, "data_mb": 1, "index_mb": 0, "total_mb": 1}
+    stats = report["table_stats"]
+    assert stats.keys() == set(cutoffs.PROFILED_TABLES)
+    assert stats["reading"] == {"rows": 2, "data_mb": 1, "index_mb": 0, "total_mb": 1}
     assert read_cutoff(spark, report_path, "reading", HORIZON) == 0
 
 

@@ -105,10 +105,9 @@ def test_line_dates_are_near_the_best_fit(spark, export):
 )
 def test_line_dates_on_awkward_shapes(spark, export_of, days_of):
     pick = random.Random(0)
-    lines = [
-        {"invoice_detail_id": n**5, "created_date": None if days is None else LONG_AGO + timedelta(days)}
-        for n, days in ((n, days_of(n, pick)) for n in range(4000))
-    ]
+    ages = (days_of(n, pick) for n in range(4000))
+    times = (None if days is None else LONG_AGO + timedelta(days) for days in ages)
+    lines = [{"invoice_detail_id": n**5, "created_date": time} for n, time in enumerate(times)]
     assert_near_best_fit(estimates.line_date_model(spark, export_of(invoice_detail=lines)))
 
 

@@ -27,7 +27,7 @@ def random_ranges(seed):
 
 
 def test_running_totals_carry_across_blocks_but_not_across_groups(spark):
-    values = {name: [(n * 7) % 11 - 3 for n in range(size)] for name, size in (("a", 400), ("b", 9))}
+    values = {name: [n * 7 % 11 - 3 for n in range(size)] for name, size in (("a", 400), ("b", 9))}
     rows = [(name, n, value) for name, group in values.items() for n, value in enumerate(group)]
     scan = OrderedScan.over(literal_rows(spark, rows, "name string, n int, v int"), "n", ["name"])
     assert scan.blocks.groupBy("_block").count().agg(F.max("count")).first()[0] < 100
@@ -42,8 +42,9 @@ def test_merged_ranges_are_the_runs_of_covered_ids(spark, seed):
     covered = sorted({n for _, start, end, _ in ranges for n in range(start, end + 1)})
     runs = [[n for _, n in run] for _, run in groupby(enumerate(covered), lambda p: p[1] - p[0])]
     gaps = [later[0] - run[-1] - 1 for run, later in zip(runs, runs[1:])] + [None]
+    starts = [start for _, start, end, _ in ranges if start <= end]
     expected = [
-        ("a", run[0], run[-1], sum(start in run and start <= end for _, start, end, _ in ranges), gap)
+        ("a", run[0], run[-1], sum(start in run for start in starts), gap)
         for run, gap in zip(runs, gaps)
     ]
     merged = merge_ranges(literal_rows(spark, ranges, RANGES), "name", ["batches"])

@@ -49,7 +49,9 @@ def stop_while_publishing(monitor, warehouse, published: bool):
 
 
 @pytest.mark.parametrize("name", MONITORS)
-def test_shuffled_files_and_stops_give_the_batch_result(warehouse, arrive, tmp_path, monkeypatch, name):
+def test_shuffled_files_and_stops_give_the_batch_result(
+    warehouse, arrive, tmp_path, monkeypatch, name
+):
     monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 3)
     monitor, inputs = MONITORS[name]
     tables = tangled_tables(seed=2)
@@ -73,7 +75,7 @@ def test_shuffled_files_and_stops_give_the_batch_result(warehouse, arrive, tmp_p
 
 def test_late_usage_withdraws_readings_and_early_usage_protects_them(warehouse, arrive):
     def reading(number, guid, unit):
-        return {"reading_id": number, "guid": guid, "logical_unit_id": unit, "date_imported": LONG_AGO}
+        return dict(reading_id=number, guid=guid, logical_unit_id=unit, date_imported=LONG_AGO)
 
     def backlog():
         result = unbilled_backlog().catch_up(reopened(warehouse))

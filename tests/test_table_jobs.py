@@ -40,7 +40,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_preview_gives_the_same_figures_and_writes_nothing(tangled_warehouse, tangled_export, name):
+def test_a_preview_has_the_same_figures_and_writes_nothing(tangled_warehouse, tangled_export, name):
     assert_matches(JOBS[name](tangled_warehouse), SPECS[name], tangled_export)
     assert not Path(tangled_warehouse.folder).exists()
 
@@ -63,7 +63,8 @@ def test_side_table_horizons_come_from_the_policy(warehouse_of):
     warehouse = warehouse_of(
         side_record=[side("audit_log", 1, **old), side("audit_log", 2), side("log", 3, **old)]
     )
-    side_tables.purge_side_tables(warehouse, Policy(side_table_years={"audit_log": 5}), confirm=True)
+    policy = Policy(side_table_years={"audit_log": 5})
+    side_tables.purge_side_tables(warehouse, policy, confirm=True)
     assert values_of(warehouse.table("side_record"), "record_id") == [2, 3]
 
 
@@ -116,9 +117,9 @@ def test_the_newest_version_is_migrated_once_and_the_others_set_aside(warehouse_
         columns = {"amount": Decimal(amount), "updated_on": updated_on}
         return {"subscription_invoice_detail_id": line_id, **columns}
 
+    copies = [line(1, 11, LATELY), line(2, 99), line(2, 20, LATELY), line(2, 20, LATELY)]
     warehouse = warehouse_of(
-        subscription_invoice_detail=[line(1, 10)],
-        subscription_invoice_detail_1=[line(1, 11, LATELY), line(2, 99), *[line(2, 20, LATELY)] * 2],
+        subscription_invoice_detail=[line(1, 10)], subscription_invoice_detail_1=copies
     )
     for _ in range(2):
         merged = copy_table.migrate_copy_rows(warehouse, confirm=True)
@@ -156,7 +157,8 @@ def test_compaction_keeps_the_rows_and_gives_each_file_its_own_ids(tangled_wareh
 
 
 def test_reclaimed_storage_is_measured_on_the_files(spark, sample_export):
-    report = {row.table_name: row for row in reclaimed_storage_report(spark, sample_export).collect()}
+    rows = reclaimed_storage_report(spark, sample_export).collect()
+    report = {row.table_name: row for row in rows}
     with connect(sample_export) as connection:
         purged = connection.sql(SPECS["purge_all_targets"]).fetchall()
     assert sum(row.rows_before - row.rows_after for row in report.values()) == sum(

@@ -48,7 +48,8 @@ def test_a_stop_publishes_nothing_and_its_folders_are_listed(spark, warehouse):
 def test_a_failed_check_publishes_nothing(spark, warehouse):
     with pytest.raises(VerificationError, match="too large .2 in all"):
         with warehouse.change() as change:
-            change.require_none(change.replace("extra", spark.range(3)).where("id > 0"), "too large")
+            written = change.replace("extra", spark.range(3))
+            change.require_none(written.where("id > 0"), "too large")
     assert not reopened(warehouse).has("extra")
 
 
