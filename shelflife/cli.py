@@ -38,10 +38,11 @@ from shelflife.plans import (
 )
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.session import build_session
+from shelflife.sources import files
 from shelflife.sources.jdbc import JdbcSource
 from shelflife.sources.live_deletes import LiveDatabase
-from shelflife.sources.tables import Export, Tables
-from shelflife.sources.warehouse import Warehouse
+from shelflife.sources.tables import Export
+from shelflife.sources.warehouse import Warehouse, is_warehouse
 from shelflife.streaming import aggregates, backlog
 
 MONITORS = {
@@ -183,16 +184,18 @@ def _policy(options: argparse.Namespace) -> Policy:
     return replace(policy, as_of=options.as_of) if options.as_of else policy
 
 
-def _folder(options: argparse.Namespace) -> str:
-    if not (options.warehouse or options.export):
-        raise InputError("give --export or --warehouse")
-    return options.warehouse or options.export
-
-
-def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
+def _tables(spark: SparkSession, options: argparse.Namespace) -> Export | Warehouse:
     if options.warehouse:
         return Warehouse(spark, options.warehouse, options.export)
-    return Export(spark, _folder(options))
+    if options.export:
+        return Export(spark, options.export)
+    raise InputError("give --export or --warehouse")
+
+
+def _folder(spark: SparkSession, options: argparse.Namespace) -> str:
+    """A warehouse to which nothing has been published yet is the same as its export."""
+    folder = _tables(spark, options).folder
+    return folder if is_warehouse(spark, folder) else options.export
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> JdbcSource:
@@ -211,7 +214,7 @@ def _database(options: argparse.Namespace) -> LiveDatabase:
 # The parameters that are built from the session and from several options together.
 BUILT_ARGUMENTS = {
     "spark": lambda spark, _: spark,
-    "folder": lambda _, options: _folder(options),
+    "folder": _folder,
     "tables": _tables,
     "warehouse": _tables,
     "policy": lambda _, options: _policy(options),
@@ -222,6 +225,8 @@ BUILT_ARGUMENTS = {
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Call the chosen command with the arguments that it asks for."""
+    if options.output and files.exists(spark, options.output):
+        raise InputError(f"{options.output} exists already")
     function = COMMANDS[options.command]
     wanted = inspect.signature(function).parameters.keys() & BUILT_ARGUMENTS.keys()
     built = {name: BUILT_ARGUMENTS[name](spark, options) for name in wanted}
@@ -242,7 +247,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(options.show, truncate=False)
+        result.orderBy(*result.columns).show(options.show, truncate=False)
     previewed = "confirm" in inspect.signature(COMMANDS[options.command]).parameters
     if previewed and "confirm" not in options:
         print("This was a preview and no table has changed. Add --confirm to go ahead.")

@@ -6,6 +6,7 @@ frame of such names is called a *ledger*.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.logic import any_of
 from shelflife.operators.frames import fan_out, single_value, union_all
 from shelflife.operators.joins import lookup
-from shelflife.session import materialize
+from shelflife.session import scratch_folder
 from shelflife.sources.schemas import by_home
 from shelflife.sources.tables import Tables
 
@@ -124,16 +125,21 @@ def closure(tables: Tables, start: DataFrame, links: Sequence[Link]) -> DataFram
     row is entered once. A pass scans only the tables that can point at the last pass's finds.
     """
     edges = references(tables, links).where(F.col("parent_id").isNotNull())
-    found = [materialize(start.select(*ROW_KEY))]
-    while reached_tables := single_value(found[-1], F.collect_set("table_name")):
-        children = (
+    # With a partition per depth, all finds so far are one scan however deep the search goes.
+    folder = scratch_folder(tables.spark, "closure")
+    reader = tables.spark.read.schema("table_name string, row_id bigint, depth int")
+    finds = start
+    for depth in itertools.count():
+        finds.select(*ROW_KEY).write.parquet(f"{folder}/depth={depth}")
+        found = reader.parquet(folder)
+        latest = found.where(F.col("depth") == depth)
+        reached_tables = single_value(latest, F.collect_set("table_name"))
+        if not reached_tables:
+            return found
+        finds = (
             edges.where(F.col("parent_table").isin(reached_tables))
-            .join(as_parents(found[-1]), PARENT_KEY)
+            .join(as_parents(latest), PARENT_KEY)
             .select(*ROW_KEY)
             .distinct()
+            .join(found, ROW_KEY, "left_anti")
         )
-        found.append(materialize(children.join(union_all(found), ROW_KEY, "left_anti")))
-    return union_all(
-        rows.select("table_name", "row_id", F.lit(depth).alias("depth"))
-        for depth, rows in enumerate(found)
-    )

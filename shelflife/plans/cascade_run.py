@@ -73,7 +73,7 @@ class CascadeRun:
             if not self.confirm:
                 return preview(self.warehouse, rows, pending)
             with self.warehouse.change() as change:
-                remove(change, self.name + part, rows, pending)
+                remove(change, self.name + part, rows, pending, self.cascade.step_of)
                 if check:
                     check(change)
                 for name in pending:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.dates import before, since
 from shelflife.functions.logic import holds
-from shelflife.operators.frames import literal_rows, union_all
+from shelflife.operators.frames import literal_rows, single_value, union_all
 from shelflife.operators.joins import lookup, unmatched
 from shelflife.operators.ranges import range_bounds
 from shelflife.operators.scans import OrderedScan
@@ -217,13 +217,18 @@ def restore_from_archive(
     Returns the live readings that are also archived. Restored rows are added as new files, so
     the live table is not rewritten.
     """
-    live, archive = warehouse.table("reading"), warehouse.table(READING_ARCHIVE)
-    missing = archive.where(rule.is_recent(policy)).join(live, "reading_id", "left_anti")
+    archive = warehouse.table(READING_ARCHIVE)
+    # Most live readings are younger than any archived one, and so stay out of every join.
+    in_reach = F.col("reading_id") <= F.lit(single_value(archive, F.max("reading_id")))
+    live = warehouse.table("reading")
+    wanted = archive.where(rule.is_recent(policy))
+    missing = wanted.join(live.where(in_reach), "reading_id", "left_anti")
     with warehouse.change(confirm) as change:
-        change.append("reading", missing)
-        merged = change.table("reading")
+        restored = change.append("reading", missing)
+        change.require_size("reading", live.unionByName(restored))
+        merged = change.table("reading").where(in_reach)
         copies = (
-            union_all([live, merged.withColumn("kept", F.lit(True))])
+            union_all([live.where(in_reach), merged.withColumn("kept", F.lit(True))])
             .groupBy("reading_id")
             .agg(F.count("kept").alias("copies"))
         )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -54,34 +55,34 @@ def enforce_limit(counts: DataFrame, policy: Policy) -> None:
     """Refuse a previewed purge that takes more of any table than the policy allows."""
     deleted = F.col("rows_deleted")
     over = exceeds_percent(deleted, deleted + F.col("rows_retained"), policy.max_deletion_percent)
-    if (worst := counts.where(over).first()) is not None:
+    if (refused := counts.where(over).first()) is not None:
         raise LimitExceeded(
-            f"{worst.rows_deleted} rows of {worst.table_name} would go and {worst.rows_retained}"
-            f" stay, which is more than {policy.max_deletion_percent} percent"
+            f"{refused.rows_deleted} rows of {refused.table_name} would go and"
+            f" {refused.rows_retained} stay, which is over {policy.max_deletion_percent} percent"
         )
 
 
-def remove(change: Change, run: str, ledger: DataFrame, names: Sequence[str]) -> DataFrame:
+def remove(
+    change: Change,
+    run: str,
+    ledger: DataFrame,
+    names: Sequence[str],
+    steps: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Remove a stored ledger's rows from the named tables and kinds; return the counts per name.
 
-    Each stored table is rewritten once, and only if it loses rows. Ids rise with time, so the
-    chosen rows usually span a small part of a table; the rest is copied without being shuffled.
+    Each stored table is rewritten once, and only if it loses rows. The purge log gets a row per
+    name with its counts, its number in ``steps`` and the time that its stored table took.
     """
     ledger = ledger.where(F.col("table_name").isin(*names)).select(*ROW_KEY)
-
-    def retained(rows: DataFrame, span: Column) -> DataFrame:
-        return rows.where(~span).unionByName(rows.where(span).join(ledger, ROW_KEY, "left_anti"))
-
-    return _rewrite(change, run, ledger, names, retained, lambda rows: rows.join(ledger, ROW_KEY))
+    return _Removal(change, run, names, steps or {}, ledger).apply()
 
 
 def remove_where(change: Change, run: str, names: Sequence[str], condition: Column) -> DataFrame:
     """Like :func:`remove` for one table, or some kinds, where a row's own columns decide."""
-    goes = holds(condition) & F.col("table_name").isin(*names)
-    ledger = change.warehouse.labelled(*names).where(goes)
-    return _rewrite(
-        change, run, ledger, names, lambda rows, _: rows.where(~goes), lambda rows: rows.where(goes)
-    )
+    condition = holds(condition) & F.col("table_name").isin(*names)
+    ledger = change.warehouse.labelled(*names).where(condition)
+    return _Removal(change, run, names, {}, ledger, condition).apply()
 
 
 def logged_counts(tables: Tables, run: str) -> DataFrame:
@@ -89,6 +90,83 @@ def logged_counts(tables: Tables, run: str) -> DataFrame:
     return tables.table(PURGE_LOG).where(F.col("run") == run).select(*COUNTS)
 
 
+@dataclass(frozen=True)
+class _Removal:
+    """The rows of ``ledger`` are to go. If ``condition`` picks the same rows, it saves the join."""
+
+    change: Change
+    run: str
+    names: Sequence[str]
+    steps: Mapping[str, int]
+    ledger: DataFrame
+    condition: Column | None = None
+
+    def apply(self) -> DataFrame:
+        if not self.change.confirmed:
+            for home in by_home(self.names):
+                self.change.replace(home, self._retained(home, F.lit(True)))
+            return preview(self.change.warehouse, self.ledger, self.names)
+        losses = pinned(
+            self.ledger.groupBy("table_name").agg(
+                F.count("*").alias("rows_deleted"),
+                F.array(F.min("row_id"), F.max("row_id")).alias("id_range"),
+            )
+        )
+        spans = _spans(losses)
+
+        def rewrite(home: str) -> int:
+            started = time.monotonic()
+            self.change.replace(home, self._retained(home, spans[home]))
+            logger.info("%s: wrote the retained rows of %s", self.run, home)
+            return round(1000 * (time.monotonic() - started))
+
+        elapsed_ms = dict(zip(spans, in_parallel(self.change.spark, rewrite, spans)))
+        logged = pinned(self.change.append(PURGE_LOG, self._balance(losses, spans, elapsed_ms)))
+        wrong = logged.where("survivors > 0 OR rows_before <> rows_deleted + rows_retained").first()
+        if wrong is not None:
+            raise VerificationError(f"a written table is not its input less the ledger: {wrong}")
+        return logged.select(*COUNTS)
+
+    def _retained(self, home: str, span: Column) -> DataFrame:
+        """Ids rise with time, so most rows lie outside the span and are copied with no shuffle."""
+        rows = self.change.warehouse.labelled(home)
+        if self.condition is not None:
+            return rows.where(~self.condition).drop(*ROW_KEY)
+        spared = rows.where(span).join(self.ledger, ROW_KEY, "left_anti")
+        return rows.where(~span).unionByName(spared).drop(*ROW_KEY)
+
+    def _survivors(self, spans: Mapping[str, Column]) -> DataFrame:
+        if not spans:
+            return literal_rows(self.change.spark, [], "table_name string")
+        written = union_all(self.change.labelled(home).where(span) for home, span in spans.items())
+        if self.condition is not None:
+            return written.where(self.condition)
+        return written.join(self.ledger, ROW_KEY)
+
+    def _balance(
+        self, losses: DataFrame, spans: Mapping[str, Column], elapsed_ms: Mapping[str, int]
+    ) -> DataFrame:
+        """The log rows, counted in the input and in the tables as they were written."""
+        counted = {
+            "rows_before": self.change.warehouse.row_ids(self.names),
+            "rows_retained": self.change.row_ids(self.names),
+            "survivors": self._survivors(spans),
+        }
+        ones = (rows.select("table_name", F.lit(1).alias(name)) for name, rows in counted.items())
+        entries = literal_rows(
+            self.change.spark,
+            ((name, self.steps.get(name, 1), elapsed_ms.get(home_of(name))) for name in self.names),
+            "table_name string, step int, execution_time_ms bigint",
+        )
+        figures = ("step", "rows_deleted", *counted, "execution_time_ms")
+        return (
+            union_all([*ones, losses, entries])
+            .groupBy(F.lit(self.run).alias("run"), "table_name")
+            .agg(*(total(figure).alias(figure) for figure in figures))
+            .withColumn("finished_at", F.localtimestamp())
+        )
+
+
 def _spans(losses: DataFrame) -> dict[str, Column]:
     """For each stored table that loses rows, a condition that covers them and reaches the scan."""
     ids = {loss.table_name: loss.id_range for loss in losses.collect()}
@@ -98,60 +176,3 @@ def _spans(losses: DataFrame) -> dict[str, Column]:
         in_range = F.col("row_id").between(min(ends), max(ends))
         spans[home] = F.col("table_name").isin(members) & in_range
     return spans
-
-
-def _rewrite(
-    change: Change,
-    run: str,
-    ledger: DataFrame,
-    names: Sequence[str],
-    retained: Callable[[DataFrame, Column], DataFrame],
-    chosen: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Write the ``retained`` rows of each table side by side, then look for ``chosen`` ones."""
-    before = change.warehouse
-    if not change.confirmed:
-        for home in by_home(names):
-            change.replace(home, retained(before.labelled(home), F.lit(True)).drop(*ROW_KEY))
-        return preview(before, ledger, names)
-
-    id_range = F.array(F.min("row_id"), F.max("row_id")).alias("id_range")
-    losses = pinned(ledger.groupBy("table_name").agg(F.count("*").alias("rows_deleted"), id_range))
-    spans = _spans(losses)
-
-    def write(home: str) -> int:
-        started = time.monotonic()
-        change.replace(home, retained(before.labelled(home), spans[home]).drop(*ROW_KEY))
-        logger.info("%s: wrote the retained rows of %s", run, home)
-        return round(1000 * (time.monotonic() - started))
-
-    elapsed_ms = dict(zip(spans, in_parallel(change.spark, write, spans)))
-    counted = {"rows_before": before.row_ids(names), "rows_retained": change.row_ids(names)}
-    if spans:
-        written = union_all(change.labelled(home).where(span) for home, span in spans.items())
-        counted["survivors"] = chosen(written)
-    timings = {name: elapsed_ms.get(home_of(name), 0) for name in names}
-    return _verify_and_log(change, run, losses, counted, timings)
-
-
-def _verify_and_log(
-    change: Change,
-    run: str,
-    losses: DataFrame,
-    counted: Mapping[str, DataFrame],
-    timings: Mapping[str, int],
-) -> DataFrame:
-    figures = ("rows_before", "rows_deleted", "rows_retained", "survivors", "execution_time_ms")
-    ones = (rows.select("table_name", F.lit(1).alias(name)) for name, rows in counted.items())
-    timed = literal_rows(change.spark, timings.items(), "table_name string, execution_time_ms long")
-    balance = (
-        union_all([*ones, losses, timed.withColumn("survivors", F.lit(0))])
-        .groupBy(F.lit(run).alias("run"), "table_name")
-        .agg(*(total(figure).alias(figure) for figure in figures))
-        .withColumn("finished_at", F.localtimestamp())
-    )
-    logged = pinned(change.append(PURGE_LOG, balance))
-    wrong = logged.where("survivors > 0 OR rows_before <> rows_deleted + rows_retained").first()
-    if wrong is not None:
-        raise VerificationError(f"a written table is not its input less the chosen rows: {wrong}")
-    return logged.select(*COUNTS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.operators.hierarchy import find_tops, subtree_totals
-from shelflife.operators.joins import flag_matches, matched, unmatched
+from shelflife.operators.joins import flag_matches, lookup, matched, unmatched
 from shelflife.plans.removal import as_ledger, remove, run_name
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules.communities import closed_contacts, is_community, unit_tree
@@ -39,7 +39,8 @@ def purge_community_units(
     """
     units = unit_tree(warehouse)
     rooted = find_tops(units).where(F.col("status") == "rooted").select("node", "top")
-    retired = materialize(matched(rooted, _retired_tops(warehouse, policy)).join(units, "node"))
+    retired = lookup(rooted, _retired_tops(warehouse, policy), "top", "inner")
+    retired = materialize(retired.join(units, "node"))
     free = materialize(unmatched(retired, retired.where("marked").select("top")))
     chosen = free.join(subtree_totals(free), "node").select(
         F.col("node").alias("logical_unit_id"),

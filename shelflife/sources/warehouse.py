@@ -217,8 +217,11 @@ class Change(Tables):
         return _Version(rows.schema.toNullable().toDDL(), [folder])
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether anything has been published to a folder."""
+    return files.exists(spark, f"{folder}/{_MANIFESTS}")
+
+
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables in an export or in a warehouse, so a report runs before and after a purge."""
-    if files.exists(spark, f"{folder}/{_MANIFESTS}"):
-        return Warehouse(spark, folder)
-    return Export(spark, folder)
+    return Warehouse(spark, folder) if is_warehouse(spark, folder) else Export(spark, folder)

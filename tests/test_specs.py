@@ -1,5 +1,7 @@
 """Every report and job returns what its plain SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelflife.catalog import REHEARSALS, REPORTS
@@ -11,6 +13,29 @@ SPECS = load_specs()
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def compare(spark, folder, name):
+    result = QUERIES[name](spark, folder)
+    assert_matches(result, SPECS[name], folder)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected comparisons side by side, since one small query keeps only one core busy."""
+    selected = [
+        (item.callspec.params["export"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.originalname == "test_result_matches_statement"
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (export, name): pool.submit(compare, spark, request.getfixturevalue(export), name)
+        for export, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def test_only_estimates_and_file_sizes_lack_a_statement():
     assert QUERIES.keys() ^ SPECS.keys() == {
         "approx_owner_counts",
@@ -21,11 +46,7 @@ def test_only_estimates_and_file_sizes_lack_a_statement():
     }
 
 
-@pytest.mark.parametrize("name", sorted(SPECS))
 @pytest.mark.parametrize("export", ["sample_export", "tangled_export", "empty_export"])
-def test_result_matches_statement(spark, request, export, name):
-    folder = request.getfixturevalue(export)
-    result = QUERIES[name](spark, folder)
-    assert_matches(result, SPECS[name], folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+@pytest.mark.parametrize("name", sorted(SPECS))
+def test_result_matches_statement(comparisons, export, name):
+    comparisons[export, name].result()
