@@ -17,7 +17,7 @@ from shelflife.sources.warehouse import Warehouse
 
 
 def audit_purges(warehouse: Warehouse, names: Sequence[str] = PURGED_TABLES) -> DataFrame:
-    """Compare tables with the export row by row, before the export is given up.
+    """Compare tables with their exported copies row by row, before those are given up.
 
     A table or kind has ``passed`` if no row was changed or added, and exactly as many rows are
     gone as the purge log admits to. Restoring archived rows therefore shows as a difference.

@@ -84,7 +84,8 @@ def execute(
     """Purge readings, then closed communities, then other closed contacts; count by phase.
 
     ``target`` picks ``reading``, ``community`` or ``contact``, which includes communities. Each
-    phase is published with its log rows, and a restart skips the phases that are finished.
+    phase is published with its log rows, and a restart skips the phases that are finished. A
+    report with other cutoffs starts new phases, so a rollout can raise them step by step.
     """
     if target is not None and target not in TARGETS:
         raise InputError(f"the target must be one of {', '.join(TARGETS)}, not {target}")
@@ -100,7 +101,7 @@ def execute(
     if "contact" in cutoffs:
         run = CascadeRun(
             warehouse,
-            run_name("closed_contacts", policy.community_horizon),
+            run_name(f"closed_contacts_to_{cutoffs['contact']}", policy.community_horizon),
             ANY_CONTACT,
             lambda: closed_up_to(warehouse, cutoffs["contact"], policy),
             confirm,
@@ -114,7 +115,7 @@ def execute(
 def _reading_phase(
     warehouse: Warehouse, cutoff: int | None, policy: Policy, confirm: bool
 ) -> DataFrame:
-    run = run_name("executed_readings", policy.reading_horizon)
+    run = run_name(f"readings_to_{cutoff}", policy.reading_horizon)
     if warehouse.is_done(run):
         return logged_counts(warehouse, run)
     with warehouse.change(confirm) as change:

@@ -47,7 +47,7 @@ def compact(
 def reclaim_storage(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """Compact tables; compare their rows, files and bytes as exported, purged and compacted.
 
-    The bytes are free once the export and ``warehouse.superseded()`` have been removed.
+    The bytes are free once their exported copies and ``warehouse.superseded()`` have been removed.
     """
     stages = {"before": {name: [warehouse.export.path(name)] for name in names}}
     stages["purged"] = {name: warehouse.paths(name) for name in names}

@@ -15,7 +15,8 @@ from tests.exports import tangled_tables, write_export
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # A second attempt per task, so that tests can lose one as a cluster would.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

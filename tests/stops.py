@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from shelflife.sources.warehouse import Change, Warehouse
 
@@ -42,6 +44,17 @@ def faulty_write(table: str, damage):
         yield
 
 
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that die at the end of their first attempt."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new process would find it."""
     return Warehouse(warehouse.spark, warehouse.folder, warehouse.export.folder)

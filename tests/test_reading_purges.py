@@ -8,11 +8,12 @@ import pytest
 
 from shelflife.errors import VerificationError
 from shelflife.plans import readings
+from shelflife.plans.execution import execute
 from shelflife.policy import DEFAULT_POLICY
 from shelflife.reports.progress import post_purge_validation
 from tests.comparison import rows_of, values_of
 from tests.exports import LATELY, LONG_AGO
-from tests.stops import faulty_write, reopened, stop_at_write
+from tests.stops import faulty_write, losing_first_attempts, reopened, stop_at_write
 
 NOT_QUITE_THREE_YEARS = datetime(2023, 1, 1)
 RETAINED = [2, 1500, 2500, 2600, 2700]
@@ -66,6 +67,23 @@ def test_a_restarted_range_purge_logs_each_range_once(warehouse, report, last_wr
     assert logged_ranges(warehouse) == RANGES
 
 
+def test_lost_tasks_neither_double_nor_drop_rows(warehouse, report):
+    with faulty_write("reading", losing_first_attempts):
+        with faulty_write("deletion_log", losing_first_attempts):
+            readings.purge_by_range(warehouse, report, confirm=True)
+    assert live_ids(warehouse) == RETAINED
+    assert logged_ranges(warehouse) == RANGES
+
+
+def test_a_raised_cutoff_executes_the_rest(warehouse, report, tmp_path):
+    cautious = tmp_path / "cautious.json"
+    cautious.write_text(json.dumps({"reading_cutoff": 1}))
+    execute(warehouse, str(cautious), target="reading", confirm=True)
+    assert len(live_ids(warehouse)) == 7
+    execute(warehouse, report, target="reading", confirm=True)
+    assert live_ids(warehouse) == RETAINED
+
+
 def test_a_purge_spread_over_two_windows_passes_validation(spark, warehouse, report):
     readings.purge_by_range(warehouse, report, up_to=1000, confirm=True)
     rest = readings.resume_purge(reopened(warehouse), report, width=1000, confirm=True)
