@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.logic import any_of
-from shelflife.operators.frames import fan_out, single_value, union_all
+from shelflife.operators.frames import single_value, union_all
 from shelflife.operators.joins import lookup
 from shelflife.session import scratch_folder
 from shelflife.sources.schemas import by_home
@@ -40,42 +40,47 @@ class Link:
     where: str = "true"
     own_type: bool = False
 
+    def applies_in(self, home: str) -> Column:
+        """Whether a row of a stored table is a child of this link."""
+        applies = F.expr(self.where)
+        if home not in self.children:
+            applies &= F.col("source_table").isin(by_home(self.children)[home])
+        return applies & F.col("object_type_id").isNotNull() if self.own_type else applies
+
+    def fields(self) -> dict[str, Column]:
+        """What a child row says about its parent."""
+        any_type = F.lit(None).cast("int")
+        return {
+            "link_column": F.lit(self.column),
+            "parent_table": F.lit(self.parent) if self.parent else F.col("parent_table"),
+            "parent_id": F.col(self.column),
+            "required_type": F.col("object_type_id") if self.own_type else any_type,
+        }
+
 
 def references(tables: Tables, links: Iterable[Link]) -> DataFrame:
     """One row per child row and link that applies to it, from one scan of each stored table."""
-    records: dict[str, list[dict[str, Column | str]]] = {}
+    per_home: dict[str, list[Link]] = {}
     for link in links:
-        for home, names in by_home(link.children).items():
-            applies = F.expr(link.where)
-            if home not in names:
-                applies &= F.col("source_table").isin(names)
-            required_type = F.col("object_type_id") if link.own_type else F.lit(None).cast("int")
-            if link.own_type:
-                applies &= required_type.isNotNull()
-            records.setdefault(home, []).append(
-                {
-                    "applies": applies,
-                    "link_column": link.column,
-                    "parent_table": link.parent or F.col("parent_table"),
-                    "parent_id": F.col(link.column),
-                    "required_type": required_type,
-                }
-            )
-    return union_all(
-        tables.labelled(home)
-        .where(any_of(record["applies"] for record in home_records))
-        .select(*ROW_KEY, *_as_columns(home_records))
-        .where("applies")
-        .drop("applies")
-        for home, home_records in records.items()
-    )
+        for home in by_home(link.children):
+            per_home.setdefault(home, []).append(link)
+    return union_all(_references_in(tables, home, group) for home, group in per_home.items())
+
+
+def _references_in(tables: Tables, home: str, links: Sequence[Link]) -> DataFrame:
+    applies, fields = [link.applies_in(home) for link in links], [link.fields() for link in links]
+    rows = tables.labelled(home).where(any_of(applies))
+    if len(links) == 1:
+        return rows.select(*ROW_KEY, *(value.alias(name) for name, value in fields[0].items()))
 
+    def of_its_link(name: str) -> Column:
+        cases = (F.when(F.col("link") == number, each[name]) for number, each in enumerate(fields))
+        return F.coalesce(*cases).alias(name)
 
-def _as_columns(records: list[dict[str, Column | str]]) -> list[Column]:
-    """A table with one link is only projected, which lets Spark fold its constants and filters."""
-    if len(records) > 1:
-        return [fan_out(records)]
-    return [F.lit(value).alias(name) for name, value in records[0].items()]
+    # Unpivoting repeats a row per link without building an array for it, as exploding would.
+    numbers = [F.when(each, number).alias(f"link_{number}") for number, each in enumerate(applies)]
+    repeated = rows.unpivot(rows.columns, numbers, "link_name", "link").dropna(subset="link")
+    return repeated.select(*ROW_KEY, *map(of_its_link, fields[0]))
 
 
 def as_parents(ledger: DataFrame) -> DataFrame:
@@ -124,7 +129,6 @@ def closure(tables: Tables, start: DataFrame, links: Sequence[Link]) -> DataFram
     The search is breadth first, so ``depth`` is the fewest references, and cycles end because a
     row is entered once. A pass scans only the tables that can point at the last pass's finds.
     """
-    edges = references(tables, links).where(F.col("parent_id").isNotNull())
     # With a partition per depth, all finds so far are one scan however deep the search goes.
     folder = scratch_folder(tables.spark, "closure")
     reader = tables.spark.read.schema("table_name string, row_id bigint, depth int")
@@ -134,10 +138,12 @@ def closure(tables: Tables, start: DataFrame, links: Sequence[Link]) -> DataFram
         found = reader.parquet(folder)
         latest = found.where(F.col("depth") == depth)
         reached_tables = single_value(latest, F.collect_set("table_name"))
-        if not reached_tables:
+        onward = [link for link in links if link.parent in (None, *reached_tables)]
+        if not reached_tables or not onward:
             return found
         finds = (
-            edges.where(F.col("parent_table").isin(reached_tables))
+            references(tables, onward)
+            .where(F.col("parent_table").isin(reached_tables))
             .join(as_parents(latest), PARENT_KEY)
             .select(*ROW_KEY)
             .distinct()
