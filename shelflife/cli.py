@@ -141,6 +141,7 @@ OPTIONS = {
     "every": ("--every", {"help": "keep running at an interval such as '1 minute'"}),
     "rehearsal": ("--job", {"choices": list(REHEARSALS)}),
 }
+_PERIODS = ("reading_years", "account_years", "community_years", "invoice_years")
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
@@ -151,8 +152,11 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             "--warehouse", required="warehouse" in parameters, help="the folder of the working copy"
         )
     if "policy" in parameters:
-        parser.add_argument("--policy", help="a TOML file of retention settings")
-        parser.add_argument("--as-of", type=datetime.fromisoformat, help="the time of the export")
+        policy = parser.add_argument_group("policy", "Single settings override the file.")
+        policy.add_argument("--policy", help="a TOML file of retention settings")
+        policy.add_argument("--as-of", type=datetime.fromisoformat, help="the time of the export")
+        for period in _PERIODS:
+            policy.add_argument(f"--{period.replace('_', '-')}", type=int, metavar="N")
     if "source" in parameters:
         parser.add_argument("--jdbc-url", required=True, help="log in by DB_USER and DB_PASSWORD")
     if "database" in parameters:
@@ -181,7 +185,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _policy(options: argparse.Namespace) -> Policy:
     policy = Policy.from_toml(options.policy) if options.policy else DEFAULT_POLICY
-    return replace(policy, as_of=options.as_of) if options.as_of else policy
+    settings = {name: getattr(options, name) for name in ("as_of", *_PERIODS)}
+    return replace(policy, **{name: value for name, value in settings.items() if value is not None})
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Export | Warehouse:

@@ -35,13 +35,17 @@ def count_paths(edges: DataFrame, root: str, max_depth: int) -> DataFrame:
 
 
 def _path_lengths(edges: DataFrame, pick: Callable[[str], Column]) -> DataFrame:
-    """The shortest or, without cycles, the longest ``length`` between connected tables."""
+    """The shortest or, without cycles, the longest ``length`` between connected tables.
+
+    Each pass doubles the length covered. Any longer path starts with one of exactly that length,
+    so only those are extended, and no path is found once for every place to split it.
+    """
     paths = materialize(edges.distinct().withColumn("length", F.lit(1)))
     covered = 1
     while single_value(paths, F.max("length")) == covered:
-        first = paths.select("child", F.col("parent").alias("via"), F.col("length").alias("lead"))
-        longer = first.join(paths.withColumnRenamed("child", "via"), "via").select(
-            "child", "parent", (F.col("lead") + F.col("length")).alias("length")
+        starts = paths.where(F.col("length") == covered).selectExpr("child", "parent AS via")
+        longer = starts.join(paths.withColumnRenamed("child", "via"), "via").select(
+            "child", "parent", (F.col("length") + covered).alias("length")
         )
         grouped = paths.unionByName(longer).groupBy("child", "parent")
         paths = materialize(grouped.agg(pick("length").alias("length")))

@@ -8,6 +8,7 @@ step, and a stop never leaves a contact half removed.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from shelflife.rules.cascades import Cascade
 from shelflife.session import materialize
 from shelflife.sources.warehouse import Change, Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class CascadeRun:
     """A named run and its ``ledger``. Only the first start calls ``choose`` for the contacts."""
@@ -35,6 +38,7 @@ class CascadeRun:
         self.warehouse, self.name, self.cascade, self.confirm = warehouse, name, cascade, confirm
         self._restarted = warehouse.has(name)
         if self._restarted:
+            logger.info("%s: going on from the stored ledger", name)
             self.ledger = warehouse.table(name)
         else:
             with warehouse.change(confirm) as change:

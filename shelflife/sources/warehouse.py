@@ -10,6 +10,7 @@ no job has touched is read from the export.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Iterator, Mapping
@@ -24,6 +25,8 @@ from shelflife.session import scratch_folder
 from shelflife.sources import files
 from shelflife.sources.tables import Export, Tables
 
+logger = logging.getLogger(__name__)
+
 _MANIFESTS = "_manifests"
 
 
@@ -39,7 +42,8 @@ class Warehouse(Tables):
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
         self._lock = threading.Lock()
-        manifest = self._latest_manifest()
+        published = files.list_names(spark, f"{self.folder}/{_MANIFESTS}")
+        manifest = self._load(int(published[-1].removesuffix(".json"))) if published else {}
         given = export_folder and files.qualified(spark, str(export_folder))
         export = manifest.get("export", given)
         if not export:
@@ -99,11 +103,8 @@ class Warehouse(Tables):
     def _manifest_path(self, number: int) -> str:
         return f"{self.folder}/{_MANIFESTS}/{number:010d}.json"
 
-    def _latest_manifest(self) -> dict:
-        names = files.list_names(self.spark, f"{self.folder}/{_MANIFESTS}")
-        if not names:
-            return {}
-        return json.loads(files.read_text(self.spark, f"{self.folder}/{_MANIFESTS}/{names[-1]}"))
+    def _load(self, number: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._manifest_path(number)))
 
     def _adopt(self, manifest: dict) -> None:
         self._number: int = manifest.get("number", 0)
@@ -119,8 +120,8 @@ class Warehouse(Tables):
     def _publish(self, change: Change) -> None:
         """Jobs that write different tables, such as a purge and a stream, may run side by side."""
         with self._lock:
-            if files.exists(self.spark, self._manifest_path(self._number + 1)):
-                self._adopt(self._latest_manifest())
+            while files.exists(self.spark, self._manifest_path(self._number + 1)):
+                self._adopt(self._load(self._number + 1))
             if any(self._versions.get(name) != change._base.get(name) for name in change._written):
                 raise ConcurrentChange(f"another job changed the same tables in {self.folder}")
             versions = {**self._versions, **change._written}
@@ -136,6 +137,7 @@ class Warehouse(Tables):
             except FileExistsError as error:
                 raise ConcurrentChange(f"another job has just published {path}") from error
             self._adopt(manifest)
+        logger.info("published %s with %s", path, ", ".join(change._written) or "no tables")
 
 
 class Change(Tables):

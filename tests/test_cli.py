@@ -45,12 +45,24 @@ def test_from_identify_to_execute(spark, export, tmp_path, capsys):
     assert ("reading", 2) in rows_of(sizes, "table_name", "row_count")
 
 
-def test_the_policy_file_and_the_time_reach_the_job(spark, export, tmp_path):
+@pytest.mark.parametrize(("overrides", "staged"), [([], 3), (["--reading-years", 20], 0)])
+def test_the_policy_file_and_the_options_reach_the_job(spark, export, tmp_path, overrides, staged):
     policy = tmp_path / "policy.toml"
     policy.write_text("reading_years = 1")
-    stage = ["stage-readings", "--export", export, "--warehouse", tmp_path / "warehouse"]
+    stage = ["stage-readings", "--export", export, "--warehouse", tmp_path / "work", *overrides]
     run(*stage, "--policy", policy, "--as-of", "2026-07-01", "--output", tmp_path / "staged")
-    assert spark.read.parquet(str(tmp_path / "staged")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "staged")).count() == staged
+
+
+def test_a_report_on_an_unused_warehouse_reads_the_export(export, tmp_path, capsys):
+    assert run("usage-linkage", "--export", export, "--warehouse", tmp_path / "work") == 0
+    assert "|reading_without_usage|3 " in capsys.readouterr().out
+
+
+def test_a_taken_output_folder_stops_the_job_before_it_starts(export, tmp_path):
+    stage = ["stage-readings", "--export", export, "--warehouse", tmp_path / "work", "--confirm"]
+    assert run(*stage, "--output", export) == 1
+    assert not (tmp_path / "work").exists()
 
 
 def test_a_refusal_is_one_line_and_a_failing_status(export, tmp_path, capsys):
