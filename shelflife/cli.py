@@ -30,6 +30,7 @@ from shelflife.plans import (
     invoices,
     loading,
     readings,
+    removal,
     side_tables,
     source_database,
     staging,
@@ -108,11 +109,13 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "load-text-dates": loading.load_text_dates,
     "backup": backup.back_up,
     "restore-backup": backup.restore_backup,
+    "purge-log": removal.purge_log,
     "audit": audit.audit_purges,
     "reclaim-storage": storage.reclaim_storage,
     "superseded": superseded,
     "extract": source_database.extract,
     "apply-deletes": source_database.apply_deletes,
+    "apply-run": source_database.apply_run,
     "stream": stream,
     "rehearse": rehearse,
     **{name.replace("_", "-"): report for name, report in REPORTS.items()},
@@ -137,6 +140,7 @@ OPTIONS = {
     "contact_ids": ("--contact-ids", {"type": int, "nargs": "+", "help": "just these contacts"}),
     "rows_per_range": ("--rows-per-range", {"type": int, "help": "rows per statement"}),
     "connections": ("--connections", {"type": int, "help": "connections open at once"}),
+    "run": ("--run", {"help": "a run in the purge log, up to its timestamp"}),
     "monitor": ("--monitor", {"choices": list(MONITORS)}),
     "every": ("--every", {"help": "keep running at an interval such as '1 minute'"}),
     "rehearsal": ("--job", {"choices": list(REHEARSALS)}),

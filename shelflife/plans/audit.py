@@ -11,7 +11,7 @@ from shelflife.functions.measures import row_hash
 from shelflife.operators.frames import union_all
 from shelflife.operators.links import ROW_KEY
 from shelflife.plans.backup import PURGED_TABLES
-from shelflife.plans.removal import PURGE_LOG
+from shelflife.plans.removal import purge_log
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def audit_purges(warehouse: Warehouse, names: Sequence[str] = PURGED_TABLES) ->
         )
     )
     logged = (
-        warehouse.table_or_empty(PURGE_LOG, "table_name string, rows_deleted bigint")
+        purge_log(warehouse)
         .groupBy("table_name")
         .agg(F.sum("rows_deleted").alias("rows_logged"))
     )

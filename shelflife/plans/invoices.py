@@ -63,7 +63,7 @@ def purge_lines_by_due_date(
 
     ``kept_under_cutoff`` shows how many rows a purge by id alone would have taken as well.
     """
-    names = [LINES, SUBSCRIPTION_LINES]
+    names, steps = [LINES, SUBSCRIPTION_LINES], {SUBSCRIPTION_LINES: 1, LINES: 2}
     run = run_name("lines_by_due_date", policy.invoice_horizon)
     with warehouse.change(confirm) as change:
         expired = matched(warehouse.table(LINES), rule.expired_invoices(warehouse, policy))
@@ -71,7 +71,7 @@ def purge_lines_by_due_date(
         line_ids = lines.select(F.col("row_id").alias("invoice_detail_id"))
         dependents = matched(warehouse.table(SUBSCRIPTION_LINES), line_ids)
         subscriptions = change.append(run, as_ledger(dependents, SUBSCRIPTION_LINES, "amount"))
-        counts = remove(change, run, lines.unionByName(subscriptions), names)
+        counts = remove(change, run, lines.unionByName(subscriptions), names, steps)
         change.require_none(
             matched(change.table(SUBSCRIPTION_LINES), line_ids),
             "a retained subscription line points at a removed invoice line",

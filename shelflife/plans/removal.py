@@ -25,6 +25,9 @@ from shelflife.sources.warehouse import Change
 logger = logging.getLogger(__name__)
 
 PURGE_LOG = "purge_log"
+_LOG_SCHEMA = """run string, table_name string, step bigint, rows_deleted bigint,
+    rows_before bigint, rows_retained bigint, survivors bigint, execution_time_ms bigint,
+    finished_at timestamp_ntz"""
 COUNTS = ("table_name", "rows_deleted", "rows_retained")
 
 
@@ -85,9 +88,14 @@ def remove_where(change: Change, run: str, names: Sequence[str], condition: Colu
     return _Removal(change, run, names, {}, ledger, condition).apply()
 
 
+def purge_log(tables: Tables) -> DataFrame:
+    """Show what every purge has removed from each table, and when."""
+    return tables.table_or_empty(PURGE_LOG, _LOG_SCHEMA)
+
+
 def logged_counts(tables: Tables, run: str) -> DataFrame:
     """The counts that a finished run logged."""
-    return tables.table(PURGE_LOG).where(F.col("run") == run).select(*COUNTS)
+    return purge_log(tables).where(F.col("run") == run).select(*COUNTS)
 
 
 @dataclass(frozen=True)

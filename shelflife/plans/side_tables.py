@@ -50,7 +50,8 @@ def purge_orphans(
             for kind in ORPHAN_KINDS
         )
         change.replace(ORPHAN_COUNTS, stacked(orphans, per_kind))
-        remove(change, run, ledger, [*ORPHAN_KINDS, *EMAIL_CONTENT])
+        steps = dict.fromkeys(EMAIL_CONTENT, 1) | dict.fromkeys(ORPHAN_KINDS, 2)
+        remove(change, run, ledger, list(steps), steps)
     return ledger.selectExpr("table_name AS source_table", "row_id AS record_id", "reason")
 
 

@@ -34,6 +34,7 @@ class LiveDatabase:
 
     ``connect`` runs on executors and returns a connection that does not commit by itself.
     ``placeholder`` is how its statements mark a parameter. A table's key is named ``<table>_id``.
+    ``rows_by_table`` and ``pause_by_table`` override the two general settings for single tables.
     """
 
     connect: Callable[[], Any] = field(repr=False)
@@ -41,6 +42,8 @@ class LiveDatabase:
     rows_per_transaction: int = 1000
     pause_seconds: float = 0.1
     connections: int = 4
+    rows_by_table: Mapping[str, int] = field(default_factory=dict)
+    pause_by_table: Mapping[str, float] = field(default_factory=dict)
 
     def create_log(self) -> None:
         """Create the table in which each transaction records itself, if it is absent."""
@@ -54,10 +57,11 @@ class LiveDatabase:
     def batches(self, ledger: DataFrame) -> DataFrame:
         """Cut a ledger into ``row_ids`` lists of neighbouring ids, one per transaction."""
         ranked = OrderedScan.over(ledger.select("table_name", "row_id"), "row_id", ["table_name"])
-        batch = F.expr(f"(rank - 1) div {self.rows_per_transaction}").alias("batch")
+        own_sizes = (F.when(F.col("table_name") == t, n) for t, n in self.rows_by_table.items())
         return (
             ranked.with_running_total("rank", F.lit(1))
-            .rows.groupBy("table_name", batch)
+            .rows.withColumn("size", F.coalesce(*own_sizes, F.lit(self.rows_per_transaction)))
+            .groupBy("table_name", F.expr("(rank - 1) div size").alias("batch"))
             .agg(F.sort_array(F.collect_list("row_id")).alias("row_ids"))
         )
 
@@ -68,7 +72,8 @@ class LiveDatabase:
         reports the recorded count, so lost executors neither repeat nor miscount a batch.
         ``guards`` holds, per table, a SQL condition that a row must still meet to be deleted.
         """
-        connect, marker, pause_seconds = self.connect, self.placeholder, self.pause_seconds
+        connect, marker = self.connect, self.placeholder
+        pause, own_pauses = self.pause_seconds, dict(self.pause_by_table)
 
         # These closures refer to nothing else in this package, so executors need not install it.
         def transact(cursor: Any, table: str, ids: list[int]) -> tuple[int, bool]:
@@ -95,11 +100,11 @@ class LiveDatabase:
             try:
                 for chunk in chunks:
                     counts = []
-                    for table, ids in zip(chunk["table_name"], chunk["row_ids"]):
-                        deleted, is_new = transact(connection.cursor(), table.as_py(), ids.as_py())
+                    for table, ids in zip(chunk["table_name"].to_pylist(), chunk["row_ids"]):
+                        deleted, is_new = transact(connection.cursor(), table, ids.as_py())
                         connection.commit()
                         counts.append(deleted)
-                        time.sleep(pause_seconds if is_new else 0)
+                        time.sleep(own_pauses.get(table, pause) if is_new else 0)
                     yield chunk.append_column("records_deleted", pa.array(counts, pa.int64()))
             except Exception:
                 connection.rollback()
