@@ -1,48 +1,85 @@
-"""A never-falling step function with the least absolute error."""
+"""A never-falling step function with nearly the least absolute error.
+
+Spark reduces the rows to counts on a grid of quantiles, whose size does not depend on the data's,
+and the exact optimum on that grid is applied to all rows. MLlib's isotonic regression is not used:
+it minimises squared error, so a block of wild values would drag the curve away, and it finishes on
+a single machine.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRID = 1024
+QUANTILES = 1024
+MAX_PASSES = 3
 
 
-def with_monotone_estimate(rows: DataFrame, x: str, y: str, estimate: str) -> DataFrame:
+def with_monotone_estimate(
+    rows: DataFrame, x: str, y: str, estimate: str, tolerance: float
+) -> DataFrame:
     """Add an ``estimate`` of the whole number ``y`` that never falls as ``x`` rises.
 
-    Spark reduces the rows that have a ``y`` to counts on a grid of quantiles, at most ``GRID`` + 2
-    cells each way whatever the data size, and the exact optimum on that grid is applied to all
-    rows. The grid adds about three times the range of ``y`` over ``GRID`` to the mean error at
-    worst. MLlib's isotonic regression is not used: it minimises squared error, so a block of wild
-    values would drag the curve away, and it finishes on a single machine.
+    Rows without a ``y`` get an estimate too. While a finer grid could still lower the mean error
+    by more than ``tolerance``, the next pass adds quantiles where the curve is steepest.
     """
-    known = rows.where(F.col(y).isNotNull())
-    x_edges, y_levels = known.agg(_quantiles(x), _quantiles(y)).first()
-    if not y_levels:
-        return rows.withColumn(estimate, F.lit(None).cast("bigint"))
-    x_bins = _binning(x, "_x_bin", x_edges)
+    known = focus = rows.where(F.col(y).isNotNull())
+    x_edges: set[int] = set()
+    y_levels: set[int] = set()
+    for _ in range(MAX_PASSES):
+        new_edges, new_levels = focus.agg(_quantiles(x), _quantiles(y)).first()
+        if not new_levels:
+            return rows.withColumn(estimate, F.lit(None).cast("bigint"))
+        x_edges.update(new_edges)
+        y_levels.update(new_levels)
+        x_bins, levels = _binning(x, "_x_bin", x_edges), _distinct_as_doubles(y_levels)
+        counts = _grid_counts(known, x_bins, _binning(y, "_y_bin", levels))
+        steps = levels[_best_levels(counts)]
+        slack = _slack(counts.sum(axis=1), steps, levels)
+        if slack.sum() <= tolerance:
+            break
+        steepest = np.flatnonzero(slack >= slack.mean()).tolist()
+        focus = x_bins.transform(known).where(F.col("_x_bin").isin(steepest))
+    fitted = F.expr(f"array({', '.join(f'{step}L' for step in steps)})")
+    binned = x_bins.transform(rows)
+    return binned.withColumn(estimate, fitted[F.col("_x_bin").cast("int")]).drop("_x_bin")
+
+
+def _quantiles(column: str) -> Column:
+    shares = ", ".join(f"{step / QUANTILES}D" for step in range(QUANTILES + 1))
+    return F.percentile_approx(column, F.expr(f"array({shares})"), 10 * QUANTILES)
+
+
+def _distinct_as_doubles(values: Iterable[int]) -> np.ndarray:
+    """Sorted values, without those that binning, which works on doubles, could not tell apart."""
+    ordered = np.array(sorted(values), dtype=np.int64)
+    return ordered[np.unique(ordered.astype(float), return_index=True)[1]]
+
+
+def _binning(column: str, output: str, edges: Iterable[int]) -> Bucketizer:
+    splits = [-np.inf, *map(float, _distinct_as_doubles(edges)), np.inf]
+    return Bucketizer(splits=splits, inputCol=column, outputCol=output)
+
+
+def _grid_counts(known: DataFrame, x_bins: Bucketizer, y_bins: Bucketizer) -> np.ndarray:
+    """Rows by bin and level. The lowest level is the least ``y``, so the bin below it is empty."""
     cells = (
-        _binning(y, "_y_bin", y_levels)
-        .transform(x_bins.transform(known))
+        y_bins.transform(x_bins.transform(known))
         .groupBy(F.col("_x_bin").cast("int"), F.col("_y_bin").cast("int") - 1)
         .count()
         .toArrow()
     )
-    x_bin, y_level, count = (column.to_numpy() for column in cells.columns)
-    counts = np.zeros((len(x_bins.getSplits()) - 1, len(y_levels)), dtype=np.int64)
-    counts[x_bin, y_level] = count
-    levels = np.array(y_levels, dtype=np.int64)
-    _, first_of_bin = np.unique(levels.astype(float), return_index=True)
-    steps = levels[first_of_bin][best_levels(counts)]
-    fitted = F.expr(f"array({', '.join(f'{step}L' for step in steps)})")
-    binned = x_bins.transform(rows)
-    return binned.withColumn(estimate, fitted[F.col("_x_bin").cast("int")]).drop("_x_bin")
+    x_bin, level, count = (column.to_numpy() for column in cells.columns)
+    counts = np.zeros((len(x_bins.getSplits()) - 1, len(y_bins.getSplits()) - 2), dtype=np.int64)
+    counts[x_bin, level] = count
+    return counts
 
 
-def best_levels(counts: np.ndarray) -> np.ndarray:
+def _best_levels(counts: np.ndarray) -> np.ndarray:
     """For a table of counts by bin and level, the never-falling level per bin with least error.
 
     Absolute error is a sum over levels of the rows put on the wrong side of that level, so the
@@ -56,11 +93,7 @@ def best_levels(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(leading_bins, np.arange(len(counts)), side="right")
 
 
-def _quantiles(column: str) -> Column:
-    shares = F.expr(f"array({', '.join(f'{step / GRID}D' for step in range(GRID + 1))})")
-    return F.array_distinct(F.percentile_approx(column, shares, 10 * GRID))
-
-
-def _binning(column: str, output: str, edges: list[int]) -> Bucketizer:
-    splits = [-np.inf, *sorted({float(edge) for edge in edges}), np.inf]
-    return Bucketizer(splits=splits, inputCol=column, outputCol=output)
+def _slack(bin_rows: np.ndarray, steps: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """What splitting each bin could take off the mean error, given the steps on either side."""
+    neighbours = np.concatenate([levels[:1], steps, levels[-1:]]).astype(float)
+    return np.maximum(bin_rows - 1, 0) / bin_rows.sum() * (neighbours[2:] - neighbours[:-2])

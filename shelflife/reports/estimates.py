@@ -16,6 +16,9 @@ from shelflife.sources.warehouse import open_tables
 # 2^14 registers give a standard error of 0.8 percent in at most 16 kB per group.
 _SKETCH_BITS = 14
 
+# Fifteen days, in microseconds: how far the date model may fall short of the best possible fit.
+_DATE_TOLERANCE = 15 * 86_400 * 1_000_000
+
 
 def approx_owner_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the distinct owners of each kind and object type without shuffling the owner ids."""
@@ -92,7 +95,7 @@ def line_date_model(spark: SparkSession, folder: str, policy: Policy = DEFAULT_P
         .select("invoice_detail_id", "created_date", to_microseconds("created_date").alias("known"))
     )
     return (
-        with_monotone_estimate(lines, "invoice_detail_id", "known", "estimate")
+        with_monotone_estimate(lines, "invoice_detail_id", "known", "estimate", _DATE_TOLERANCE)
         .withColumn("estimated_date", from_microseconds(F.col("estimate")))
         .withColumn("likely_expired", before("estimated_date", policy.invoice_horizon))
         .drop("known", "estimate")

@@ -7,13 +7,13 @@ or account.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelflife.functions.dates import hour_start, to_microseconds
+from shelflife.functions.dates import hour_start
 from shelflife.functions.logic import holds
 from shelflife.policy import DEFAULT_POLICY, Policy
-from shelflife.rules.accounts import activity
+from shelflife.rules.accounts import ACTIVITY_TYPES, activity
 from shelflife.sources.schemas import DELETION_LOG, SIDE_RECORD
 from shelflife.sources.tables import Export, Tables
 from shelflife.streaming.sink import KeyedTable, Monitor
@@ -86,16 +86,19 @@ def reading_calendar(tables: Tables) -> DataFrame:
 
 
 def _account_updates(export: Export, files_per_batch: int) -> DataFrame:
-    # The least struct has the latest date and, among equals, the alphabetically first kind.
-    age = -to_microseconds("record_date")
-    latest = F.min(F.struct(age.alias("age"), "source_table"))
+    latest = F.max("record_date")
+
+    def if_latest(kind: str) -> Column:
+        own_latest = F.max(F.when(F.col("source_table") == kind, F.col("record_date")))
+        return F.when(own_latest == latest, kind)
+
     return (
         activity(export.stream(SIDE_RECORD, files_per_batch))
         .groupBy("contact_id")
         .agg(
             F.count("*").alias("activity_count"),
-            F.max("record_date").alias("last_activity"),
-            latest["source_table"].alias("last_source"),
+            latest.alias("last_activity"),
+            F.coalesce(*map(if_latest, sorted(ACTIVITY_TYPES))).alias("last_source"),
         )
     )
 

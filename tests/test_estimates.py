@@ -97,6 +97,8 @@ def test_line_dates_are_near_the_best_fit(spark, export):
     [
         pytest.param(lambda n, pick: n + pick.gauss(0, 200), id="noisy"),
         pytest.param(lambda n, pick: 30_000 if 500 < n < 900 else n, id="block of wild dates"),
+        pytest.param(lambda n, pick: 2_900_000 if n > 3801 else n, id="placeholders at the end"),
+        pytest.param(lambda n, pick: -730_000 if n < 2 else n, id="placeholders at the start"),
         pytest.param(lambda n, pick: -n, id="falling"),
         pytest.param(lambda n, pick: 5, id="constant"),
         pytest.param(lambda n, pick: 5 if n == 70 else None, id="one date"),
