@@ -57,6 +57,7 @@ def dry_run(tables: Tables, report_path: str, policy: Policy = DEFAULT_POLICY) -
         .otherwise(MEDIUM_TABLE_BATCH)
     )
     within_limit = ~exceeds_percent(chosen, size, policy.max_deletion_percent)
+    # The window sees one row per planned table.
     return preview(tables, ledger, ["reading", *INACTIVE_ACCOUNT.tables]).select(
         "table_name",
         size.alias("total_rows"),

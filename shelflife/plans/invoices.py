@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shelflife.functions.dates import before, since
 from shelflife.functions.measures import money_total
 from shelflife.operators.frames import union_all
-from shelflife.operators.joins import flag_matches, matched, rekeyed, unmatched
+from shelflife.operators.joins import flag_matches, lookup, matched, rekeyed, unmatched
 from shelflife.operators.ranges import count_under_cutoffs
 from shelflife.plans.removal import as_ledger, remove, remove_where, run_name
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import invoices as rule
 from shelflife.rules.invoices import LINES, SUBSCRIPTION_LINES
+from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Warehouse
 
 LINE_ARCHIVE = "invoice_detail_archive"
@@ -66,15 +67,19 @@ def purge_lines_by_due_date(
     names, steps = [LINES, SUBSCRIPTION_LINES], {SUBSCRIPTION_LINES: 1, LINES: 2}
     run = run_name("lines_by_due_date", policy.invoice_horizon)
     with warehouse.change(confirm) as change:
-        expired = matched(warehouse.table(LINES), rule.expired_invoices(warehouse, policy))
+        invoices = rule.expired_invoices(warehouse, policy)
+        expired = lookup(warehouse.table(LINES), invoices, "invoice_id", "left_semi")
         lines = change.append(run, as_ledger(expired, LINES, "amount"))
-        line_ids = lines.select(F.col("row_id").alias("invoice_detail_id"))
-        dependents = matched(warehouse.table(SUBSCRIPTION_LINES), line_ids)
-        subscriptions = change.append(run, as_ledger(dependents, SUBSCRIPTION_LINES, "amount"))
+
+        def dependents(tables: Tables) -> DataFrame:
+            line_ids = lines.select(F.col("row_id").alias("invoice_detail_id"))
+            return tables.table(SUBSCRIPTION_LINES).join(line_ids, "invoice_detail_id", "left_semi")
+
+        hanging = as_ledger(dependents(warehouse), SUBSCRIPTION_LINES, "amount")
+        subscriptions = change.append(run, hanging)
         counts = remove(change, run, lines.unionByName(subscriptions), names, steps)
         change.require_none(
-            matched(change.table(SUBSCRIPTION_LINES), line_ids),
-            "a retained subscription line points at a removed invoice line",
+            dependents(change), "a retained subscription line points at a removed invoice line"
         )
     removed = union_all(
         rows.agg(

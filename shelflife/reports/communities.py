@@ -140,6 +140,7 @@ def contact_type_report(
     def sounds_like(words: tuple[str, ...]) -> Column:
         return holds(F.lower("contact_type").rlike("|".join(words)))
 
+    # The window sees one row per code in the dictionary.
     types_by_use = Window.orderBy(F.desc("contact_count"), "contact_type_id")
     return (
         contact_types(tables)

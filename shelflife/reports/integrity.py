@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.logic import translate
-from shelflife.functions.measures import total_if
-from shelflife.operators.frames import literal_rows
+from shelflife.functions.measures import total, total_if
+from shelflife.operators.frames import stacked, union_all
 from shelflife.operators.joins import rekeyed
 from shelflife.operators.links import (
     PARENT_KEY,
@@ -42,48 +42,63 @@ DIRECT_REFERENCES = (
 _EDGE = ["child_table", "link_column", "parent_table"]
 
 
-def _audit(children: DataFrame, edge: list[str], tables: Tables, parents: set[str]) -> DataFrame:
-    """All edges share one join, and children are counted per parent id before it."""
-    existing = as_parents(tables.row_ids(sorted(parents))).withColumn("found", F.lit(True))
+def _link_figures(children: Column) -> dict[str, Column]:
+    """Aggregates over rows that count the ``children`` of a ``parent_id``, ``found`` or not."""
     empty, linked = F.col("parent_id").isNull(), F.col("found").isNotNull()
-    return (
-        children.groupBy(*edge, "parent_id")
-        .count()
-        .join(existing, PARENT_KEY, "left")
-        .groupBy(*edge)
-        .agg(
-            F.sum("count").alias("child_rows"),
-            total_if(empty, "count").alias("null_links"),
-            total_if(linked, "count").alias("linked_rows"),
-            total_if(~empty & ~linked, "count").alias("orphaned_rows"),
-            F.count_if(~empty & ~linked).alias("missing_parents"),
-        )
-    )
+    return {
+        "child_rows": total(children),
+        "null_links": total_if(empty, children),
+        "linked_rows": total_if(linked, children),
+        "orphaned_rows": total_if(~empty & ~linked, children),
+        "missing_parents": F.count_if(~empty & ~linked & (children > 0)),
+    }
+
+
+def _existing(tables: Tables, *parents: str) -> DataFrame:
+    return as_parents(tables.row_ids(parents)).withColumn("found", F.lit(True))
 
 
 def reference_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the linked, empty and orphaned child rows of every direct reference."""
+    """Count the linked, empty and orphaned child rows of every direct reference.
+
+    All children of a parent table are counted per parent id, then share one join on that id.
+    """
     tables = open_tables(spark, folder)
-    children = references(tables, DIRECT_REFERENCES).withColumnRenamed("table_name", "child_table")
-    audit = _audit(children, _EDGE, tables, {link.parent for link in DIRECT_REFERENCES})
-    edges = [
-        (child, link.column, link.parent) for link in DIRECT_REFERENCES for child in link.children
-    ]
-    expected = literal_rows(spark, edges, ", ".join(f"{name} string" for name in _EDGE))
-    return expected.join(audit, _EDGE, "left").fillna(0)
+
+    def audit(parent: str) -> DataFrame:
+        links = [link for link in DIRECT_REFERENCES if link.parent == parent]
+        columns = {child: link.column for link in links for child in link.children}
+        per_id = (
+            references(tables, links)
+            .groupBy("parent_id")
+            .agg(*(F.count_if(F.col("table_name") == child).alias(child) for child in columns))
+            .join(_existing(tables, parent), "parent_id", "left")
+        )
+        edges = (
+            dict(zip(_EDGE, (child, column, parent))) | _link_figures(F.col(child))
+            for child, column in columns.items()
+        )
+        return stacked(per_id, edges)
+
+    return union_all(map(audit, sorted({link.parent for link in DIRECT_REFERENCES})))
 
 
 def polymorphic_orphan_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows whose polymorphic owner is missing, per table and exported object type."""
     tables = open_tables(spark, folder)
-    edge = ["child_table", "object_type_id", "parent_table"]
-    owned = tables.row_ids([SIDE_RECORD, "tenant"], "object_type_id", "object_id").select(
-        F.col("table_name").alias("child_table"),
-        "object_type_id",
-        translate("object_type_id", OWNER_TABLES).alias("parent_table"),
-        F.col("object_id").alias("parent_id"),
+    edge = ["table_name", "object_type_id", "parent_table"]
+    figures = (figure.alias(name) for name, figure in _link_figures(F.col("count")).items())
+    return (
+        tables.row_ids([SIDE_RECORD, "tenant"], "object_type_id", "object_id")
+        .withColumn("parent_table", translate("object_type_id", OWNER_TABLES))
+        .dropna(subset="parent_table")
+        .groupBy(*edge, F.col("object_id").alias("parent_id"))
+        .count()
+        .join(_existing(tables, *sorted(set(OWNER_TABLES.values()))), PARENT_KEY, "left")
+        .groupBy(*edge)
+        .agg(*figures)
+        .withColumnRenamed("table_name", "child_table")
     )
-    return _audit(owned.dropna(subset="parent_table"), edge, tables, set(OWNER_TABLES.values()))
 
 
 def cascade_integrity_check(

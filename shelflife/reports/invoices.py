@@ -25,6 +25,7 @@ def invoice_age_by_year(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(F.year(line_date()).alias("line_year"))
         .agg(F.count("*").alias("line_count"), F.sum("amount").alias("total_amount"))
     )
+    # The window sees one row per calendar year.
     all_years = F.sum("line_count").over(Window.partitionBy())
     share = percent(F.col("line_count"), all_years).alias("percentage")
     return years.select("line_year", "line_count", share, "total_amount")

@@ -124,18 +124,16 @@ def post_purge_validation(
         .where(F.col("table_name") == "reading")
         .select(F.col("batch_start_id").alias("start_id"), F.col("batch_end_id").alias("end_id"))
     )
-    readings, old = tables.table("reading"), rule.is_old(policy)
-    judged = rule.with_billed_by_guid(readings.where(old), tables.table("sm_usage"))
-    judged = union_all([judged, readings.where(~holds(old))]).select(
-        "reading_id", holds(~F.col("billed_by_guid")).alias("deletable")
-    )
     position = single_value(ranges, F.max("end_id"))
     passed_over = F.lit(False) if position is None else F.col("reading_id") <= position
-    swept = flag_covered(judged.where(passed_over), "reading_id", ranges, "logged")
-    logged, deletable = F.col("logged"), F.col("deletable")
+    readings = tables.table("reading").select("reading_id", "guid", "date_imported")
+    swept = flag_covered(readings.where(passed_over), "reading_id", ranges, "logged")
+    zoned, old = union_all([swept, readings.where(~passed_over)]), rule.is_old(policy)
+    judged = rule.with_billed_by_guid(zoned.where(old), tables.table("sm_usage"))
+    logged, deletable = F.col("logged"), ~F.col("billed_by_guid")
     zones = {"logged": logged, "skipped": ~logged, "pending": logged.isNull()}
     return stacked(
-        union_all([swept, judged.where(~passed_over)]),
+        union_all([judged, zoned.where(~holds(old))]),
         (
             {
                 "id_zone": zone,

@@ -126,6 +126,7 @@ def reading_expiry_schedule(
             F.count_distinct("logical_unit_id").alias("units"),
         )
     )
+    # The window sees one row per calendar month.
     up_to_month = Window.orderBy("run_date")
     return months.withColumn("cumulative_due", F.sum("readings_due").over(up_to_month))
 

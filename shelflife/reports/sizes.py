@@ -17,6 +17,7 @@ def table_size_report(spark: SparkSession, folder: str) -> DataFrame:
     tables.require(DICTIONARY, *names)
     figures = ("row_count", "data_bytes", "index_bytes")
     size, is_total = F.col("data_bytes") + F.col("index_bytes"), F.col("table_name").isNull()
+    # The window sees one row per table.
     size_of_all_tables = F.max(F.when(is_total, size)).over(Window.partitionBy())
     return (
         table_sizes(tables, names)

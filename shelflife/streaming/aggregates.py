@@ -68,6 +68,7 @@ def reading_calendar(tables: Tables) -> DataFrame:
     """Both reading cutoffs for a horizon on any day, from the stored figures of the days.
 
     A late reading moves the cutoffs of many days, so they are derived on reading, not stored.
+    The windows see one row per calendar day.
     """
     days = Window.orderBy("day_start")
     days_backwards = Window.orderBy(F.desc("day_start"))

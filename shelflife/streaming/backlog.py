@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.operators.frames import union_all
-from shelflife.operators.joins import matched, rekeyed, unmatched
+from shelflife.operators.joins import matched, rekeyed
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules.readings import billing_key, is_old
 from shelflife.sources.tables import Export, Tables
@@ -61,11 +61,12 @@ class _Backlog:
 
     def _enter(self, change: Change, batch: DataFrame, used_before: DataFrame) -> DataFrame:
         """Append new readings and withdrawals. A guid is first used once, so none is doubled."""
-        is_usage = F.col("reading_id").isNull()
-        used_now = batch.where(is_usage).select("billing_key").distinct()
-        first_used = change.append(self.billed, unmatched(used_now, used_before))
-        added = unmatched(batch.where(~is_usage), used_before.unionByName(first_used))
-        withdrawn = matched(change.table_or_empty(self.entries, _ENTRY_SCHEMA), first_used)
+        is_usage, key = F.col("reading_id").isNull(), "billing_key"
+        used_now = batch.where(is_usage).select(key).distinct()
+        first_used = change.append(self.billed, used_now.join(used_before, key, "left_anti"))
+        added = batch.where(~is_usage).join(used_before.unionByName(first_used), key, "left_anti")
+        entries = change.table_or_empty(self.entries, _ENTRY_SCHEMA)
+        withdrawn = entries.join(first_used, key, "left_semi")
         news = [
             added.withColumn("withdrawn", F.lit(False)),
             withdrawn.withColumn("withdrawn", F.lit(True)),
