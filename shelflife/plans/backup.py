@@ -68,6 +68,7 @@ def restore_backup(spark: SparkSession, backup_folder: str, export_folder: str)
         dump.table(name).write.parquet(export.path(name), compression="zstd")
 
     in_parallel(spark, restore, dump.manifest)
+    export.finish(dump.manifest)
     return export.stored_sizes(dump.manifest)
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from shelflife.session import in_parallel
 from shelflife.sources import files
 from shelflife.sources.schemas import SIDE_RECORD, TABLES, by_home, checked, id_column, schema_of
 
+_STARTED = "STARTED"
+_MANIFEST = "manifest.json"
+
 
 class Tables(ABC):
     """A consistent set of named tables. Rules and reports do not care where it is stored."""
@@ -82,15 +86,26 @@ class Export(Tables):
         self.folder = str(folder).rstrip("/")
         if not files.exists(spark, self.folder):
             raise InputError(f"there is no export at {self.folder}")
+        if self._has_file(_STARTED) and not self._has_file(_MANIFEST):
+            raise InputError(f"the export at {self.folder} was never finished")
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, folder: str) -> Export:
-        """An export without tables yet, for a job to fill."""
+        """An export for a job to fill. Nobody else can open it until the job calls :meth:`finish`.
+
+        That matters because a partial usage table would make billed readings look deletable.
+        """
         if files.list_names(spark, folder):
             raise InputError(f"{folder} is not empty; an export needs a folder of its own")
         files.create_folder(spark, folder)
-        return cls(spark, folder)
+        export = cls(spark, folder)
+        files.create_text(spark, f"{export.folder}/{_STARTED}", "")
+        return export
+
+    def finish(self, manifest: Mapping) -> None:
+        """Release a created export for use, with a description of its tables."""
+        files.create_text(self.spark, f"{self.folder}/{_MANIFEST}", json.dumps(manifest, indent=1))
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -115,3 +130,6 @@ class Export(Tables):
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+    def _has_file(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{name}")
