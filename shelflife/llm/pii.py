@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -42,7 +43,7 @@ class Tagger:
 
     def _labels_of(self, tokens: Tokens, spans_by_text: Sequence[Sequence[Span]]) -> np.ndarray:
         labels = np.zeros(len(tokens.starts), np.int64)
-        for offset, limit, spans in zip(tokens.text_offsets, tokens.text_offsets[1:], spans_by_text):
+        for (offset, limit), spans in zip(pairwise(tokens.text_offsets), spans_by_text):
             for kind, start, end in spans:
                 bounds = np.clip([offset + start, offset + end], offset, limit)
                 inside = labels[slice(*tokens.starts.searchsorted(bounds))]
@@ -76,13 +77,11 @@ def train_tagger(examples: DataFrame, max_examples: int = 20_000, epochs: int =
     gives the same tagger. Null texts and incomplete spans teach nothing, and a tagger that learned
     from no spans finds none.
     """
-    rows = examples.where(F.col("text").isNotNull()).select("text", "spans")
+    whole = F.filter("spans", lambda span: span.kind.isNotNull() & (span.start < span.end))
+    fields = F.transform(whole, lambda span: F.struct(span.kind, span.start, span.end))
+    rows = examples.select("text", fields.alias("spans")).dropna(subset="text")
     sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
-    lines = [
-        (text, [(span.kind, span.start, span.end) for span in spans or () if span and None not in span])
-        for text, spans in sample
-    ]
-    return Tagger(lines, epochs)
+    return Tagger([(text, spans or []) for text, spans in sample], epochs)
 
 
 def _merged(text: str, tagged: list[Span]) -> list[tuple]:

@@ -37,7 +37,7 @@ _PERSONAL = (
     "(call|phone|Phone:|tel:|Tel.|mobile|cell) <contact:({9:3-4} {9:3} {9:4}|{9:10-11})>",
     "<contact:+{9:1-2} ([{9:3}] {9:3}-{9:4}|{9:2-3} {9:3-4} {9:4})>",
     "<contact:{w}(|.{w}|.{9:2}|_{w})@{w}({9:1}|).({w}.|)(com|org|net)>",
-    "<contact:{w}(|.{w})( at {w} dot | [at] {w} [dot] |[at]{w}.| AT {w} DOT )(com|org|net)>",
+    "<contact:{w}( at {w} dot | [at] {w} [dot] |[at]{w}.| AT {w} DOT )(com|org|net)>",
     "(SSN |ssn: ||)<account:{9:3}-{9:2}-{9:4}>",
     "(IBAN |iban: |)<account:{A:2}{9:2}({9:16-20}| {9:4} {9:4} {9:4} {9:4} {9:2})>",
     "(account|Account|acct|card|passport)(| number|:| no.) <account:({A:1}||){9:8-16}>",
@@ -46,9 +46,11 @@ _PERSONAL = (
     "(token|secret|key|SECRET)( = |=|: )<secret:({f:32-64}|{x:20-40}|{Z:20})>",
     "(password|Password|passwd|pwd)( = |=|: | is )<secret:{x:7-16}{9:1}>",
     "Bearer <secret:{x:24-48}>",
+    "<secret:({A:4}{9:1}{Z:15}|{x:32-48})>",
 )
 _HARMLESS = (
     "(the |){W} {W}( {W}| {W} {W}|)",
+    "({W}|{A:1})(.|,|:) ({A:1}. |){W}( {W}|)",
     "{A:2-4} {W} {W}(, version {9:1}|)(.|)",
     "{A:2-3} {A:2}(-{A:2}|) {9:1}.{9:1}(.|)",
     "(version |Version |v|){9:1-2}.{9:1-2}(.{9:1-4}|)(.|)",
@@ -66,7 +68,11 @@ _HARMLESS = (
     "(https://|www.|){w}.(com|org|net)(/{w}|)",
     "(the|a|The|{w}) (name|key|token|secret|password|account|card|address|road|phone|dot) {w}",
     "(at|At|St|st|call|dear|drive|lives|miss|born|signed)(.|,||) ({w}|{W})",
+    "{w} at {w}( at {w}| {w} at {w}|. {W}|)",
+    "{w}(.|-|_|/|'){w}(.{w}||)",
 )
+# Cue words that are also everyday words, and so turn up in the prose.
+_EVERYDAY = "at at at by call card dot drive is key name net rd road st street token".split()
 _PLACEHOLDER = re.compile(r"\{(\w)(?::(\d+)(?:-(\d+))?)?\}")
 
 
@@ -90,16 +96,16 @@ def _filled(template: str, random: Random) -> str:
 
 
 def _prose(random: Random) -> str:
-    """A few words: mostly sentences, sometimes a title, shouting, or words between symbols."""
+    """A few words: mostly sentences, sometimes a title, shouting, symbols or one word repeated."""
     case = random.choices((str.lower, str.capitalize, str.upper), (8, 1, 1))[0]
     symbols = random.choice("!#$%&*;?|~") * random.randint(1, 3) if random.random() < 0.2 else ""
     words, starts_sentence = [], random.random() < 0.3
     for _ in range(random.randint(0, 7)):
-        word = case(_word(random))
+        word = case(random.choice(_EVERYDAY) if random.random() < 0.1 else _word(random))
         mark = random.choices(("", ",", "."), (8, 1, 1))[0]
         words.append((word[0].upper() + word[1:] if starts_sentence else word) + mark + symbols)
         starts_sentence = mark == "."
-    return " ".join(words)
+    return " ".join(words[:1] * len(words) if random.random() < 0.1 else words)
 
 
 def labelled(marked: str) -> tuple[str, list[dict]]:
@@ -112,10 +118,10 @@ def labelled(marked: str) -> tuple[str, list[dict]]:
     return text, spans
 
 
-def starter_examples(spark: SparkSession, per_template: int = 70, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, per_template: int = 100, seed: int = 0) -> DataFrame:
     """``text`` and ``spans``: ``per_template`` lines for each setting and each look-alike."""
     random, rows = Random(seed), []
     for template in (*_PERSONAL, *_HARMLESS) * per_template:
-        subject = _filled(template, random) + random.choices(("", ".", ",", "!"), (7, 1, 1, 1))[0]
+        subject = _filled(template, random) + random.choice([""] * 12 + [*"..,,!?:;)"])
         rows.append(labelled(f"{_prose(random)} {subject} {_prose(random)}".strip()))
     return literal_rows(spark, rows, EXAMPLES)

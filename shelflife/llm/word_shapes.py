@@ -9,15 +9,33 @@ import numpy as np
 from shelflife.llm.batches import offsets_of, places_within
 from shelflife.llm.characters import MARK, SPACE, UPPER, classes_of, code_points
 
-# Words that announce personal data or a harmless look-alike, and are told apart by spelling.
-CUE_WORDS = (
-    "account acct address apikey at ave avenue bearer blvd born call card cell checksum commit dear"
-    " dob dot dr drive fax frau herr iban invoice isbn key lane lives madame miss mobile monsieur"
-    " mr mrs ms name order passport passwd password phone prof pwd rd regards road secret sha"
-    " signed sra ssn st street tel token version"
-).split()
+# Words that announce personal data or a harmless look-alike. Those of one group share weights.
+CUE_GROUPS = (
+    "dr frau herr madame monsieur mr mrs ms prof sra",
+    "dear miss regards",
+    "name signed",
+    "by is",
+    "address lives",
+    "avenue blvd drive lane road street",
+    "ave rd st",
+    "call cell fax mobile phone tel",
+    "at",
+    "dot",
+    "com net org",
+    "account acct card iban passport ssn",
+    "born dob",
+    "apikey bearer key secret token",
+    "passwd password pwd",
+    "checksum commit invoice isbn order sha version",
+)
 _CUE_LETTERS = 8
-_CUE_KEYS = np.sort(np.array(CUE_WORDS, f"S{_CUE_LETTERS}").view("<u8"))
+# A word's key is its letters read as one number.
+_CUES = sorted(
+    (int.from_bytes(word.encode(), "little"), group)
+    for group, words in enumerate(CUE_GROUPS, 1)
+    for word in words.split()
+)
+_CUE_KEYS, _GROUP_OF_CUE = np.array(_CUES, "<u8").T.copy()
 # By a word's length, the bytes of it that count; a word too long for a cue gets none.
 _CUE_MASKS = np.array([*((1 << 8 * length) - 1 for length in range(_CUE_LETTERS + 1)), 0], "<u8")
 
@@ -32,7 +50,7 @@ _ATTRIBUTES = {
     "shape and length": (_SHAPES * (int(_LENGTH_BANDS[-1]) + 1), (-2, 0, 2)),
     "shape and spacing": (_SHAPES * 4, (-2, -1, 0, 1, 2)),
     "pair of shapes": (_SHAPES * _SHAPES, (0, 1)),
-    "cue word": (len(CUE_WORDS) + 1, (-4, -3, -2, -1, 0, 1)),
+    "cue word": (len(CUE_GROUPS) + 1, (-4, -3, -2, -1, 0, 1)),
 }
 _TEMPLATES = [(name, size, at) for name, (size, places) in _ATTRIBUTES.items() for at in places]
 _REACH = max(abs(at) for _, _, at in _TEMPLATES)
@@ -63,13 +81,17 @@ class Tokens:
         windows = np.ndarray(len(letters) - _CUE_LETTERS + 1, "<u8", letters, strides=(1,))
         keys = windows[self.starts] & _CUE_MASKS.take(self.ends - self.starts, mode="clip")
         found = _CUE_KEYS.searchsorted(keys)
-        return np.where(_CUE_KEYS.take(found, mode="clip") == keys, found + 1, 0)
+        # A word that is said twice in a row announces nothing.
+        repeats = np.append(False, keys[1:] == keys[:-1])
+        repeats[offsets_of(self.line_lengths)[:-1]] = False
+        is_cue = (_CUE_KEYS.take(found, mode="clip") == keys) & ~repeats & ~np.roll(repeats, -1)
+        return np.where(is_cue, _GROUP_OF_CUE.take(found, mode="clip"), 0)
 
     def _shapes(self) -> np.ndarray:
         first = self._classes[self.starts]
-        of_word = np.bitwise_or.reduceat(self._classes, self.starts) + np.int16(8) * (first == UPPER)
+        mixture = np.bitwise_or.reduceat(self._classes, self.starts)
         of_mark = _MARK_SHAPES.take(self._points[self.starts], mode="clip")
-        return np.where(first == MARK, of_mark, of_word)
+        return np.where(first == MARK, of_mark, mixture + np.int16(8) * (first == UPPER))
 
     def features(self) -> np.ndarray:
         """Feature numbers, with a row per template and a column per token."""
@@ -84,14 +106,13 @@ class Tokens:
 
         shapes = self._shapes()
         band = _LENGTH_BANDS.take(self.ends - self.starts, mode="clip")
-        spacing = 2 * (self._classes[self.starts - 1] == SPACE) + (self._classes[self.ends] == SPACE)
+        before, after = self._classes[self.starts - 1], self._classes[self.ends]
+        spacing = 2 * (before == SPACE) + (after == SPACE)
         attributes = {
             "shape and length": laid_out(shapes + _SHAPES * band),
             "shape and spacing": laid_out(shapes + _SHAPES * spacing),
             "pair of shapes": laid_out(shapes + _SHAPES * laid_out(shapes)[slots - 1]),
             "cue word": laid_out(self._cues()),
         }
-        firsts = offsets_of([size for _, size, _ in _TEMPLATES]).tolist()
-        return np.stack(
-            [first + attributes[name][slots + at] for first, (name, _, at) in zip(firsts, _TEMPLATES)]
-        )
+        firsts = offsets_of([size for _, size, _ in _TEMPLATES])[:-1, None].astype(np.int16)
+        return firsts + np.stack([attributes[name][slots + at] for name, _, at in _TEMPLATES])
