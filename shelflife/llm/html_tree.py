@@ -154,7 +154,7 @@ def parse_page(html: str, is_clutter) -> tuple[list[Element], list[Block]]:
     Inline elements for whose hints ``is_clutter`` is true are left out, like hidden ones.
     """
     builder = _TreeBuilder(is_clutter)
-    builder.feed(_without_unfinished_markup(html.removeprefix("﻿")))
+    builder.feed(_without_unfinished_markup(html.removeprefix("\ufeff")))
     builder.close()
     builder.end_block()
     return builder.elements, builder.blocks

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -33,6 +34,7 @@ _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 _FULL_PARAGRAPH_CHARS = 25
 _CHARS_PER_POINT = 100
+# A name that speaks of an article multiplies a score by this, and so does holding the headline.
 _ARTICLE_FACTOR = 2
 _SIBLING_SHARE = 0.2
 _MAX_LINK_DENSITY = 0.5
@@ -71,75 +73,93 @@ def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block
 
 
 class _ScoredTree:
-    """The points that paragraphs pass to the containers above them."""
+    """The points that paragraphs pass to the containers above them.
+
+    Nested elements with the same text count as one, the outermost, which takes all their names.
+    """
 
     def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
         self._elements, self._blocks = elements, blocks
-        self._chars, self._link_chars, self._block_counts = Counter(), Counter(), Counter()
+        self._chars, self._link_chars, block_counts = Counter(), Counter(), Counter()
         for block in blocks:
             self._chars[block.element] += len(block.text)
             self._link_chars[block.element] += block.link_chars
-            self._block_counts[block.element] += 1
-        for totals in (self._chars, self._link_chars, self._block_counts):
+            block_counts[block.element] += 1
+        for totals in (self._chars, self._link_chars, block_counts):
             for element in reversed(elements[1:]):
                 totals[element.parent] += totals[element]
 
-        nearest = {None: None}
-        for element in elements:
-            nearest[element] = element if self._is_container(element) else nearest[element.parent]
-        self._points = Counter()
+        self._tags, self._names = defaultdict(set), defaultdict(set)
+        outermost, self._container_of = {}, {None: None}
+        for element in filter(self._chars.get, elements):
+            wrapped = self._chars[element] == self._chars[element.parent]
+            outer = outermost[element] = outermost[element.parent] if wrapped else element
+            self._tags[outer].add(element.tag)
+            self._names[outer] |= _words_of(element.hints) | {element.tag}
+            # A division around a single block is only a paragraph.
+            holds_several = element.tag in CONTAINERS and block_counts[element] > 1
+            contains = holds_several or element.tag in ("article", "html", "main")
+            self._container_of[element] = outer if contains else self._container_of[element.parent]
+
+        self._points, self._own_points, self._headed = Counter(), Counter(), set()
         for block in blocks:
-            full = len(block.text) >= _FULL_PARAGRAPH_CHARS
-            points = full + block.text.count(",") + len(block.text) / _CHARS_PER_POINT
-            container = nearest[block.element]
-            for share in _ANCESTOR_SHARES:
-                if container:
-                    self._points[container] += share * points
-                    container = nearest[container.parent]
-
-    def _is_container(self, element: Element) -> bool:
-        """A division around a single block is only a paragraph."""
-        holds_several = element.tag in CONTAINERS and self._block_counts[element] > 1
-        return holds_several or element.tag in ("article", "html", "main")
-
-    def _link_density(self, element: Element) -> float:
-        return self._link_chars[element] / max(1, self._chars[element])
-
-    def _score(self, element: Element) -> float:
-        named = (_words_of(element.hints) | {element.tag}) & _ARTICLE_WORDS
-        factor = _ARTICLE_FACTOR if named else 1
-        return factor * self._points[element] * (1 - self._link_density(element))
+            self._pass_points(block)
+
+    def _containers_around(self, element: Element) -> Iterator[Element]:
+        while container := self._container_of[element]:
+            yield container
+            element = container.parent
+
+    def _pass_points(self, block: Block) -> None:
+        full = len(block.text) >= _FULL_PARAGRAPH_CHARS
+        points = full + block.text.count(",") + len(block.text) / _CHARS_PER_POINT
+        for share, container in zip(_ANCESTOR_SHARES, self._containers_around(block.element)):
+            self._points[container] += share * points
+        self._own_points[self._container_of[block.element]] += points
+        if block.element.tag == "h1":
+            self._headed.add(self._container_of[block.element])
+
+    def _prose_share(self, element: Element) -> float:
+        """One less the link density."""
+        return 1 - self._link_chars[element] / max(1, self._chars[element])
+
+    def _score(self, container: Element) -> float:
+        signs = bool(self._names[container] & _ARTICLE_WORDS) + (container in self._headed)
+        return _ARTICLE_FACTOR**signs * self._points[container] * self._prose_share(container)
 
     def _best_container(self) -> Element:
-        """The top scorer, widened to its article and through wrappers that add no text."""
-        best = above = max(self._points, key=self._score)
-        while above and above.tag != "article":
-            above = above.parent
-        if above:
-            return above
-        while best.parent and self._chars[best.parent] == self._chars[best]:
-            best = best.parent
-        return best
+        """The top scorer, or the article element that it is part of."""
+        best = max(self._points, key=self._score)
+        around = (best, *self._containers_around(best.parent))
+        return next((outer for outer in around if "article" in self._tags[outer]), best)
 
     def _belongs_beside(self, sibling: Element, best: Element) -> bool:
-        """A headline does; beyond that, a marked-up article is taken at its word."""
-        scores_well = self._score(sibling) >= _SIBLING_SHARE * self._score(best)
+        """A headline does; beyond that, a marked-up article is taken at its word.
+
+        Only a sibling's own paragraphs count for it, which a thread of comments does not have.
+        """
+        own_score = self._own_points[sibling] * self._prose_share(sibling)
+        scores_well = own_score >= _SIBLING_SHARE * self._points[best]
         alike = (sibling.tag, sibling.hints) == (best.tag, best.hints)
-        if best.tag in ("article", "main"):
-            return sibling.tag == "h1" or (alike and scores_well)
-        return scores_well or sibling.tag not in CONTAINERS or (alike and bool(best.hints))
+        if "h1" in self._tags[sibling] and best not in self._headed:
+            return True
+        if self._tags[best] & {"article", "main"}:
+            return alike and scores_well and self._tags[sibling] == self._tags[best]
+        is_next_part = alike and (best.tag == "section" or bool(best.hints))
+        return scores_well or is_next_part or sibling.tag not in CONTAINERS
 
     def article_blocks(self) -> list[Block]:
         """The blocks of the best container and its fitting siblings, without lists of links."""
         best, kept = self._best_container(), set()
         for element in self._elements:
-            prose = self._link_density(element) <= _MAX_LINK_DENSITY
+            prose = self._prose_share(element) >= 1 - _MAX_LINK_DENSITY
             if element is best:
-                keep = self._score(best) > 0
+                keep = self._prose_share(best) > 0
             elif element.parent is best.parent:
                 keep = prose and self._belongs_beside(element, best)
             else:
-                keep = element.parent in kept and (prose or element.tag in PARAGRAPHS)
+                whole = self._chars[element] == self._chars[element.parent]
+                keep = element.parent in kept and (prose or whole or element.tag in PARAGRAPHS)
             if keep:
                 kept.add(element)
         return [block for block in self._blocks if block.element in kept]
