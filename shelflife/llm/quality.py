@@ -151,7 +151,7 @@ def fit_quality_model(
     measured: DataFrame,
     labels: DataFrame,
     label: str = "quality",
-    pooling: float = 0.2,
+    pooling: float = 0.5,
     shrinkage: float = 0.1,
 ) -> QualityModel:
     """Learn from every row of ``measured`` (``doc_id``, ``statistics``) that has a label.
@@ -165,9 +165,9 @@ def fit_quality_model(
     """
     if not (0 <= pooling <= 1 and 0 <= shrinkage <= 1):
         raise InputError("pooling and shrinkage lie between 0 and 1")
-    valid = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    given = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     agreed = F.when(F.min("label") == F.max("label"), F.min("label")).alias("label")
-    known = valid.groupBy("doc_id").agg(agreed).dropna()
+    known = given.where("label IN (0, 1)").groupBy("doc_id").agg(agreed).dropna()
     rows = lookup(measured.select("doc_id", "statistics"), known, "doc_id", "inner")
     return fit_moments(_class_moments(rows), pooling, shrinkage)
 
