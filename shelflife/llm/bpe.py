@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +31,8 @@ from shelflife.llm.merge_replay import MergeTable
 # The split pattern that belongs to the rank files. No merge crosses from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
 _DECODED_TOKENS = 1 << 19
 
 
@@ -64,7 +67,7 @@ class Vocabulary:
         """The bytes of each list of ids."""
         ids = lists.flatten().fill_null(-1).to_numpy()
         known = pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens)))
-        data, offsets = flat_bytes(self._tokens.take(known).fill_null("�".encode()))
+        data, offsets = flat_bytes(self._tokens.take(known).fill_null("\ufffd".encode()))
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         return binary_array(data, offsets[offsets_of(lengths)])
 
@@ -78,26 +81,40 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(ranks)
 
 
+def _decode_batches(
+    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
+        for part in slices_by_size(lengths, _DECODED_TOKENS):
+            yield batch[part].append_column("decoded", vocabulary.decode(batch["ids"][part]))
+
+
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     doc_id: str = "doc_id",
     text: str = "text",
     share_bytes: int = SHARE_BYTES,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``ids`` for every row, without special tokens and without a shuffle.
 
     Each task replays the merges over the distinct words of ``share_bytes`` of the corpus at a time.
     That setting bounds memory and never changes the ids; a longer text is a share of its own.
+    ``with_decoded`` also applies :func:`decode` to the ids, in the same pass.
 
     A null or empty text has no ids. Repeated rows and null ids pass through, other columns are
-    ignored, and an empty table gives an empty result.
+    ignored, and an empty table gives an empty result. What counts as a letter follows the Unicode
+    version of the ``regex`` package, so other encoders may differ on newly assigned characters.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_bytes(text).alias("text"))
-    return rows.mapInArrow(
-        lambda batches: encode_by_chunk(batches, vocabulary.encode, share_bytes),
-        "doc_id long, ids array<int>",
-    )
+
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = encode_by_chunk(batches, vocabulary.encode, share_bytes)
+        return _decode_batches(vocabulary, encoded) if with_decoded else encoded
+
+    return rows.mapInArrow(encode_batches, _DECODED if with_decoded else _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -106,12 +123,5 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The result is binary because a slice of ids may end inside a character. A null list decodes to
     no bytes, and a null or unknown id to U+FFFD.
     """
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-            for part in slices_by_size(lengths, _DECODED_TOKENS):
-                yield batch[part].append_column("decoded", vocabulary.decode(batch["ids"][part]))
-
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(decode_batches, "doc_id long, ids array<int>, decoded binary")
+    return rows.mapInArrow(partial(_decode_batches, vocabulary), _DECODED)

@@ -203,10 +203,10 @@ def _tiles(cells: DataFrame, partitions: list[list[int]]) -> DataFrame:
         .select("part", F.expr("value ^ mask").alias("target"), "value", "salt", "lowest")
     )
     targets = cells.withColumnsRenamed({"value": "target", "salt": "target_salt"})
-    met = probes.join(targets.select("part", "target", "target_salt", "highest"), ["part", "target"])
+    home, away = ["part", "value", "salt"], ["part", "target", "target_salt"]
+    met = probes.join(targets.select(*away, "highest"), ["part", "target"])
     met = met.where("lowest < highest")
 
-    home, away = ["part", "value", "salt"], ["part", "target", "target_salt"]
     flips = F.bit_count(F.expr("value ^ target"))
     probers = F.filter("members", lambda member: member.threshold >= flips).fingerprint
     probing = met.join(cells.select(*home, "members"), home).select(*away, probers.alias("probers"))

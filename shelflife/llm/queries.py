@@ -77,7 +77,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per row: the number of its BPE ids, and digests of them and of the bytes they decode to."""
     vocabulary = bpe.read_vocabulary(tokenizer_path(RANK_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode(docs, vocabulary, with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
