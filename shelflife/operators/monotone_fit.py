@@ -1,99 +1,126 @@
-"""A never-falling step function with nearly the least absolute error.
+"""The never-falling step function with the least absolute error, on evenly spaced levels.
 
-Spark reduces the rows to counts on a grid of quantiles, whose size does not depend on the data's,
-and the exact optimum on that grid is applied to all rows. MLlib's isotonic regression is not used:
-it minimises squared error, so a block of wild values would drag the curve away, and it finishes on
-a single machine.
+Absolute error is a sum over levels of the rows put on the wrong side of that level, so the place
+where the function crosses each level can be found on its own: it is the highest point of a running
+sum. Crossings that are known confine the others. Each pass over the rows therefore splits every
+step into ``FAN_OUT`` finer ones, and the passes go on until a step is one level high.
+
+MLlib's isotonic regression is not used: it minimises squared error, so a block of wild values
+would drag the curve away, and it finishes on a single machine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import sys
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-QUANTILES = 1024
-MAX_PASSES = 3
+from shelflife.session import materialize
+
+# Task code travels with each job, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FAN_OUT = 32
+_PIECES = "step long, rise long, first_x long, total long, peak long, peak_x long"
+
+
+class _Steps(NamedTuple):
+    """The last ``x`` of each step and the lowest level that it may take, both ascending."""
+
+    ends: np.ndarray
+    levels: np.ndarray
 
 
 def with_monotone_estimate(
-    rows: DataFrame, x: str, y: str, estimate: str, tolerance: float
+    rows: DataFrame, x: str, y: str, estimate: str, tolerance: int
 ) -> DataFrame:
-    """Add an ``estimate`` of the whole number ``y`` that never falls as ``x`` rises.
+    """Add an ``estimate`` of the whole number ``y`` that never falls as the unique ``x`` rises.
 
-    Rows without a ``y`` get an estimate too. While a finer grid could still lower the mean error
-    by more than ``tolerance``, the next pass adds quantiles where the curve is steepest.
+    Rows without a ``y`` get an estimate too. Levels lie at most ``tolerance`` apart and the fit on
+    them is exact, so the mean error is within ``tolerance`` of the least possible. Only the steps
+    leave the executors: at most one per level, however many rows there are.
     """
-    known = focus = rows.where(F.col(y).isNotNull())
-    x_edges: set[int] = set()
-    y_levels: set[int] = set()
-    for _ in range(MAX_PASSES):
-        new_edges, new_levels = focus.agg(_quantiles(x), _quantiles(y)).first()
-        if not new_levels:
-            return rows.withColumn(estimate, F.lit(None).cast("bigint"))
-        x_edges.update(new_edges)
-        y_levels.update(new_levels)
-        x_bins, levels = _binning(x, "_x_bin", x_edges), _distinct_as_doubles(y_levels)
-        counts = _grid_counts(known, x_bins, _binning(y, "_y_bin", levels))
-        steps = levels[_best_levels(counts)]
-        slack = _slack(counts.sum(axis=1), steps, levels)
-        if slack.sum() <= tolerance:
-            break
-        steepest = np.flatnonzero(slack >= slack.mean()).tolist()
-        focus = x_bins.transform(known).where(F.col("_x_bin").isin(steepest))
-    fitted = F.expr(f"array({', '.join(f'{step}L' for step in steps)})")
-    binned = x_bins.transform(rows)
-    return binned.withColumn(estimate, fitted[F.col("_x_bin").cast("int")]).drop("_x_bin")
-
-
-def _quantiles(column: str) -> Column:
-    shares = ", ".join(f"{step / QUANTILES}D" for step in range(QUANTILES + 1))
-    return F.percentile_approx(column, F.expr(f"array({shares})"), 10 * QUANTILES)
-
-
-def _distinct_as_doubles(values: Iterable[int]) -> np.ndarray:
-    """Sorted values, without those that binning, which works on doubles, could not tell apart."""
-    ordered = np.array(sorted(values), dtype=np.int64)
-    return ordered[np.unique(ordered.astype(float), return_index=True)[1]]
-
-
-def _binning(column: str, output: str, edges: Iterable[int]) -> Bucketizer:
-    splits = [-np.inf, *map(float, _distinct_as_doubles(edges)), np.inf]
-    return Bucketizer(splits=splits, inputCol=column, outputCol=output)
-
-
-def _grid_counts(known: DataFrame, x_bins: Bucketizer, y_bins: Bucketizer) -> np.ndarray:
-    """Rows by bin and level. The lowest level is the least ``y``, so the bin below it is empty."""
-    cells = (
-        y_bins.transform(x_bins.transform(known))
-        .groupBy(F.col("_x_bin").cast("int"), F.col("_y_bin").cast("int") - 1)
-        .count()
+    known = rows.where(F.col(y).isNotNull()).select(F.col(x).alias("x"), F.col(y).alias("y"))
+    ordered = known.repartitionByRange("x").sortWithinPartitions("x")
+    ordered = materialize(ordered.withColumn("position", F.monotonically_increasing_id()))
+    lowest, highest = ordered.agg(F.min("y"), F.max("y")).first()
+    if lowest is None:
+        return rows.withColumn(estimate, F.lit(None).cast("bigint"))
+
+    spacing = min(tolerance, (highest - lowest) // (FAN_OUT**2 - 2) + 1)
+    nearest = F.expr(f"(y - {lowest}L + {spacing // 2}L) div {spacing}L")
+    levelled = ordered.select("x", nearest.alias("level"), "position")
+    heights = [1]
+    while heights[-1] * FAN_OUT <= (highest - lowest) // spacing + 1:
+        heights.append(heights[-1] * FAN_OUT)
+    steps = _Steps(np.array([np.iinfo(np.int64).max]), np.array([0]))
+    for height in reversed(heights):
+        steps = _refined(steps, levelled, height)
+    values = np.minimum(lowest + steps.levels * spacing, highest)
+
+    @F.arrow_udf("bigint")
+    def fitted(xs: pa.Array) -> pa.Array:
+        return pa.array(values[steps.ends.searchsorted(xs.to_numpy())])
+
+    return rows.withColumn(estimate, fitted(x))
+
+
+def _pieces(rows: pa.RecordBatch, steps: _Steps, height: int) -> pa.RecordBatch:
+    """Sum up consecutive rows, for each step that they lie in and each ``rise`` above its level.
+
+    A row gains 1 if it lies below the raised level and loses 1 if not. ``peak`` is the greatest
+    running sum within the piece, at its last occurrence.
+    """
+    x, count = rows["x"].to_numpy(), len(rows)
+    step, rises = steps.ends.searchsorted(x), np.arange(1, FAN_OUT)
+    below = (rows["level"].to_numpy() - steps.levels[step])[:, None] < rises * height
+    gains = np.where(below, 1, -1)
+    running, firsts = gains.cumsum(axis=0), np.flatnonzero(np.diff(step, prepend=-1))
+    ranked = running * count + np.arange(count)[:, None]
+    peak, peak_row = np.divmod(np.maximum.reduceat(ranked, firsts), count)
+    columns = {
+        "step": step[firsts, None],
+        "rise": rises,
+        "first_x": x[firsts, None],
+        "total": np.add.reduceat(gains, firsts),
+        "peak": peak - (running - gains)[firsts],
+        "peak_x": x[peak_row],
+    }
+    return pa.record_batch([c.ravel() for c in np.broadcast_arrays(*columns.values())], [*columns])
+
+
+def _refined(steps: _Steps, levelled: DataFrame, height: int) -> _Steps:
+    """Split each step where the best fit crosses the multiples of ``height`` above its level."""
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A task may read several files, in any order.
+            breaks = np.flatnonzero(np.diff(batch["position"].to_numpy()) != 1) + 1
+            for first, end in pairwise([0, *breaks.tolist(), len(batch)]):
+                yield _pieces(batch[first:end], steps, height)
+
+    in_order = Window.partitionBy("step", "rise").orderBy("first_x")
+    peak = F.sum("total").over(in_order) - F.col("total") + F.col("peak")
+    crossings = (
+        levelled.mapInArrow(sum_up, _PIECES)
+        .withColumn("peak", peak)
+        .where("peak >= 0")
+        .groupBy("step", "rise")
+        .agg(F.max(F.struct("peak", "peak_x")).peak_x)
         .toArrow()
     )
-    x_bin, level, count = (column.to_numpy() for column in cells.columns)
-    counts = np.zeros((len(x_bins.getSplits()) - 1, len(y_bins.getSplits()) - 2), dtype=np.int64)
-    counts[x_bin, level] = count
-    return counts
-
-
-def _best_levels(counts: np.ndarray) -> np.ndarray:
-    """For a table of counts by bin and level, the never-falling level per bin with least error.
-
-    Absolute error is a sum over levels of the rows put on the wrong side of that level, so the
-    best number of leading bins at or below each level can be chosen for every level on its own.
-    """
-    at_or_below = counts.cumsum(axis=1)
-    gain = 2 * at_or_below - at_or_below[:, -1:]
-    gain_of_leading_bins = np.vstack([np.zeros_like(gain[:1]), gain.cumsum(axis=0)])
-    # Ties go to the most bins, which puts every bin at or below the highest level in use.
-    leading_bins = len(counts) - gain_of_leading_bins[::-1].argmax(axis=0)
-    return np.searchsorted(leading_bins, np.arange(len(counts)), side="right")
-
-
-def _slack(bin_rows: np.ndarray, steps: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """What splitting each bin could take off the mean error, given the steps on either side."""
-    neighbours = np.concatenate([levels[:1], steps, levels[-1:]]).astype(float)
-    return np.maximum(bin_rows - 1, 0) / bin_rows.sum() * (neighbours[2:] - neighbours[:-2])
+    step, rise, last_below = (column.to_numpy() for column in crossings.columns)
+    ends = np.append(last_below, steps.ends)
+    rises = np.append(rise, np.full(len(steps.ends), FAN_OUT))
+    levels = np.append(steps.levels[step], steps.levels) + (rises - 1) * height
+    # Of several steps that end at the same place, only the lowest holds any row.
+    order = levels.argsort()
+    ends, lowest = np.unique(ends[order], return_index=True)
+    return _Steps(ends, levels[order][lowest])

@@ -122,3 +122,28 @@ def test_line_dates_are_recovered_where_they_were_held_out(spark, export_of):
     found = rows_of(estimates.line_date_model(spark, export_of(invoice_detail=lines)))
     estimated = [estimate for _, _, estimate, _ in found[::4]]
     assert abs(as_days(estimated) - as_days(truth[::4])).mean() < 7
+
+
+@pytest.mark.parametrize("years", [300, 1000, 2000, 9000])
+def test_line_dates_stay_within_the_tolerance_over_any_span(spark, export_of, years):
+    times = [datetime(1, 1, 1) + timedelta(days=365 * years * n / 30_000) for n in range(30_000)]
+    lines = [{"invoice_detail_id": n, "created_date": time} for n, time in enumerate(times)]
+    found = rows_of(estimates.line_date_model(spark, export_of(invoice_detail=lines)))
+    errors = as_days([estimate for _, _, estimate, _ in found]) - as_days(times)
+    assert abs(errors).max() <= 7.5
+
+
+def test_line_dates_do_not_depend_on_how_tasks_cut_the_rows(spark, export_of, settings):
+    pick = random.Random(0)
+    times = [LONG_AGO + timedelta(n + pick.gauss(0, 300)) for n in range(2000)]
+    lines = [{"invoice_detail_id": 2**62 + n, "created_date": time} for n, time in enumerate(times)]
+    folder = export_of(invoice_detail=lines)
+    whole = rows_of(estimates.line_date_model(spark, folder))
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+            "spark.sql.files.openCostInBytes": "0",
+        }
+    )
+    assert rows_of(estimates.line_date_model(spark, folder)) == whole
