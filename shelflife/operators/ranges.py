@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.logic import holds
+from shelflife.functions.measures import total
 from shelflife.operators.frames import fan_out, pinned, union_all
 from shelflife.operators.scans import OrderedScan
 
@@ -59,27 +60,40 @@ def merge_ranges(ranges: DataFrame, group: str, measures: list[str]) -> DataFram
     )
 
 
-def flag_covered(rows: DataFrame, row_id: str, ranges: DataFrame, flag: str) -> DataFrame:
-    """Tell for each row, unique in ``row_id``, whether any ``start_id`` to ``end_id`` holds it.
+def flag_covered(
+    rows: DataFrame, row_id: str, ranges: DataFrame, flag: str, block_bits: int = 14
+) -> DataFrame:
+    """Tell for each row whether any range from ``start_id`` to ``end_id`` holds its ``row_id``.
 
-    Range ends and rows are swept together in id order while counting the open ranges. No row is
-    paired with a range, so long, repeated and overlapping ranges cost the same as any other.
+    Ranges become the ids at which the number of open ones changes, so touching ranges merge and a
+    long one costs as much as any other. Each block of ids gets one row, with the number open at
+    its start and the changes inside it. The rows are then joined once, on their block.
     """
     ends = [
-        {row_id: F.col("start_id"), "_opened": 1},
-        {row_id: F.try_add("end_id", F.lit(1)), "_opened": -1},
+        {"id": F.col("start_id"), "opened": 1},
+        {"id": F.try_add("end_id", F.lit(1)), "opened": -1},
     ]
-    bounds = ranges.where(F.col("start_id") <= F.col("end_id")).select(fan_out(ends)).dropna()
-    positions = (
-        union_all([rows.withColumns({"_is_row": F.lit(True), "_opened": F.lit(0)}), bounds])
-        .groupBy(row_id)
-        .agg(
-            F.sum("_opened").alias("_opened"),
-            *(F.max(name).alias(name) for name in (*rows.columns, "_is_row") if name != row_id),
-        )
+    changes = (
+        ranges.where(F.col("start_id") <= F.col("end_id"))
+        .select(fan_out(ends))
+        .groupBy("id")
+        .agg(F.sum("opened").alias("opened"))
+        .where("id IS NOT NULL AND opened <> 0")
+        .select(F.shiftright("id", block_bits).alias("_ids"), F.struct("*").alias("change"))
+    )
+    placed = rows.withColumn("_ids", F.shiftright(row_id, block_bits))
+    blocks = (
+        union_all([changes, placed.select("_ids").distinct()])
+        .groupBy("_ids")
+        .agg(F.collect_list("change").alias("_changes"), total("change.opened").alias("_net"))
+    )
+    blocks = OrderedScan.over(blocks, "_ids").with_running_total("_open", F.col("_net")).rows
+    open_at_row = F.aggregate(
+        F.filter("_changes", lambda change: change.id <= F.col(row_id)),
+        F.col("_open") - F.col("_net"),
+        lambda count, change: count + change.opened,
     )
-    swept = OrderedScan.over(positions, row_id).with_running_total("_open", F.col("_opened"))
-    return swept.rows.where("_is_row").select(*rows.columns, (F.col("_open") > 0).alias(flag))
+    return placed.join(blocks, "_ids").select(*rows.columns, (open_at_row > 0).alias(flag))
 
 
 def count_under_cutoffs(cutoffs: DataFrame, row_ids: DataFrame, name: str) -> DataFrame:

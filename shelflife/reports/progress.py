@@ -128,12 +128,14 @@ def post_purge_validation(
     passed_over = F.lit(False) if position is None else F.col("reading_id") <= position
     readings = tables.table("reading").select("reading_id", "guid", "date_imported")
     swept = flag_covered(readings.where(passed_over), "reading_id", ranges, "logged")
-    zoned, old = union_all([swept, readings.where(~passed_over)]), rule.is_old(policy)
-    judged = rule.with_billed_by_guid(zoned.where(old), tables.table("sm_usage"))
-    logged, deletable = F.col("logged"), ~F.col("billed_by_guid")
+    pending, old = readings.where(~passed_over), rule.is_old(policy)
+    # Nearly all readings that were passed over are old; the recent pending ones skip the join.
+    zoned = union_all([swept, pending.where(old)])
+    judged = rule.with_billed_by_guid(zoned, tables.table("sm_usage"))
+    logged, deletable = F.col("logged"), old & ~F.col("billed_by_guid")
     zones = {"logged": logged, "skipped": ~logged, "pending": logged.isNull()}
     return stacked(
-        union_all([judged, zoned.where(~holds(old))]),
+        union_all([judged, pending.where(~holds(old))]),
         (
             {
                 "id_zone": zone,

@@ -56,7 +56,7 @@ def test_an_id_is_covered_if_any_range_holds_it(spark, seed):
     ranges = [*random_ranges(seed), ("a", 10**6, LARGEST_ID, 1)]
     ids = [*range(-60, 2000), LARGEST_ID]
     rows = literal_rows(spark, zip(ids), "id bigint")
-    found = flag_covered(rows, "id", literal_rows(spark, ranges, RANGES), "covered")
+    found = flag_covered(rows, "id", literal_rows(spark, ranges, RANGES), "covered", 7 * seed)
     assert rows_of(found) == [(n, any(a <= n <= b for _, a, b, _ in ranges)) for n in ids]
 
 
