@@ -89,7 +89,7 @@ def polymorphic_orphan_audit(spark: SparkSession, folder: str) -> DataFrame:
     edge = ["table_name", "object_type_id", "parent_table"]
     figures = (figure.alias(name) for name, figure in _link_figures(F.col("count")).items())
     return (
-        tables.row_ids([SIDE_RECORD, "tenant"], "object_type_id", "object_id")
+        tables.row_ids([SIDE_RECORD, "tenant", "invoice_detail"], "object_type_id", "object_id")
         .withColumn("parent_table", translate("object_type_id", OWNER_TABLES))
         .dropna(subset="parent_table")
         .groupBy(*edge, F.col("object_id").alias("parent_id"))
