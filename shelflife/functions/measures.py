@@ -42,6 +42,18 @@ def exceeds_percent(part: Column, whole: Column, limit: int) -> Column:
     return part * 100 > whole * limit
 
 
+def quantiles(column: str, count: int) -> Column:
+    """The approximate values at which each of ``count`` equal shares ends; null over no rows."""
+    shares = ", ".join(f"{step / count}D" for step in range(1, count + 1))
+    return F.expr(f"percentile_approx({column}, array({shares}), {10 * count})")
+
+
+def even_cuts(ends: Sequence[int] | None, parts: int) -> list[int]:
+    """Those of the collected :func:`quantiles` that cut the rows into at most ``parts`` parts."""
+    parts = min(parts, len(ends or ()))
+    return sorted({ends[part * len(ends) // parts - 1] for part in range(1, parts)})
+
+
 def megabytes(size_bytes: Column) -> Column:
     """Bytes as megabytes with two decimals, rounded half up."""
     return F.round(size_bytes.cast("decimal(19,0)") / MEGABYTE, 2).cast("decimal(22,2)")

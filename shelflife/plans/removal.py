@@ -8,18 +8,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelflife.errors import LimitExceeded, VerificationError
 from shelflife.functions.logic import holds
-from shelflife.functions.measures import exceeds_percent, total
-from shelflife.operators.frames import literal_rows, pinned, union_all
+from shelflife.functions.measures import exceeds_percent
+from shelflife.operators.frames import literal_rows, union_all
 from shelflife.operators.links import ROW_KEY
 from shelflife.policy import Policy
 from shelflife.session import in_parallel
-from shelflife.sources.schemas import by_home, home_of, id_column
-from shelflife.sources.tables import Tables
+from shelflife.sources.schemas import by_home, id_column
+from shelflife.sources.tables import Tables, with_labels
 from shelflife.sources.warehouse import Change
 
 logger = logging.getLogger(__name__)
@@ -30,6 +30,9 @@ _LOG_SCHEMA = """run string, table_name string, step bigint, rows_deleted bigint
     finished_at timestamp_ntz"""
 COUNTS = ("table_name", "rows_deleted", "rows_retained")
 
+# A ledger of up to this many rows, some 10 MB, is sent to every task; a larger one is shuffled.
+BROADCAST_ROWS = 250_000
+
 
 def run_name(job: str, horizon: datetime) -> str:
     """Name a run by what it removes, so that a restart finds it and a later horizon does not."""
@@ -74,8 +77,9 @@ def remove(
 ) -> DataFrame:
     """Remove a stored ledger's rows from the named tables and kinds; return the counts per name.
 
-    Each stored table is rewritten once, and only if it loses rows. The purge log gets a row per
-    name with its counts, its number in ``steps`` and the time that its stored table took.
+    Only folders that lose rows are rewritten, each once. The purge log gets a row per name with its
+    counts and its number in ``steps``. Kinds share one write, whose time is logged once, for the
+    first of them that lost rows.
     """
     ledger = ledger.where(F.col("table_name").isin(*names)).select(*ROW_KEY)
     return _Removal(change, run, names, steps or {}, ledger).apply()
@@ -110,77 +114,112 @@ class _Removal:
     condition: Column | None = None
 
     def apply(self) -> DataFrame:
+        warehouse = self.change.warehouse
         if not self.change.confirmed:
             for home in by_home(self.names):
-                self.change.replace(home, self._retained(home, F.lit(True)))
-            return preview(self.change.warehouse, self.ledger, self.names)
-        losses = pinned(
-            self.ledger.groupBy("table_name").agg(
-                F.count("*").alias("rows_deleted"),
-                F.array(F.min("row_id"), F.max("row_id")).alias("id_range"),
+                self.change.replace(home, self._retained(warehouse.labelled(home)))
+            return preview(warehouse, self.ledger, self.names)
+        warehouse.admit(self.ledger, self.names)
+        deleted = {row.table_name: row for row in self._losses().collect()}
+        losing = by_home(name for name in self.names if name in deleted)
+        losses = {home: _Loss([deleted[name] for name in names]) for home, names in losing.items()}
+
+        def rewrite(home: str) -> tuple[str, int]:
+            started, loss = time.monotonic(), losses[home]
+            self.change.rewrite(
+                home, loss.parts, lambda rows: self._retained(with_labels(rows, home), loss)
             )
+            logger.info("%s: wrote the retained rows of %s", self.run, home)
+            return losing[home][0], round(1000 * (time.monotonic() - started))
+
+        figures = {
+            "rows_deleted": {name: row.rows for name, row in deleted.items()},
+            "execution_time_ms": dict(in_parallel(self.change.spark, rewrite, losses)),
+            **self._recount(losses),
+        }
+        entries = {
+            name: {figure: values.get(name, 0) for figure, values in figures.items()}
+            for name in self.names
+        }
+        for name, entry in entries.items():
+            missing = entry["rows_before"] - entry["rows_deleted"] - entry["rows_retained"]
+            if missing or entry["survivors"]:
+                raise VerificationError(f"{name} is not its input less the ledger: {entry}")
+        for home in losses:
+            retained = {name: entries[name]["rows_retained"] for name in by_home(self.names)[home]}
+            self.change.note_counts(home, retained)
+        return self._log(entries).select(*COUNTS)
+
+    def _losses(self) -> DataFrame:
+        """Per name that loses any: its ``rows``, their lowest and highest id, and their parts."""
+        part = F.lit(None).cast("string")
+        for home, names in by_home(self.names).items():
+            if layout := self.change.warehouse.layout(home):
+                own = layout.part_of("table_name", "row_id")
+                part = F.when(F.col("table_name").isin(names), own).otherwise(part)
+        return self.ledger.groupBy("table_name").agg(
+            F.count("*").alias("rows"),
+            F.min("row_id").alias("lowest"),
+            F.max("row_id").alias("highest"),
+            F.collect_set(part).alias("parts"),
         )
-        spans = _spans(losses)
 
-        def rewrite(home: str) -> int:
-            started = time.monotonic()
-            self.change.replace(home, self._retained(home, spans[home]))
-            logger.info("%s: wrote the retained rows of %s", self.run, home)
-            return round(1000 * (time.monotonic() - started))
-
-        elapsed_ms = dict(zip(spans, in_parallel(self.change.spark, rewrite, spans)))
-        logged = pinned(self.change.append(PURGE_LOG, self._balance(losses, spans, elapsed_ms)))
-        wrong = logged.where("survivors > 0 OR rows_before <> rows_deleted + rows_retained").first()
-        if wrong is not None:
-            raise VerificationError(f"a written table is not its input less the ledger: {wrong}")
-        return logged.select(*COUNTS)
-
-    def _retained(self, home: str, span: Column) -> DataFrame:
-        """Ids rise with time, so most rows lie outside the span and are copied with no shuffle."""
-        rows = self.change.warehouse.labelled(home)
+    def _retained(self, rows: DataFrame, loss: _Loss | None = None) -> DataFrame:
         if self.condition is not None:
             return rows.where(~self.condition).drop(*ROW_KEY)
-        spared = rows.where(span).join(self.ledger, ROW_KEY, "left_anti")
-        return rows.where(~span).unionByName(spared).drop(*ROW_KEY)
-
-    def _survivors(self, spans: Mapping[str, Column]) -> DataFrame:
-        if not spans:
+        if loss is None:
+            return rows.join(self.ledger, ROW_KEY, "left_anti").drop(*ROW_KEY)
+        ledger = self.ledger.where(loss.span)
+        if loss.rows <= BROADCAST_ROWS:
+            return rows.join(F.broadcast(ledger), ROW_KEY, "left_anti").drop(*ROW_KEY)
+        # Ids rise with time, so many rows lie outside the span and are copied with no shuffle.
+        spared = rows.where(loss.span).join(ledger, ROW_KEY, "left_anti")
+        return rows.where(~loss.span).unionByName(spared).drop(*ROW_KEY)
+
+    def _survivors(self, losses: Mapping[str, _Loss]) -> DataFrame:
+        if not losses:
             return literal_rows(self.change.spark, [], "table_name string")
-        written = union_all(self.change.labelled(home).where(span) for home, span in spans.items())
+        written = union_all(self.change.labelled(home).where(losses[home].span) for home in losses)
         if self.condition is not None:
             return written.where(self.condition)
         return written.join(self.ledger, ROW_KEY)
 
-    def _balance(
-        self, losses: DataFrame, spans: Mapping[str, Column], elapsed_ms: Mapping[str, int]
-    ) -> DataFrame:
-        """The log rows, counted in the input and in the tables as they were written."""
+    def _recount(self, losses: Mapping[str, _Loss]) -> dict[str, dict[str, int]]:
+        """By figure and name: the rows in the input, and those read back from what was written."""
+        warehouse, known = self.change.warehouse, {}
+        for home in by_home(self.names):
+            known |= warehouse.verified_counts(home)
         counted = {
-            "rows_before": self.change.warehouse.row_ids(self.names),
             "rows_retained": self.change.row_ids(self.names),
-            "survivors": self._survivors(spans),
+            "survivors": self._survivors(losses),
         }
-        ones = (rows.select("table_name", F.lit(1).alias(name)) for name, rows in counted.items())
-        entries = literal_rows(
-            self.change.spark,
-            ((name, self.steps.get(name, 1), elapsed_ms.get(home_of(name))) for name in self.names),
-            "table_name string, step int, execution_time_ms bigint",
-        )
-        figures = ("step", "rows_deleted", *counted, "execution_time_ms")
-        return (
-            union_all([*ones, losses, entries])
-            .groupBy(F.lit(self.run).alias("run"), "table_name")
-            .agg(*(total(figure).alias(figure) for figure in figures))
-            .withColumn("finished_at", F.localtimestamp())
+        if unknown := [name for name in self.names if name not in known]:
+            counted["rows_before"] = warehouse.row_ids(unknown)
+        tagged = (rows.select("table_name", F.lit(tag).alias("tag")) for tag, rows in counted.items())
+        figures = {"rows_before": known, "rows_retained": {}, "survivors": {}}
+        for tag, name, count in union_all(tagged).groupBy("tag", "table_name").count().collect():
+            figures[tag][name] = count
+        return figures
+
+    def _log(self, entries: Mapping[str, Mapping[str, int]]) -> DataFrame:
+        figures = ("rows_deleted", "rows_before", "rows_retained", "survivors", "execution_time_ms")
+        rows = (
+            (self.run, name, self.steps.get(name, 1), *map(entry.get, figures), None)
+            for name, entry in entries.items()
         )
-
-
-def _spans(losses: DataFrame) -> dict[str, Column]:
-    """For each stored table that loses rows, a condition that covers them and reaches the scan."""
-    ids = {loss.table_name: loss.id_range for loss in losses.collect()}
-    spans = {}
-    for home, members in by_home(sorted(ids)).items():
-        ends = [end for name in members for end in ids[name]]
-        in_range = F.col("row_id").between(min(ends), max(ends))
-        spans[home] = F.col("table_name").isin(members) & in_range
-    return spans
+        logged = literal_rows(self.change.spark, rows, _LOG_SCHEMA)
+        stamped = logged.withColumn("finished_at", F.localtimestamp())
+        self.change.append(PURGE_LOG, stamped.coalesce(1))
+        return logged
+
+
+class _Loss:
+    """What one stored table loses, from the summaries of its names."""
+
+    def __init__(self, names: Sequence[Row]) -> None:
+        self.rows = sum(name.rows for name in names)
+        self.parts = {part for name in names for part in name.parts}
+        ids = min(name.lowest for name in names), max(name.highest for name in names)
+        # A condition that covers those rows and reaches the scan.
+        listed = F.col("table_name").isin([name.table_name for name in names])
+        self.span = listed & F.col("row_id").between(*ids)

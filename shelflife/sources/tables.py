@@ -19,6 +19,12 @@ _STARTED = "STARTED"
 _MANIFEST = "manifest.json"
 
 
+def with_labels(rows: DataFrame, home: str) -> DataFrame:
+    """Rows of a stored table with their ``table_name``, which may be a kind, and ``row_id``."""
+    label = F.col("source_table") if home == SIDE_RECORD else F.lit(home)
+    return rows.withColumns({"table_name": label, "row_id": F.col(id_column(home))})
+
+
 class Tables(ABC):
     """A consistent set of named tables. Rules and reports do not care where it is stored."""
 
@@ -48,9 +54,7 @@ class Tables(ABC):
     def labelled(self, *names: str) -> DataFrame:
         """One table, or any number of kinds, with ``table_name`` and ``row_id`` columns added."""
         (home,) = by_home(names)
-        rows = self.table(home) if home in names else self.kinds(*names)
-        label = F.col("source_table") if home == SIDE_RECORD else F.lit(home)
-        return rows.withColumns({"table_name": label, "row_id": F.col(id_column(home))})
+        return with_labels(self.table(home) if home in names else self.kinds(*names), home)
 
     def row_ids(self, names: Iterable[str], *columns: str) -> DataFrame:
         """``table_name``, ``row_id`` and ``columns`` of every row in the given tables and kinds."""

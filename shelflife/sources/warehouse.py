@@ -4,7 +4,8 @@ Parquet cannot delete rows, so a purge writes the rows it retains to a new folde
 manifest names the current folders of each table and the steps that have finished. Creating the
 next manifest is the only moment at which anything changes for a reader, so a job that touches
 five tables and a log publishes all of them or none. Nothing is ever overwritten, and a table that
-no job has touched is read from the export.
+no job has touched is read from the export. A purged table is cut into folders by its
+:class:`Layout`, and a later purge replaces only those that lose rows.
 """
 
 from __future__ import annotations
@@ -13,26 +14,44 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelflife.errors import ConcurrentChange, InputError, VerificationError
+from shelflife.operators.frames import literal_rows, single_value
 from shelflife.session import scratch_folder
 from shelflife.sources import files
+from shelflife.sources.layout import PART, Layout
 from shelflife.sources.tables import Export, Tables
 
 logger = logging.getLogger(__name__)
 
 _MANIFESTS = "_manifests"
 
+# Is given the tables, a ledger and the names that it may cover, and raises to refuse the removal.
+Guard = Callable[[Tables, DataFrame, Sequence[str]], None]
+
 
 class _Version(NamedTuple):
+    """``cuts`` are those of the table's layout, and ``row_counts`` as a purge last read them."""
+
     schema: str
     folders: list[str]
+    cuts: list[int] | None = None
+    row_counts: dict[str, int] | None = None
+
+    def holding(self, parts: Collection[str]) -> _Version:
+        """The folders of the named parts, and those that were not written by part."""
+        level = f"/{PART}="
+        named = ((folder, *folder.rpartition(level)[1:]) for folder in self.folders)
+        folders = [folder for folder, cut, part in named if not cut or unquote(part) in parts]
+        return _Version(self.schema, folders)
 
 
 class Warehouse(Tables):
@@ -41,7 +60,8 @@ class Warehouse(Tables):
     def __init__(self, spark: SparkSession, folder: str, export_folder: str | None = None) -> None:
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
-        self._lock = threading.Lock()
+        self.guard: Guard | None = None
+        self._lock = threading.RLock()
         published = files.list_names(spark, f"{self.folder}/{_MANIFESTS}")
         manifest = self._load(int(published[-1].removesuffix(".json"))) if published else {}
         given = export_folder and files.qualified(spark, str(export_folder))
@@ -65,6 +85,45 @@ class Warehouse(Tables):
         version = self._versions.get(name)
         return self._read(version) if version else self.export.table(name)
 
+    def parts(self, name: str, parts: Collection[str], schema: str) -> DataFrame:
+        """The rows of a table that lie in the named parts; none if it has not been created."""
+        return self._read(self._versions.get(name, _Version(schema, [])).holding(parts))
+
+    def layout(self, name: str) -> Layout | None:
+        """How a billing table is cut into folders, if a purge has done so."""
+        cuts = self._versions[name].cuts if name in self._versions else None
+        return None if cuts is None else Layout(name, tuple(cuts))
+
+    def verified_counts(self, name: str) -> dict[str, int]:
+        """The rows of a stored table, or of its kinds, as far as the last purge counted them."""
+        return (name in self._versions and self._versions[name].row_counts) or {}
+
+    def admit(self, ledger: DataFrame, names: Sequence[str], tables: Tables | None = None) -> None:
+        """Let the guard, if there is one, refuse that a ledger's rows go."""
+        if self.guard:
+            self.guard(tables or self, ledger, names)
+
+    def additions(self, name: str, files_per_batch: int = 1000) -> DataFrame:
+        """A stream of the ``added_folder`` of each published append to a table.
+
+        The table's own files cannot be followed, since stopped jobs leave some among them.
+        """
+        reader = self.spark.readStream.schema("added map<string, array<string>>")
+        manifests = reader.option("maxFilesPerTrigger", files_per_batch).json(
+            f"{self.folder}/{_MANIFESTS}/*.json", multiLine=True
+        )
+        return manifests.select(F.explode(F.col("added")[name]).alias("added_folder"))
+
+    def added_rows(self, additions: DataFrame, schema: str) -> DataFrame:
+        """The rows behind one micro-batch of :meth:`additions`."""
+        return self._read(_Version(schema, single_value(additions, F.collect_list("added_folder"))))
+
+    def refresh(self) -> None:
+        """Take in what other jobs have published meanwhile."""
+        with self._lock:
+            while files.exists(self.spark, self._manifest_path(self._number + 1)):
+                self._adopt(self._load(self._number + 1))
+
     def paths(self, name: str) -> list[str]:
         """The files or folders that hold a table now."""
         if name not in self._versions:
@@ -78,12 +137,14 @@ class Warehouse(Tables):
         while no job is running, since the folders of an unpublished change are listed too.
         """
         current = {path for name in self._versions for path in self.paths(name)}
-        stored = (
-            f"{self.folder}/tables/{name}/{folder}"
-            for name in files.list_names(self.spark, f"{self.folder}/tables")
-            for folder in files.list_names(self.spark, f"{self.folder}/tables/{name}")
-        )
-        return [path for path in stored if path not in current]
+        partly_current = {path.rpartition(f"/{PART}=")[0] for path in current}
+
+        def inside(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in files.list_names(self.spark, folder)]
+
+        writes = (write for table in inside(f"{self.folder}/tables") for write in inside(table))
+        stored = (inside(write) if write in partly_current else [write] for write in writes)
+        return [path for paths in stored for path in paths if path not in current]
 
     def is_done(self, step: str, position: int = 0) -> bool:
         """Whether a published change finished ``step``, at ``position`` or beyond."""
@@ -114,14 +175,15 @@ class Warehouse(Tables):
         }
 
     def _read(self, version: _Version) -> DataFrame:
+        if not version.folders:
+            return literal_rows(self.spark, [], version.schema)
         reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.folder}/{folder}" for folder in version.folders))
 
     def _publish(self, change: Change) -> None:
         """Jobs that write different tables, such as a purge and a stream, may run side by side."""
         with self._lock:
-            while files.exists(self.spark, self._manifest_path(self._number + 1)):
-                self._adopt(self._load(self._number + 1))
+            self.refresh()
             if any(self._versions.get(name) != change._base.get(name) for name in change._written):
                 raise ConcurrentChange(f"another job changed the same tables in {self.folder}")
             versions = {**self._versions, **change._written}
@@ -129,6 +191,7 @@ class Warehouse(Tables):
                 "number": self._number + 1,
                 "export": self.export.folder,
                 "steps": {**self._steps, **change._steps},
+                "added": change._added,
                 "tables": {name: version._asdict() for name, version in versions.items()},
             }
             path = self._manifest_path(manifest["number"])
@@ -149,6 +212,7 @@ class Change(Tables):
         self.confirmed = confirmed
         self._base = warehouse._versions
         self._written: dict[str, _Version] = {}
+        self._added: dict[str, list[str]] = {}
         self._previewed: dict[str, DataFrame] = {}
         self._steps: dict[str, int] = {}
 
@@ -168,6 +232,7 @@ class Change(Tables):
         """Make ``rows`` the whole table, and return them as stored.
 
         ``folder_per`` names values by which to lay the files out; they do not become columns.
+        Folders per ``PART`` can later be read on their own.
         """
         if self.confirmed:
             self._written[name] = self._write(name, rows, folder_per)
@@ -179,18 +244,50 @@ class Change(Tables):
         self, name: str, rows: DataFrame, folder_per: Mapping[str, Column] | None = None
     ) -> DataFrame:
         """Add ``rows`` to a table, creating it if absent, and return just them as stored."""
-        if not self.has(name):
-            return self.replace(name, rows, folder_per)
+        exists = self.has(name)
         if not self.confirmed:
-            self._previewed[name] = self.table(name).unionByName(rows)
+            self._previewed[name] = self.table(name).unionByName(rows) if exists else rows
             return rows
-        current = self._written.get(name) or self._base.get(name)
-        # The export is never written to, so its table is copied before the first addition.
-        current = current or self._write(name, self.table(name), folder_per)
-        added = self._write(name, rows.to(self.table(name).schema), folder_per)
-        self._written[name] = _Version(current.schema, current.folders + added.folders)
+        if exists:
+            current = self._written.get(name) or self._base.get(name)
+            # The export is never written to, so its table is copied before the first addition.
+            current = current or self._write(name, self.table(name), folder_per)
+            added = self._write(name, rows.to(StructType.fromDDL(current.schema)), folder_per)
+            whole = _Version(current.schema, current.folders + added.folders, current.cuts)
+        else:
+            added = whole = self._write(name, rows, folder_per)
+        self._written[name] = whole
+        self._added.setdefault(name, []).extend(added.folders)
         return self.warehouse._read(added)
 
+    def lay_out(self, rows: DataFrame, layout: Layout) -> None:
+        """Make ``rows`` the whole of a billing table, in a folder per part of its layout."""
+        written = self._write(layout.table, rows, {PART: layout.part_of()})
+        self._written[layout.table] = written._replace(cuts=list(layout.cuts))
+
+    def rewrite(
+        self, name: str, parts: Collection[str], retain: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Pass the named parts of a billing table through ``retain``, and leave the others alone.
+
+        A table without a layout is passed through whole, and gets one.
+        """
+        layout = self.warehouse.layout(name)
+        if layout is None:
+            rows = self.warehouse.table(name)
+            self.lay_out(retain(rows), Layout.fitting(name, rows))
+            return
+        current = self._base[name]
+        touched = current.holding(parts)
+        written = self._write(name, retain(self.warehouse._read(touched)), {PART: layout.part_of()})
+        kept = [folder for folder in current.folders if folder not in touched.folders]
+        self._written[name] = _Version(current.schema, kept + written.folders, current.cuts)
+
+    def note_counts(self, name: str, counts: Mapping[str, int]) -> None:
+        """Publish row counts with a rewritten table, which spares the next purge a scan."""
+        known = {**self.warehouse.verified_counts(name), **counts}
+        self._written[name] = self._written[name]._replace(row_counts=known)
+
     def finish(self, step: str, position: int = 0) -> None:
         """Record that publishing this change completes ``step``."""
         self._steps[step] = position
@@ -216,7 +313,11 @@ class Change(Tables):
         layout = dict(folder_per or {})
         writer = rows.withColumns(layout).write.partitionBy(*layout)
         writer.parquet(f"{self.warehouse.folder}/{folder}", compression="zstd")
-        return _Version(rows.schema.toNullable().toDDL(), [folder])
+        folders = [folder]
+        if PART in layout:
+            parts = files.list_names(self.spark, f"{self.warehouse.folder}/{folder}")
+            folders = [f"{folder}/{part}" for part in parts]
+        return _Version(rows.schema.toNullable().toDDL(), folders)
 
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
