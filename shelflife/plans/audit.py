@@ -8,20 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import row_hash
-from shelflife.operators.frames import union_all
+from shelflife.operators.frames import single_value, union_all
 from shelflife.operators.links import ROW_KEY
 from shelflife.plans.backup import PURGED_TABLES
 from shelflife.plans.removal import purge_log
+from shelflife.sources.schemas import by_home
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Warehouse
 
 
-def audit_purges(warehouse: Warehouse, names: Sequence[str] = PURGED_TABLES) -> DataFrame:
+def audit_purges(warehouse: Warehouse, names: Sequence[str] | None = None) -> DataFrame:
     """Compare tables with their exported copies row by row, before those are given up.
 
     A table or kind has ``passed`` if no row was changed or added, and exactly as many rows are
     gone as the purge log admits to. Restoring archived rows therefore shows as a difference.
+    By default the audit covers the main tables and every other one that the purge log names.
     """
+    if names is None:
+        in_log = single_value(purge_log(warehouse), F.collect_set("table_name"))
+        names = list(by_home([*filter(warehouse.has, PURGED_TABLES), *in_log]))
 
     def hashed(tables: Tables, label: str) -> DataFrame:
         return union_all(

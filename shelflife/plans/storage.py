@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import total, total_if
-from shelflife.operators.frames import single_value, union_all
+from shelflife.operators.frames import pinned, single_value, union_all
 from shelflife.session import in_parallel
+from shelflife.sources.layout import Layout
 from shelflife.sources.schemas import key_columns
 from shelflife.sources.warehouse import Warehouse
 
@@ -38,7 +39,7 @@ def compact(
             lengths = _file_lengths(change.spark, warehouse.paths(name))
             file_count = max(1, math.ceil(single_value(lengths, total("length")) / file_bytes))
             spread = rows.repartitionByRange(file_count, *keys)
-            change.replace(name, spread.sortWithinPartitions(*keys))
+            change.lay_out(spread.sortWithinPartitions(*keys), Layout.fitting(name, rows))
             change.require_size(name, rows)
 
         in_parallel(warehouse.spark, rewrite, names)
@@ -47,6 +48,8 @@ def compact(
 def reclaim_storage(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """Compact tables; compare their rows, files and bytes as exported, purged and compacted.
 
+    Compaction saves space even where no row went. So the export is compacted too, in scratch space:
+    what that saves is ``bytes_by_encoding``, and only the rest is credited to the purge.
     The bytes are free once their exported copies and ``warehouse.superseded()`` have been removed.
     """
     stages = {"before": {name: [warehouse.export.path(name)] for name in names}}
@@ -54,6 +57,16 @@ def reclaim_storage(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     compact(warehouse, names)
     stages["compacted"] = {name: warehouse.paths(name) for name in names}
 
+    counts = pinned(
+        warehouse.export.stored_sizes(names)
+        .toDF("table_name", "rows_before")
+        .join(warehouse.stored_sizes(names).toDF("table_name", "rows_after"), "table_name")
+    )
+    shrunk = [row.table_name for row in counts.where("rows_after < rows_before").collect()]
+    unpurged = Warehouse.temporary(warehouse.spark, warehouse.export.folder)
+    compact(unpurged, shrunk)
+    stages["reencoded"] = stages["compacted"] | {name: unpurged.paths(name) for name in shrunk}
+
     listing = union_all(
         _file_lengths(warehouse.spark, paths).withColumns(
             {"table_name": F.lit(name), "stage": F.lit(stage)}
@@ -65,12 +78,12 @@ def reclaim_storage(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
         *(F.count_if(F.col("stage") == stage).alias(f"files_{stage}") for stage in stages),
         *(total_if(F.col("stage") == stage, "length").alias(f"bytes_{stage}") for stage in stages),
     )
-    reclaimed = F.col("bytes_before") - F.col("bytes_compacted")
-    return (
-        warehouse.export.stored_sizes(names)
-        .toDF("table_name", "rows_before")
-        .join(warehouse.stored_sizes(names).toDF("table_name", "rows_after"), "table_name")
-        .join(sizes, "table_name")
-        .withColumn("bytes_reclaimed", reclaimed)
-        .withColumn("percent_reclaimed", F.round(F.try_divide(100 * reclaimed, "bytes_before"), 2))
+    by_purge = F.col("bytes_reencoded") - F.col("bytes_compacted")
+    return counts.join(sizes, "table_name").withColumns(
+        {
+            "bytes_reclaimed": F.col("bytes_before") - F.col("bytes_compacted"),
+            "bytes_by_encoding": F.col("bytes_before") - F.col("bytes_reencoded"),
+            "bytes_by_purge": by_purge,
+            "percent_by_purge": F.round(F.try_divide(100 * by_purge, "bytes_reencoded"), 2),
+        }
     )
