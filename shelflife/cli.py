@@ -29,6 +29,7 @@ from shelflife.plans import (
     execution,
     invoices,
     loading,
+    range_purge,
     readings,
     removal,
     side_tables,
@@ -37,17 +38,20 @@ from shelflife.plans import (
     storage,
     units,
 )
+from shelflife.plans.safeguards import safeguards
 from shelflife.policy import DEFAULT_POLICY, Policy
+from shelflife.reports.purge_review import PURGES
 from shelflife.session import build_session
 from shelflife.sources import files
 from shelflife.sources.jdbc import JdbcSource
 from shelflife.sources.live_deletes import LiveDatabase
 from shelflife.sources.tables import Export
 from shelflife.sources.warehouse import Warehouse, is_warehouse
-from shelflife.streaming import aggregates, backlog
+from shelflife.streaming import aggregates, backlog, purge_logs
 
 MONITORS = {
-    "deletion-rate": lambda _: aggregates.DELETION_RATE,
+    "deletion-rate": lambda _: purge_logs.DELETION_RATE,
+    "purge-progress": lambda _: purge_logs.purge_progress(),
     "reading-cutoffs": lambda _: aggregates.READING_CUTOFFS,
     "account-activity": aggregates.account_activity,
     "unbilled-backlog": backlog.unbilled_backlog,
@@ -73,25 +77,13 @@ def superseded(warehouse: Warehouse) -> DataFrame:
     return literal_rows(warehouse.spark, zip(warehouse.superseded()), "folder string")
 
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
-    "identify": cutoffs.identify_cutoffs,
-    "dry-run": execution.dry_run,
-    "execute": execution.guarded_execute,
-    "full": execution.full_cleanup,
-    "progress": REPORTS["deletion_progress_report"],
-    "size": REPORTS["table_size_report"],
-    "save-cutoffs": cutoffs.save_cutoffs,
-    "review-cutoffs": cutoffs.review_cutoffs,
-    "update-cutoffs": cutoffs.update_cutoff_schedule,
-    "stage-readings": staging.stage_old_readings,
-    "stage-accounts": staging.stage_stale_accounts,
-    "stage-communities": staging.stage_closed_communities,
-    "purge-readings": readings.purge_by_range,
-    "resume-readings": readings.resume_purge,
+# These run under the deletion limit and need a backup. `execute` and `full` see to that themselves.
+SAFEGUARDED = {
+    "purge-readings": range_purge.purge_by_range,
+    "resume-readings": range_purge.resume_purge,
     "purge-readings-by-id": readings.purge_by_id_link,
     "monthly-cleanup": readings.monthly_cleanup,
     "archive-readings": readings.archive_and_purge,
-    "restore-readings": readings.restore_from_archive,
     "purge-inactive-accounts": contacts.purge_inactive_accounts,
     "resume-accounts": contacts.resume_account_purge,
     "purge-stale-accounts": contacts.purge_staged_accounts,
@@ -104,7 +96,26 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "purge-side-tables": side_tables.purge_side_tables,
     "purge-invoice-lines": invoices.purge_lines_with_holds,
     "purge-lines-by-due-date": invoices.purge_lines_by_due_date,
+    "purge-invoices": invoices.purge_expired_invoices,
     "tier-invoice-lines": invoices.tier_lines,
+    "apply-deletes": source_database.apply_deletes,
+    "apply-run": source_database.apply_run,
+}
+COMMANDS: dict[str, Callable[..., DataFrame]] = {
+    "identify": cutoffs.identify_cutoffs,
+    "dry-run": execution.dry_run,
+    "execute": execution.guarded_execute,
+    "full": execution.full_cleanup,
+    "progress": REPORTS["deletion_progress_report"],
+    "size": REPORTS["table_size_report"],
+    "save-cutoffs": cutoffs.save_cutoffs,
+    "review-cutoffs": cutoffs.review_cutoffs,
+    "update-cutoffs": cutoffs.update_cutoff_schedule,
+    "stage-readings": staging.stage_old_readings,
+    "stage-accounts": staging.stage_stale_accounts,
+    "stage-communities": staging.stage_closed_communities,
+    **SAFEGUARDED,
+    "restore-readings": readings.restore_from_archive,
     "migrate-copy": copy_table.migrate_copy_rows,
     "load-text-dates": loading.load_text_dates,
     "backup": backup.back_up,
@@ -114,8 +125,6 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "reclaim-storage": storage.reclaim_storage,
     "superseded": superseded,
     "extract": source_database.extract,
-    "apply-deletes": source_database.apply_deletes,
-    "apply-run": source_database.apply_run,
     "stream": stream,
     "rehearse": rehearse,
     **{name.replace("_", "-"): report for name, report in REPORTS.items()},
@@ -132,6 +141,9 @@ OPTIONS = {
     "names": ("--tables", {"nargs": "+", "help": "the tables to work on"}),
     "width": ("--batch-size", {"type": int, "help": "ids per logged range"}),
     "up_to": ("--up-to", {"type": int, "help": "stop at this id"}),
+    "waves": ("--waves", {"type": int, "help": "publish in this many steps"}),
+    "stop_after": ("--stop-after", {"type": int, "help": "stop after this many waves"}),
+    "purges": ("--purges", {"choices": list(PURGES), "nargs": "+", "help": "default: all"}),
     "run_date": ("--run-date", {"type": date.fromisoformat, "help": "as YYYY-MM-DD"}),
     "periods": ("--years", {"type": int, "nargs": "+", "help": "retention periods to compare"}),
     "top": ("--top", {"type": int, "help": "how many rows to list"}),
@@ -161,6 +173,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         policy.add_argument("--as-of", type=datetime.fromisoformat, help="the time of the export")
         for period in _PERIODS:
             policy.add_argument(f"--{period.replace('_', '-')}", type=int, metavar="N")
+    if function in SAFEGUARDED.values():
+        parser.add_argument("--backup", help="a verified backup, or a new folder to take one in")
     if "source" in parameters:
         parser.add_argument("--jdbc-url", required=True, help="log in by DB_USER and DB_PASSWORD")
     if "database" in parameters:
@@ -240,7 +254,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     wanted = inspect.signature(function).parameters.keys() & BUILT_ARGUMENTS.keys()
     built = {name: BUILT_ARGUMENTS[name](spark, options) for name in wanted}
     given = {name: value for name, value in vars(options).items() if name in OPTIONS}
-    return function(**built, **given)
+    if options.command not in SAFEGUARDED:
+        return function(**built, **given)
+    with safeguards(built["warehouse"], built["policy"], options.backup):
+        return function(**built, **given)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

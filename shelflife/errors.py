@@ -17,5 +17,9 @@ class LimitExceeded(RetentionError):
     """A purge would remove a larger share of a table than the policy allows."""
 
 
+class BackupRequired(RetentionError):
+    """The policy asks for a verified backup of the tables to be purged, and there is none."""
+
+
 class ConcurrentChange(RetentionError):
     """Another job published to the same warehouse first."""

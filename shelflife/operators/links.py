@@ -24,6 +24,14 @@ from shelflife.sources.tables import Tables
 ROW_KEY = ["row_id", "table_name"]
 PARENT_KEY = ["parent_id", "parent_table"]
 
+# Takes one level of a ledger and returns the same rows, perhaps from storage.
+Store = Callable[[DataFrame], DataFrame]
+
+
+def unstored(level: DataFrame) -> DataFrame:
+    """The ``Store`` that leaves a level to be computed wherever it is used."""
+    return level
+
 
 @dataclass(frozen=True)
 class Link:
@@ -89,16 +97,12 @@ def as_parents(ledger: DataFrame) -> DataFrame:
 
 
 def owned_rows(
-    tables: Tables,
-    owners: DataFrame,
-    links: Sequence[Link],
-    store: Callable[[DataFrame], DataFrame] = lambda level: level,
+    tables: Tables, owners: DataFrame, links: Sequence[Link], store: Store = unstored
 ) -> DataFrame:
     """The ledger of the ``owners`` contacts and of everything that hangs below them.
 
     ``links`` form a tree under ``contact``. Each row carries the ``contact_id`` and
-    ``object_type_id`` of its owner. There is one join per level, however many tables it has, and
-    ``store`` may write each level so that the next one starts from it.
+    ``object_type_id`` of its owner.
     """
     ownership = ["contact_id", "object_type_id"]
     if "object_type_id" not in owners.columns:
@@ -106,19 +110,30 @@ def owned_rows(
     parents = owners.select(
         F.lit("contact").alias("table_name"), F.col("contact_id").alias("row_id"), *ownership
     )
-    step = [link for link in links if link.parent == "contact"]
-    step.append(Link(("contact",), "contact_id", "contact"))
+    themselves = Link(("contact",), "contact_id", "contact")
+    return descendants(tables, "contact", parents, (*links, themselves), store)
+
+
+def descendants(
+    tables: Tables, root: str, parents: DataFrame, links: Sequence[Link], store: Store = unstored
+) -> DataFrame:
+    """The ledger of all that hangs below a ledger of ``root`` rows, with its other columns.
+
+    ``links`` form a tree under ``root``. There is one join per level, however many tables it has,
+    and ``store`` may write each level so that the next one starts from it.
+    """
+    inherited = parents.drop(*ROW_KEY).columns
+    step = [link for link in links if link.parent == root]
     levels = []
     while step:
         wanted = parents.where(F.col("table_name").isin(sorted({link.parent for link in step})))
         reached = references(tables, step).where(F.col("parent_id").isNotNull())
         reached = lookup(reached, as_parents(wanted), PARENT_KEY, "inner")
-        type_agrees = F.coalesce("required_type", "object_type_id").eqNullSafe(
-            F.col("object_type_id")
-        )
-        parents = store(reached.where(type_agrees).select(*ROW_KEY, *ownership))
+        if any(link.own_type for link in step):
+            reached = reached.where("coalesce(required_type, object_type_id) <=> object_type_id")
+        parents = store(reached.select(*ROW_KEY, *inherited))
         levels.append(parents)
-        children = {child for link in step for child in link.children} - {"contact"}
+        children = {child for link in step for child in link.children} - {root}
         step = [link for link in links if link.parent in children]
     return union_all(levels)
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import total_if
-from shelflife.sources.schemas import DELETION_LOG, TABLES
+from shelflife.operators.frames import single_value
+from shelflife.sources.schemas import DELETION_LOG
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Change
 
 RANGES = "table_name string, batch_start_id bigint, batch_end_id bigint, records_deleted bigint"
+_MILLISECOND = timedelta(milliseconds=1)
 
 
 class BatchLog:
@@ -25,33 +28,46 @@ class BatchLog:
 
     def __init__(self, tables: Tables, names: Sequence[str], log_table: str = DELETION_LOG) -> None:
         self._log_table = log_table
-        self._started = time.monotonic()
-        table = F.col("table_name")
-        ends = (F.max(F.when(table == name, F.col("batch_end_id"))) for name in names)
-        figures = tables.table_or_empty(log_table, TABLES[DELETION_LOG]).agg(
-            F.max("log_id"), total_if(table.isin(*names), "records_deleted"), *ends
-        )
-        self._last_id, self.deleted_so_far, *reached = (figure or 0 for figure in figures.first())
+        self._wave_began = time.monotonic()
+        self.deleted_so_far, reached = 0, [0] * len(names)
+        if tables.has(log_table):
+            table = F.col("table_name")
+            ends = (F.max(F.when(table == name, F.col("batch_end_id"))) for name in names)
+            deleted = total_if(table.isin(*names), "records_deleted")
+            figures = tables.table(log_table).agg(deleted, *ends).first()
+            self.deleted_so_far, *reached = (figure or 0 for figure in figures)
         self.positions = dict(zip(names, reached))
 
-    def append(self, change: Change, ranges: DataFrame, counts: DataFrame) -> DataFrame:
-        """Log ranges under new ids, in the change that removed their rows, and return them.
+    def append(self, change: Change, ranges: DataFrame) -> DataFrame:
+        """Log one wave of ranges under new ids, in the change that removed their rows.
 
-        All ranges are purged in one parallel pass, so each is given a share of the run's
-        duration: its part of all the rows deleted, which ``counts`` gives per table.
+        What is measured is the wave: its end by the clock, and the time since the last one. Its
+        ranges run in parallel, so each gets an equal share of that time, and their clock times are
+        spread over it by id. A share is rounded up or down by a hash, which keeps the total.
         """
         if not change.confirmed:
             return ranges
-        share = F.try_divide("records_deleted", counts.agg(F.sum("rows_deleted")).scalar())
-        elapsed_ms = 1000 * (time.monotonic() - self._started)
+        began, self._wave_began = self._wave_began, time.monotonic()
+        wave_ms, end = 1000 * (self._wave_began - began), F.col("batch_end_id")
+        extent = F.struct(
+            F.count("*").alias("ranges"),
+            F.min("batch_start_id").cast("double").alias("first"),
+            F.max(end).cast("double").alias("last"),
+        )
+        wave = ranges.agg(extent).scalar()
+        ms_before_end = wave_ms * (wave["last"] - end) / (wave["last"] - wave["first"] + 1)
+        rounding = F.pmod(F.xxhash64("table_name", end), 1000) / 1000
+        last_id = 0
+        if change.has(self._log_table):
+            last_id = single_value(change.table(self._log_table), F.max("log_id")) or 0
         entries = ranges.select(
-            (F.monotonically_increasing_id() + self._last_id + 1).alias("log_id"),
+            (F.monotonically_increasing_id() + last_id + 1).alias("log_id"),
             "table_name",
             "batch_start_id",
             "batch_end_id",
             F.col("records_deleted").cast("int"),
-            F.localtimestamp().alias("deleted_at"),
-            F.coalesce(F.ceil(share * elapsed_ms), F.lit(0)).cast("int").alias("execution_time_ms"),
+            (F.localtimestamp() - ms_before_end * _MILLISECOND).alias("deleted_at"),
+            F.floor(wave_ms / wave["ranges"] + rounding).cast("int").alias("execution_time_ms"),
         )
         logged = change.append(self._log_table, entries).select(*ranges.columns)
         return logged.withColumn("records_deleted", F.col("records_deleted").cast("bigint"))

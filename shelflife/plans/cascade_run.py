@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ logger = logging.getLogger(__name__)
 
 
 class CascadeRun:
-    """A named run and its ``ledger``. Only the first start calls ``choose`` for the contacts."""
+    """A named run and its ``ledger``. Only the first start calls ``choose``.
+
+    It returns the contacts, or their whole ledger if the caller has worked that out already.
+    """
 
     def __init__(
         self,
@@ -42,9 +46,11 @@ class CascadeRun:
             self.ledger = warehouse.table(name)
         else:
             with warehouse.change(confirm) as change:
-                self.ledger = owned_rows(
-                    warehouse, choose(), cascade.links, lambda level: change.append(name, level)
-                )
+                chosen, store = choose(), partial(change.append, name)
+                if set(ROW_KEY) <= set(chosen.columns):
+                    self.ledger = store(chosen)
+                else:
+                    self.ledger = owned_rows(warehouse, chosen, cascade.links, store)
 
     def unfinished(self, names: Sequence[str], part: str = "") -> list[str]:
         """Those of the named tables from which the run, or a part of it, is still to remove."""

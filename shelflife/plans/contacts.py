@@ -18,10 +18,10 @@ from shelflife.plans.removal import remove, run_name
 from shelflife.plans.staging import stage_stale_accounts
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import cascades
-from shelflife.rules.accounts import inactive_contacts
-from shelflife.rules.communities import closed_contacts, held_units, is_community
+from shelflife.rules.accounts import inactive_contacts, inactive_tenants
+from shelflife.rules.communities import closed_communities, closed_contacts, held_units
 from shelflife.rules.dictionary import object_types
-from shelflife.sources.schemas import CONTACT_TYPE, TENANT_TYPE
+from shelflife.sources.schemas import CONTACT_TYPE
 from shelflife.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -80,8 +80,8 @@ def resume_account_purge(
         .agg(F.count("*").alias("records_deleted"))
     )
     with warehouse.change(confirm) as change:
-        counts = remove(change, f"{run.name}_resumed", remaining, names)
-        return log.append(change, ranges, counts)
+        remove(change, f"{run.name}_resumed", remaining, names, run.cascade.step_of)
+        return log.append(change, ranges)
 
 
 def purge_staged_accounts(
@@ -113,7 +113,7 @@ def purge_closed_communities(
         warehouse,
         run_name("closed_communities", policy.community_horizon),
         cascades.COMMUNITY,
-        lambda: closed_contacts(warehouse, policy).where(is_community()),
+        lambda: closed_communities(warehouse, policy),
         confirm,
     )
     return run.remove(check=require_held_contacts_kept)
@@ -127,7 +127,7 @@ def purge_tenant_contacts(
         warehouse,
         run_name("tenant_contacts", policy.account_horizon),
         cascades.TENANT_CONTACT,
-        lambda: inactive_contacts(warehouse, policy).where(F.col("object_type_id") == TENANT_TYPE),
+        lambda: inactive_tenants(warehouse, policy),
         confirm,
     )
     run.remove()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,23 +12,17 @@ from shelflife.functions.logic import holds
 from shelflife.functions.measures import exceeds_percent
 from shelflife.operators.frames import union_all
 from shelflife.operators.links import owned_rows
-from shelflife.plans.backup import back_up
 from shelflife.plans.cascade_run import CascadeRun
 from shelflife.plans.cutoffs import identify_cutoffs
 from shelflife.plans.readings import id_rule_ledger
-from shelflife.plans.removal import (
-    as_ledger,
-    enforce_limit,
-    logged_counts,
-    preview,
-    remove,
-    run_name,
-)
+from shelflife.plans.removal import as_ledger, logged_counts, preview, remove, run_name
+from shelflife.plans.safeguards import safeguards
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules.accounts import inactive_contacts
 from shelflife.rules.cascades import ANY_CONTACT, COMMUNITY, INACTIVE_ACCOUNT
 from shelflife.rules.communities import closed_contacts, is_community
 from shelflife.rules.readings import deletable_readings
+from shelflife.session import materialize
 from shelflife.sources.cutoff_report import read_cutoff
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Warehouse
@@ -44,11 +40,12 @@ MEDIUM_TABLE_BATCH = 5000
 def dry_run(tables: Tables, report_path: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Count what the reading and account purges would remove, and hold it against the limits.
 
-    The plan starts from the first id, whatever is logged, and writes nothing.
+    The plan starts from the first id, whatever is logged, and writes to no table.
     """
     cutoff = read_cutoff(tables.spark, report_path, "reading", policy.reading_horizon)
     readings = deletable_readings(tables, policy).where(F.col("reading_id") < F.lit(cutoff))
-    accounts = owned_rows(tables, inactive_contacts(tables, policy), INACTIVE_ACCOUNT.links)
+    owners = inactive_contacts(tables, policy)
+    accounts = owned_rows(tables, owners, INACTIVE_ACCOUNT.links, materialize)
     ledger = union_all([as_ledger(readings, "reading"), accounts])
     chosen, size = F.col("rows_deleted"), F.col("rows_deleted") + F.col("rows_retained")
     batch_size = (
@@ -74,6 +71,17 @@ def closed_up_to(tables: Tables, cutoff: int | None, policy: Policy) -> DataFram
     return closed_contacts(tables, policy).where(F.col("contact_id") <= F.lit(cutoff))
 
 
+def chosen_rows(tables: Tables, cutoffs: Mapping[str, int | None], policy: Policy) -> DataFrame:
+    """The ledger of an execution up to its ``reading`` and ``contact`` cutoffs, computed once."""
+    parts = []
+    if "reading" in cutoffs:
+        parts.append(materialize(id_rule_ledger(tables, cutoffs["reading"], policy)))
+    if "contact" in cutoffs:
+        closed = closed_up_to(tables, cutoffs["contact"], policy)
+        parts.append(owned_rows(tables, closed, ANY_CONTACT.links, materialize))
+    return union_all(parts)
+
+
 def execute(
     warehouse: Warehouse,
     report_path: str,
@@ -96,31 +104,48 @@ def execute(
     cutoffs = {
         name: read_cutoff(warehouse.spark, report_path, name, horizons[name]) for name in needed
     }
-    counts = {}
+    chosen = _admitted(warehouse, cutoffs, phases, policy) if confirm and warehouse.guard else None
+    is_reading, counts = F.col("table_name") == "reading", {}
+
+    def readings() -> DataFrame:
+        if chosen is None:
+            return id_rule_ledger(warehouse, cutoffs["reading"], policy)
+        return chosen.where(is_reading).select("table_name", "row_id")
+
+    def contacts() -> DataFrame:
+        if chosen is None:
+            return closed_up_to(warehouse, cutoffs["contact"], policy)
+        return chosen.where(~is_reading)
+
     if "reading" in cutoffs:
-        counts["readings"] = _reading_phase(warehouse, cutoffs["reading"], policy, confirm)
+        name = run_name(f"readings_to_{cutoffs['reading']}", policy.reading_horizon)
+        counts["readings"] = _reading_phase(warehouse, name, readings(), confirm)
     if "contact" in cutoffs:
-        run = CascadeRun(
-            warehouse,
-            run_name(f"closed_contacts_to_{cutoffs['contact']}", policy.community_horizon),
-            ANY_CONTACT,
-            lambda: closed_up_to(warehouse, cutoffs["contact"], policy),
-            confirm,
-        )
+        name = run_name(f"closed_contacts_to_{cutoffs['contact']}", policy.community_horizon)
+        run = CascadeRun(warehouse, name, ANY_CONTACT, contacts, confirm)
         counts["communities"] = run.remove(COMMUNITY.tables, phase=("communities", is_community()))
         if "others" in phases:
             counts["others"] = run.remove(phase=("others", ~holds(is_community())))
     return union_all(rows.select(F.lit(name).alias("phase"), "*") for name, rows in counts.items())
 
 
-def _reading_phase(
-    warehouse: Warehouse, cutoff: int | None, policy: Policy, confirm: bool
+def _admitted(
+    warehouse: Warehouse, cutoffs: Mapping[str, int | None], phases: tuple[str, ...], policy: Policy
 ) -> DataFrame:
-    run = run_name(f"readings_to_{cutoff}", policy.reading_horizon)
+    """The rows of all phases, shown to the guard together before the first of them goes."""
+    chosen = due = chosen_rows(warehouse, cutoffs, policy)
+    if phases == TARGETS["community"]:
+        due = chosen.where(is_community())
+    tables = {"reading": ["reading"], "contact": ANY_CONTACT.tables}
+    warehouse.admit(due, [name for cutoff in cutoffs for name in tables[cutoff]])
+    return chosen
+
+
+def _reading_phase(warehouse: Warehouse, run: str, chosen: DataFrame, confirm: bool) -> DataFrame:
     if warehouse.is_done(run):
         return logged_counts(warehouse, run)
     with warehouse.change(confirm) as change:
-        ledger = change.append(run, id_rule_ledger(warehouse, cutoff, policy))
+        ledger = change.append(run, chosen)
         change.finish(run)
         return remove(change, run, ledger, ["reading"])
 
@@ -146,16 +171,8 @@ def guarded_execute(
 
     A restart keeps the backup that its first start verified.
     """
-    planned = _per_table(execute(warehouse, report_path, policy, target=target))
-    if not confirm:
-        return planned
-    enforce_limit(planned, policy)
-    backed_up = f"{run_name('backup', policy.as_of)}/{backup_folder}"
-    if backup_folder and not warehouse.is_done(backed_up):
-        with warehouse.change() as change:
-            back_up(warehouse, backup_folder, EXECUTED_TABLES)
-            change.finish(backed_up)
-    return _per_table(execute(warehouse, report_path, policy, target=target, confirm=True))
+    with safeguards(warehouse, policy, backup_folder):
+        return _per_table(execute(warehouse, report_path, policy, target=target, confirm=confirm))
 
 
 def full_cleanup(

@@ -1,20 +1,23 @@
-"""Purging and tiering invoice lines."""
+"""Purging invoices, and purging and tiering their lines."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.dates import before, since
+from shelflife.functions.dates import since
 from shelflife.functions.measures import money_total
 from shelflife.operators.frames import union_all
-from shelflife.operators.joins import flag_matches, lookup, matched, rekeyed, unmatched
+from shelflife.operators.joins import flag_matches, matched, rekeyed
+from shelflife.operators.links import PARENT_KEY, ROW_KEY, as_parents, references
 from shelflife.operators.ranges import count_under_cutoffs
-from shelflife.plans.removal import as_ledger, remove, remove_where, run_name
+from shelflife.plans.removal import as_ledger, logged_counts, remove, remove_where, run_name
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import invoices as rule
+from shelflife.rules.cascades import INVOICE
 from shelflife.rules.invoices import LINES, SUBSCRIPTION_LINES
-from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Warehouse
 
 LINE_ARCHIVE = "invoice_detail_archive"
@@ -36,10 +39,9 @@ def purge_lines_with_holds(
     A line without an invoice is kept, since nobody can tell whether a hold applies to it.
     """
     lines, held = warehouse.table(LINES), rule.held_invoices(warehouse)
-    candidates = before("created_date", policy.invoice_horizon) & F.col("invoice_id").isNotNull()
     run = run_name("invoice_lines", policy.invoice_horizon)
     with warehouse.change(confirm) as change:
-        ledger = change.append(run, as_ledger(unmatched(lines.where(candidates), held), LINES))
+        ledger = change.append(run, as_ledger(rule.old_unheld_lines(warehouse, policy), LINES))
         remove(change, run, ledger, [LINES])
         held_lines = matched(lines, held).select("invoice_detail_id")
         change.require_none(
@@ -67,19 +69,14 @@ def purge_lines_by_due_date(
     names, steps = [LINES, SUBSCRIPTION_LINES], {SUBSCRIPTION_LINES: 1, LINES: 2}
     run = run_name("lines_by_due_date", policy.invoice_horizon)
     with warehouse.change(confirm) as change:
-        invoices = rule.expired_invoices(warehouse, policy)
-        expired = lookup(warehouse.table(LINES), invoices, "invoice_id", "left_semi")
+        expired = rule.lines_due_long_ago(warehouse, policy)
         lines = change.append(run, as_ledger(expired, LINES, "amount"))
-
-        def dependents(tables: Tables) -> DataFrame:
-            line_ids = lines.select(F.col("row_id").alias("invoice_detail_id"))
-            return tables.table(SUBSCRIPTION_LINES).join(line_ids, "invoice_detail_id", "left_semi")
-
-        hanging = as_ledger(dependents(warehouse), SUBSCRIPTION_LINES, "amount")
-        subscriptions = change.append(run, hanging)
+        hanging = rule.subscription_lines_of(warehouse, lines)
+        subscriptions = change.append(run, as_ledger(hanging, SUBSCRIPTION_LINES, "amount"))
         counts = remove(change, run, lines.unionByName(subscriptions), names, steps)
         change.require_none(
-            dependents(change), "a retained subscription line points at a removed invoice line"
+            rule.subscription_lines_of(change, lines),
+            "a retained subscription line points at a removed invoice line",
         )
     removed = union_all(
         rows.agg(
@@ -93,6 +90,38 @@ def purge_lines_by_due_date(
     return count_under_cutoffs(summary, change.row_ids(names), "kept_under_cutoff")
 
 
+def purge_expired_invoices(
+    warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
+) -> DataFrame:
+    """Remove invoices past the archive period with their addresses, mail, lines and bills.
+
+    A legal hold spares an invoice with all of those; ``rows_held`` counts what the holds saved.
+    """
+    run = run_name("expired_invoices", policy.horizon(policy.invoice_archive_years))
+    chosen, reviewed, names = f"{run}_chosen", f"{run}_reviewed", INVOICE.tables
+    if not warehouse.has(chosen):
+        with warehouse.change(confirm) as change:
+            invoices = change.replace(chosen, rule.aged_invoices(warehouse, policy))
+    else:
+        invoices = warehouse.table(chosen).join(warehouse.row_ids(["invoice"]), ROW_KEY)
+
+    if warehouse.is_done(run):
+        rows, counts = warehouse.table(reviewed), logged_counts(warehouse, run)
+    else:
+        with warehouse.change(confirm) as change:
+            store = partial(change.append, reviewed)
+            rows = rule.with_dependents(warehouse, store(invoices), store)
+            ledger = change.append(run, rows.where("NOT held").drop("held"))
+            counts = remove(change, run, ledger, names, INVOICE.step_of)
+            lost = rows.where("held").join(change.row_ids(names), ROW_KEY, "left_anti")
+            change.require_none(lost, "a row of a held invoice would be removed")
+            orphaned = references(change, INVOICE.links).join(as_parents(ledger), PARENT_KEY)
+            change.require_none(orphaned, "a retained row points at a removed one")
+            change.finish(run)
+    held = rows.where("held").groupBy("table_name").agg(F.count("*").alias("rows_held"))
+    return counts.join(held, "table_name", "left").fillna(0, ["rows_held"])
+
+
 def tier_lines(
     warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
 ) -> DataFrame:
@@ -104,6 +133,9 @@ def tier_lines(
     year = F.year(rule.line_date())
     deleted = [lines.where(tier == "delete")]
     with warehouse.change(confirm) as change:
+        if confirm:
+            # Lines that only move to the archive do not count against the deletion limit.
+            warehouse.admit(as_ledger(deleted[0], LINES), [LINES])
         if warehouse.has(LINE_ARCHIVE):
             archive = warehouse.table(LINE_ARCHIVE)
             deleted.append(archive.where(tier == "delete"))

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflife.errors import LimitExceeded
 from shelflife.plans import (
     audit,
     backup,
@@ -22,6 +23,7 @@ from shelflife.plans import (
     execution,
     invoices,
     loading,
+    range_purge,
     readings,
     side_tables,
     staging,
@@ -29,9 +31,13 @@ from shelflife.plans import (
     units,
 )
 from shelflife.policy import DEFAULT_POLICY
+from shelflife.rules.cascades import ANY_CONTACT
 from shelflife.session import scratch_folder
 from shelflife.sources.tables import Export
 from shelflife.sources.warehouse import Warehouse
+from shelflife.streaming.purge_logs import purge_progress
+
+_OWN_LOG = "range_log"
 
 
 def _with_cutoffs(spark: SparkSession, folder: str, *names: str) -> tuple[Warehouse, str]:
@@ -84,23 +90,46 @@ def purge_all_targets(spark: SparkSession, folder: str) -> DataFrame:
 def full_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """Go from identification through preview and verified backup to the purge.
 
-    The deletion limit is lifted, so that the figures also show what a refused purge would do.
+    If the deletion limit refuses the purge, every row is retained and the status says so.
     """
     warehouse = Warehouse.temporary(spark, folder)
     report_path, backup_folder = f"{warehouse.folder}/report.json", f"{warehouse.folder}/backup"
-    unlimited = replace(DEFAULT_POLICY, max_deletion_percent=100)
-    return execution.full_cleanup(warehouse, report_path, backup_folder, unlimited, confirm=True)
+    try:
+        counts = execution.full_cleanup(warehouse, report_path, backup_folder, confirm=True)
+    except LimitExceeded:
+        sizes = warehouse.row_counts(["reading", *ANY_CONTACT.tables])
+        return sizes.selectExpr(
+            "table_name", "0L AS rows_deleted", "row_count AS rows_retained", "'REFUSED' AS status"
+        )
+    return counts.withColumn("status", F.lit("APPLIED"))
 
 
 def purge_readings_by_range(spark: SparkSession, folder: str) -> DataFrame:
     """Purge readings from the first id to the cutoff, with a log of its own."""
     warehouse, report_path = _with_cutoffs(spark, folder, "reading")
-    return readings.purge_by_range(warehouse, report_path, log_table="range_log", confirm=True)
+    return range_purge.purge_by_range(warehouse, report_path, log_table=_OWN_LOG, confirm=True)
+
+
+def monitored_reading_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop the range purge half way and restart it, while a stream follows its log.
+
+    Each start opens the warehouse anew, as another process would. The purge logs and stores what
+    is left at the stop, with the time that it expects to need.
+    """
+    first, report_path = _with_cutoffs(spark, folder, "reading")
+    monitor = purge_progress(_OWN_LOG)
+    for schedule in ({"waves": 2, "stop_after": 1}, {}):
+        warehouse = Warehouse(spark, first.folder, folder)
+        range_purge.purge_by_range(
+            warehouse, report_path, log_table=_OWN_LOG, confirm=True, **schedule
+        )
+        progress = monitor.catch_up(warehouse)
+    return progress
 
 
 def resume_reading_purge(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the reading purge that the export's log has begun."""
-    return readings.resume_purge(*_with_cutoffs(spark, folder, "reading"), confirm=True)
+    return range_purge.resume_purge(*_with_cutoffs(spark, folder, "reading"), confirm=True)
 
 
 def purge_readings_by_id_link(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,6 +235,11 @@ def purge_lines_by_due_date(spark: SparkSession, folder: str) -> DataFrame:
     return invoices.purge_lines_by_due_date(Warehouse.temporary(spark, folder), confirm=True)
 
 
+def purge_expired_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the old invoices that are under no legal hold, with all that hangs on them."""
+    return invoices.purge_expired_invoices(Warehouse.temporary(spark, folder), confirm=True)
+
+
 def tier_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Split the invoice lines into live, archived and deleted."""
     return invoices.tier_lines(Warehouse.temporary(spark, folder), confirm=True)

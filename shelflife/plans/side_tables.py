@@ -5,21 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.errors import InputError
-from shelflife.functions.dates import before, moment
-from shelflife.functions.logic import any_of, holds
+from shelflife.functions.dates import moment
 from shelflife.functions.measures import percent, total_if
 from shelflife.operators.frames import stacked
 from shelflife.operators.joins import rekeyed
-from shelflife.operators.links import ROW_KEY
 from shelflife.plans.removal import remove, remove_where, run_name
 from shelflife.policy import DEFAULT_POLICY, Policy
-from shelflife.rules.cascades import CONTACT_DETAILS, EMAIL_CONTENT
-from shelflife.sources.schemas import CONTACT_TYPE, TABLES
+from shelflife.rules import side_tables as rule
+from shelflife.rules.cascades import EMAIL_CONTENT
+from shelflife.rules.side_tables import ORPHAN_KINDS
 from shelflife.sources.warehouse import Warehouse
 
 ORPHAN_COUNTS = "orphan_counts"
-ORPHAN_KINDS = ("email", *CONTACT_DETAILS)
 
 
 def purge_orphans(
@@ -27,29 +24,13 @@ def purge_orphans(
 ) -> DataFrame:
     """Remove and list the mail, addresses, phones and notes of contacts that do not exist."""
     run = run_name("orphans", policy.as_of)
-    contacts = warehouse.table("contact").select(F.col("contact_id").alias("object_id"))
-    reason = F.when(F.col("object_id").isNull(), "no_owner_id").otherwise("missing_contact")
-    ownerless = (
-        warehouse.labelled(*ORPHAN_KINDS)
-        .where(F.col("object_type_id") == CONTACT_TYPE)
-        .join(contacts, "object_id", "left_anti")
-        .select(*ROW_KEY, reason.alias("reason"))
-    )
     with warehouse.change(confirm) as change:
-        orphans = change.append(run, ownerless)
-        emails = orphans.where(F.col("table_name") == "email")
-        content = (
-            warehouse.labelled(*EMAIL_CONTENT)
-            .where(F.col("parent_table") == "email")
-            .join(emails.select(F.col("row_id").alias("parent_id")), "parent_id", "left_semi")
-            .select(*ROW_KEY, F.lit("orphaned_email").alias("reason"))
-        )
-        ledger = orphans.unionByName(change.append(run, content))
+        ledger = rule.orphans(warehouse, lambda level: change.append(run, level))
         per_kind = (
             {"source_table": kind, "orphans": F.count_if(F.col("table_name") == kind)}
             for kind in ORPHAN_KINDS
         )
-        change.replace(ORPHAN_COUNTS, stacked(orphans, per_kind))
+        change.replace(ORPHAN_COUNTS, stacked(ledger, per_kind))
         steps = dict.fromkeys(EMAIL_CONTENT, 1) | dict.fromkeys(ORPHAN_KINDS, 2)
         remove(change, run, ledger, list(steps), steps)
     return ledger.selectExpr("table_name AS source_table", "row_id AS record_id", "reason")
@@ -59,18 +40,8 @@ def purge_email_attachments(
     warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
 ) -> DataFrame:
     """Remove the attachments and previews of old emails, which stay; report by the email's year."""
-    horizon = policy.horizon(policy.attachment_years)
-    run = run_name("email_content", horizon)
-    emails = warehouse.kinds("email").select(
-        F.col("record_id").alias("email_id"), F.col("record_date").alias("email_date")
-    )
-    dated = (
-        warehouse.labelled(*EMAIL_CONTENT)
-        .withColumn("email_id", F.when(F.col("parent_table") == "email", F.col("parent_id")))
-        .join(emails, "email_id", "left")
-        .select(*ROW_KEY, "email_id", "email_date", "size_bytes")
-    )
-    expired = holds(before("email_date", horizon))
+    run = run_name("email_content", policy.horizon(policy.attachment_years))
+    dated, expired = rule.email_content(warehouse, policy), F.col("expired")
     with warehouse.change(confirm) as change:
         remove(change, run, change.append(run, dated.where(expired)), EMAIL_CONTENT)
     return (
@@ -90,15 +61,7 @@ def purge_side_tables(
     warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
 ) -> DataFrame:
     """Remove the rows of each kind in ``policy.side_table_years`` that are past its own horizon."""
-    horizons = {kind: policy.horizon(years) for kind, years in policy.side_table_years.items()}
-    if not horizons or horizons.keys() & TABLES.keys():
-        raise InputError("side_table_years must name one or more kinds of side_record")
-    expired = holds(
-        any_of(
-            (F.col("source_table") == kind) & before("record_date", horizon)
-            for kind, horizon in horizons.items()
-        )
-    )
+    horizons, expired = rule.horizons(policy), rule.is_expired(policy)
 
     def figures(kind: str) -> dict:
         of_kind = F.col("source_table") == kind

@@ -29,6 +29,20 @@ def _retired_tops(tables: Tables, policy: Policy) -> DataFrame:
     )
 
 
+def retired_units(tables: Tables, policy: Policy) -> DataFrame:
+    """The units in the trees of closed communities that have no legal hold anywhere."""
+    units = unit_tree(tables)
+    rooted = find_tops(units).where(F.col("status") == "rooted").select("node", "top")
+    retired = lookup(rooted, _retired_tops(tables, policy), "top", "inner")
+    retired = materialize(retired.join(units, "node"))
+    free = materialize(unmatched(retired, retired.where("marked").select("top")))
+    return free.join(subtree_totals(free), "node").select(
+        F.col("node").alias("logical_unit_id"),
+        F.col("top").alias("top_unit_id"),
+        (F.col("height") + 1).cast("int").alias("delete_round"),
+    )
+
+
 def purge_community_units(
     warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
 ) -> DataFrame:
@@ -37,16 +51,7 @@ def purge_community_units(
     ``delete_round`` orders the units from the leaves upwards, as the source database's foreign
     key requires.
     """
-    units = unit_tree(warehouse)
-    rooted = find_tops(units).where(F.col("status") == "rooted").select("node", "top")
-    retired = lookup(rooted, _retired_tops(warehouse, policy), "top", "inner")
-    retired = materialize(retired.join(units, "node"))
-    free = materialize(unmatched(retired, retired.where("marked").select("top")))
-    chosen = free.join(subtree_totals(free), "node").select(
-        F.col("node").alias("logical_unit_id"),
-        F.col("top").alias("top_unit_id"),
-        (F.col("height") + 1).cast("int").alias("delete_round"),
-    )
+    chosen = retired_units(warehouse, policy)
     run = run_name("community_units", policy.community_horizon)
     with warehouse.change(confirm) as change:
         ledger = change.append(run, as_ledger(chosen, UNITS, "top_unit_id", "delete_round"))

@@ -34,6 +34,7 @@ class Policy:
     attachment_years: int = 3
     side_table_years: Mapping[str, int] = field(default_factory=_side_table_years)
     max_deletion_percent: int = 50
+    require_backup: bool = True
 
     def __post_init__(self) -> None:
         periods = {name: value for name, value in vars(self).items() if name.endswith("_years")}
@@ -45,6 +46,8 @@ class Policy:
             raise InputError("invoice_live_years must not exceed invoice_archive_years")
         if not 0 <= self.max_deletion_percent <= 100:
             raise InputError("max_deletion_percent must lie between 0 and 100")
+        if not isinstance(self.require_backup, bool):
+            raise InputError("require_backup must be true or false")
         if self.as_of.tzinfo is not None:
             raise InputError("as_of must have no time zone, like the times in the tables")
 

@@ -77,6 +77,11 @@ def inactive_contacts(tables: Tables, policy: Policy) -> DataFrame:
     )
 
 
+def inactive_tenants(tables: Tables, policy: Policy) -> DataFrame:
+    """The :func:`inactive_contacts` that are residents."""
+    return inactive_contacts(tables, policy).where(F.col("object_type_id") == TENANT_TYPE)
+
+
 def stale_accounts(tables: Tables, policy: Policy) -> DataFrame:
     """Former residents whose ``last_activity_date`` is old. They need not exist in ``contact``.
 

@@ -1,4 +1,4 @@
-"""Which rows go together with a contact.
+"""Which rows go together with a contact, or with an invoice.
 
 Most references to a contact are polymorphic, an ``object_id`` whose meaning depends on the
 ``object_type_id`` beside it, so no foreign key declares them. They are declared here, as data.
@@ -145,6 +145,22 @@ FIVE_LEVELS = Cascade(
     ),
 )
 
+# Not below a contact: invoices own most addresses and emails themselves.
+INVOICE = Cascade(
+    links=(
+        Link(("address", "email"), "object_id", "invoice", f"object_type_id = {INVOICE_TYPE}"),
+        Link(("invoice_detail", "sm_bill"), "invoice_id", "invoice"),
+        Link(("subscription_invoice_detail",), "invoice_detail_id", "invoice_detail"),
+        _below("email", *EMAIL_CONTENT, "email_tracking"),
+        _below("sm_bill", "sm_bill_note"),
+    ),
+    steps=(
+        (*EMAIL_CONTENT, "email_tracking", "sm_bill_note", "subscription_invoice_detail"),
+        ("address", "email", "invoice_detail", "sm_bill"),
+        ("invoice",),
+    ),
+)
+
 # Every reference that can lead to a contact, whether or not a purge follows it.
 ALL_REFERENCES = (
     Link((SIDE_RECORD, "tenant"), "contact_id", "contact"),

@@ -111,3 +111,8 @@ def closed_contacts(tables: Tables, policy: Policy) -> DataFrame:
     in_use = union_all([active_tenancies(tables, policy), recent_batch_links(tables, policy)])
     retired = tables.table("contact").where(is_retired(policy))
     return unmatched(unmatched(retired, in_use.select("contact_id")), held_units(tables))
+
+
+def closed_communities(tables: Tables, policy: Policy) -> DataFrame:
+    """The :func:`closed_contacts` that are communities."""
+    return closed_contacts(tables, policy).where(is_community())

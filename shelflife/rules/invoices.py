@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.dates import before, parse_date_text, since
 from shelflife.functions.logic import holds
+from shelflife.operators.joins import flag_matches, lookup, unmatched
+from shelflife.operators.links import ROW_KEY, Store, descendants
 from shelflife.policy import Policy
+from shelflife.rules.cascades import INVOICE
 from shelflife.sources.tables import Tables
 
 LINES = "invoice_detail"
@@ -65,3 +68,32 @@ def expired_invoices(tables: Tables, policy: Policy) -> DataFrame:
         .join(invoice_ids(tables), "invoice_id")
         .select("invoice_id")
     )
+
+
+def lines_due_long_ago(tables: Tables, policy: Policy) -> DataFrame:
+    """The lines of the :func:`expired_invoices`."""
+    return lookup(tables.table(LINES), expired_invoices(tables, policy), "invoice_id", "left_semi")
+
+
+def subscription_lines_of(tables: Tables, lines: DataFrame) -> DataFrame:
+    """The subscription lines that depend on a ledger of invoice lines."""
+    line_ids = lines.select(F.col("row_id").alias("invoice_detail_id"))
+    return tables.table(SUBSCRIPTION_LINES).join(line_ids, "invoice_detail_id", "left_semi")
+
+
+def old_unheld_lines(tables: Tables, policy: Policy) -> DataFrame:
+    """The lines created before the horizon that have an invoice, and no hold on it."""
+    candidates = before("created_date", policy.invoice_horizon) & F.col("invoice_id").isNotNull()
+    return unmatched(tables.table(LINES).where(candidates), held_invoices(tables))
+
+
+def aged_invoices(tables: Tables, policy: Policy) -> DataFrame:
+    """The ledger of the invoices that are older than the archive period, ``held`` or not."""
+    aged = before("record_date", policy.horizon(policy.invoice_archive_years))
+    ledger = tables.labelled("invoice").where(aged).select(*ROW_KEY)
+    return flag_matches(ledger, held_invoices(tables).toDF("row_id"), "held")
+
+
+def with_dependents(tables: Tables, invoices: DataFrame, store: Store) -> DataFrame:
+    """A ledger of invoices together with their addresses, mail, lines and bills."""
+    return invoices.unionByName(descendants(tables, "invoice", invoices, INVOICE.links, store))

@@ -19,11 +19,6 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Account activity keeps a row of state per account, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A purge of many tables builds thousands of expressions and over a hundred generated classes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -37,14 +32,16 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """Create a folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+
+    Only a local session may do without that setting; it gets a folder of the machine's own.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise InputError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelflife-"))
-        root = context.getCheckpointDir()
+        root = f"file:{tempfile.gettempdir()}"
     return files.create_temporary_folder(spark, root, f"shelflife-{purpose}")
 
 

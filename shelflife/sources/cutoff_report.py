@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
@@ -13,6 +14,8 @@ from shelflife.errors import InputError
 from shelflife.functions.dates import moment
 from shelflife.sources import files
 
+logger = logging.getLogger(__name__)
+
 # A report written by hand may give just reading_cutoff and contact_cutoff instead.
 SCHEMA = """
     generated_at timestamp_ntz,
@@ -82,7 +85,8 @@ def read_cutoff(spark: SparkSession, path: str, table: str, horizon: datetime) -
     """A table's cutoff id, or ``None`` if the report says that there is nothing to cut off.
 
     A report that is missing, malformed, silent on the table or made for another horizon is an
-    error. No default is assumed, since 0 is as good an id as any other.
+    error. No default is assumed, since 0 is as good an id as any other. A cutoff that the report
+    wants reviewed is returned with a warning, as it only bounds a purge.
     """
     try:
         reports = _read(spark, path).take(2)
@@ -91,6 +95,8 @@ def read_cutoff(spark: SparkSession, path: str, table: str, horizon: datetime) -
     if len(reports) != 1:
         raise InputError(f"{path} must hold exactly one cutoff report")
     nested = (reports[0].cutoffs or {}).get(table)
+    if reports[0].safety_status == "REQUIRES_REVIEW" and not (nested and nested.is_safe):
+        logger.warning("%s REQUIRES_REVIEW: recent rows may lie under the %s cutoff", path, table)
     if nested is None or all(value is None for value in nested):
         flat = reports[0][f"{table}_cutoff"]
         if flat is None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.operators.scans import OrderedScan
+from shelflife.sources.schemas import TABLES, id_column
 
 _CREATE_LOG = """
     CREATE TABLE IF NOT EXISTS purge_transaction_log (
@@ -33,7 +34,7 @@ class LiveDatabase:
     """How to reach the source database, and how much load it may be given.
 
     ``connect`` runs on executors and returns a connection that does not commit by itself.
-    ``placeholder`` is how its statements mark a parameter. A table's key is named ``<table>_id``.
+    ``placeholder`` is how its statements mark a parameter. A kind's key is named ``<kind>_id``.
     ``rows_by_table`` and ``pause_by_table`` override the two general settings for single tables.
     """
 
@@ -55,13 +56,19 @@ class LiveDatabase:
             connection.close()
 
     def batches(self, ledger: DataFrame) -> DataFrame:
-        """Cut a ledger into ``row_ids`` lists of neighbouring ids, one per transaction."""
-        ranked = OrderedScan.over(ledger.select("table_name", "row_id"), "row_id", ["table_name"])
+        """Cut a ledger into ``row_ids`` lists of neighbouring ids, one per transaction.
+
+        If the ledger has a ``delete_round``, no list mixes two of them.
+        """
+        level = F.col("delete_round") if "delete_round" in ledger.columns else F.lit(1)
+        rows = ledger.select("table_name", level.alias("delete_round"), "row_id")
+        groups = ["table_name", "delete_round"]
         own_sizes = (F.when(F.col("table_name") == t, n) for t, n in self.rows_by_table.items())
         return (
-            ranked.with_running_total("rank", F.lit(1))
+            OrderedScan.over(rows, "row_id", groups)
+            .with_running_total("rank", F.lit(1))
             .rows.withColumn("size", F.coalesce(*own_sizes, F.lit(self.rows_per_transaction)))
-            .groupBy("table_name", F.expr("(rank - 1) div size").alias("batch"))
+            .groupBy(*groups, F.expr("(rank - 1) div size").alias("batch"))
             .agg(F.sort_array(F.collect_list("row_id")).alias("row_ids"))
         )
 
@@ -74,6 +81,7 @@ class LiveDatabase:
         """
         connect, marker = self.connect, self.placeholder
         pause, own_pauses = self.pause_seconds, dict(self.pause_by_table)
+        keys = {table: id_column(table) for table in TABLES}
 
         # These closures refer to nothing else in this package, so executors need not install it.
         def transact(cursor: Any, table: str, ids: list[int]) -> tuple[int, bool]:
@@ -86,7 +94,8 @@ class LiveDatabase:
                 return logged[0][0], False
             started = time.monotonic()
             listed, guard = ", ".join([marker] * len(ids)), guards.get(table, "1 = 1")
-            cursor.execute(f"DELETE FROM {table} WHERE {table}_id IN ({listed}) AND {guard}", ids)
+            key = keys.get(table, f"{table}_id")
+            cursor.execute(f"DELETE FROM {table} WHERE {key} IN ({listed}) AND {guard}", ids)
             deleted, elapsed_ms = cursor.rowcount, round(1000 * (time.monotonic() - started))
             cursor.execute(
                 "INSERT INTO purge_transaction_log (run, table_name, batch_start_id, batch_end_id,"

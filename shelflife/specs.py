@@ -2,40 +2,46 @@
 
 Each package keeps one DuckDB statement per result in its ``sql`` folder. They are written for
 clarity rather than scale, and the tests hold the Spark code to them. A line ``-- uses: a, b``
-names the shared rules in ``rules/sql`` that a statement builds on.
+names the shared rules in ``rules/sql``, or the other statements, that a statement builds on.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from importlib.resources import files
 
 _PACKAGES = ("reports", "plans", "streaming")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def _add_rules(statement: str, rules: dict[str, str]) -> None:
+def _statements_in(*packages: str) -> dict[str, str]:
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text("utf-8")
+        for package in packages
+        for entry in (files(f"shelflife.{package}") / "sql").iterdir()
+    }
+
+
+def _add_used(statement: str, known: Mapping[str, str], used: dict[str, str]) -> None:
     for line in _USES.findall(statement):
         for name in line.split(", "):
-            if name not in rules:
-                rule = (files("shelflife.rules") / "sql" / f"{name}.sql").read_text("utf-8")
-                _add_rules(rule, rules)
-                rules[name] = rule
+            if name not in used:
+                _add_used(known[name], known, used)
+                used[name] = known[name]
 
 
-def _self_contained(statement: str) -> str:
-    rules: dict[str, str] = {}
-    _add_rules(statement, rules)
-    if not rules:
+def _self_contained(statement: str, known: Mapping[str, str]) -> str:
+    used: dict[str, str] = {}
+    _add_used(statement, known, used)
+    if not used:
         return statement
-    definitions = ",\n".join(f"{name} AS (\n{rule})" for name, rule in rules.items())
+    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in used.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
 
 
 def load_specs() -> dict[str, str]:
     """Every statement by name, ready to run over views named like the exported tables."""
-    return {
-        entry.name.removesuffix(".sql"): _self_contained(entry.read_text("utf-8"))
-        for package in _PACKAGES
-        for entry in (files(f"shelflife.{package}") / "sql").iterdir()
-    }
+    results = _statements_in(*_PACKAGES)
+    known = results | _statements_in("rules")
+    return {name: _self_contained(statement, known) for name, statement in results.items()}

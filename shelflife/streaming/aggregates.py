@@ -1,8 +1,7 @@
-"""Running aggregates over the deletion log, the readings and account activity.
+"""Running aggregates over the readings and account activity.
 
-None has a watermark. Log rows arrive days late and readings months late, and a dropped row would
-make a cutoff unsafe or an active account look dormant. The state is one small row per hour, day
-or account.
+Neither has a watermark. Readings arrive months late, and a dropped row would make a cutoff unsafe
+or an active account look dormant. The state is one small row per day or account.
 """
 
 from __future__ import annotations
@@ -10,20 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelflife.functions.dates import hour_start
 from shelflife.functions.logic import holds
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules.accounts import ACTIVITY_TYPES, activity
-from shelflife.sources.schemas import DELETION_LOG, SIDE_RECORD
-from shelflife.sources.tables import Export, Tables
+from shelflife.sources.schemas import SIDE_RECORD
+from shelflife.sources.tables import Tables
+from shelflife.sources.warehouse import Warehouse
 from shelflife.streaming.sink import KeyedTable, Monitor
 
-_HOURS = KeyedTable(
-    "deletion_hours",
-    ("table_name", "hour_start"),
-    """table_name string, hour_start timestamp_ntz, batches bigint, records_deleted bigint,
-    records_per_minute double, progress_id bigint, max_time_ms int""",
-)
 _DAYS = KeyedTable(
     "reading_days",
     ("day_start",),
@@ -36,24 +29,9 @@ _ACCOUNTS = KeyedTable(
 )
 
 
-def _hour_updates(export: Export, files_per_batch: int) -> DataFrame:
+def _day_updates(warehouse: Warehouse, files_per_batch: int) -> DataFrame:
     return (
-        export.stream(DELETION_LOG, files_per_batch)
-        .where(F.col("deleted_at").isNotNull())
-        .groupBy("table_name", hour_start("deleted_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("batches"),
-            F.sum("records_deleted").alias("records_deleted"),
-            (F.sum("records_deleted") / 60).alias("records_per_minute"),
-            F.max("batch_end_id").alias("progress_id"),
-            F.max("execution_time_ms").alias("max_time_ms"),
-        )
-    )
-
-
-def _day_updates(export: Export, files_per_batch: int) -> DataFrame:
-    return (
-        export.stream("reading", files_per_batch)
+        warehouse.export.stream("reading", files_per_batch)
         .where(F.col("date_imported").isNotNull())
         .groupBy(F.col("date_imported").cast("date").cast("timestamp_ntz").alias("day_start"))
         .agg(
@@ -86,7 +64,7 @@ def reading_calendar(tables: Tables) -> DataFrame:
     )
 
 
-def _account_updates(export: Export, files_per_batch: int) -> DataFrame:
+def _account_updates(warehouse: Warehouse, files_per_batch: int) -> DataFrame:
     latest = F.max("record_date")
 
     def if_latest(kind: str) -> Column:
@@ -94,7 +72,7 @@ def _account_updates(export: Export, files_per_batch: int) -> DataFrame:
         return F.when(own_latest == latest, kind)
 
     return (
-        activity(export.stream(SIDE_RECORD, files_per_batch))
+        activity(warehouse.export.stream(SIDE_RECORD, files_per_batch))
         .groupBy("contact_id")
         .agg(
             F.count("*").alias("activity_count"),
@@ -114,15 +92,9 @@ def account_activity(policy: Policy = DEFAULT_POLICY) -> Monitor:
     return Monitor("account_activity", _account_updates, _ACCOUNTS.upsert, read)
 
 
-DELETION_RATE = Monitor("deletion_rate", _hour_updates, _HOURS.upsert, _HOURS.read)
 READING_CUTOFFS = Monitor("reading_cutoffs", _day_updates, _DAYS.upsert, reading_calendar)
 
 
-def stream_deletion_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the deletion log into hourly batches, pace and position per table."""
-    return DELETION_RATE.replay(spark, folder)
-
-
 def stream_reading_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the readings into a calendar that gives the id cutoffs for any horizon."""
     return READING_CUTOFFS.replay(spark, folder)

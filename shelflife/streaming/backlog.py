@@ -2,7 +2,8 @@
 
 Usage may follow its reading by years and must then withdraw it. A stream-to-stream join cannot do
 that: it needs a time bound and never retracts a row. So the billed guids and the backlog are kept
-as tables, to which a batch only appends, and only the meters that it touches are summed up again.
+as tables, to which a batch only appends. They are cut into buckets by a hash of the guid, with
+subtotals per bucket and meter, and a batch reads only the buckets of its own guids.
 """
 
 from __future__ import annotations
@@ -10,68 +11,91 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.operators.frames import union_all
-from shelflife.operators.joins import matched, rekeyed
+from shelflife.operators.frames import single_value, union_all
+from shelflife.operators.joins import matched, unmatched
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules.readings import billing_key, is_old
-from shelflife.sources.tables import Export, Tables
-from shelflife.sources.warehouse import Change
-from shelflife.streaming.sink import KeyedTable, Monitor, compaction_due
-
-_READING = ("reading_id", "billing_key", "logical_unit_id", "date_imported")
-_ENTRY_SCHEMA = """reading_id bigint, billing_key string, logical_unit_id bigint,
-    date_imported timestamp_ntz, withdrawn boolean"""
-_UNIT_SCHEMA = """logical_unit_id bigint, deletable_readings bigint, min_reading_id bigint,
-    max_reading_id bigint, oldest_import timestamp_ntz"""
+from shelflife.sources.layout import PART
+from shelflife.sources.tables import Tables
+from shelflife.sources.warehouse import Change, Warehouse
+from shelflife.streaming.sink import Monitor, compaction_due
+
+_READING = ("reading_id", "billing_key", "unit", "date_imported")
+_SHARE = ("bucket", "unit")
+_FOLDS = {
+    "deletable_readings": F.sum,
+    "min_reading_id": F.min,
+    "max_reading_id": F.max,
+    "oldest_import": F.min,
+}
+
+# The meter is wrapped in a struct, so that the null meter joins like any other.
+_SHARE_SCHEMA = "bucket string, unit struct<logical_unit_id: bigint>"
+_SCHEMAS = {
+    "billed": "bucket string, billing_key string",
+    "entries": f"""{_SHARE_SCHEMA}, reading_id bigint, billing_key string,
+        date_imported timestamp_ntz, withdrawn boolean""",
+    "subtotals": f"""{_SHARE_SCHEMA}, deletable_readings bigint, min_reading_id bigint,
+        max_reading_id bigint, oldest_import timestamp_ntz, batch_id bigint""",
+}
 
 
 class _Backlog:
-    """The stored state for one horizon; another horizon starts from the first file again."""
+    """The stored state for one horizon and number of buckets; any other starts afresh."""
 
-    def __init__(self, policy: Policy) -> None:
-        self.policy = policy
-        self.name = f"unbilled_backlog_{policy.reading_horizon:%Y%m%dT%H%M%S}"
-        self.billed = f"{self.name}_billed"
-        self.entries = f"{self.name}_entries"
-        self.units = KeyedTable(self.name, ("logical_unit_id",), _UNIT_SCHEMA)
+    def __init__(self, policy: Policy, buckets: int) -> None:
+        self.policy, self.buckets = policy, buckets
+        self.name = f"unbilled_backlog_{policy.reading_horizon:%Y%m%dT%H%M%S}_{buckets}"
 
-    def arrivals(self, export: Export, files_per_batch: int) -> DataFrame:
+    def arrivals(self, warehouse: Warehouse, files_per_batch: int) -> DataFrame:
         """Old readings and usage as one stream, in which usage has no ``reading_id``."""
-        readings = export.stream("reading", files_per_batch).where(is_old(self.policy))
-        usage = export.stream("sm_usage", files_per_batch).select(billing_key()).dropna()
-        return union_all([readings.select("*", billing_key()).select(*_READING), usage])
+        readings = warehouse.export.stream("reading", files_per_batch).where(is_old(self.policy))
+        readings = readings.select("*", billing_key(), F.struct("logical_unit_id").alias("unit"))
+        usage = warehouse.export.stream("sm_usage", files_per_batch).select(billing_key()).dropna()
+        bucket = F.pmod(F.xxhash64("billing_key"), self.buckets).cast("string")
+        return union_all([readings.select(*_READING), usage]).withColumn("bucket", bucket)
 
     def store(self, change: Change, batch: DataFrame, batch_id: int) -> None:
-        """Record a batch's guids and readings, and bring the units that it affects up to date."""
-        billed = change.table_or_empty(self.billed, "billing_key string")
-        # Stored tables are filtered by the batch, so a small batch scans but never shuffles them.
-        with _cached(batch), _cached(matched(billed, batch.select("billing_key"))) as used_before:
-            touched = self._enter(change, batch, used_before)
-        self.units.upsert(change, _sum_up(change.table(self.entries), touched), batch_id)
+        """Record a batch's guids and readings, and bring the subtotals it affects up to date."""
+
+        def append(table: str, rows: DataFrame) -> DataFrame:
+            return change.append(f"{self.name}_{table}", *_by_bucket(rows))
+
+        with _cached(batch):
+            touched = single_value(batch, F.collect_set("bucket"))
+            billed, entries, subtotals = (
+                change.warehouse.parts(f"{self.name}_{table}", touched, schema)
+                for table, schema in _SCHEMAS.items()
+            )
+            is_usage, key = F.col("reading_id").isNull(), "billing_key"
+            # Stored rows are filtered by the batch, so a small batch never shuffles them.
+            with _cached(matched(billed, batch.select(key)).select(key)) as used_before:
+                used_now = batch.where(is_usage).select("bucket", key).distinct()
+                first_used = append("billed", used_now.join(used_before, key, "left_anti"))
+                used = used_before.union(first_used.select(key))
+                # A guid is first used once, so no reading is withdrawn twice.
+                news = {
+                    False: batch.where(~is_usage).join(used, key, "left_anti"),
+                    True: entries.join(first_used, key, "left_semi"),
+                }
+                flagged = (rows.withColumn("withdrawn", F.lit(flag)) for flag, rows in news.items())
+                entered = append("entries", union_all(flagged))
+        updated = _updated_subtotals(subtotals, entries, entered)
+        append("subtotals", updated.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         if compaction_due(batch_id):
-            change.replace(self.billed, change.table(self.billed))
-            change.replace(self.entries, _net(change.table(self.entries)).where("NOT withdrawn"))
+            folds = {"billed": lambda guids: guids, "entries": _waiting, "subtotals": _latest}
+            for table, fold in folds.items():
+                name = f"{self.name}_{table}"
+                change.replace(name, *_by_bucket(fold(change.table(name))))
 
     def read(self, tables: Tables) -> DataFrame:
         """The units that have a backlog."""
-        return self.units.read(tables).where(F.col("deletable_readings") > 0)
-
-    def _enter(self, change: Change, batch: DataFrame, used_before: DataFrame) -> DataFrame:
-        """Append new readings and withdrawals. A guid is first used once, so none is doubled."""
-        is_usage, key = F.col("reading_id").isNull(), "billing_key"
-        used_now = batch.where(is_usage).select(key).distinct()
-        first_used = change.append(self.billed, used_now.join(used_before, key, "left_anti"))
-        added = batch.where(~is_usage).join(used_before.unionByName(first_used), key, "left_anti")
-        entries = change.table_or_empty(self.entries, _ENTRY_SCHEMA)
-        withdrawn = entries.join(first_used, key, "left_semi")
-        news = [
-            added.withColumn("withdrawn", F.lit(False)),
-            withdrawn.withColumn("withdrawn", F.lit(True)),
-        ]
-        return change.append(self.entries, union_all(news)).select("logical_unit_id")
+        subtotals = tables.table_or_empty(f"{self.name}_subtotals", _SCHEMAS["subtotals"])
+        totals = _summed(_latest(subtotals), "unit.logical_unit_id")
+        return totals.where(F.col("deletable_readings") > 0)
 
 
 @contextmanager
@@ -84,30 +108,50 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _net(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_READING).agg(F.bool_or("withdrawn").alias("withdrawn"))
+def _by_bucket(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Rows and their folders, with few files to a bucket. Rebalancing splits a crowded one."""
+    return rows.hint("rebalance", "bucket"), {PART: F.col("bucket")}
+
+
+def _waiting(entries: DataFrame) -> DataFrame:
+    """The entries of the readings that have not been withdrawn."""
+    net = entries.groupBy("bucket", *_READING).agg(F.bool_or("withdrawn").alias("withdrawn"))
+    return net.where("NOT withdrawn")
+
+
+def _latest(subtotals: DataFrame) -> DataFrame:
+    figures = (F.max_by(name, "batch_id").alias(name) for name in (*_FOLDS, "batch_id"))
+    return subtotals.groupBy(*_SHARE).agg(*figures)
+
+
+def _summed(subtotals: DataFrame, *keys: str) -> DataFrame:
+    return subtotals.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in _FOLDS.items()))
+
+
+def _updated_subtotals(subtotals: DataFrame, entries: DataFrame, entered: DataFrame) -> DataFrame:
+    """The subtotals that the newly ``entered`` rows change.
 
+    Additions are merged into the stored figures. A minimum cannot be taken back, so where there is
+    a withdrawal the meter's entries in that bucket are counted again, starting from zero.
+    """
+    recounted = entered.where("withdrawn").select(*_SHARE)
+    added = unmatched(entered, recounted)
+    counted = added.unionByName(_waiting(matched(entries.unionByName(entered), recounted)))
+    singles = counted.select(*_SHARE, F.lit(1), "reading_id", "reading_id", "date_imported")
+    parts = [
+        _latest(matched(subtotals, added.select(*_SHARE))),
+        recounted.withColumn("deletable_readings", F.lit(0)),
+        singles.toDF(*_SHARE, *_FOLDS),
+    ]
+    return _summed(union_all(parts), *_SHARE)
 
-def _sum_up(entries: DataFrame, touched: DataFrame) -> DataFrame:
-    """The figures of the touched units, null being one; an emptied unit gets a count of 0."""
-    units = rekeyed(touched.distinct().toDF("unit"), ["unit"])
-    theirs = entries.join(units, F.col("logical_unit_id").eqNullSafe(F.col("unit")), "left_semi")
-    waiting = ~F.col("withdrawn")
-    return (
-        _net(theirs)
-        .groupBy("logical_unit_id")
-        .agg(
-            F.count_if(waiting).alias("deletable_readings"),
-            F.min(F.when(waiting, F.col("reading_id"))).alias("min_reading_id"),
-            F.max(F.when(waiting, F.col("reading_id"))).alias("max_reading_id"),
-            F.min(F.when(waiting, F.col("date_imported"))).alias("oldest_import"),
-        )
-    )
 
+def unbilled_backlog(policy: Policy = DEFAULT_POLICY, buckets: int = 16) -> Monitor:
+    """The job that keeps the backlog for a policy's reading horizon current.
 
-def unbilled_backlog(policy: Policy = DEFAULT_POLICY) -> Monitor:
-    """The job that keeps the backlog for a policy's reading horizon current."""
-    backlog = _Backlog(policy)
+    A batch skips most of the state only while it has fewer guids than there are ``buckets``.
+    """
+    backlog = _Backlog(policy, buckets)
     return Monitor(backlog.name, backlog.arrivals, backlog.store, backlog.read)
 
 

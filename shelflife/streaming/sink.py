@@ -2,18 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelflife.sources.tables import Export, Tables
+from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Change, Warehouse
 
 BATCHES_PER_COMPACTION = 32
 
+# Account activity keeps a row of state per account, which must not have to fit on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those settings that its owner left open. A stream copies them at start."""
+    with _STARTING:
+        lent = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+        try:
+            for key in lent:
+                spark.conf.set(key, STATE_ON_DISK[key])
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
+
 
 def compaction_due(batch_id: int) -> bool:
     """Whether this batch should also fold the files that earlier ones appended into one version."""
@@ -51,17 +76,21 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class Monitor:
-    """A streaming job: the updates it derives, how it stores a batch and how it reads them back."""
+    """A streaming job: the updates it derives, how it stores a batch and how it reads them back.
+
+    One that ``follows_warehouse`` also sees its own manifests, as batches without rows.
+    """
 
     name: str
-    updates: Callable[[Export, int], DataFrame]
+    updates: Callable[[Warehouse, int], DataFrame]
     store: Callable[[Change, DataFrame, int], None]
     read: Callable[[Tables], DataFrame]
+    follows_warehouse: bool = False
 
     def start(
         self, warehouse: Warehouse, *, every: str | None = None, files_per_batch: int = 1000
     ) -> StreamingQuery:
-        """Follow the warehouse's export at an interval such as ``1 minute``, or until caught up.
+        """Follow the arriving files at an interval such as ``1 minute``, or until caught up.
 
         Progress is saved in the warehouse, so a new start continues where the last one stopped.
         """
@@ -72,19 +101,23 @@ class Monitor:
                 # Published just before a stop. Spark still needs it computed to save its state.
                 batch.write.format("noop").mode("append").save()
                 return
+            if self.follows_warehouse and batch.isEmpty():
+                return
+            warehouse.refresh()
             with warehouse.change() as change:
                 self.store(change, batch, batch_id)
                 change.finish(step, batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.updates(warehouse.export, files_per_batch)
+        writer = (
+            self.updates(warehouse, files_per_batch)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.folder}/_streams/{self.name}")
             .trigger(**trigger)
             .foreachBatch(publish)
-            .start()
         )
+        with _state_on_disk(warehouse.spark):
+            return writer.start()
 
     def catch_up(self, warehouse: Warehouse, *, files_per_batch: int = 1000) -> DataFrame:
         """Process the files that have arrived, stop, and return the stored result."""

@@ -13,11 +13,12 @@ from tests.exports import tangled_tables, write_export
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         # A second attempt per task, so that tests can lose one as a cluster would.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

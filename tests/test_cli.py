@@ -38,7 +38,9 @@ def test_from_identify_to_execute(spark, export, tmp_path, capsys):
     assert run(*execute, "--target", "reading") == 0
     assert "preview" in capsys.readouterr().out and not warehouse.exists()
 
-    assert run(*execute, "--target", "reading", "--confirm") == 0
+    assert run(*execute, "--target", "reading", "--confirm") == 1
+    assert "requires a backup" in capsys.readouterr().err and not warehouse.exists()
+    assert run(*execute, "--target", "reading", "--backup", tmp_path / "backup", "--confirm") == 0
     assert values_of(Warehouse(spark, warehouse).table("reading"), "reading_id") == [2, 3]
     assert run("size", "--warehouse", warehouse, "--output", tmp_path / "sizes") == 0
     sizes = spark.read.parquet(str(tmp_path / "sizes"))

@@ -79,6 +79,12 @@ def test_a_stop_leaves_no_account_half_removed(accounts, purge):
     assert sorted(Path(accounts.folder).rglob("*")) == published
 
 
+def test_a_shared_write_is_timed_once(accounts):
+    contacts.purge_staged_accounts(accounts, confirm=True)
+    timed = values_of(accounts.table(PURGE_LOG).where("execution_time_ms > 0"), "table_name")
+    assert timed == ["contact", "email_attachment", "invoice_detail", "tenant"]
+
+
 def test_purging_parents_first_strands_no_children(accounts):
     for table in ("tenant", "email"):
         counts = contacts.purge_inactive_accounts(reopened(accounts), only=table, confirm=True)
@@ -118,7 +124,7 @@ def test_a_held_community_is_caught_even_if_the_rule_misses_it(warehouse_of, mon
         contact=[{"contact_id": 1, "object_type_id": 49, "object_id": 7}],
         community_logical_unit=[{"logical_unit_id": 7, "unit_attributes": hold}],
     )
-    monkeypatch.setattr(contacts, "closed_contacts", lambda tables, _: tables.table("contact"))
+    monkeypatch.setattr(contacts, "closed_communities", lambda tables, _: tables.table("contact"))
     with pytest.raises(VerificationError, match="legal hold"):
         contacts.purge_closed_communities(warehouse, confirm=True)
     assert remaining(warehouse) == [("contact", 1)]

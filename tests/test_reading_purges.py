@@ -1,6 +1,7 @@
 """What the reading purges leave in the tables, also across stops and repeats."""
 
 import json
+import time
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -9,8 +10,9 @@ import pytest
 from shelflife.errors import VerificationError
 from shelflife.plans import readings
 from shelflife.plans.execution import execute
+from shelflife.plans.range_purge import OUTLOOK, purge_by_range, resume_purge
 from shelflife.policy import DEFAULT_POLICY
-from shelflife.reports.progress import post_purge_validation
+from shelflife.reports.progress import completion_estimate, post_purge_validation
 from tests.comparison import rows_of, values_of
 from tests.exports import LATELY, LONG_AGO
 from tests.stops import faulty_write, losing_first_attempts, reopened, stop_at_write
@@ -20,8 +22,8 @@ RETAINED = [2, 1500, 2500, 2600, 2700]
 RANGES = [(1, 1000, 2), (1001, 2000, 0), (2001, 2500, 1)]
 
 
-def reading(reading_id, time, guid=None):
-    return {"reading_id": reading_id, "guid": guid, "date_imported": time, "reading_date": time}
+def reading(reading_id, when, guid=None):
+    return {"reading_id": reading_id, "guid": guid, "date_imported": when, "reading_date": when}
 
 
 @pytest.fixture
@@ -59,18 +61,43 @@ def logged_ranges(warehouse):
 @pytest.mark.parametrize("last_written", ["reading", "deletion_log"])
 def test_a_restarted_range_purge_logs_each_range_once(warehouse, report, last_written):
     with stop_at_write(last_written):
-        readings.purge_by_range(warehouse, report, confirm=True)
+        purge_by_range(warehouse, report, confirm=True)
     assert len(live_ids(warehouse)) == 8 and logged_ranges(warehouse) == []
-    assert rows_of(readings.purge_by_range(reopened(warehouse), report, confirm=True)) == RANGES
-    assert readings.resume_purge(reopened(warehouse), report, confirm=True).count() == 0
+    assert rows_of(purge_by_range(reopened(warehouse), report, confirm=True)) == RANGES
+    assert resume_purge(reopened(warehouse), report, confirm=True).count() == 0
     assert live_ids(warehouse) == RETAINED
     assert logged_ranges(warehouse) == RANGES
 
 
+def test_a_stop_keeps_the_finished_waves(warehouse, report):
+    with stop_at_write("reading", occurrence=2):
+        purge_by_range(warehouse, report, waves=3, confirm=True)
+    assert live_ids(warehouse) == sorted([*RETAINED, 2001])
+    assert logged_ranges(warehouse) == RANGES[:2]
+    ((ranges_left, records_left, seconds),) = rows_of(reopened(warehouse).table(OUTLOOK))
+    assert (ranges_left, records_left) == (1, 1) and seconds > 0
+
+    assert rows_of(purge_by_range(reopened(warehouse), report, confirm=True)) == RANGES[2:]
+    assert live_ids(warehouse) == RETAINED
+    assert logged_ranges(warehouse) == RANGES
+    assert rows_of(reopened(warehouse).table(OUTLOOK)) == [(0, 0, 0.0)]
+
+
+def test_the_log_of_a_half_finished_purge_has_its_measured_pace(spark, warehouse, report):
+    started = time.monotonic()
+    purge_by_range(warehouse, report, up_to=2000, confirm=True)
+    seconds = time.monotonic() - started
+    logged_ms = sum(values_of(warehouse.table("deletion_log"), "execution_time_ms"))
+    assert seconds / 4 < logged_ms / 1000 < seconds
+    estimate = completion_estimate(spark, warehouse.folder).first()
+    assert estimate.remaining_records == 1
+    assert estimate.estimated_seconds == pytest.approx(logged_ms / 1000 / 2, abs=0.01)
+
+
 def test_lost_tasks_neither_double_nor_drop_rows(warehouse, report):
     with faulty_write("reading", losing_first_attempts):
         with faulty_write("deletion_log", losing_first_attempts):
-            readings.purge_by_range(warehouse, report, confirm=True)
+            purge_by_range(warehouse, report, confirm=True)
     assert live_ids(warehouse) == RETAINED
     assert logged_ranges(warehouse) == RANGES
 
@@ -85,8 +112,8 @@ def test_a_raised_cutoff_executes_the_rest(warehouse, report, tmp_path):
 
 
 def test_a_purge_spread_over_two_windows_passes_validation(spark, warehouse, report):
-    readings.purge_by_range(warehouse, report, up_to=1000, confirm=True)
-    rest = readings.resume_purge(reopened(warehouse), report, width=1000, confirm=True)
+    purge_by_range(warehouse, report, up_to=1000, confirm=True)
+    rest = resume_purge(reopened(warehouse), report, width=1000, confirm=True)
     assert rows_of(rest) == [(2001, 2500, 1, 3)]
     assert logged_ranges(warehouse) == RANGES
     validation = post_purge_validation(spark, warehouse.folder)

@@ -1,8 +1,10 @@
 """Every report and job returns what its plain SQL statement says."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelflife.catalog import REHEARSALS, REPORTS
 from shelflife.specs import load_specs
@@ -13,15 +15,32 @@ SPECS = load_specs()
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(frame):
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
 def compare(spark, folder, name):
     result = QUERIES[name](spark, folder)
     assert_matches(result, SPECS[name], folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Hold every frame that a job writes to the same standard as the one that it returns."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", check_and_write):
+        yield
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def comparisons(spark, request, checked_writes):
     """Run the selected comparisons side by side, since one small query keeps only one core busy."""
     selected = [
         (item.callspec.params["export"], item.callspec.params["name"])

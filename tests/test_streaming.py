@@ -1,20 +1,23 @@
 """Stream results do not depend on arrival order, on batch cuts or on stops."""
 
+import json
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelflife.plans.range_purge import purge_by_range
 from shelflife.sources.warehouse import Warehouse
 from shelflife.specs import load_specs
-from shelflife.streaming import aggregates, sink
+from shelflife.streaming import aggregates, purge_logs, sink
 from shelflife.streaming.backlog import unbilled_backlog
-from tests.comparison import assert_matches, rows_of
+from tests.comparison import assert_matches, rows_of, values_of
 from tests.exports import LONG_AGO, tangled_tables, write_rows
-from tests.stops import Stopped, reopened
+from tests.stops import Stopped, reopened, stop_at_write
 
 MONITORS = {
-    "stream_deletion_rate": (aggregates.DELETION_RATE, ["deletion_log"]),
+    "stream_deletion_rate": (purge_logs.DELETION_RATE, ["deletion_log"]),
     "stream_reading_cutoffs": (aggregates.READING_CUTOFFS, ["reading"]),
     "stream_account_activity": (aggregates.account_activity(), ["side_record"]),
     "stream_unbilled_backlog": (unbilled_backlog(), ["reading", "sm_usage"]),
@@ -91,3 +94,49 @@ def test_late_usage_withdraws_readings_and_early_usage_protects_them(warehouse,
 
 def test_before_any_file_arrives_the_result_is_empty(warehouse):
     assert aggregates.READING_CUTOFFS.catch_up(warehouse).count() == 0
+
+
+def test_a_small_batch_reads_only_its_own_bucket(warehouse, arrive, monkeypatch):
+    old = {"logical_unit_id": 7, "date_imported": LONG_AGO}
+    arrive("reading", 0, [{"reading_id": n, "guid": str(n), **old} for n in range(400)])
+    unbilled_backlog().catch_up(warehouse)
+    parts, read = Warehouse.parts, []
+
+    def counted_parts(*arguments):
+        read.append(parts(*arguments).count())
+        return parts(*arguments)
+
+    monkeypatch.setattr(Warehouse, "parts", counted_parts)
+    arrive("sm_usage", 0, [{"sm_usage_id": 1, "guid": "0"}])
+    assert rows_of(unbilled_backlog().catch_up(warehouse)) == [(7, 399, 1, 399, LONG_AGO)]
+    assert 0 < sum(read) < 400 / 8
+
+
+def test_account_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, warehouse, arrive):
+    arrive("side_record", 0, tangled_tables(seed=2)["side_record"])
+    aggregates.account_activity().catch_up(warehouse)
+    assert list(Path(warehouse.folder, "_streams").rglob("*.changelog"))
+    assert [spark.conf.get(key, None) for key in sink.STATE_ON_DISK] == [None, None]
+
+
+def test_monitors_see_what_a_purge_publishes_and_nothing_else(warehouse_of, tmp_path):
+    earlier = dict(log_id=1, table_name="log", batch_start_id=1, batch_end_id=9, records_deleted=5)
+    warehouse = warehouse_of(
+        reading=[{"reading_id": n, "date_imported": LONG_AGO} for n in range(1, 101)],
+        deletion_log=[{**earlier, "deleted_at": LONG_AGO}],
+    )
+    report = tmp_path / "report.json"
+    report.write_text(json.dumps({"reading_cutoff": 100}))
+    progress = purge_logs.purge_progress(every=4)
+
+    def deleted():
+        return sum(values_of(purge_logs.DELETION_RATE.catch_up(warehouse), "records_deleted"))
+
+    # The first write copies the export's log, and the third belongs to the second wave.
+    with stop_at_write("deletion_log", occurrence=3):
+        purge_by_range(reopened(warehouse), str(report), width=10, waves=2, confirm=True)
+    assert rows_of(progress.catch_up(warehouse)) == [(4, 10, 40, 40, 60, 40), (5, 10, *[50] * 4)]
+    assert deleted() == 5 + 50
+    purge_by_range(reopened(warehouse), str(report), width=10, confirm=True)
+    assert values_of(progress.catch_up(warehouse), "total_deleted") == [40, 80, 100]
+    assert deleted() == 5 + 100

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from shelflife.errors import InputError
 from shelflife.plans import contacts, copy_table, invoices, loading, readings, side_tables, units
+from shelflife.plans.audit import audit_purges
 from shelflife.plans.rehearsals import reclaimed_storage_report
-from shelflife.plans.storage import compact
+from shelflife.plans.storage import compact, reclaim_storage
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.specs import load_specs
 from tests.comparison import assert_matches, connect, rows_of, values_of
 from tests.exports import LATELY, LONG_AGO, side
-from tests.stops import reopened
+from tests.stops import reopened, stop_at_write
 
 SPECS = load_specs()
 JOBS = {
@@ -27,6 +28,7 @@ JOBS = {
     "purge_community_units": units.purge_community_units,
     "purge_contacts_by_level": contacts.purge_contacts_by_level,
     "purge_email_attachments": side_tables.purge_email_attachments,
+    "purge_expired_invoices": invoices.purge_expired_invoices,
     "purge_inactive_accounts": contacts.purge_inactive_accounts,
     "purge_invoice_lines_with_holds": invoices.purge_lines_with_holds,
     "purge_lines_by_due_date": invoices.purge_lines_by_due_date,
@@ -89,6 +91,29 @@ def test_lines_pass_through_the_archive_as_they_age(warehouse_of):
     assert stored() == [[0, 2025], [2021, 2023]]
 
 
+def test_an_expired_invoice_goes_with_all_its_rows_unless_it_is_held(warehouse_of):
+    def rows_of_invoice(n):
+        return [
+            side("invoice", n, record_date=LATELY if n == 3 else LONG_AGO),
+            side("email", n, object_type_id=71, object_id=n),
+            side("email_tracking", n, parent_table="email", parent_id=n),
+            side("sm_bill_note", n, parent_table="sm_bill", parent_id=n),
+        ]
+
+    hold, numbers = side("invoice_legal_hold", 2, parent_id=2), (1, 2, 3)
+    warehouse = warehouse_of(
+        side_record=[hold, *(row for n in numbers for row in rows_of_invoice(n))],
+        sm_bill=[{"sm_bill_id": n, "invoice_id": n} for n in numbers],
+    )
+    with stop_at_write("sm_bill"):
+        invoices.purge_expired_invoices(warehouse, confirm=True)
+    names = ["email", "email_tracking", "invoice", "sm_bill", "sm_bill_note"]
+    for _ in range(2):
+        counts = invoices.purge_expired_invoices(reopened(warehouse), confirm=True)
+        assert rows_of(counts.where("rows_retained > 0")) == [(name, 1, 2, 1) for name in names]
+    assert set(values_of(reopened(warehouse).row_ids(names), "row_id")) == {2, 3}
+
+
 def test_a_hold_deep_in_a_tree_or_an_open_community_saves_it(warehouse_of):
     hold = [{"attribute_type": "Legal Hold", "val_integer": 1}]
     parents = {10: None, 11: 10, 12: 11, 13: 10, 20: None, 21: 20, 22: 21, 30: None}
@@ -110,6 +135,8 @@ def test_a_hold_deep_in_a_tree_or_an_open_community_saves_it(warehouse_of):
     removed = units.purge_community_units(warehouse, confirm=True)
     assert rows_of(removed) == [(10, 10, 3), (11, 10, 2), (12, 10, 1), (13, 10, 1)]
     assert values_of(warehouse.table(units.UNITS), "logical_unit_id") == [20, 21, 22, 30]
+    audited = rows_of(audit_purges(warehouse), "table_name", "rows_gone", "passed")
+    assert audited == [(units.UNITS, 4, True), ("contact", 0, True)]
 
 
 def test_the_newest_version_is_migrated_once_and_the_others_set_aside(warehouse_of):
@@ -168,3 +195,10 @@ def test_reclaimed_storage_is_measured_on_the_files(spark, sample_export):
         assert row.bytes_before == Path(sample_export, f"{name}.parquet").stat().st_size
         assert row.bytes_reclaimed == row.bytes_before - row.bytes_compacted
     assert 0 < report["reading"].bytes_reclaimed < report["reading"].bytes_before
+    assert report["reading"].bytes_by_purge > 0
+
+
+def test_compaction_alone_is_not_credited_to_a_purge(tangled_warehouse):
+    (report,) = reclaim_storage(tangled_warehouse, ["contact"]).collect()
+    assert report.bytes_by_purge == report.percent_by_purge == 0
+    assert report.bytes_by_encoding == report.bytes_reclaimed != 0

@@ -108,7 +108,7 @@ def test_a_missing_log_is_empty_but_a_missing_export_is_an_error(spark, tmp_path
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     stored = materialize(spark.range(5)).inputFiles()
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir")
     assert stored and all(root.removeprefix("file:") in path for path in stored)
 
 
