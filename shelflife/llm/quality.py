@@ -21,12 +21,12 @@ from shelflife.operators.joins import lookup
 STATISTICS = (
     "words",
     "characters per word",
-    "words per line",
+    "lines per word",
     "capitals among letters",
     "digits among characters",
     "symbols among characters",
     "sentence marks per word",
-    "words seen before",
+    "words seen shortly before",
     "words that repeat the last",
     "lines seen before",
 )
@@ -36,6 +36,7 @@ _SENTENCE_MARKS = ".,;:?'\"()-"
 # Shares are taken as if a text had this many more plain words, which steadies short texts.
 _EXTRA_WORDS = 20
 _EXTRA_CHARACTERS = 5 * _EXTRA_WORDS
+_STRETCH_WORDS = 64
 _LEAST_VARIANCE = 1e-4
 
 
@@ -45,21 +46,25 @@ def _share(part: int, whole: int) -> float:
 
 
 def text_statistics(text: str) -> list[float]:
-    """The ``STATISTICS`` of a whole text, transformed to be roughly normal. None names a word."""
+    """The ``STATISTICS`` of a whole text, transformed to be roughly normal. None names a word.
+
+    All of them level off as a text grows, so one longer than any labelled text is no outlier.
+    """
     words, lines = text.split(), [line for line in text.splitlines() if line.strip()]
     classes = np.bincount(classes_of(code_points(text)), minlength=MARK + 1).tolist()
     letters = classes[LOWER] + classes[UPPER]
     visible = letters + classes[DIGIT] + classes[MARK]
     sentence_marks = sum(map(text.count, _SENTENCE_MARKS))
+    stretches = (words[at : at + _STRETCH_WORDS] for at in range(0, len(words), _STRETCH_WORDS))
     return [
-        log1p(len(words)),
+        _share(len(words), len(words) + _EXTRA_WORDS),
         log1p((visible + _EXTRA_CHARACTERS) / (len(words) + _EXTRA_WORDS)),
-        log1p(len(words) / max(1, len(lines))),
+        _share(len(lines), len(words) + _EXTRA_WORDS),
         _share(classes[UPPER], letters + _EXTRA_CHARACTERS),
         _share(classes[DIGIT], visible + _EXTRA_CHARACTERS),
         _share(classes[MARK] - sentence_marks, visible + _EXTRA_CHARACTERS),
         _share(sentence_marks, len(words) + _EXTRA_WORDS),
-        _share(len(words) - len(set(words)), len(words) + _EXTRA_WORDS),
+        _share(len(words) - sum(map(len, map(set, stretches))), len(words) + _EXTRA_WORDS),
         _share(sum(map(eq, words, words[1:])), len(words) + _EXTRA_WORDS),
         _share(len(lines) - len(set(lines)), len(lines) + 1),
     ]
@@ -151,8 +156,8 @@ def fit_quality_model(
     measured: DataFrame,
     labels: DataFrame,
     label: str = "quality",
-    pooling: float = 0.5,
-    shrinkage: float = 0.1,
+    pooling: float = 0.7,
+    shrinkage: float = 0.05,
 ) -> QualityModel:
     """Learn from every row of ``measured`` (``doc_id``, ``statistics``) that has a label.
 

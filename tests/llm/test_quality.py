@@ -8,7 +8,14 @@ import pytest
 from shelflife.llm import queries
 from shelflife.llm.quality import drop_poor_documents, fit_moments, fit_quality_model
 from tests.comparison import rows_of, values_of
-from tests.llm.corpus import ODD_DOCUMENTS, frame, graded_corpus, stored_rows, write_tables
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    ODD_TEXTS,
+    frame,
+    graded_corpus,
+    stored_rows,
+    write_tables,
+)
 
 
 def is_held_out(doc_id):
@@ -62,10 +69,10 @@ def test_without_both_classes_the_score_is_the_share_of_good(spark, folder_of, l
     assert values_of(scored, "score") == pytest.approx([score] * len(ODD_DOCUMENTS))
 
 
-def test_dropping_keeps_the_good_rows_unchanged(spark):
+def test_dropping_keeps_the_good_rows_however_long(spark):
     rows, labels = graded_corpus(range(200))
-    docs = frame(spark, "documents", rows)
+    docs = frame(spark, "documents", [*rows, (200, ODD_TEXTS[-1], None)])
     model = fit_quality_model(queries.measured(docs), frame(spark, "labels", labels[:100]))
     kept = drop_poor_documents(docs, model, threshold=0.7)
     assert kept.dtypes == docs.dtypes
-    assert values_of(kept, "doc_id") == [doc_id for doc_id, good, _ in labels if good]
+    assert values_of(kept, "doc_id") == [*(doc_id for doc_id, good, _ in labels if good), 200]
