@@ -28,6 +28,12 @@ _HEADER_WORDS = frozenset("banner header masthead".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # A class such as "has-sidebar" describes the page, not its element.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+# Captions with which furniture gives itself away even if its names do not.
+_CLUTTER_CAPTION = re.compile(
+    r"(\d+ |reader |user )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)"
+    r"|advertisement|sponsored( content| links)?|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # What share of a paragraph's points its container and the containers above that receive.
@@ -36,7 +42,8 @@ _FULL_PARAGRAPH_CHARS = 25
 _CHARS_PER_POINT = 100
 # A name that speaks of an article multiplies a score by this, and so does holding the headline.
 _ARTICLE_FACTOR = 2
-_SIBLING_SHARE = 0.2
+# A sibling unlike the best container needs this share of its points, and this many.
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 6
 _MAX_LINK_DENSITY = 0.5
 
 
@@ -48,6 +55,20 @@ def _names_clutter(hints: str) -> bool:
     return bool(hints and _words_of(hints) & _CLUTTER_WORDS)
 
 
+def _captioned_as_clutter(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The containers whose first block is a caption such as "12 Comments"."""
+    first_block = {block.element: at for at, block in reversed(list(enumerate(blocks)))}
+    for element in filter(first_block.__contains__, reversed(elements[1:])):
+        earliest = first_block.get(element.parent, len(blocks))
+        first_block[element.parent] = min(earliest, first_block[element])
+    captioned = set()
+    for at, block in enumerate(blocks):
+        container = block.element if block.element.tag in CONTAINERS else block.element.parent
+        if first_block[container] == at and _CLUTTER_CAPTION.fullmatch(block.text):
+            captioned.add(container)
+    return captioned
+
+
 def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks outside menus, adverts and the like. An article's own header keeps its titles."""
     names = {element: _words_of(element.hints) | {element.tag} for element in elements}
@@ -57,14 +78,17 @@ def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block
         if element in wrappers and not names[element.parent] & (_HEADER_WORDS | {"aside", "nav"}):
             wrappers.add(element.parent)
 
-    clutter, in_article, in_header = set(), set(), set()
+    clutter = _captioned_as_clutter(elements, blocks) - wrappers
+    in_article, in_header = set(), set()
     for element in elements[1:]:
         parent = element.parent
         if parent in in_article or names[element] & {"article", "entry", "post"}:
             in_article.add(element)
         marks = (names[element] & _CLUTTER_WORDS) | ({element.tag} & _CLUTTER_TAGS)
         own_header = marks == {"header"} and element in in_article
-        if parent in clutter or (marks and not own_header and element not in wrappers):
+        # A heading's id usually repeats its words, which say nothing about its role.
+        exempt = own_header or element in wrappers or element.tag in HEADINGS
+        if parent in clutter or (marks and not exempt):
             clutter.add(element)
         elif own_header or parent in in_header:
             in_header.add(element)
@@ -139,7 +163,7 @@ class _ScoredTree:
         Only a sibling's own paragraphs count for it, which a thread of comments does not have.
         """
         own_score = self._own_points[sibling] * self._prose_share(sibling)
-        scores_well = own_score >= _SIBLING_SHARE * self._points[best]
+        scores_well = own_score >= max(_SIBLING_SHARE * self._points[best], _SIBLING_POINTS)
         alike = (sibling.tag, sibling.hints) == (best.tag, best.hints)
         if "h1" in self._tags[sibling] and best not in self._headed:
             return True

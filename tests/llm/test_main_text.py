@@ -31,6 +31,8 @@ LAYOUTS = {
         {f"<article><p>{NOISE * 5}</p></article>" * 20}</section></article>""",
     "nameless comments": f"""<div class="x1"><h1>Flood</h1>{BODY}</div><div class="x2">
         {f'<div><a href="/reader">A reader</a><p>{NOISE}</p></div>' * 9}</div>""",
+    "captioned comments": f"""<div class="x1"><h1>Flood</h1>{BODY}<div>Advertisement</div></div>
+        <div class="x2"><h3>9 Comments</h3>{f"<p>{NOISE}</p>" * 9}</div>""",
     "split in two": f"""<div><h1>Flood</h1><div class="text"><p>{ONE}</p></div>
         <div class="advert">{NOISE}</div><div class="text"><p>{TWO}</p></div></div>""",
     "page in a form": f"""<form><div><h1>Flood</h1>{BODY}</div></form>
@@ -53,6 +55,11 @@ def test_all_kinds_of_blocks_stay_in_page_order():
     assert extract_article(page).split("\n") == expected
 
 
+def test_a_sibling_with_enough_prose_is_kept():
+    page = f'<div id="a">{BODY * 3}</div><div id="b">{BODY}</div><div id="c"><p>Legal<p>Map</div>'
+    assert extract_article(page).split("\n") == [ONE, TWO] * 4
+
+
 def test_the_sections_of_an_article_stay_together():
     page = f"""<main><h1>Flood</h1><section><h2>First</h2>{BODY * 9}</section>
         <section><h2>Last</h2><p>Dry again.</p></section></main>"""
