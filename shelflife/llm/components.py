@@ -16,6 +16,7 @@ from shelflife.session import materialize
 EDGES = "high long, low long"
 
 _HELD_EDGES = 1 << 20
+_HOPS = 3
 
 
 def _stars(ends: np.ndarray) -> np.ndarray:
@@ -48,42 +49,41 @@ def spanning_edges(links: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(_stars(np.hstack(held))), ["high", "low"])
 
 
-def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return spanning_edges(np.stack([batch["high"], batch["low"]]) for batch in batches)
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, its ``root``: the first, in a seeded order, of the nodes near it."""
+    ends = F.explode(F.array("high", "low"))
+    arcs = edges.withColumn("node", ends).select("node", ends.alias("near"))
+    first = F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("root")
+    leaders = arcs.withColumnRenamed("near", "root").groupBy("node").agg(first)
+    for _ in range(_HOPS - 1):
+        leaders = lookup(arcs, leaders.toDF("near", "root"), "near").groupBy("node").agg(first)
+    return leaders
 
 
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its root, if it has one."""
+    found = lookup(rows, leaders.toDF(column, "leader"), column)
+    return found.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node hands its greater neighbours to its lowest one."""
-    found = lookup(edges, _lowest_neighbours(edges, "low"), "low")
-    return found.select("high", F.coalesce("lowest", "low").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node ties itself and its lesser neighbours to the lowest of them."""
-    found = lookup(edges, _lowest_neighbours(edges, "high"), "high")
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return found.select(moved.alias("high"), F.col("lowest").alias("low"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return nodes.where("is_high = 1 AND edges > 1").count() == 0
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    between = _renamed(_renamed(edges, "high", leaders), "low", leaders).where("high <> low")
+    return between.selectExpr("greatest(high, low) AS high", "least(high, low) AS low").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the lowest node that it reaches, for all nodes but the roots.
+    """Every ``node`` that has an edge, with a ``root``: the same member for a whole component.
 
-    Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars are left,
-    which in practice takes a logarithmic number of passes. A hub costs one row in the aggregates
-    and is split in the joins. Each pass is stored, so a lost executor repeats only its own part.
+    Each pass merges the nodes that share a leader within a few hops (local contraction; Lacki et
+    al., 2018). That shrinks even a path to a quarter, and finished components drop out. A hub costs
+    one row in the aggregates and is split in the joins. Each pass is stored, so a lost executor
+    repeats only its own part.
     """
-    edges = materialize(edges)
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).mapInArrow(_thin, EDGES))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    edges, passes = materialize(edges), []
+    while not passes or edges.count():
+        passes.append(materialize(_leaders(edges, seed=len(passes))))
+        edges = materialize(_contracted(edges, passes[-1]))
+    roots = passes.pop()
+    while passes:
+        roots = _renamed(passes.pop(), "root", roots)
+    return roots

@@ -41,10 +41,6 @@ def groups_within(fingerprints, distance):
     return plain_groups(fingerprints, links)
 
 
-def roots_of(groups):
-    return sorted((node, min(group)) for node, group in groups.items() if node != min(group))
-
-
 def assert_matches_brute_force(spark, folder):
     stored = stored_rows(folder, "documents", "doc_id", "text")
     docs = [(doc_id, plain_fingerprint(text)) for doc_id, text in stored]
@@ -111,8 +107,9 @@ def test_components_of_a_path_and_hubs_spread_over_tasks(spark, many_partitions)
     path = Random(0).sample(range(200), 200)
     hubs = [(hub, hub + step * leaf) for hub, step in ((1000, 1), (3000, -1)) for leaf in path]
     links = [(max(link), min(link)) for link in (*pairwise(path), *hubs) if link[0] != link[1]]
-    found = connected_components(literal_rows(spark, links * 2, EDGES))
-    assert rows_of(found) == roots_of(plain_groups({n for link in links for n in link}, links))
+    found = rows_of(connected_components(literal_rows(spark, links * 2, EDGES)))
+    groups = [(node, {other for other, same in found if same == root}) for node, root in found]
+    assert groups == sorted(plain_groups({n for link in links for n in link}, links).items())
 
 
 def test_thinning_in_bounded_memory_loses_no_connection(monkeypatch):
