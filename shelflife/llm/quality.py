@@ -142,12 +142,12 @@ def fit_moments(moments: np.ndarray, pooling: float, shrinkage: float) -> Qualit
 
     means, covariances = zip(*map(mean_and_covariance, moments))
     pooled = np.average(covariances, axis=0, weights=counts)
-    overall = np.diag(mean_and_covariance(moments.sum(axis=0))[1].diagonal())
+    overall = mean_and_covariance(moments.sum(axis=0))[1].diagonal().mean()
+    sphere = (shrinkage * overall + _LEAST_VARIANCE) * np.eye(len(pooled))
     classes = []
     for mean, own in zip(means, covariances):
         blended = (1 - pooling) * own + pooling * pooled
-        shrunk = (1 - shrinkage) * blended + shrinkage * overall
-        factor = np.linalg.cholesky(shrunk + _LEAST_VARIANCE * np.eye(len(mean)))
+        factor = np.linalg.cholesky((1 - shrinkage) * blended + sphere)
         classes.append(_Gaussian(mean, np.linalg.inv(factor)))
     return QualityModel(log_odds, tuple(classes))
 
@@ -156,13 +156,14 @@ def fit_quality_model(
     measured: DataFrame,
     labels: DataFrame,
     label: str = "quality",
-    pooling: float = 0.7,
-    shrinkage: float = 0.05,
+    pooling: float = 0.5,
+    shrinkage: float = 0.02,
 ) -> QualityModel:
     """Learn from every row of ``measured`` (``doc_id``, ``statistics``) that has a label.
 
-    Each class covariance is drawn towards the pooled one by ``pooling``, and then towards the
-    diagonal of the overall one by ``shrinkage``. Only two rows of sums leave the executors.
+    Each class covariance is drawn towards the pooled one by ``pooling``, and then by
+    ``shrinkage`` towards a sphere with the statistics' mean variance, so that one which hardly
+    varies cannot decide alone. Only two rows of sums leave the executors.
 
     Labels other than 0 and 1, null ids and ids with contradicting labels teach nothing; a repeated
     label counts once. Without both classes, or with empty tables, every text scores the smoothed

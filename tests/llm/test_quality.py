@@ -44,7 +44,7 @@ def test_scores_are_those_of_the_shrunk_normal_densities():
     weighted = []
     for rows, covariance in zip(classes, own):
         blended = 0.7 * covariance + 0.3 * (50 * own[0] + 80 * own[1]) / 130
-        shrunk = 0.8 * blended + np.diag(0.2 * everything.var(axis=0) + 1e-4)
+        shrunk = 0.8 * blended + (0.2 * everything.var(axis=0).mean() + 1e-4) * np.eye(3)
         centred = everything - rows.mean(axis=0)
         distance = (centred @ np.linalg.inv(shrunk) * centred).sum(axis=1)
         weighted.append((len(rows) + 1) * np.exp(-distance / 2) / np.sqrt(np.linalg.det(shrunk)))
