@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from operator import itemgetter
 
@@ -22,7 +22,8 @@ from shelflife.llm.word_shapes import FEATURE_COUNT, Tokens
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "tagged": pa.bool_()})
 )
-_DECODED_BYTES = 1 << 20
+# Texts are decoded about this many characters at a time, and learned from 64 lines at a time.
+_BATCH_SIZE = 1 << 20
 _TRAINING_BATCH = 64
 
 
@@ -51,12 +52,11 @@ class Tagger:
                 inside[:1] -= 1
         return labels
 
-    def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans on the likeliest path through each line of each text."""
-        found: list[list[Span]] = [[] for _ in texts]
+    def _decode(self, texts: Sequence[str]) -> Iterator[tuple[int, str, int, int]]:
+        """The number of the text, the kind, the start and the end of each span in one batch."""
         tokens = Tokens(texts)
         if not len(tokens.starts):
-            return found
+            return
         labels = self._model.viterbi(Lattice(tokens.features(), tokens.line_lengths))
         kinds = (labels - 1) // 2
         is_cut = np.append((labels % 2 == 1) | (np.diff(kinds, prepend=-1) != 0), True)
@@ -66,10 +66,28 @@ class Tagger:
         for first, end in zip(cuts[:-1][labelled], cuts[1:][labelled]):
             text = tokens.text_offsets.searchsorted(tokens.starts[first], "right") - 1
             bounds = [tokens.starts[first], tokens.ends[end - 1]] - tokens.text_offsets[text]
-            found[text].append((self.kinds[kinds[first]], *bounds.tolist()))
+            yield text, self.kinds[kinds[first]], *bounds.tolist()
+
+    def tag(self, texts: Sequence[str]) -> list[list[Span]]:
+        """The spans on the likeliest path through each line of each text."""
+        found: list[list[Span]] = [[] for _ in texts]
+        pieces = [(spans, *piece) for spans, text in zip(found, texts) for piece in _pieces(text)]
+        for part in slices_by_size([len(piece) for _, _, piece in pieces], _BATCH_SIZE):
+            spans, offsets, batch = zip(*pieces[part])
+            for at, kind, start, end in self._decode(batch):
+                spans[at].append((kind, offsets[at] + start, offsets[at] + end))
         return found
 
 
+def _pieces(text: str) -> Iterator[tuple[int, str]]:
+    """A text in runs of whole lines that fit a batch, each with its offset."""
+    start = 0
+    while start < len(text):
+        end = text.find("\n", start + _BATCH_SIZE) + 1 or len(text)
+        yield start, text[start:end]
+        start = end
+
+
 def train_tagger(examples: DataFrame, max_examples: int = 20_000, epochs: int = 8) -> Tagger:
     """Learn from a table of lines: ``text`` and ``spans`` of ``kind``, ``start`` and ``end``.
 
@@ -109,7 +127,7 @@ def personal_data(text: Column | str, tagger: Tagger) -> Column:
     @F.arrow_udf(from_arrow_type(_SPANS))
     def find_spans(contents: pa.Array) -> pa.Array:
         found = []
-        for part in slices_by_size(pc.binary_length(contents).to_numpy(), _DECODED_BYTES):
+        for part in slices_by_size(pc.binary_length(contents).to_numpy(), _BATCH_SIZE):
             texts = list(decoded(contents[part]))
             found += map(_merged, texts, tagger.tag(texts))
         return pa.array(found, _SPANS)

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelflife.llm import queries
+from shelflife.llm import pii, queries
 from shelflife.llm.crf import ChainModel, Lattice
 from shelflife.llm.pii import personal_data, redact, train_tagger
 from shelflife.llm.pii_examples import EXAMPLES, labelled, starter_examples
@@ -98,7 +98,7 @@ def test_gradients_are_those_of_the_likelihood(small_field):
 
     def loss():
         paths = zip(path_scores(model, features), np.split(labels, LENGTHS.cumsum()[:-1]))
-        return sum(np.logaddexp.reduce(list(own.values())) - own[tuple(true)] for own, true in paths)
+        return sum(np.logaddexp.reduce([*own.values()]) - own[tuple(true)] for own, true in paths)
 
     gradients, before = model.gradients(Lattice(features, LENGTHS), labels), loss()
     for values, gradient in zip((model.weights, model.transitions), gradients):
@@ -135,10 +135,17 @@ def test_written_sentences_are_tagged(tagger, marked):
 
 
 def test_a_text_is_tagged_the_same_beside_any_other(tagger):
-    texts = ["Ask Dr.", "Jones went home", "", "token", 'token = "0011223344556677aabbccddeeff0011"']
+    texts = ["Ask Dr.", "Jones went home", "", "token", 'token = "0011223344556677aabbccddeeff"']
     assert tagger.tag(texts) == [tagger.tag([text])[0] for text in texts]
 
 
+def test_a_text_of_many_batches_is_tagged_as_it_is_whole(tagger, monkeypatch):
+    text = "Please ask Dr. Ada Stone.\n\nThank you.\n" * 20
+    whole = tagger.tag([text])
+    monkeypatch.setattr(pii, "_BATCH_SIZE", 50)
+    assert tagger.tag([text]) == whole and len(whole[0]) == 20
+
+
 def test_a_new_kind_is_learned_from_a_table_with_odd_rows(spark):
     lines = [labelled(f"{prose(4, n)} <plate:AB-{n + 100}> {prose(4, -n)}") for n in range(100)]
     incomplete = {"kind": "plate", "start": None, "end": 1}
