@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -63,7 +64,7 @@ class _Open:
 class _TreeBuilder(HTMLParser):
     CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
 
-    def __init__(self, is_clutter) -> None:
+    def __init__(self, is_clutter: Callable[[str], bool]) -> None:
         super().__init__()
         self.elements, self.blocks = [Element("html", None)], []
         self._is_clutter = is_clutter
@@ -125,6 +126,8 @@ class _TreeBuilder(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in BLOCKS and not self._stack[-1].unseen:
+            self.end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -148,7 +151,7 @@ def _without_unfinished_markup(html: str) -> str:
     return html[: tag.start()] if tag else html
 
 
-def parse_page(html: str, is_clutter) -> tuple[list[Element], list[Block]]:
+def parse_page(html: str, is_clutter: Callable[[str], bool]) -> tuple[list[Element], list[Block]]:
     """The block-level elements, parents first, and the visible text blocks in page order.
 
     Inline elements for whose hints ``is_clutter`` is true are left out, like hidden ones.

@@ -49,7 +49,8 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_all_kinds_of_blocks_stay_in_page_order():
-    page = f"""<div><h2> A&nbsp;&amp;\n B&#33; </h2><p>{ONE}</p><ul><li>un<i>broken</i><li>x<br>y</ul>
+    page = f"""<div><h2> A&nbsp;&amp;\n B&#33; </h2><p>{ONE}</p>
+        <ul><li>un<i>broken</i><li>x<br>y</ul>
         <blockquote>No.</blockquote>loose &lt;b&gt;<p><a href="/source">The source</a></p></div>"""
     expected = ["A & B!", ONE, "unbroken", "x y", "No.", "loose <b>", "The source"]
     assert extract_article(page).split("\n") == expected
