@@ -115,7 +115,7 @@ def host_reputation(
     confidence: float = 0.95,
     suffixes: Collection[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
-    """Per ``site`` in ``outcomes`` (``url``, ``bad``): its ``bad_rate`` and a ``lower_bound`` on it.
+    """Per ``site`` in ``outcomes`` (``url``, ``bad``): a ``bad_rate`` and its ``lower_bound``.
 
     A suffix's rate is shrunk towards that of all pages, a registered domain's towards its suffix's
     and a host's towards its domain's, each by a beta-binomial prior whose strength the data gives.
