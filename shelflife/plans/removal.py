@@ -195,7 +195,7 @@ class _Removal:
         }
         if unknown := [name for name in self.names if name not in known]:
             counted["rows_before"] = warehouse.row_ids(unknown)
-        tagged = (rows.select("table_name", F.lit(tag).alias("tag")) for tag, rows in counted.items())
+        tagged = (counted[tag].select("table_name", F.lit(tag).alias("tag")) for tag in counted)
         figures = {"rows_before": known, "rows_retained": {}, "survivors": {}}
         for tag, name, count in union_all(tagged).groupBy("tag", "table_name").count().collect():
             figures[tag][name] = count

@@ -1,15 +1,16 @@
 -- The invoices older than seven years and all that hangs on them, with whether a hold saves them.
 WITH aged AS (
     SELECT record_id AS invoice_id,
-           EXISTS (FROM side_record h
-                   WHERE h.source_table = 'invoice_legal_hold' AND h.parent_id = i.record_id) AS held
+           EXISTS (FROM side_record h WHERE h.source_table = 'invoice_legal_hold'
+                                        AND h.parent_id = i.record_id) AS held
     FROM side_record i WHERE source_table = 'invoice' AND record_date < '2018-08-01'
 ), child AS (
     SELECT source_table AS table_name, record_id AS row_id, held
     FROM side_record JOIN aged ON object_id = invoice_id
     WHERE source_table IN ('address', 'email') AND object_type_id = 71
     UNION ALL
-    SELECT 'invoice_detail', invoice_detail_id, held FROM invoice_detail JOIN aged USING (invoice_id)
+    SELECT 'invoice_detail', invoice_detail_id, held
+    FROM invoice_detail JOIN aged USING (invoice_id)
     UNION ALL SELECT 'sm_bill', sm_bill_id, held FROM sm_bill JOIN aged USING (invoice_id)
 )
 FROM child

@@ -1,4 +1,4 @@
-"""How a purged table is cut into folders, so that later purges rewrite only those that lose rows."""
+"""How a purged table is cut into folders, so later purges rewrite only those that lose rows."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ import logging
 import pytest
 
 from shelflife import cli
-from shelflife.errors import BackupRequired, InputError, LimitExceeded, VerificationError
+from shelflife.errors import BackupRequired, InputError, VerificationError
 from shelflife.plans import rehearsals
 from shelflife.plans.backup import back_up
 from shelflife.plans.invoices import tier_lines

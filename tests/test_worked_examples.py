@@ -46,7 +46,7 @@ def export(spark, tmp_path_factory):
             side("bank", 2, contact_id=2),
         ],
         sm_bill=[
-            {"sm_bill_id": n, "invoice_id": 1, "payment_due_date": due} for n, due in enumerate(dues)
+            dict(sm_bill_id=n, invoice_id=1, payment_due_date=due) for n, due in enumerate(dues)
         ],
         invoice_detail=[
             line(10, 2, 5, object_type_id=94, object_id=77),
