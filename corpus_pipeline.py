@@ -1,7 +1,9 @@
 """From raw documents to a tokenised training mix, in five stages.
 
 Each stage takes the session, all that the stage before it kept, and the folder of tables. All but
-the last return the columns of ``documents``.
+the last return the columns that they were given, whatever their names, with every value unchanged.
+All of them read texts whole, take a null text as the empty one, and turn an empty table into an
+empty table.
 """
 
 from __future__ import annotations
@@ -18,28 +20,45 @@ from shelflife.sources.tables import Export
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the classifier from the labelled documents, and drop all that it rejects."""
+    """Learn the classifier from the labelled documents, and drop all that it rejects.
+
+    Only the text decides, so repeated rows stay or go together, and a score on the threshold stays.
+    Without any label the score is one half, which rejects everything.
+    """
     model = fit_quality_model(queries.measured(docs), queries.training_labels(spark, sf_dir))
     return drop_poor_documents(docs, model, queries.QUALITY_THRESHOLD)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in ASCII case, keep the one with the largest id."""
+    """Of texts that differ at most in ASCII case, keep the one with the largest id.
+
+    Of repeated rows one stays. A null id loses to any other.
+    """
     return drop_exact_duplicates(docs, **queries.EXACT_DEDUP)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that SimHash links, keep the document with the smallest id."""
+    """Of each group that SimHash links, keep the document with the smallest id.
+
+    Wordless texts form one group. A null id loses to any other, a hash of the text settles equal
+    ids, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, **queries.NEAR_DEDUP)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its target. A repeat is another row with the same id."""
+    """Thin out or repeat each source to its target. A repeat is another row with the same id.
+
+    Null is a source of its own. Wordless texts go, and repeated rows count as separate documents.
+    """
     return mix_sources(docs, queries.cycling_weights(docs), **queries.MIX)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix, and decode it again as a check."""
+    """Encode every row of the mix, and decode it again as a check.
+
+    Each row gives one row, also a repeated one or one with a null id. An empty text has no tokens.
+    """
     return queries.encoded_and_decoded(docs)
 
 
