@@ -212,6 +212,7 @@ def main_text(html: Column | str) -> Column:
     decoded, and white space inside a block becomes one space.
 
     A null or empty page, or one without an article, gives the empty text. Pages are read whole at
-    any length or depth of nesting. The result depends on the page alone, so repeated rows agree.
+    any length or depth of nesting. The result depends on the page alone: repeated rows agree, other
+    columns play no part, and no rows give no rows.
     """
     return _articles(text_bytes(html))

@@ -121,7 +121,7 @@ def personal_data(text: Column | str, tagger: Tagger) -> Column:
     the order is e-mail, IP, card, phone, tagged.
 
     A null or empty text gives an empty list, and a long one is read to its end. The result depends
-    on the text alone, so repeated rows agree.
+    on the text alone: repeated rows agree, other columns play no part, and no rows give no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))

@@ -183,6 +183,7 @@ def drop_poor_documents(
 ) -> DataFrame:
     """The rows whose text scores at least ``threshold``, unchanged and without a shuffle.
 
-    The score depends on the whole text alone, so repeated rows stay or go together.
+    The score depends on the whole text alone, with null as the empty text. So repeated rows stay or
+    go together, other columns play no part, and an empty table stays empty.
     """
     return docs.where(model.score(document_statistics(text)) >= threshold)

@@ -12,6 +12,7 @@ from shelflife.llm.main_text import extract_article, main_text
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import frame, stored_rows
 
+# The story and the pages around it are made up for the test.
 ONE = "The river rose overnight, and by morning the lower fields, the road and the mill were wet."
 TWO = "Engineers, who had warned of this for years, opened the sluices shortly before noon."
 NOISE = "We use cookies, pixels and similar things, so please accept them all."

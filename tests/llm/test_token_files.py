@@ -53,7 +53,7 @@ def test_a_file_is_plain_zstandard(stored):
 
 
 def test_a_damaged_frame_fails_only_the_reads_that_need_it(stored):
-    stored[20] ^= 1
+    stored[20] ^= 1  # Damage made up for the test, inside the first frame.
     assert read(stored, [30, 59, 1000]) == {30: DOCUMENTS[30], 59: DOCUMENTS[59]}
     with pytest.raises(CorruptTokenFile):
         read(stored, [0])
