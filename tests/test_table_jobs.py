@@ -202,3 +202,10 @@ def test_compaction_alone_is_not_credited_to_a_purge(tangled_warehouse):
     (report,) = reclaim_storage(tangled_warehouse, ["contact"]).collect()
     assert report.bytes_by_purge == report.percent_by_purge == 0
     assert report.bytes_by_encoding == report.bytes_reclaimed != 0
+
+
+def test_a_table_that_lost_every_row_takes_no_space(warehouse_of):
+    warehouse = warehouse_of(side_record=[side("log", 1, record_date=LONG_AGO)])
+    side_tables.purge_side_tables(warehouse, confirm=True)
+    (report,) = reclaim_storage(warehouse, ["side_record"]).collect()
+    assert (report.rows_after, report.bytes_compacted, report.percent_by_purge) == (0, 0, 100)
