@@ -40,8 +40,8 @@ _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 _FULL_PARAGRAPH_CHARS = 25
 _CHARS_PER_POINT = 100
-# A name that speaks of an article multiplies a score by this, and so does holding the headline.
-_ARTICLE_FACTOR = 2
+# A name that speaks of an article multiplies a container's score by this.
+_ARTICLE_FACTOR = 1.5
 # A sibling unlike the best container needs this share of its points, and this many.
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 6
 _MAX_LINK_DENSITY = 0.5
@@ -127,19 +127,20 @@ class _ScoredTree:
 
         self._points, self._own_points, self._headed = Counter(), Counter(), set()
         for block in blocks:
-            self._pass_points(block)
+            self._pass_points(block, outermost[block.element])
 
     def _containers_around(self, element: Element) -> Iterator[Element]:
         while container := self._container_of[element]:
             yield container
             element = container.parent
 
-    def _pass_points(self, block: Block) -> None:
+    def _pass_points(self, block: Block, paragraph: Element) -> None:
         full = len(block.text) >= _FULL_PARAGRAPH_CHARS
         points = full + block.text.count(",") + len(block.text) / _CHARS_PER_POINT
         for share, container in zip(_ANCESTOR_SHARES, self._containers_around(block.element)):
             self._points[container] += share * points
-        self._own_points[self._container_of[block.element]] += points
+        for owner in {paragraph, self._container_of[block.element]}:
+            self._own_points[owner] += points
         if block.element.tag == "h1":
             self._headed.add(self._container_of[block.element])
 
@@ -148,14 +149,21 @@ class _ScoredTree:
         return 1 - self._link_chars[element] / max(1, self._chars[element])
 
     def _score(self, container: Element) -> float:
-        signs = bool(self._names[container] & _ARTICLE_WORDS) + (container in self._headed)
-        return _ARTICLE_FACTOR**signs * self._points[container] * self._prose_share(container)
+        """Its points, discounted by link density. Paragraphs beside the headline count twice."""
+        points = self._points[container] + self._own_points[container] * (container in self._headed)
+        factor = _ARTICLE_FACTOR if self._names[container] & _ARTICLE_WORDS else 1
+        return factor * points * self._prose_share(container)
+
+    def _is_whole_article(self, container: Element) -> bool:
+        """Whether the markup says so: by the tag, or by a name together with the headline."""
+        named = container in self._headed and self._names[container] & _ARTICLE_WORDS
+        return "article" in self._tags[container] or bool(named)
 
     def _best_container(self) -> Element:
-        """The top scorer, or the article element that it is part of."""
+        """The top scorer, or the whole article that it is part of."""
         best = max(self._points, key=self._score)
         around = (best, *self._containers_around(best.parent))
-        return next((outer for outer in around if "article" in self._tags[outer]), best)
+        return next(filter(self._is_whole_article, around), best)
 
     def _belongs_beside(self, sibling: Element, best: Element) -> bool:
         """A headline does; beyond that, a marked-up article is taken at its word.
@@ -167,7 +175,7 @@ class _ScoredTree:
         alike = (sibling.tag, sibling.hints) == (best.tag, best.hints)
         if "h1" in self._tags[sibling] and best not in self._headed:
             return True
-        if self._tags[best] & {"article", "main"}:
+        if self._is_whole_article(best) or "main" in self._tags[best]:
             return alike and scores_well and self._tags[sibling] == self._tags[best]
         is_next_part = alike and (best.tag == "section" or bool(best.hints))
         return scores_well or is_next_part or sibling.tag not in CONTAINERS

@@ -34,6 +34,12 @@ LAYOUTS = {
         {f'<div><a href="/reader">A reader</a><p>{NOISE}</p></div>' * 9}</div>""",
     "captioned comments": f"""<div class="x1"><h1>Flood</h1>{BODY}<div>Advertisement</div></div>
         <div class="x2"><h3>9 Comments</h3>{f"<p>{NOISE}</p>" * 9}</div>""",
+    "lead apart": f"""<div id="content"><h1>Flood</h1><div class="lead">{ONE}</div>
+        <div class="text"><p>{TWO}</p></div></div><div class="x2">{BODY}</div>""",
+    "named wrapper": f"""<div id="main"><div class="x1"><h2>Flood</h2>{BODY}</div>
+        <div class="x2"><p>About us</p><p>Since 1990</p></div></div>""",
+    "divisions as paragraphs": f"""<DIV title="a > b"><DIV>Flood</DIV><DIV>{ONE}</DIV>
+        <DIV>{TWO}</DIV></DIV><DIV>{NOISE}</DIV>""",
     "split in two": f"""<div><h1>Flood</h1><div class="text"><p>{ONE}</p></div>
         <div class="advert">{NOISE}</div><div class="text"><p>{TWO}</p></div></div>""",
     "page in a form": f"""<form><div><h1>Flood</h1>{BODY}</div></form>
