@@ -39,6 +39,19 @@ def values_of(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(frame, column)]
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The names of the columns in each shuffle of a frame that has not been computed yet."""
+    shuffles, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == "Exchange":
+            shuffles.append(set(node.schema().fieldNames()))
+        nodes += map(node.children().apply, range(node.children().size()))
+    return shuffles
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrameWriter
 
 from shelflife.plans.rehearsals import dry_run_plan
 from shelflife.reports.progress import post_purge_validation
+from tests.comparison import shuffled_columns
 
 
 @pytest.fixture
-def plans_of(spark, tangled_export, settings, monkeypatch):
-    """Run a query without broadcasts; return the plans of all that it writes, then its own."""
+def frames_of(spark, tangled_export, settings, monkeypatch):
+    """Run a query without broadcasts; return all the frames that it writes, then its result."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     write, frames = DataFrameWriter.parquet, []
 
@@ -21,29 +22,23 @@ def plans_of(spark, tangled_export, settings, monkeypatch):
 
     def run(query):
         result = query(spark, tangled_export)
-        return [frame._jdf.queryExecution().executedPlan() for frame in (*frames, result)]
+        return [*frames, result]
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     return run
 
 
-def shuffled_columns(plan):
-    """The names of the columns in each shuffle of a plan."""
-    node = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
-    if node.nodeName() == "Exchange":
-        yield set(node.schema().fieldNames())
-    children = node.children()
-    for child in range(children.size()):
-        yield from shuffled_columns(children.apply(child))
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def test_validation_shuffles_the_readings_twice_and_stores_none(plans_of):
-    *written, returned = plans_of(post_purge_validation)
-    assert not any("guid" in plan.toString() for plan in written)
-    shuffles = [columns for plan in (*written, returned) for columns in shuffled_columns(plan)]
+def test_validation_shuffles_the_readings_twice_and_stores_none(frames_of):
+    *written, returned = frames_of(post_purge_validation)
+    assert not any("guid" in plan_of(frame) for frame in written)
+    shuffles = [columns for frame in (*written, returned) for columns in shuffled_columns(frame)]
     assert sum("reading_id" in columns for columns in shuffles) == 2
 
 
-def test_the_dry_run_applies_the_account_rule_once(plans_of):
-    plans = "\n".join(plan.toString() for plan in plans_of(dry_run_plan))
+def test_the_dry_run_applies_the_account_rule_once(frames_of):
+    plans = "\n".join(map(plan_of, frames_of(dry_run_plan)))
     assert len(re.findall(r"FileScan parquet \[[^]]*to_date", plans)) == 1
