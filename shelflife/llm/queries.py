@@ -6,17 +6,12 @@ ids, are reported as digests; call the operators themselves for the real thing.
 
 from __future__ import annotations
 
-import zlib
 from importlib.resources import files
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from shelflife.llm import bpe, top_k
-from shelflife.llm.batches import flat_lists
 from shelflife.llm.chunks import tokenizer_path
 from shelflife.llm.exact_dedup import ascii_lowercase, exact_duplicates
 from shelflife.llm.main_text import main_text
@@ -92,6 +87,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 def cycling_weights(docs: DataFrame) -> DataFrame:
     """Weights 1, 2, 3, 1, ... for the sources in order of code points, with null last."""
+    # The window sees one row per source.
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     return docs.select("source").distinct().withColumn("weight", place % 3 + 1)
 
@@ -166,24 +162,17 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
-@F.arrow_udf(LongType())
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_lists(lists)
-    checksums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)]
-    return pa.array(checksums, pa.int64())
-
-
 def token_file_round_trip(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token files, and report each one's place and checksum from them."""
     docs, target = Export(spark, folder).table("documents"), scratch_folder(spark, "tokens")
     write_token_files(docs, target, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT)
-    return read_token_files(spark, target).select(
+    return read_token_files(spark, target, packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _crc32_of_ids("ids").alias("ids_crc32"),
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

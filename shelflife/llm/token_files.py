@@ -165,13 +165,20 @@ def write_token_files(
     ranges.mapInArrow(write_range, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
+def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    ids, offsets = flat_lists(batch["ids"])
+    content = binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets)
+    return batch.drop_columns("ids").append_column("ids", content)
+
+
 def read_token_files(
-    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None, packed: bool = False
 ) -> DataFrame:
     """``doc_id``, ``start`` (the tokens of all documents before it) and ``ids`` per document.
 
     Given ``wanted``, a frame with a ``doc_id`` column, only the files and frames that hold those
     documents are touched; ids that were not stored are ignored. A damaged frame fails the read.
+    With ``packed``, ``ids`` is not a list but the bytes of little-endian 32-bit numbers.
     """
     folder = files.qualified(spark, folder)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
@@ -188,7 +195,9 @@ def read_token_files(
             system, path = _locate(f"{folder}/{read['file']}")
             ids = read["ids"].values.to_numpy() if "ids" in read else None
             with system.open_input_file(path) as source:
-                yield from TokenFileReader(source).read(ids, read["start"].as_py())
+                frames = TokenFileReader(source).read(ids, read["start"].as_py())
+                yield from map(_packed, frames) if packed else frames
 
     one_per_task = reads.repartition(max(1, manifest.count()))
-    return one_per_task.mapInArrow(read_files, "doc_id long, start long, ids array<int>")
+    schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
+    return one_per_task.mapInArrow(read_files, schema)
