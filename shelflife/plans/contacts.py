@@ -20,8 +20,8 @@ from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import cascades
 from shelflife.rules.accounts import inactive_contacts, inactive_tenants
 from shelflife.rules.communities import closed_communities, closed_contacts, held_units
-from shelflife.rules.dictionary import object_types
-from shelflife.sources.schemas import CONTACT_TYPE
+from shelflife.rules.dictionary import DICTIONARY, object_types
+from shelflife.sources.schemas import CONTACT_TYPE, SIDE_RECORD
 from shelflife.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -138,6 +138,7 @@ def purge_contacts_by_level(
     warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
 ) -> DataFrame:
     """Remove closed contacts of any type with the five levels of rows filed under ``Contact``."""
+    warehouse.require(DICTIONARY, "contact", "tenant", SIDE_RECORD, "community_logical_unit")
     named_contact = object_types(warehouse).where(F.col("object_type") == "Contact")
     code = single_value(named_contact, F.min("object_type_id"))
     if code != CONTACT_TYPE:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from functools import partial
 from itertools import pairwise
 from math import ceil
 
@@ -19,7 +20,7 @@ from shelflife.plans.batch_log import RANGES, BatchLog
 from shelflife.plans.removal import remove, run_name
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import readings as rule
-from shelflife.session import materialize
+from shelflife.session import materialize, side_by_side
 from shelflife.sources.cutoff_report import read_cutoff
 from shelflife.sources.schemas import DELETION_LOG
 from shelflife.sources.tables import Tables
@@ -116,7 +117,10 @@ def purge_by_range(
     for reached, end in pairwise([position, *ends[:stop_after]]):
         wave = ranges.where(F.col("batch_end_id").between(reached + 1, end))
         with warehouse.change() as change:
-            remove(change, run, change.append(run, _ledger_of(wave)), ["reading"])
+            # The ranges are stored already, so the audit trail need not be written first.
+            keep_trail = partial(change.append, run, _ledger_of(wave))
+            purge = partial(remove, change, run, _ledger_of(wave), ["reading"])
+            side_by_side(spark, keep_trail, purge)
             logged.append(log.append(change, wave.drop("row_ids")))
             if len(ends) > 1 or warehouse.has(OUTLOOK):
                 _store_outlook(change, ranges, end, time.monotonic() - started)

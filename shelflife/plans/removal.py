@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from shelflife.functions.measures import exceeds_percent
 from shelflife.operators.frames import literal_rows, union_all
 from shelflife.operators.links import ROW_KEY
 from shelflife.policy import Policy
-from shelflife.session import in_parallel
+from shelflife.session import in_parallel, side_by_side
+from shelflife.sources.layout import Layout
 from shelflife.sources.schemas import by_home, id_column
 from shelflife.sources.tables import Tables, with_labels
 from shelflife.sources.warehouse import Change
@@ -117,39 +119,44 @@ class _Removal:
         warehouse = self.change.warehouse
         if not self.change.confirmed:
             for home in by_home(self.names):
-                self.change.replace(home, self._retained(warehouse.labelled(home)))
+                self.change.replace(home, self._retained(home, warehouse.table(home)))
             return preview(warehouse, self.ledger, self.names)
         warehouse.admit(self.ledger, self.names)
-        deleted = {row.table_name: row for row in self._losses().collect()}
-        losing = by_home(name for name in self.names if name in deleted)
-        losses = {home: _Loss([deleted[name] for name in names]) for home, names in losing.items()}
-
-        def rewrite(home: str) -> tuple[str, int]:
-            started, loss = time.monotonic(), losses[home]
-            self.change.rewrite(
-                home, loss.parts, lambda rows: self._retained(with_labels(rows, home), loss)
-            )
+        lost, before, layouts = side_by_side(
+            warehouse.spark, self._losses().collect, self._rows_before, self._layouts
+        )
+        entries = {name: _Entry(rows_before=n, rows_retained=n) for name, n in before.items()}
+        lost = {row.table_name: row for row in lost}
+        losing = by_home(name for name in self.names if name in lost)
+
+        def rewrite(home: str) -> None:
+            started, loss = time.monotonic(), _Loss([lost[name] for name in losing[home]])
+            self.change.rewrite(layouts[home], loss.parts, partial(self._retained, home, loss=loss))
+            entries[losing[home][0]].execution_time_ms = round(1000 * (time.monotonic() - started))
             logger.info("%s: wrote the retained rows of %s", self.run, home)
-            return losing[home][0], round(1000 * (time.monotonic() - started))
+            for name in losing[home]:
+                entries[name].rows_deleted = lost[name].rows
+            self._verify({name: entries[name] for name in by_home(self.names)[home]}, loss)
 
-        figures = {
-            "rows_deleted": {name: row.rows for name, row in deleted.items()},
-            "execution_time_ms": dict(in_parallel(self.change.spark, rewrite, losses)),
-            **self._recount(losses),
-        }
-        entries = {
-            name: {figure: values.get(name, 0) for figure, values in figures.items()}
-            for name in self.names
-        }
-        for name, entry in entries.items():
-            missing = entry["rows_before"] - entry["rows_deleted"] - entry["rows_retained"]
-            if missing or entry["survivors"]:
-                raise VerificationError(f"{name} is not its input less the ledger: {entry}")
-        for home in losses:
-            retained = {name: entries[name]["rows_retained"] for name in by_home(self.names)[home]}
-            self.change.note_counts(home, retained)
+        in_parallel(warehouse.spark, rewrite, losing)
         return self._log(entries).select(*COUNTS)
 
+    def _rows_before(self) -> dict[str, int]:
+        """Each name's rows, counted only where the last purge has not published that."""
+        warehouse, known = self.change.warehouse, {}
+        for home in by_home(self.names):
+            known |= warehouse.verified_counts(home)
+        if unknown := [name for name in self.names if name not in known]:
+            known.update(warehouse.row_ids(unknown).groupBy("table_name").count().collect())
+        return {name: known.get(name, 0) for name in self.names}
+
+    def _layouts(self) -> dict[str, Layout]:
+        warehouse = self.change.warehouse
+        return {
+            home: warehouse.layout(home) or Layout.fitting(home, warehouse.table(home))
+            for home in by_home(self.names)
+        }
+
     def _losses(self) -> DataFrame:
         """Per name that loses any: its ``rows``, their lowest and highest id, and their parts."""
         part = F.lit(None).cast("string")
@@ -164,47 +171,45 @@ class _Removal:
             F.collect_set(part).alias("parts"),
         )
 
-    def _retained(self, rows: DataFrame, loss: _Loss | None = None) -> DataFrame:
+    def _ledger_within(self, loss: _Loss) -> DataFrame:
+        ledger = self.ledger.where(loss.span)
+        return F.broadcast(ledger) if loss.is_small else ledger
+
+    def _retained(self, home: str, rows: DataFrame, loss: _Loss | None = None) -> DataFrame:
+        rows = with_labels(rows, home)
         if self.condition is not None:
             return rows.where(~self.condition).drop(*ROW_KEY)
-        if loss is None:
-            return rows.join(self.ledger, ROW_KEY, "left_anti").drop(*ROW_KEY)
-        ledger = self.ledger.where(loss.span)
-        if loss.rows <= BROADCAST_ROWS:
-            return rows.join(F.broadcast(ledger), ROW_KEY, "left_anti").drop(*ROW_KEY)
+        ledger = self._ledger_within(loss) if loss else self.ledger
+        if not loss or loss.is_small:
+            return rows.join(ledger, ROW_KEY, "left_anti").drop(*ROW_KEY)
         # Ids rise with time, so many rows lie outside the span and are copied with no shuffle.
         spared = rows.where(loss.span).join(ledger, ROW_KEY, "left_anti")
         return rows.where(~loss.span).unionByName(spared).drop(*ROW_KEY)
 
-    def _survivors(self, losses: Mapping[str, _Loss]) -> DataFrame:
-        if not losses:
-            return literal_rows(self.change.spark, [], "table_name string")
-        written = union_all(self.change.labelled(home).where(losses[home].span) for home in losses)
-        if self.condition is not None:
-            return written.where(self.condition)
-        return written.join(self.ledger, ROW_KEY)
+    def _verify(self, entries: Mapping[str, _Entry], loss: _Loss) -> None:
+        """Read one stored table back as written. It must be its input less exactly the ledger."""
+        written = self.change.labelled(*entries)
+        if self.condition is None:
+            survivors = written.where(loss.span).join(self._ledger_within(loss), ROW_KEY)
+        else:
+            survivors = written.where(loss.span & self.condition)
+        counted = (
+            rows.select("table_name", F.lit(is_survivor).alias("is_survivor"))
+            for is_survivor, rows in ((False, written), (True, survivors))
+        )
+        found = union_all(counted).groupBy("table_name", "is_survivor").count().collect()
+        counts = {(name, is_survivor): count for name, is_survivor, count in found}
+        for name, entry in entries.items():
+            entry.rows_retained = counts.get((name, False), 0)
+            entry.survivors = counts.get((name, True), 0)
+            if entry.survivors or entry.rows_before != entry.rows_deleted + entry.rows_retained:
+                raise VerificationError(f"{name} is not its input less the ledger: {entry}")
+        (home,) = by_home(entries)
+        self.change.note_counts(home, {name: entries[name].rows_retained for name in entries})
 
-    def _recount(self, losses: Mapping[str, _Loss]) -> dict[str, dict[str, int]]:
-        """By figure and name: the rows in the input, and those read back from what was written."""
-        warehouse, known = self.change.warehouse, {}
-        for home in by_home(self.names):
-            known |= warehouse.verified_counts(home)
-        counted = {
-            "rows_retained": self.change.row_ids(self.names),
-            "survivors": self._survivors(losses),
-        }
-        if unknown := [name for name in self.names if name not in known]:
-            counted["rows_before"] = warehouse.row_ids(unknown)
-        tagged = (counted[tag].select("table_name", F.lit(tag).alias("tag")) for tag in counted)
-        figures = {"rows_before": known, "rows_retained": {}, "survivors": {}}
-        for tag, name, count in union_all(tagged).groupBy("tag", "table_name").count().collect():
-            figures[tag][name] = count
-        return figures
-
-    def _log(self, entries: Mapping[str, Mapping[str, int]]) -> DataFrame:
-        figures = ("rows_deleted", "rows_before", "rows_retained", "survivors", "execution_time_ms")
+    def _log(self, entries: Mapping[str, _Entry]) -> DataFrame:
         rows = (
-            (self.run, name, self.steps.get(name, 1), *map(entry.get, figures), None)
+            (self.run, name, self.steps.get(name, 1), *astuple(entry), None)
             for name, entry in entries.items()
         )
         logged = literal_rows(self.change.spark, rows, _LOG_SCHEMA)
@@ -213,11 +218,22 @@ class _Removal:
         return logged
 
 
+@dataclass
+class _Entry:
+    """The figures of one row of the purge log, in the order of its columns."""
+
+    rows_deleted: int = 0
+    rows_before: int = 0
+    rows_retained: int = 0
+    survivors: int = 0
+    execution_time_ms: int = 0
+
+
 class _Loss:
     """What one stored table loses, from the summaries of its names."""
 
     def __init__(self, names: Sequence[Row]) -> None:
-        self.rows = sum(name.rows for name in names)
+        self.is_small = sum(name.rows for name in names) <= BROADCAST_ROWS
         self.parts = {part for name in names for part in name.parts}
         ids = min(name.lowest for name in names), max(name.highest for name in names)
         # A condition that covers those rows and reaches the scan.

@@ -64,3 +64,8 @@ def in_parallel(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of several independent actions, submitted at once."""
+    return in_parallel(spark, lambda action: action(), actions)

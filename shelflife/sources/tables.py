@@ -49,7 +49,11 @@ class Tables(ABC):
 
     def kinds(self, *kinds: str) -> DataFrame:
         """The ``side_record`` rows of the given kinds."""
-        return self.table(SIDE_RECORD).where(F.col("source_table").isin(*kinds))
+        return self._side_records(kinds).where(F.col("source_table").isin(*kinds))
+
+    def _side_records(self, kinds: Collection[str]) -> DataFrame:
+        """At least those rows. Storage that keeps the kinds apart need not open the others."""
+        return self.table(SIDE_RECORD)
 
     def labelled(self, *names: str) -> DataFrame:
         """One table, or any number of kinds, with ``table_name`` and ``row_id`` columns added."""

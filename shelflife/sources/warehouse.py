@@ -28,6 +28,7 @@ from shelflife.operators.frames import literal_rows, single_value
 from shelflife.session import scratch_folder
 from shelflife.sources import files
 from shelflife.sources.layout import PART, Layout
+from shelflife.sources.schemas import SIDE_RECORD
 from shelflife.sources.tables import Export, Tables
 
 logger = logging.getLogger(__name__)
@@ -85,6 +86,10 @@ class Warehouse(Tables):
         version = self._versions.get(name)
         return self._read(version) if version else self.export.table(name)
 
+    def _side_records(self, kinds: Collection[str]) -> DataFrame:
+        version = self._versions.get(SIDE_RECORD)
+        return self._read(version.holding(kinds)) if version else self.table(SIDE_RECORD)
+
     def parts(self, name: str, parts: Collection[str], schema: str) -> DataFrame:
         """The rows of a table that lie in the named parts; none if it has not been created."""
         return self._read(self._versions.get(name, _Version(schema, [])).holding(parts))
@@ -226,6 +231,10 @@ class Change(Tables):
             return self._previewed[name]
         return self.warehouse.table(name)
 
+    def _side_records(self, kinds: Collection[str]) -> DataFrame:
+        version = self._written.get(SIDE_RECORD)
+        return self.warehouse._read(version.holding(kinds)) if version else self.table(SIDE_RECORD)
+
     def replace(
         self, name: str, rows: DataFrame, folder_per: Mapping[str, Column] | None = None
     ) -> DataFrame:
@@ -266,16 +275,15 @@ class Change(Tables):
         self._written[layout.table] = written._replace(cuts=list(layout.cuts))
 
     def rewrite(
-        self, name: str, parts: Collection[str], retain: Callable[[DataFrame], DataFrame]
+        self, layout: Layout, parts: Collection[str], retain: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Pass the named parts of a billing table through ``retain``, and leave the others alone.
 
-        A table without a layout is passed through whole, and gets one.
+        A table that does not have this layout yet is passed through whole.
         """
-        layout = self.warehouse.layout(name)
-        if layout is None:
-            rows = self.warehouse.table(name)
-            self.lay_out(retain(rows), Layout.fitting(name, rows))
+        name = layout.table
+        if layout != self.warehouse.layout(name):
+            self.lay_out(retain(self.warehouse.table(name)), layout)
             return
         current = self._base[name]
         touched = current.holding(parts)
