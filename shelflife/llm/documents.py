@@ -13,7 +13,8 @@ def text_bytes(text: Column | str) -> Column:
 
 def document_key(doc_id: str, *content: str) -> Column:
     """A small, never-null key that still tells documents apart where ids repeat or are null."""
-    return F.struct(F.col(doc_id).cast("long").alias("id"), F.xxhash64(*content).alias("hash"))
+    # The cast gives it the type of a stored key; a join across two types would shuffle again.
+    return F.struct(doc_id, F.xxhash64(*content)).cast("struct<id: long, hash: long>")
 
 
 def take_documents(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
