@@ -10,9 +10,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from shelflife.errors import InputError
 from shelflife.llm.batches import (
@@ -30,12 +31,28 @@ from shelflife.llm.merge_replay import MergeTable
 
 # The split pattern that belongs to the rank files. No merge crosses from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_ONE_WORD = r"\A ?\p{L}+\z"
 
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, decoded binary"
 _DECODED_TOKENS = 1 << 19
 
 
+def split_words(texts: pa.Array) -> pa.Array:
+    """The matches of ``SPLIT_PATTERN`` in each text. One that is a single word is left as it is.
+
+    The matching is that of ``tokenizers``, which knows the same letters and digits as tiktoken.
+    Python's engines follow other versions of Unicode, and would split recent scripts differently.
+    """
+    single = pc.match_substring_regex(texts.cast(pa.string(), safe=False), _ONE_WORD)
+    single = single.to_numpy(zero_copy_only=False)
+    split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    matches = [[word for word, _ in split(text)] for text in decoded(texts.filter(~single))]
+    whole = list_array(texts, np.arange(len(texts) + 1))
+    lists = pa.concat_arrays([whole, pa.array(matches, whole.type)])
+    return lists.take(np.where(single, np.arange(len(texts)), len(texts) - 1 + np.cumsum(~single)))
+
+
 class Vocabulary:
     """Tokens by id, and their merges. Its size is that of the rank file, whatever the corpus."""
 
@@ -46,14 +63,10 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Every distinct word goes through the merges once."""
-        split = regex.compile(SPLIT_PATTERN).findall
-        words, counts = [], []
-        for found in map(split, decoded(texts)):
-            words += found
-            counts.append(len(found))
-        words = pa.array(words, pa.string()).cast(pa.binary()).dictionary_encode()
+        split = split_words(texts)
+        words = split.flatten().dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
-        return joined_lists(ids, offsets_of(counts))
+        return joined_lists(ids, split.offsets.to_numpy())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         # A word that is a token stays whole, even if no chain of merges leads to it.
@@ -105,8 +118,7 @@ def encode(
     ``with_decoded`` also applies :func:`decode` to the ids, in the same pass.
 
     A null or empty text has no ids. Repeated rows and null ids pass through, other columns are
-    ignored, and an empty table gives an empty result. What counts as a letter follows the Unicode
-    version of the ``regex`` package, so other encoders may differ on newly assigned characters.
+    ignored, and an empty table gives an empty result. Broken UTF-8 is read as U+FFFD.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_bytes(text).alias("text"))
 

@@ -57,6 +57,26 @@ def test_any_ranking_is_followed_also_where_a_merge_outranks_its_parts(tokens, t
     assert replayed(bpe.Vocabulary(ranks), texts) == list(map(library_encoder(ranks), texts))
 
 
+def test_every_character_is_a_letter_or_digit_exactly_if_the_library_says_so():
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    characters = "".join(map(chr, points))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    for pattern, member in ((r"\p{L}", "a"), (r"\p{N}", "1")):
+        library = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        pairs = pa.array([member + character for character in characters], pa.binary())
+        counts = bpe.split_words(pairs).value_lengths().to_pylist()
+        joined = "".join(each for each, count in zip(characters, counts) if count == 1)
+        assert joined == library.decode(library.encode_ordinary(characters))
+
+
+def test_broken_utf8_is_encoded_as_the_replacement_character():
+    vocabulary, expected = encoders()
+    # These byte sequences are deliberately corrupt, made up for the test.
+    texts = [b" caf\xe9", b"\xc1\x81", b"a\xed\xa0\x80b"]
+    found = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert found == [expected(text.decode("utf-8", "replace")) for text in texts]
+
+
 def test_odd_rows_encode_and_decode(spark):
     vocabulary, expected = encoders()
     docs = frame(spark, "documents", ODD_DOCUMENTS)
