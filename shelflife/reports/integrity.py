@@ -22,7 +22,7 @@ from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules.cascades import ALL_REFERENCES, EMAIL_CONTENT, INACTIVE_ACCOUNT, Cascade
 from shelflife.rules.communities import is_retired
 from shelflife.session import materialize
-from shelflife.sources.schemas import OWNER_TABLES, SIDE_RECORD
+from shelflife.sources.schemas import OWNER_TABLES, SIDE_RECORD, by_home
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import open_tables
 
@@ -61,26 +61,43 @@ def _existing(tables: Tables, *parents: str) -> DataFrame:
 def reference_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count the linked, empty and orphaned child rows of every direct reference.
 
-    All children of a parent table are counted per parent id, then share one join on that id.
+    Children are counted per parent id, then share one join on that id. All parents that involve
+    ``side_record`` are audited together, so it is scanned once for links and once for ids.
     """
     tables = open_tables(spark, folder)
 
-    def audit(parent: str) -> DataFrame:
-        links = [link for link in DIRECT_REFERENCES if link.parent == parent]
-        columns = {child: link.column for link in links for child in link.children}
+    def audit(parents: list[str]) -> DataFrame:
+        links = [link for link in DIRECT_REFERENCES if link.parent in parents]
+        edges = [(child, link.column, link.parent) for link in links for child in link.children]
+        # Names are numbered, which keeps the shuffled rows short.
+        parent = translate("parent_table", {name: at for at, name in enumerate(parents)})
+        edge = F.coalesce(
+            *(
+                F.when((F.col("table_name") == child) & (F.col("link_column") == column), at)
+                for at, (child, column, _) in enumerate(edges)
+            )
+        )
+        existing = _existing(tables, *parents).select("parent_id", parent.alias("parent"), "found")
         per_id = (
             references(tables, links)
-            .groupBy("parent_id")
-            .agg(*(F.count_if(F.col("table_name") == child).alias(child) for child in columns))
-            .join(_existing(tables, parent), "parent_id", "left")
+            .withColumns({"parent": parent, "edge": edge})
+            .groupBy("parent_id", "parent")
+            .agg(*(F.count_if(F.col("edge") == at).alias(f"edge_{at}") for at in range(len(edges))))
+            .join(existing, ["parent_id", "parent"], "left")
         )
-        edges = (
-            dict(zip(_EDGE, (child, column, parent))) | _link_figures(F.col(child))
-            for child, column in columns.items()
+        figures = (
+            dict(zip(_EDGE, names)) | _link_figures(F.col(f"edge_{at}"))
+            for at, names in enumerate(edges)
         )
-        return stacked(per_id, edges)
+        return stacked(per_id, figures)
 
-    return union_all(map(audit, sorted({link.parent for link in DIRECT_REFERENCES})))
+    together = {
+        link.parent
+        for link in DIRECT_REFERENCES
+        if SIDE_RECORD in by_home([link.parent, *link.children])
+    }
+    alone = {link.parent for link in DIRECT_REFERENCES} - together
+    return union_all(map(audit, [sorted(together), *([parent] for parent in sorted(alone))]))
 
 
 def polymorphic_orphan_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelflife.plans.rehearsals import dry_run_plan
+from shelflife.reports.integrity import reference_integrity_audit
 from shelflife.reports.progress import post_purge_validation
 from tests.comparison import shuffled_columns
 
@@ -42,3 +43,8 @@ def test_validation_shuffles_the_readings_twice_and_stores_none(frames_of):
 def test_the_dry_run_applies_the_account_rule_once(frames_of):
     plans = "\n".join(map(plan_of, frames_of(dry_run_plan)))
     assert len(re.findall(r"FileScan parquet \[[^]]*to_date", plans)) == 1
+
+
+def test_the_reference_audit_scans_the_side_records_twice(frames_of):
+    (returned,) = frames_of(reference_integrity_audit)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*source_table", plan_of(returned))) == 2
