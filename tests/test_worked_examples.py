@@ -1,6 +1,6 @@
 """Reports on one tiny export, against answers worked out by hand rather than by SQL."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -11,6 +11,7 @@ from tests.exports import LATELY, LONG_AGO, side, write_export
 
 LINES, MAIN = "invoice_detail", "subscription_invoice_detail"
 DUE_2015, DUE_2021 = datetime(2015, 1, 1), datetime(2021, 1, 1)
+DAYS_SINCE_LONG_AGO = (date(2025, 8, 1) - LONG_AGO.date()).days
 
 
 def line(line_id, invoice_id, amount, **columns):
@@ -73,6 +74,39 @@ def export(spark, tmp_path_factory):
 # For each query: a condition that picks the rows of interest, and those rows.
 ANSWERS = {
     "billing_chain_verification": ("true", [(1, 4, 4), (2, 3, 3), (3, 2, 2), (4, 3, 1), (5, 2, 1)]),
+    "chain_age_by_year": (
+        "true",
+        [
+            (LINES, 2015, 2, 2, 50, DUE_2015, DUE_2015),
+            (LINES, 2021, 2, 2, 50, DUE_2021, DUE_2021),
+            (MAIN, 2015, 1, 1, 50, DUE_2015, DUE_2015),
+            (MAIN, 2021, 1, 1, 50, DUE_2021, DUE_2021),
+        ],
+    ),
+    "chain_retention_split": (
+        "true",
+        [
+            (LINES, "DELETABLE", 2, 2, 50, 11, 12, "ID range: 11 to 12"),
+            (LINES, "RETAIN", 2, 2, 50, 11, 12, "ID range: 11 to 12"),
+            (MAIN, "DELETABLE", 1, 1, 50, 1, 1, "ID range: 1 to 1"),
+            (MAIN, "RETAIN", 1, 1, 50, 1, 1, "ID range: 1 to 1"),
+        ],
+    ),
+    "invoice_executive_summary": (
+        "true",
+        [
+            ("total_lines", 4, "4"),
+            ("dated_lines", 1, "1"),
+            ("undated_lines", 3, "3"),
+            ("deletable_3y", 1, "1"),
+            ("deletable_5y", 1, "1"),
+            ("subscription_lines", 4, "4"),
+            ("copy_rows", 5, "5"),
+            ("lines_with_due_date", 2, "2"),
+            ("deletable_5y_by_due_date", 2, "2"),
+            ("subscription_deletable_5y_by_due_date", 1, "1"),
+        ],
+    ),
     "chain_cutoff_ids": (
         "retention_years < 7",
         [
@@ -97,6 +131,16 @@ ANSWERS = {
         f"table_name = '{LINES}' AND retention_years = 7",
         [(LINES, 7, 2, 50, 40, 20)],
     ),
+    "copy_comparison_summary": (
+        "true",
+        [
+            (MAIN, 4, 4, 2, 2, 50, None, None, None, False),
+            (f"{MAIN}_1", 5, 4, 2, 2, 50, LONG_AGO, LONG_AGO, DAYS_SINCE_LONG_AGO, False),
+        ],
+    ),
+    "copy_row_differences": ("true", [(1, 1, 1, "amount")]),
+    "copy_only_rows": ("true", [(8, 7, 12, 1, LONG_AGO, None, 2), (9, 5, 12, 1, None, None, 1)]),
+    "copy_drop_recommendation": ("true", [(3, 3, 1, 1, "LOW", "MIGRATE_FIRST", 0, "PARTIAL")]),
     "copy_content_integrity": (
         "record_count > 0",
         [
@@ -136,6 +180,21 @@ ANSWERS = {
             (MAIN, "invoice_detail_id", LINES, 1, 1),
         ],
     ),
+    "cascade_closure": (
+        "true",
+        [
+            ("contact", 1, 0),
+            ("bank", 1, 1),
+            ("invoice", 1, 1),
+            ("invoice_legal_hold", 1, 2),
+            (LINES, 11, 2),
+            (LINES, 12, 2),
+            ("sm_bill", 0, 2),
+            ("sm_bill", 1, 2),
+            ("sm_bill", 2, 2),
+            (MAIN, 1, 3),
+        ],
+    ),
     "retired_contact_dependents": ("table_name = 'bank'", [("bank", "contact_id", 1, 1, 1)]),
     "marked_contact_examples": (
         "true",
@@ -154,5 +213,5 @@ ANSWERS = {
 @pytest.mark.parametrize("name", ANSWERS)
 def test_the_answer_is_the_one_worked_out_by_hand(spark, export, name):
     condition, expected = ANSWERS[name]
-    result = {**REPORTS, **REHEARSALS}[name](spark, export)
+    result = {**REPORTS, **REHEARSALS}[name](spark, export).drop("justification")
     assert rows_of(result.where(condition)) == in_order(expected)
