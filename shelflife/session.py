@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,9 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The scratch folders of the job that a ``StoredResult`` is computing, if there is one.
+_job_folders: ContextVar[list[files.TemporaryFolder]] = ContextVar("job_folders")
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with skew handling on. Master and sizing are left to ``spark-submit``."""
@@ -31,18 +35,30 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a folder under ``spark.checkpoint.dir`` that lasts as long as the application.
-
-    Only a local session may do without that setting; it gets a folder of the machine's own.
-    """
+def _temporary_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise InputError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"file:{tempfile.gettempdir()}"
-    return files.create_temporary_folder(spark, root, f"shelflife-{purpose}")
+    return files.TemporaryFolder(spark, root, f"shelflife-{purpose}")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+
+    Inside the job of a :class:`StoredResult` it lasts only as long as that job. Only a local
+    session may do without the setting; it gets a folder of the machine's own.
+    """
+    folder = _temporary_folder(spark, purpose)
+    _job_folders.get([]).append(folder)
+    return folder.path
+
+
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -52,9 +68,29 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     written table tells the optimizer its true size and lets later steps skip columns.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(spark, rows, scratch_folder(spark, "step"))
+
+
+class StoredResult:
+    """The ``rows`` that a job returns, in shared storage, without the steps that led to them.
+
+    Whatever the job stores on its way is freed when it ends or fails, so it must let no other frame
+    out. A chain of jobs that releases each result after the next holds two at a time, not all.
+    """
+
+    def __init__(self, spark: SparkSession, job: Callable[[], DataFrame]) -> None:
+        self._folder, steps = _temporary_folder(spark, "result"), []
+        outer = _job_folders.set(steps)
+        try:
+            self.rows = _written(spark, job(), self._folder.path)
+        finally:
+            _job_folders.reset(outer)
+            for step in steps:
+                step.remove()
+
+    def release(self) -> None:
+        """Free the storage. Neither ``rows`` nor a frame built on them can be read afterwards."""
+        self._folder.remove()
 
 
 def in_parallel(
@@ -62,7 +98,10 @@ def in_parallel(
 ) -> list[Result]:
     """Submit one independent Spark action per item, so small tables do not wait for large ones."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [job.result() for job in running]
 
 

@@ -64,10 +64,16 @@ def create_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder that is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    system, created = _locate(spark, path)
-    system.mkdirs(created)
-    system.deleteOnExit(created)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder that is removed when the application ends, or before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._created = _locate(spark, self.path)
+        self._system.mkdirs(self._created)
+        self._system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Remove the folder that this object created, with all that was written to it."""
+        self._system.delete(self._created, True)
+        self._system.cancelDeleteOnExit(self._created)
