@@ -1,8 +1,9 @@
 """Tokenising a share of the corpus through its distinct chunks, about one word each.
 
 Byte-level tokenizers split text by a pattern in which a space before a visible character always
-starts a new match, and no match looks back. A text cut at such spaces therefore encodes to the same
-ids chunk by chunk as it does whole, and a chunk that occurs a million times is encoded once.
+starts a new match, as does whatever follows a word's last letter, and no match looks back. A text
+cut at such places therefore encodes to the same ids chunk by chunk as it does whole, and a chunk
+that occurs a million times is encoded once.
 """
 
 from __future__ import annotations
@@ -34,11 +35,17 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte, and the end: is it a space before a visible character of the same text?"""
+    """For each byte, and the end: is it sure to start a new match?
+
+    That holds for a space before a visible character of the same text, and for an ASCII character
+    that is no letter but follows one.
+    """
     safe = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     safe[spaces] = _STARTS_VISIBLE[data[spaces + 1]]
     safe[offsets - 1] = False
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    safe[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     return safe
 
 
