@@ -17,6 +17,7 @@ _LONG = np.iinfo(np.int64)
 _BLOCKS = "ids array<long>, forward array<long>, maxima array<long>, minima array<long>"
 _HITS = "query_id long, query_hash long, vec_id long, score long"
 _GATHERED_VALUES = 1 << 21
+_EXACT_IN_DOUBLES = 1 << 53
 
 
 def quantized(vector: Column | str, scale: float) -> Column:
@@ -40,6 +41,18 @@ def _as_longs(exact: np.ndarray) -> np.ndarray:
     return exact.clip(-_LONG.max, _LONG.max).astype(np.int64)
 
 
+def _best_of(
+    best_ids: np.ndarray, best_scores: np.ndarray, hits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge ``hits``, whose rows are query rows, ids and scores, into each query's best."""
+    queries, k = np.arange(len(best_ids)), best_ids.shape[1]
+    held = np.stack([queries.repeat(k), best_ids.ravel(), best_scores.ravel()])
+    rows, ids, scores = np.hstack([held, hits])
+    order = np.lexsort((ids, ~scores, rows))
+    top = order[rows[order].searchsorted(queries)[:, None] + np.arange(k)]
+    return ids[top], scores[top]
+
+
 class Shard:
     """Some blocks of the index, in memory."""
 
@@ -61,36 +74,52 @@ class Shard:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row of the query, the id and the score of each query's ``k`` best hits.
 
-        All queries advance together. Each scores its own blocks from the highest bound down, and
-        retires when the next bound is below its kth score. An equal bound may still hide a tie.
+        Each query scores its own blocks from the highest bound down, until the next bound is below
+        its kth score; an equal bound may still hide a tie. All queries advance together, in strides
+        that double, so a block is read once for all that want it, at twice the blocks at worst.
         """
-        largest = max(int(self.maxima.max()), -int(self.minima.min()))
-        if largest * max(int(queries.max()), -int(queries.min())) * self.width > _LONG.max:
-            queries = queries.astype(object)  # Python's integers do not overflow.
+        queries = self._with_exact_type(queries)
         bounds = np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
         bounds = _as_longs(bounds)
+        order = np.argsort(-bounds, axis=1)
+        bounds = np.take_along_axis(bounds, order, axis=1)
         best_scores = np.full((len(queries), k), _LONG.min)
         best_ids = np.zeros_like(best_scores)
-        active = np.arange(len(queries))
-        for turn in np.argsort(-bounds, axis=1).T:
-            active = active[bounds[active, turn[active]] >= best_scores[active, -1]]
-            if not len(active):
+        done, longest_stride = 0, _GATHERED_VALUES // (len(queries) * self.ids.shape[1])
+        while True:
+            stride = max(1, min(done, longest_stride))
+            rows, turns = np.nonzero(bounds[:, done : done + stride] >= best_scores[:, -1:])
+            if not len(rows):
                 break
-            blocks = turn[active]
-            self.blocks_scored += len(blocks)
-            scores = _as_longs(np.matmul(self.forward[blocks], queries[active, :, None])[..., 0])
-            ids = self.ids[blocks]
-            scores[~self.filled[blocks] | (ids == query_ids[active, None])] = _LONG.min
-            better = scores.max(axis=1) >= best_scores[active, -1]
-            rows = active[better]
-            scores = np.hstack([best_scores[rows], scores[better]])
-            ids = np.hstack([best_ids[rows], ids[better]])
-            top = np.lexsort((ids, ~scores))[:, :k]
-            best_scores[rows] = np.take_along_axis(scores, top, axis=1)
-            best_ids[rows] = np.take_along_axis(ids, top, axis=1)
+            blocks = order[rows, done + turns]
+            scores = self._score(queries, rows, blocks)
+            pairs, places = np.nonzero((scores >= best_scores[rows, -1:]) & self.filled[blocks])
+            rows, ids, scores = rows[pairs], self.ids[blocks[pairs], places], scores[pairs, places]
+            better = (scores > best_scores[rows, -1]) | (ids < best_ids[rows, -1])
+            hits = np.stack([rows, ids, scores])[:, better & (ids != query_ids[rows])]
+            best_ids, best_scores = _best_of(best_ids, best_scores, hits)
+            done += stride
         hit = best_scores > _LONG.min
         return hit.nonzero()[0], best_ids[hit], best_scores[hit]
 
+    def _with_exact_type(self, queries: np.ndarray) -> np.ndarray:
+        """The queries in the fastest type in which no sum of products rounds or overflows."""
+        largest = max(int(self.maxima.max()), -int(self.minima.min()))
+        reach = largest * max(int(queries.max()), -int(queries.min())) * self.width
+        if reach <= _EXACT_IN_DOUBLES:
+            return queries.astype(np.float64)
+        return queries if reach <= _LONG.max else queries.astype(object)
+
+    def _score(self, queries: np.ndarray, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """For each pair of a query's row and a block, the scores of the block's vectors."""
+        self.blocks_scored += len(blocks)
+        scores = np.empty((len(blocks), self.ids.shape[1]), queries.dtype)
+        by_block = blocks.argsort()
+        for pairs in np.split(by_block, np.flatnonzero(np.diff(blocks[by_block])) + 1):
+            forward = self.forward[blocks[pairs[0]]].astype(queries.dtype)
+            scores[pairs] = queries[rows[pairs]] @ forward.T
+        return _as_longs(scores)
+
 
 def cut_blocks(rows: pa.RecordBatch, block_rows: int) -> pa.RecordBatch:
     """Runs of ``id`` and ``vector`` as blocks: a forward index and each term's extremes."""
