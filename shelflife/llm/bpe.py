@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
@@ -31,6 +32,7 @@ from shelflife.llm.merge_replay import MergeTable
 
 # The split pattern that belongs to the rank files. No merge crosses from one match to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_NAMED_CLASS = r"\\p\{.\}|\\s"
 _ONE_WORD = r"\A ?\p{L}+\z"
 
 _ENCODED = "doc_id long, ids array<int>"
@@ -38,16 +40,32 @@ _DECODED = f"{_ENCODED}, decoded binary"
 _DECODED_TOKENS = 1 << 19
 
 
-def split_words(texts: pa.Array) -> pa.Array:
-    """The matches of ``SPLIT_PATTERN`` in each text. One that is a single word is left as it is.
+def word_pattern() -> re.Pattern[str]:
+    """``SPLIT_PATTERN`` with its letters, digits and white space spelled out as ranges.
 
-    The matching is that of ``tokenizers``, which knows the same letters and digits as tiktoken.
-    Python's engines follow other versions of Unicode, and would split recent scripts differently.
+    They come from ``tokenizers``, which knows the same ones as tiktoken. Python's own tables follow
+    another version of Unicode, and would split recent scripts differently.
     """
+    # No letter or digit lies beyond the fourth plane.
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    ranges = {}
+    for name in set(re.findall(_NAMED_CLASS, SPLIT_PATTERN)):
+        runs = Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(characters)
+        ranges[name] = "".join(f"{run[0]}-{run[-1]}" for run, _ in runs)
+
+    def spelled_out(found: re.Match[str]) -> str:
+        members = re.sub(_NAMED_CLASS, lambda name: ranges[name[0]], found[0].strip("[]"))
+        return f"[{members}]"
+
+    pattern = SPLIT_PATTERN.replace(r"\S", r"[^\s]")
+    return re.compile(re.sub(rf"\[.*?\]|{_NAMED_CLASS}", spelled_out, pattern))
+
+
+def split_words(texts: pa.Array, pattern: re.Pattern[str]) -> pa.Array:
+    """The matches of :func:`word_pattern` in each text. A single word is left as it is."""
     single = pc.match_substring_regex(texts.cast(pa.string(), safe=False), _ONE_WORD)
     single = single.to_numpy(zero_copy_only=False)
-    split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
-    matches = [[word for word, _ in split(text)] for text in decoded(texts.filter(~single))]
+    matches = list(map(pattern.findall, decoded(texts.filter(~single))))
     whole = list_array(texts, np.arange(len(texts) + 1))
     lists = pa.concat_arrays([whole, pa.array(matches, whole.type)])
     return lists.take(np.where(single, np.arange(len(texts)), len(texts) - 1 + np.cumsum(~single)))
@@ -56,14 +74,15 @@ def split_words(texts: pa.Array) -> pa.Array:
 class Vocabulary:
     """Tokens by id, and their merges. Its size is that of the rank file, whatever the corpus."""
 
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], pattern: re.Pattern[str]) -> None:
+        self._pattern = pattern
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self._merges = MergeTable(ranks)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Every distinct word goes through the merges once."""
-        split = split_words(texts)
+        split = split_words(texts, self._pattern)
         words = split.flatten().dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
         return joined_lists(ids, split.offsets.to_numpy())
@@ -91,7 +110,7 @@ def read_vocabulary(path: str) -> Vocabulary:
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     if not all(bytes([byte]) in ranks for byte in range(256)):
         raise InputError(f"{path} is no byte-level vocabulary: it lacks single bytes")
-    return Vocabulary(ranks)
+    return Vocabulary(ranks, word_pattern())
 
 
 def _decode_batches(

@@ -18,6 +18,8 @@ from shelflife.operators.frames import literal_rows
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, frame, stored_rows
 
+word_pattern = cache(bpe.word_pattern)
+
 
 def library_encoder(ranks):
     options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
@@ -54,17 +56,18 @@ def test_cutting_into_chunks_and_shares_never_changes_the_ids(texts):
 def test_any_ranking_is_followed_also_where_a_merge_outranks_its_parts(tokens, texts):
     ranks = {bytes([byte]): byte for byte in range(256)}
     ranks |= {token.encode(): rank for rank, token in enumerate(tokens, 256)}
-    assert replayed(bpe.Vocabulary(ranks), texts) == list(map(library_encoder(ranks), texts))
+    vocabulary = bpe.Vocabulary(ranks, word_pattern())
+    assert replayed(vocabulary, texts) == list(map(library_encoder(ranks), texts))
 
 
 def test_every_character_is_a_letter_or_digit_exactly_if_the_library_says_so():
-    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
     characters = "".join(map(chr, points))
     ranks = {bytes([byte]): byte for byte in range(256)}
     for pattern, member in ((r"\p{L}", "a"), (r"\p{N}", "1")):
         library = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         pairs = pa.array([member + character for character in characters], pa.binary())
-        counts = bpe.split_words(pairs).value_lengths().to_pylist()
+        counts = bpe.split_words(pairs, word_pattern()).value_lengths().to_pylist()
         joined = "".join(each for each, count in zip(characters, counts) if count == 1)
         assert joined == library.decode(library.encode_ordinary(characters))
 
