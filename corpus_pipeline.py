@@ -8,6 +8,8 @@ empty table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.llm import queries
@@ -15,7 +17,7 @@ from shelflife.llm.exact_dedup import drop_exact_duplicates
 from shelflife.llm.mixing import mix_sources
 from shelflife.llm.quality import drop_poor_documents, fit_quality_model
 from shelflife.llm.simhash import drop_near_duplicates
-from shelflife.session import materialize
+from shelflife.session import StoredResult
 from shelflife.sources.tables import Export
 
 
@@ -72,8 +74,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = Export(spark, sf_dir).table("documents")
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    A result is freed once the next is written, so at most two copies of the corpus are stored.
+    """
+    docs, previous = Export(spark, sf_dir).table("documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = StoredResult(spark, partial(stage, spark, docs, sf_dir))
+        if previous:
+            previous.release()
+        docs, previous = result.rows, result
     return docs
