@@ -107,6 +107,24 @@ def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
     return thresholds
 
 
+def partition_count(fingerprints: int, distance: int) -> int:
+    """The number of partitions that promises the least work among evenly spread fingerprints.
+
+    Wider partitions take more probes but meet fewer strangers, which pays as the corpus grows.
+    Counts above about half the distance are left out: real fingerprints have correlated bits, and
+    crowd the buckets of narrow partitions far more than this estimate expects.
+    """
+
+    def work(count: int) -> float:
+        width = BITS // count
+        probes = np.cumsum([float(comb(width, flips)) for flips in range(distance + 1)])
+        costs = probes * (_PROBE_COST + fingerprints / 2**width)
+        thresholds = allocate_thresholds(np.tile(costs, (count, 1, 1)))
+        return costs[thresholds[thresholds >= 0]].sum()
+
+    return min(range(2, max(2, distance // 2 + 1) + 1), key=work)
+
+
 class _CostModel:
     """What probing one partition costs, with its pieces taken to be independent."""
 
@@ -229,17 +247,19 @@ def _verified(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[np.n
 
 
 def hamming_edges(
-    fingerprints: DataFrame, distance: int, partitions: int = 3, cell_size: int = 1024
+    fingerprints: DataFrame, distance: int, partitions: int | None = None, cell_size: int = 1024
 ) -> DataFrame:
     """Edges that connect exactly what the links between distinct ``fingerprint`` values connect.
 
     Every candidate is verified, but a task passes on only a spanning forest of its links. The
     input is read three times and should be stored. ``partitions`` and ``cell_size`` change the
-    cost, never the result: three partitions suit some hundred million fingerprints, two suit more.
+    cost, never the result; by default :func:`partition_count` fits the former to the input.
     """
-    if not (0 <= distance < BITS and 2 <= partitions <= BITS):
+    if not (0 <= distance < BITS and (partitions is None or 2 <= partitions <= BITS)):
         raise InputError(f"cannot search distance {distance} with {partitions} partitions")
-    grouped = group_bits(_summed(fingerprints, _agreement, (BITS, BITS)), partitions)
+    agreement = _summed(fingerprints, _agreement, (BITS, BITS))
+    # A bit agrees with itself in every row.
+    grouped = group_bits(agreement, partitions or partition_count(agreement[0, 0], distance))
     cells = materialize(_cells(_entries(fingerprints, grouped, distance), cell_size))
     return _tiles(cells, grouped).mapInArrow(
         lambda batches: spanning_edges(_verified(batches, distance)), EDGES

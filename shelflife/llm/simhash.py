@@ -52,7 +52,7 @@ def near_duplicates(
     text: str = "text",
     shingle_words: int = 4,
     max_distance: int = 4,
-    partitions: int = 3,
+    partitions: int | None = None,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``fingerprint``, ``component_id``, ``representative`` and ``key``.
 
@@ -90,7 +90,7 @@ def drop_near_duplicates(
     text: str = "text",
     shingle_words: int = 4,
     max_distance: int = 4,
-    partitions: int = 3,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per component of :func:`near_duplicates`, its representative, with all columns."""
     found = near_duplicates(docs, doc_id, text, shingle_words, max_distance, partitions)

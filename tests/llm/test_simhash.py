@@ -10,7 +10,7 @@ import xxhash
 
 from shelflife.llm import components, pigeonhole, queries
 from shelflife.llm.components import EDGES, connected_components, spanning_edges
-from shelflife.llm.pigeonhole import allocate_thresholds, group_bits, hamming_edges
+from shelflife.llm.pigeonhole import allocate_thresholds, group_bits, hamming_edges, partition_count
 from shelflife.llm.simhash import drop_near_duplicates
 from shelflife.operators.frames import literal_rows
 from tests.comparison import in_order, rows_of, values_of
@@ -126,3 +126,10 @@ def test_dropping_keeps_the_smallest_id_of_each_group(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert values_of(kept, "doc_id") == [5, 5, 8]
+
+
+def test_partitions_widen_as_the_corpus_grows():
+    counts = [partition_count(fingerprints, 4) for fingerprints in (0, 10**9, 2 * 10**9, 10**11)]
+    assert counts == [3, 3, 2, 2]
+    # At distance 10, four partitions cost 428 probes at 79 each; five cost 131 at 308.
+    assert [partition_count(10**6, distance) for distance in (0, 3, 10)] == [2, 2, 4]
