@@ -2,6 +2,8 @@
 
 import numpy as np
 import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelflife.llm import queries, top_k
 from shelflife.operators.frames import literal_rows
@@ -56,6 +58,22 @@ def test_a_score_beyond_64_bits_stops_at_the_limit(spark):
     assert rows_of(found) == [(1, 1, 2, 2**63 - 1), (1, 2, 3, 1 - 2**63)]
 
 
+@settings(deadline=None)
+@given(
+    st.sampled_from([0, 2**25, 2**26, 2**27, 2**30]),
+    st.lists(st.tuples(st.integers(-2, 2), st.integers(-2, 2)), min_size=1, max_size=60),
+    st.integers(1, 5),
+    st.integers(1, 12),
+)
+def test_close_scores_stay_apart_on_both_sides_of_53_bits(level, offsets, block_rows, k):
+    matrix, ids = level + np.array(offsets), np.arange(len(offsets)) - 30
+    rows = pa.record_batch({"id": ids, "vector": matrix.tolist()})
+    shard = top_k.Shard(pa.table(top_k.cut_blocks(rows, block_rows)))
+    _, found, scores = shard.search(ids, matrix, k)
+    vectors = list(zip(ids.tolist(), matrix.tolist()))
+    assert list(zip(found, scores)) == [hit[2:] for hit in brute_force(vectors, vectors, k)]
+
+
 def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
     random = np.random.default_rng(1)
     topics = random.integers(-100, 100, (50, 16)).repeat(32, axis=0)
