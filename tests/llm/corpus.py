@@ -26,8 +26,9 @@ SCHEMAS = {
 
 # Names that the operators use for columns of their own.
 _CLASHING = (
-    "bad content copies fingerprint hash host ids key label path position rank row rule run score"
-    " site size start statistics target weight"
+    "bad block content copies digest fingerprint form hash host ids key label leaf n node path"
+    " place position rank root row rule run score serial site size start statistics target tree"
+    " weight word"
 ).split()
 _SYLLABLES = "an be ci do el fa gu hi jo ka lü mé no pa qui ro su ti".split()
 
@@ -63,10 +64,14 @@ ODD_DOCUMENTS = (
 )
 
 
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    """Add extra columns that are named like the operators' own."""
+    return rows.withColumns(dict.fromkeys(_CLASHING, F.create_map(F.lit("extra"), F.lit(1))))
+
+
 def frame(spark: SparkSession, table: str, rows) -> DataFrame:
-    """Rows of a corpus table, with extra columns that are named like the operators' own."""
-    extras = dict.fromkeys(_CLASHING, F.create_map(F.lit("extra"), F.lit(1)))
-    return literal_rows(spark, rows, SCHEMAS[table]).withColumns(extras)
+    """Rows of a corpus table, :func:`with_clashing_columns`."""
+    return with_clashing_columns(literal_rows(spark, rows, SCHEMAS[table]))
 
 
 def write_tables(folder: Path, **tables) -> str:
