@@ -6,6 +6,7 @@ ids, are reported as digests; call the operators themselves for the real thing.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,12 +16,16 @@ from shelflife.llm import bpe, top_k
 from shelflife.llm.chunks import tokenizer_path
 from shelflife.llm.exact_dedup import ascii_lowercase, exact_duplicates
 from shelflife.llm.main_text import main_text
+from shelflife.llm.merkle import build_manifest
 from shelflife.llm.mixing import plan_mix
 from shelflife.llm.pii import personal_data, train_tagger
 from shelflife.llm.pii_examples import starter_examples
 from shelflife.llm.pii_patterns import PATTERN_KINDS
 from shelflife.llm.quality import document_statistics, fit_quality_model
+from shelflife.llm.secret_formats import BY_SHAPE
+from shelflife.llm.secret_scan import secrets_in
 from shelflife.llm.simhash import near_duplicates
+from shelflife.llm.spelling import letter_runs, spelling_variants
 from shelflife.llm.token_files import read_token_files, write_token_files
 from shelflife.llm.url_filter import Rule, judge_urls, path_of
 from shelflife.operators.joins import lookup
@@ -31,6 +36,7 @@ QUALITY_THRESHOLD = 0.7
 EXACT_DEDUP = {"normalise": ascii_lowercase, "keep": "largest"}
 NEAR_DEDUP = {"shingle_words": 4, "max_distance": 4}
 MIX = {"budget_share": 1.0, "max_repeats": 3}
+SPELLING = {"min_length": 6, "min_count": 5, "ratio": 5}
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
@@ -52,23 +58,47 @@ def _listed(spans: Column) -> Column:
     return F.array_join(entries, ",")
 
 
-def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: counts and a digest of the fixed patterns' spans, and the list of all spans."""
-    found = personal_data("text", train_tagger(starter_examples(spark)))
-    docs = Export(spark, folder).table("documents").select("doc_id", found.alias("found"))
-    matched = F.filter("found", lambda span: ~span.tagged)
+def _span_report(
+    docs: DataFrame, found: Column, is_base: Callable[[Column], Column], kinds: Sequence[str]
+) -> DataFrame:
+    """Per document: the base spans' counts by kind and their digest, and the list of all spans."""
+    base = F.filter("found", is_base)
 
     def count_of(kind: str) -> Column:
-        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
 
-    return docs.select(
+    return docs.select("doc_id", found.alias("found")).select(
         "doc_id",
-        *(count_of(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
-        F.sha2(_listed(matched), 256).alias("base_sha256"),
+        *(count_of(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.col("found")).alias("spans"),
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts and a digest of the fixed patterns' spans, and the list of all spans."""
+    found = personal_data("text", train_tagger(starter_examples(spark)))
+    docs = Export(spark, folder).table("documents")
+    return _span_report(docs, found, lambda span: ~span.tagged, PATTERN_KINDS)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts and a digest of the secrets known by shape, and the list of all."""
+    docs, kinds = Export(spark, folder).table("documents"), [form.kind for form in BY_SHAPE]
+    return _span_report(docs, secrets_in("text"), lambda span: span.kind.isin(kinds), kinds)
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its leaf, its language's subroot, the corpus's root, and the proof between."""
+    return build_manifest(Export(spark, folder).table("documents")).proofs()
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per frequent word of the documents: its count, near words, usual form and root."""
+    docs = Export(spark, folder).table("documents")
+    return spelling_variants(letter_runs(docs, SPELLING["min_length"]), **SPELLING)
+
+
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per row: the number of its BPE ids, and digests of them and of the bytes they decode to."""
     vocabulary = bpe.read_vocabulary(tokenizer_path(RANK_FILE, tokenizer_dir))
