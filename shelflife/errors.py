@@ -21,5 +21,9 @@ class BackupRequired(RetentionError):
     """The policy asks for a verified backup of the tables to be purged, and there is none."""
 
 
+class DryRunRequired(RetentionError):
+    """The policy asks for a saved dry run of the same tables and cutoffs, and there is none."""
+
+
 class ConcurrentChange(RetentionError):
     """Another job published to the same warehouse first."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField
 
 MEGABYTE = 1024 * 1024
 MONEY_TOTAL = "decimal(22,2)"
@@ -59,9 +60,17 @@ def megabytes(size_bytes: Column) -> Column:
     return F.round(size_bytes.cast("decimal(19,0)") / MEGABYTE, 2).cast("decimal(22,2)")
 
 
-def row_hash(columns: Sequence[str]) -> Column:
-    """A 64-bit hash of a row's values. ``xxhash64`` skips nulls, so they are flagged as well."""
-    return F.xxhash64(*columns, *map(F.isnull, columns))
+def row_hash(fields: Iterable[StructField]) -> Column:
+    """A 64-bit hash of a row's values in some fields, such as those of a schema.
+
+    ``xxhash64`` skips nulls, so they are flagged as well, and nested values are hashed as JSON.
+    """
+    exactly = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    values = [
+        field.name if isinstance(field.dataType, AtomicType) else F.to_json(field.name, exactly)
+        for field in fields
+    ]
+    return F.xxhash64(*values, *map(F.isnull, values))
 
 
 def joined_names(name: Column | str) -> Column:

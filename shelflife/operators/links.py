@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +66,27 @@ class Link:
         }
 
 
+# Leads from an owner to its own row, which a former resident need not have.
+OWN_CONTACT = Link(("contact",), "contact_id", "contact")
+
+
+def link_levels(root: str, links: Sequence[Link]) -> list[list[Link]]:
+    """A tree of links under ``root``, level by level from the top."""
+    levels, parents = [], {root}
+    while level := [link for link in links if link.parent in parents]:
+        levels.append(level)
+        parents = {child for link in level for child in link.children} - {root}
+    return levels
+
+
+def path_from(table: str, links: Sequence[Link]) -> tuple[Link, ...]:
+    """The links of a tree that lead from one table up to the root, without their other children."""
+    for link in links:
+        if table in link.children:
+            return (replace(link, children=(table,)), *path_from(link.parent, links))
+    return ()
+
+
 def references(tables: Tables, links: Iterable[Link]) -> DataFrame:
     """One row per child row and link that applies to it, from one scan of each stored table."""
     per_home: dict[str, list[Link]] = {}
@@ -96,6 +117,15 @@ def as_parents(ledger: DataFrame) -> DataFrame:
     return ledger.withColumnsRenamed(dict(zip(ROW_KEY, PARENT_KEY)))
 
 
+def owners_along(tables: Tables, path: Sequence[Link]) -> DataFrame:
+    """``row_id`` and ``owner_id`` of each row at the foot of a path that reaches its top."""
+    reached = references(tables, path[:1]).select("row_id", *PARENT_KEY)
+    for link in path[1:]:
+        onward = references(tables, [link]).select(*ROW_KEY, F.struct(*PARENT_KEY).alias("onward"))
+        reached = reached.join(as_parents(onward), PARENT_KEY).select("row_id", "onward.*")
+    return reached.select("row_id", F.col("parent_id").alias("owner_id")).dropna()
+
+
 def owned_rows(
     tables: Tables, owners: DataFrame, links: Sequence[Link], store: Store = unstored
 ) -> DataFrame:
@@ -110,8 +140,7 @@ def owned_rows(
     parents = owners.select(
         F.lit("contact").alias("table_name"), F.col("contact_id").alias("row_id"), *ownership
     )
-    themselves = Link(("contact",), "contact_id", "contact")
-    return descendants(tables, "contact", parents, (*links, themselves), store)
+    return descendants(tables, "contact", parents, (*links, OWN_CONTACT), store)
 
 
 def descendants(
@@ -123,9 +152,8 @@ def descendants(
     and ``store`` may write each level so that the next one starts from it.
     """
     inherited = parents.drop(*ROW_KEY).columns
-    step = [link for link in links if link.parent == root]
     levels = []
-    while step:
+    for step in link_levels(root, links):
         wanted = parents.where(F.col("table_name").isin(sorted({link.parent for link in step})))
         reached = references(tables, step).where(F.col("parent_id").isNotNull())
         reached = lookup(reached, as_parents(wanted), PARENT_KEY, "inner")
@@ -133,8 +161,6 @@ def descendants(
             reached = reached.where("coalesce(required_type, object_type_id) <=> object_type_id")
         parents = store(reached.select(*ROW_KEY, *inherited))
         levels.append(parents)
-        children = {child for link in step for child in link.children} - {root}
-        step = [link for link in links if link.parent in children]
     return union_all(levels)
 
 

@@ -16,6 +16,15 @@ def _side_table_years() -> dict[str, int]:
     return {"log": 2, "email_tracking": 2, "api_response": 1, "token": 0}
 
 
+def _batch_sizes() -> dict[str, int]:
+    # Rows per logged batch or transaction: the larger the table, the smaller its batches.
+    return {
+        **dict.fromkeys(("reading", "email_attachment", "invoice_detail", "address"), 1000),
+        **dict.fromkeys(("email", "tenant", "contact"), 5000),
+        "phone": 10_000,
+    }
+
+
 @dataclass(frozen=True)
 class Policy:
     """Retention periods in calendar years, counted back from ``as_of``.
@@ -35,6 +44,8 @@ class Policy:
     side_table_years: Mapping[str, int] = field(default_factory=_side_table_years)
     max_deletion_percent: int = 50
     require_backup: bool = True
+    require_dry_run: bool = True
+    batch_sizes: Mapping[str, int] = field(default_factory=_batch_sizes)
 
     def __post_init__(self) -> None:
         periods = {name: value for name, value in vars(self).items() if name.endswith("_years")}
@@ -46,8 +57,12 @@ class Policy:
             raise InputError("invoice_live_years must not exceed invoice_archive_years")
         if not 0 <= self.max_deletion_percent <= 100:
             raise InputError("max_deletion_percent must lie between 0 and 100")
-        if not isinstance(self.require_backup, bool):
-            raise InputError("require_backup must be true or false")
+        for name in ("require_backup", "require_dry_run"):
+            if not isinstance(getattr(self, name), bool):
+                raise InputError(f"{name} must be true or false")
+        for name, rows in self.batch_sizes.items():
+            if not isinstance(rows, int) or rows < 1:
+                raise InputError(f"the batch size of {name} must be 1 or more, not {rows!r}")
         if self.as_of.tzinfo is not None:
             raise InputError("as_of must have no time zone, like the times in the tables")
 

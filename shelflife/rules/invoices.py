@@ -13,6 +13,7 @@ from shelflife.operators.joins import flag_matches, lookup, unmatched
 from shelflife.operators.links import ROW_KEY, Store, descendants
 from shelflife.policy import Policy
 from shelflife.rules.cascades import INVOICE
+from shelflife.sources.schemas import LINE_DATES
 from shelflife.sources.tables import Tables
 
 LINES = "invoice_detail"
@@ -29,7 +30,7 @@ CANDIDATE_YEARS = (3, 5, 7)
 
 def line_date() -> Column:
     """The best date that an invoice line has of its own."""
-    return F.coalesce("created_date", "updated_date", "invoice_date")
+    return F.coalesce(*LINE_DATES)
 
 
 def line_tier(policy: Policy) -> Column:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from functools import cache
+from typing import Generic, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +28,7 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# The scratch folders of the job that a ``StoredResult`` is computing, if there is one.
+# The scratch folders of the innermost ``scratch_scope``, if there is one.
 _job_folders: ContextVar[list[files.TemporaryFolder]] = ContextVar("job_folders")
 
 
@@ -48,14 +51,27 @@ def _temporary_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolde
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder under ``spark.checkpoint.dir`` that lasts as long as the application.
 
-    Inside the job of a :class:`StoredResult` it lasts only as long as that job. Only a local
-    session may do without the setting; it gets a folder of the machine's own.
+    Inside a :func:`scratch_scope` it lasts only as long as that. Only a local session may do
+    without the setting; it gets a folder of the machine's own.
     """
     folder = _temporary_folder(spark, purpose)
     _job_folders.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that the block creates. No frame that reads one may leave it."""
+    steps: list[files.TemporaryFolder] = []
+    outer = _job_folders.set(steps)
+    try:
+        yield
+    finally:
+        _job_folders.reset(outer)
+        for step in steps:
+            step.remove()
+
+
 def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -79,20 +95,26 @@ class StoredResult:
     """
 
     def __init__(self, spark: SparkSession, job: Callable[[], DataFrame]) -> None:
-        self._folder, steps = _temporary_folder(spark, "result"), []
-        outer = _job_folders.set(steps)
-        try:
+        self._folder = _temporary_folder(spark, "result")
+        with scratch_scope():
             self.rows = _written(spark, job(), self._folder.path)
-        finally:
-            _job_folders.reset(outer)
-            for step in steps:
-                step.remove()
 
     def release(self) -> None:
         """Free the storage. Neither ``rows`` nor a frame built on them can be read afterwards."""
         self._folder.remove()
 
 
+class Once(Generic[Result]):
+    """A value that is computed when it is first asked for, also if several threads ask at once."""
+
+    def __init__(self, compute: Callable[[], Result]) -> None:
+        self._compute, self._lock = cache(compute), threading.Lock()
+
+    def __call__(self) -> Result:
+        with self._lock:
+            return self._compute()
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -18,6 +18,11 @@ from shelflife.errors import InputError
 
 SIDE_RECORD = "side_record"
 DELETION_LOG = "deletion_log"
+LINE_ARCHIVE = "invoice_detail_archive"
+TRIAL_TRAIL = "purge_trail"
+
+# The columns that may date an invoice line, best first.
+LINE_DATES = ("created_date", "updated_date", "invoice_date")
 
 # Values of object_type_id, which says what the object_id beside it points at.
 CONTACT_TYPE = 1
@@ -80,21 +85,29 @@ TABLES = {
         codes array<struct<code: int, code_name: string>>""",
 }
 
+# The tables of which an export may also hold a copy taken after a trial purge, and those copies.
+AFTER_TRIAL = {name: f"{name}_after" for name in ("contact", "community_logical_unit", SIDE_RECORD)}
+TRIAL_TABLES = {
+    **{copy: TABLES[name] for name, copy in AFTER_TRIAL.items()},
+    TRIAL_TRAIL: "trail_id bigint, table_name string, row_id bigint, deleted_at timestamp_ntz",
+}
+DECLARED = {**TABLES, **TRIAL_TABLES, LINE_ARCHIVE: TABLES["invoice_detail"]}
+
 
 @cache
 def schema_of(table: str) -> StructType:
-    """The declared schema of an exported table."""
-    return StructType.fromDDL(TABLES[table])
+    """The declared schema of a stored table."""
+    return StructType.fromDDL(DECLARED[table])
 
 
 def home_of(name: str) -> str:
     """The stored table that holds the rows of a table or kind."""
-    return name if name in TABLES else SIDE_RECORD
+    return name if name in DECLARED else SIDE_RECORD
 
 
 def id_column(name: str) -> str:
     """The column that identifies a row of a table or kind."""
-    return TABLES[home_of(name)].split()[0]
+    return DECLARED[home_of(name)].split()[0]
 
 
 def key_columns(table: str) -> list[str]:

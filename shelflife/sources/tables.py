@@ -13,7 +13,7 @@ from shelflife.errors import InputError
 from shelflife.operators.frames import literal_rows, union_all
 from shelflife.session import in_parallel
 from shelflife.sources import files
-from shelflife.sources.schemas import SIDE_RECORD, TABLES, by_home, checked, id_column, schema_of
+from shelflife.sources.schemas import DECLARED, SIDE_RECORD, by_home, checked, id_column, schema_of
 
 _STARTED = "STARTED"
 _MANIFEST = "manifest.json"
@@ -86,6 +86,24 @@ class Tables(ABC):
         )
 
 
+class Overlay(Tables):
+    """The tables of ``base``, some of them replaced, so that a rule can run on part of the data."""
+
+    def __init__(self, base: Tables, replaced: Mapping[str, DataFrame]) -> None:
+        super().__init__(base.spark)
+        self._base, self._replaced = base, replaced
+
+    def has(self, name: str) -> bool:
+        return name in self._replaced or self._base.has(name)
+
+    def table(self, name: str) -> DataFrame:
+        return self._replaced[name] if name in self._replaced else self._base.table(name)
+
+    def _side_records(self, kinds: Collection[str]) -> DataFrame:
+        own = SIDE_RECORD in self._replaced
+        return self._replaced[SIDE_RECORD] if own else self._base._side_records(kinds)
+
+
 class Export(Tables):
     """A read-only folder with one ``<table>.parquet`` file or folder per table."""
 
@@ -127,7 +145,7 @@ class Export(Tables):
             if not self.has(name):
                 raise InputError(f"no table {name} in {self.folder}")
             rows = self.spark.read.parquet(self.path(name))
-            self._opened[name] = checked(name, rows) if name in TABLES else rows
+            self._opened[name] = checked(name, rows) if name in DECLARED else rows
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from shelflife.sources.schemas import TABLES
+from shelflife.sources.schemas import DECLARED
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -16,7 +16,7 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with one view per table of an export."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in DECLARED:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelflife.sources.schemas import TABLES, schema_of
+from shelflife.sources.schemas import AFTER_TRIAL, TABLES, TRIAL_TABLES, id_column, schema_of
 
 LONG_AGO = datetime(2012, 3, 4, 5, 6, 7)
 LATELY = datetime(2025, 6, 7, 8, 9, 10)
@@ -53,8 +53,8 @@ def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
 
 def write_export(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a whole export; tables that are not given are empty."""
-    assert tables.keys() <= TABLES.keys()
-    for name in TABLES:
+    assert tables.keys() <= TABLES.keys() | TRIAL_TABLES.keys()
+    for name in TABLES | TRIAL_TABLES:
         write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -123,7 +123,7 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
     for row in pick.random.choices(main + copies, k=80):
         column = pick.random.choice(list(row)[1:])
         copies.append({**row, column: pick.one_of(row[column], pick.subscription_line(0)[column])})
-    return {
+    tables = {
         "reading": [
             {
                 "reading_id": n * 250 - 500 + n % 2,
@@ -192,6 +192,26 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
         "deletion_log": [_log_entry(pick, n) for n in range(120)],
         "data_dictionary": _dictionary(pick),
     }
+    return tables | _faulty_trial(pick, tables)
+
+
+def _faulty_trial(pick: _Tangle, tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Rows go, double, move to new ids and swap values at random, and so do the log entries."""
+    trial, logged = {}, [("not_exported", 1), ("side_record", 1), ("Contact", 1)]
+    for name, copy in AFTER_TRIAL.items():
+        key, rows, trial[copy] = id_column(name), tables[name], []
+        for row in rows:
+            kind = row.get("source_table", name)
+            column = pick.random.choice([c for c in row if c not in (key, "source_table")])
+            swapped = {**row, column: pick.random.choice(rows)[column]}
+            moved = {**row, key: row[key] + 1000}
+            fates = [row], [], [swapped], [row, row], [row, swapped], [moved], [row, moved, moved]
+            kept = pick.random.choices(fates, (20, 5, 2, 1, 1, 1, 1))[0] if kind != "token" else []
+            trial[copy] += kept
+            entries = pick.random.choices((0, 1, 2), (20, 1, 1) if kept else (1, 5, 1))[0]
+            logged += [(kind, pick.random.choice([*kept, row])[key])] * entries
+    trail = [dict(trail_id=n, table_name=name, row_id=row) for n, (name, row) in enumerate(logged)]
+    return {**trial, "purge_trail": trail}
 
 
 def _unit(pick: _Tangle, unit_id: int) -> dict:
