@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 import time
+from bisect import bisect_left
 from functools import partial
-from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflife.errors import InputError
 from shelflife.functions.logic import holds
-from shelflife.functions.measures import even_cuts, quantiles, total
-from shelflife.operators.frames import literal_rows, pinned, union_all
+from shelflife.functions.measures import total
+from shelflife.operators.frames import literal_rows
 from shelflife.operators.ranges import range_bounds
 from shelflife.operators.scans import OrderedScan
 from shelflife.plans.batch_log import RANGES, BatchLog
@@ -22,6 +24,7 @@ from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import readings as rule
 from shelflife.session import materialize, side_by_side
 from shelflife.sources.cutoff_report import read_cutoff
+from shelflife.sources.layout import MOST_SPANS
 from shelflife.sources.schemas import DELETION_LOG
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Change, Warehouse
@@ -33,7 +36,19 @@ OUTLOOK_SCHEMA = "ranges_left bigint, records_left bigint, estimated_seconds dou
 
 # A wave costs a few Spark jobs whatever its size, so by default it removes about this many rows.
 WAVE_ROWS = 1_000_000
-MOST_WAVES = 32
+
+
+class WaveEnd(NamedTuple):
+    """The last id of a wave, and the ranges and removed rows of the run up to there."""
+
+    batch_end_id: int
+    ranges: int
+    records: int
+
+
+def default_waves(rows: int) -> int:
+    """How many waves suit so many rows. More than a table has folders would rewrite them twice."""
+    return max(1, min(ceil(rows / WAVE_ROWS), MOST_SPANS))
 
 
 def _judged_ranges(
@@ -58,26 +73,43 @@ def _ledger_of(ranges: DataFrame) -> DataFrame:
     return ranges.select("table_name", F.explode("row_ids").alias("row_id"))
 
 
-def _wave_ends(ranges: DataFrame, waves: int | None) -> list[int]:
-    """The last id of each wave, such that all waves have about as many ranges."""
-    rows, ends = ranges.agg(total("records_deleted"), quantiles("batch_end_id", MOST_WAVES)).first()
-    if not ends:
-        return []
-    return sorted({*even_cuts(ends, waves or ceil(rows / WAVE_ROWS)), ends[-1]})
-
+def plan_waves(ranges: DataFrame, waves: int | None = None) -> tuple[DataFrame, list[WaveEnd]]:
+    """Cut stored ranges into waves that remove about as many rows each.
 
-def _store_outlook(change: Change, ranges: DataFrame, reached: int, seconds: float) -> None:
-    """Record what is left beyond id ``reached``, and how long it takes at the pace so far."""
-    left = F.col("batch_start_id") > reached
-    outlook = pinned(
-        ranges.agg(
-            F.count_if(left).alias("ranges_left"),
-            total(F.when(left, F.col("records_deleted"))).alias("records_left"),
-            (seconds * F.count_if(left) / F.count_if(~left)).alias("estimated_seconds"),
-        )
+    There are exactly ``waves``, unless there are fewer ranges. The ranges are returned too, stored
+    in order if there are several waves, so that each wave reads only its own files.
+    """
+    totals = F.max("batch_end_id"), F.count("*"), total("records_deleted")
+    last = WaveEnd(*ranges.agg(*totals).first())
+    waves = min(last.ranges, waves or default_waves(last.records))
+    if waves <= 1:
+        return ranges, [last] * waves
+    in_order = OrderedScan.over(ranges, "batch_end_id")
+    running = materialize(
+        in_order.with_running_total("ranges", F.lit(1))
+        .with_running_total("records", F.col("records_deleted"))
+        .rows.select(*WaveEnd._fields)
     )
-    change.replace(OUTLOOK, outlook)
-    logger.info("%s ranges with %s readings to remove are left: %.0f seconds", *outlook.first())
+    shares_done = F.expr(f"records * {waves} div {max(1, last.records)}")
+    shares, firsts = zip(*sorted(running.groupBy(shares_done).agg(F.min("ranges")).collect()))
+    places = [0]
+    for wave in range(1, waves):
+        due = firsts[min(bisect_left(shares, wave), len(firsts) - 1)]
+        # A range that holds several shares still leaves every wave a range of its own.
+        places.append(min(max(due, places[-1] + 1), last.ranges - (waves - wave)))
+    ends = sorted(running.where(F.col("ranges").isin(places)).collect())
+    return in_order.rows, [*map(WaveEnd._make, ends), last]
+
+
+def _store_outlook(change: Change, ends: list[WaveEnd], done: int, seconds: float) -> None:
+    """Record what is left after ``done`` waves, and how long it takes at the pace so far."""
+    reached, last = ends[done - 1], ends[-1]
+    left = last.ranges - reached.ranges, last.records - reached.records
+    change.notes.update(ranges_left=left[0], records_left=left[1])
+    if len(ends) > 1 or change.has(OUTLOOK):
+        outlook = (*left, seconds * (len(ends) - done) / done)
+        change.replace(OUTLOOK, literal_rows(change.spark, [outlook], OUTLOOK_SCHEMA))
+        logger.info("%s ranges with %s readings to remove are left: %.0f seconds", *outlook)
 
 
 def purge_by_range(
@@ -95,36 +127,39 @@ def purge_by_range(
     """Purge old unbilled readings from the logged position up to the report's cutoff.
 
     Every range of ``width`` ids that held a reading is logged and returned. The readings are judged
-    once and then removed in up to 32 ``waves``, by default one per million rows. Each wave is
+    once and then removed in ``waves`` of equally many rows, by default a million. Each wave is
     published with its log rows, so a restart neither repeats nor loses a range. ``up_to`` ends the
     run at an earlier id, and ``stop_after`` after so many waves, to fit a maintenance window.
     """
+    if waves is not None and waves < 1:
+        raise InputError("a purge needs at least one wave")
     spark, started = warehouse.spark, time.monotonic()
     log = BatchLog(warehouse, ["reading"], log_table)
-    position, logged = log.positions["reading"], [literal_rows(spark, [], RANGES)]
+    position, nothing = log.positions["reading"], literal_rows(spark, [], RANGES)
     last_id = read_cutoff(spark, report_path, "reading", policy.reading_horizon)
     if last_id is not None and up_to is not None:
         last_id = min(last_id, up_to)
     if last_id is None or last_id <= position:
-        return logged[0].drop("table_name")
+        return nothing.drop("table_name")
     ranges = _judged_ranges(warehouse, policy, position, last_id, width)
     if not confirm:
         return ranges.drop("table_name", "row_ids")
 
-    ranges = materialize(ranges)
-    warehouse.admit(_ledger_of(ranges), ["reading"])
-    run, ends = run_name("readings_by_range", policy.reading_horizon), _wave_ends(ranges, waves)
-    for reached, end in pairwise([position, *ends[:stop_after]]):
-        wave = ranges.where(F.col("batch_end_id").between(reached + 1, end))
-        with warehouse.change() as change:
-            # The ranges are stored already, so the audit trail need not be written first.
-            keep_trail = partial(change.append, run, _ledger_of(wave))
-            purge = partial(remove, change, run, _ledger_of(wave), ["reading"])
-            side_by_side(spark, keep_trail, purge)
-            logged.append(log.append(change, wave.drop("row_ids")))
-            if len(ends) > 1 or warehouse.has(OUTLOOK):
-                _store_outlook(change, ranges, end, time.monotonic() - started)
-    return union_all(logged).drop("table_name")
+    ranges, ends = plan_waves(materialize(ranges), waves)
+    run, reached = run_name("readings_by_range", policy.reading_horizon), position
+    with warehouse.admitted(_ledger_of(ranges), ["reading"]):
+        for done, end in enumerate(ends[:stop_after], 1):
+            wave = ranges.where(F.col("batch_end_id").between(reached + 1, end.batch_end_id))
+            with warehouse.change() as change:
+                # The ranges are stored already, so the run's ledger need not be written first.
+                keep_ledger = partial(change.append, run, _ledger_of(wave))
+                purge = partial(remove, change, run, _ledger_of(wave), ["reading"])
+                side_by_side(spark, keep_ledger, purge)
+                log.append(change, wave.drop("row_ids"))
+                _store_outlook(change, ends, done, time.monotonic() - started)
+            reached = end.batch_end_id
+    logged = warehouse.table_or_empty(log_table, RANGES).to(nothing.schema)
+    return logged.where(f"table_name = 'reading' AND batch_end_id > {position}").drop("table_name")
 
 
 def resume_purge(

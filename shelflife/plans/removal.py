@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelflife.errors import LimitExceeded, VerificationError
@@ -18,8 +19,8 @@ from shelflife.functions.measures import exceeds_percent
 from shelflife.operators.frames import literal_rows, union_all
 from shelflife.operators.links import ROW_KEY
 from shelflife.policy import Policy
-from shelflife.session import in_parallel, side_by_side
-from shelflife.sources.layout import Layout
+from shelflife.session import side_by_side
+from shelflife.sources.layout import PART, Layout
 from shelflife.sources.schemas import by_home, id_column
 from shelflife.sources.tables import Tables, with_labels
 from shelflife.sources.warehouse import Change
@@ -28,8 +29,10 @@ logger = logging.getLogger(__name__)
 
 PURGE_LOG = "purge_log"
 _LOG_SCHEMA = """run string, table_name string, step bigint, rows_deleted bigint,
-    rows_before bigint, rows_retained bigint, survivors bigint, execution_time_ms bigint,
+    rows_before bigint, rows_retained bigint, execution_time_ms bigint,
     finished_at timestamp_ntz"""
+ROW_TRAIL = "row_trail"
+_TRAIL_SCHEMA = "row_id bigint, table_name string, run string, restored boolean"
 COUNTS = ("table_name", "rows_deleted", "rows_retained")
 
 # A ledger of up to this many rows, some 10 MB, is sent to every task; a larger one is shuffled.
@@ -80,10 +83,12 @@ def remove(
     """Remove a stored ledger's rows from the named tables and kinds; return the counts per name.
 
     Only folders that lose rows are rewritten, each once. The purge log gets a row per name with its
-    counts and its number in ``steps``. Kinds share one write, whose time is logged once, for the
-    first of them that lost rows.
+    counts and its number in ``steps``, and the trail every id. Kinds share one write, whose time is
+    logged once, for the first of them that lost rows. Where an id does not tell a row's folder, the
+    ledger names it in a column ``PART``.
     """
-    ledger = ledger.where(F.col("table_name").isin(*names)).select(*ROW_KEY)
+    columns = [*ROW_KEY, PART] if PART in ledger.columns else ROW_KEY
+    ledger = ledger.where(F.col("table_name").isin(*names)).select(*columns)
     return _Removal(change, run, names, steps or {}, ledger).apply()
 
 
@@ -104,6 +109,30 @@ def logged_counts(tables: Tables, run: str) -> DataFrame:
     return purge_log(tables).where(F.col("run") == run).select(*COUNTS)
 
 
+def row_trail(tables: Tables) -> DataFrame:
+    """List every row that a run has removed or restored."""
+    return tables.table_or_empty(ROW_TRAIL, _TRAIL_SCHEMA)
+
+
+def add_to_trail(change: Change, run: str, ledger: DataFrame, *, restored: bool = False) -> None:
+    """Record that a change removes a ledger's rows, or brings them back."""
+    labels = {"run": F.lit(run), "restored": F.lit(restored)}
+    change.append(ROW_TRAIL, ledger.select(*ROW_KEY).withColumns(labels))
+
+
+def _merged_out(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The labelled rows that a ledger does not name, with neighbouring ids in the same task.
+
+    A join would deal the rows out by hash, so that every task wrote a file into every folder. Here
+    rows and ledger are cut into the same spans of ids by one shuffle. Adaptive execution sizes the
+    spans by their bytes, and each reaches into few folders.
+    """
+    marks = ledger.select(*ROW_KEY, F.lit(True).alias("_goes"))
+    spans = union_all([rows, marks]).repartitionByRange("table_name", "row_id")
+    marked = spans.withColumn("_goes", F.max("_goes").over(Window.partitionBy(*ROW_KEY)))
+    return marked.where("_goes IS NULL").drop("_goes")
+
+
 @dataclass(frozen=True)
 class _Removal:
     """The rows of ``ledger`` are to go. If ``condition`` picks the same rows, it saves the join."""
@@ -116,39 +145,30 @@ class _Removal:
     condition: Column | None = None
 
     def apply(self) -> DataFrame:
-        warehouse = self.change.warehouse
+        warehouse, homes = self.change.warehouse, by_home(self.names)
         if not self.change.confirmed:
-            for home in by_home(self.names):
-                self.change.replace(home, self._retained(home, warehouse.table(home)))
+            for home in homes:
+                retained = warehouse.labelled(home).join(self.ledger, ROW_KEY, "left_anti")
+                self.change.replace(home, retained.drop(*ROW_KEY))
             return preview(warehouse, self.ledger, self.names)
         warehouse.admit(self.ledger, self.names)
-        lost, before, layouts = side_by_side(
-            warehouse.spark, self._losses().collect, self._rows_before, self._layouts
+        lost, layouts, *sizes = side_by_side(
+            warehouse.spark,
+            self._losses().collect,
+            self._layouts,
+            *(partial(self.change.row_totals, home) for home in homes),
         )
-        entries = {name: _Entry(rows_before=n, rows_retained=n) for name, n in before.items()}
-        lost = {row.table_name: row for row in lost}
+        lost, before = {row.table_name: row for row in lost}, dict(zip(homes, sizes))
         losing = by_home(name for name in self.names if name in lost)
-
-        def rewrite(home: str) -> None:
-            started, loss = time.monotonic(), _Loss([lost[name] for name in losing[home]])
-            self.change.rewrite(layouts[home], loss.parts, partial(self._retained, home, loss=loss))
-            entries[losing[home][0]].execution_time_ms = round(1000 * (time.monotonic() - started))
-            logger.info("%s: wrote the retained rows of %s", self.run, home)
-            for name in losing[home]:
-                entries[name].rows_deleted = lost[name].rows
-            self._verify({name: entries[name] for name in by_home(self.names)[home]}, loss)
-
-        in_parallel(warehouse.spark, rewrite, losing)
-        return self._log(entries).select(*COUNTS)
-
-    def _rows_before(self) -> dict[str, int]:
-        """Each name's rows, counted only where the last purge has not published that."""
-        warehouse, known = self.change.warehouse, {}
-        for home in by_home(self.names):
-            known |= warehouse.verified_counts(home)
-        if unknown := [name for name in self.names if name not in known]:
-            known.update(warehouse.row_ids(unknown).groupBy("table_name").count().collect())
-        return {name: known.get(name, 0) for name in self.names}
+        writes = [
+            partial(self._rewrite, layouts[home], _Loss([lost[n] for n in names]), before[home])
+            for home, names in losing.items()
+        ]
+        if lost:
+            writes.append(partial(add_to_trail, self.change, self.run, self.ledger))
+        times = side_by_side(warehouse.spark, *writes)
+        timed = {names[0]: elapsed for names, elapsed in zip(losing.values(), times)}
+        return self._log(sum(sizes, Counter()), lost, timed).select(*COUNTS)
 
     def _layouts(self) -> dict[str, Layout]:
         warehouse = self.change.warehouse
@@ -168,72 +188,68 @@ class _Removal:
             F.count("*").alias("rows"),
             F.min("row_id").alias("lowest"),
             F.max("row_id").alias("highest"),
-            F.collect_set(part).alias("parts"),
+            F.collect_set(PART if PART in self.ledger.columns else part).alias("parts"),
         )
 
+    def _rewrite(self, layout: Layout, loss: _Loss, before: Counter[str]) -> int:
+        """Write one stored table and prove it to be its input less the ledger; return the time."""
+        started, home, warehouse = time.monotonic(), layout.table, self.change.warehouse
+        large_and_unsorted = before.total() > BROADCAST_ROWS and not warehouse.layout(home)
+        scattered = large_and_unsorted and layout.is_scattered(warehouse.table(home))
+
+        def retained(rows: DataFrame) -> DataFrame:
+            return self._retained(with_labels(rows, home), loss, scattered).drop(*ROW_KEY)
+
+        def require_gone(written: DataFrame) -> None:
+            rows = with_labels(written, home).where(loss.span)
+            if self.condition is None:
+                survivors = rows.join(self._ledger_within(loss), ROW_KEY)
+            else:
+                survivors = rows.where(self.condition)
+            self.change.require_none(survivors.select(*ROW_KEY), "a row that was to go is left")
+
+        self.change.rewrite(layout, loss.parts, retained, require_gone)
+        after = self.change.row_totals(home)
+        if before != after + loss.rows:
+            raise VerificationError(f"{home} has {dict(after)} rows, not its input less the ledger")
+        logger.info("%s: wrote the retained rows of %s", self.run, home)
+        return round(1000 * (time.monotonic() - started))
+
     def _ledger_within(self, loss: _Loss) -> DataFrame:
         ledger = self.ledger.where(loss.span)
         return F.broadcast(ledger) if loss.is_small else ledger
 
-    def _retained(self, home: str, rows: DataFrame, loss: _Loss | None = None) -> DataFrame:
-        rows = with_labels(rows, home)
+    def _retained(self, rows: DataFrame, loss: _Loss, scattered: bool) -> DataFrame:
+        if scattered:
+            return _merged_out(rows, self.ledger.where(loss.span))
         if self.condition is not None:
-            return rows.where(~self.condition).drop(*ROW_KEY)
-        ledger = self._ledger_within(loss) if loss else self.ledger
-        if not loss or loss.is_small:
-            return rows.join(ledger, ROW_KEY, "left_anti").drop(*ROW_KEY)
+            return rows.where(~self.condition)
+        if loss.is_small:
+            return rows.join(self._ledger_within(loss), ROW_KEY, "left_anti")
         # Ids rise with time, so many rows lie outside the span and are copied with no shuffle.
-        spared = rows.where(loss.span).join(ledger, ROW_KEY, "left_anti")
-        return rows.where(~loss.span).unionByName(spared).drop(*ROW_KEY)
-
-    def _verify(self, entries: Mapping[str, _Entry], loss: _Loss) -> None:
-        """Read one stored table back as written. It must be its input less exactly the ledger."""
-        written = self.change.labelled(*entries)
-        if self.condition is None:
-            survivors = written.where(loss.span).join(self._ledger_within(loss), ROW_KEY)
-        else:
-            survivors = written.where(loss.span & self.condition)
-        counted = (
-            rows.select("table_name", F.lit(is_survivor).alias("is_survivor"))
-            for is_survivor, rows in ((False, written), (True, survivors))
-        )
-        found = union_all(counted).groupBy("table_name", "is_survivor").count().collect()
-        counts = {(name, is_survivor): count for name, is_survivor, count in found}
-        for name, entry in entries.items():
-            entry.rows_retained = counts.get((name, False), 0)
-            entry.survivors = counts.get((name, True), 0)
-            if entry.survivors or entry.rows_before != entry.rows_deleted + entry.rows_retained:
-                raise VerificationError(f"{name} is not its input less the ledger: {entry}")
-        (home,) = by_home(entries)
-        self.change.note_counts(home, {name: entries[name].rows_retained for name in entries})
-
-    def _log(self, entries: Mapping[str, _Entry]) -> DataFrame:
-        rows = (
-            (self.run, name, self.steps.get(name, 1), *astuple(entry), None)
-            for name, entry in entries.items()
-        )
-        logged = literal_rows(self.change.spark, rows, _LOG_SCHEMA)
+        spared = _merged_out(rows.where(loss.span), self._ledger_within(loss))
+        return rows.where(~loss.span).unionByName(spared)
+
+    def _log(
+        self, before: Counter[str], lost: Mapping[str, Row], times: Mapping[str, int]
+    ) -> DataFrame:
+        def entry(name: str) -> tuple:
+            deleted = lost[name].rows if name in lost else 0
+            counts = deleted, before[name], before[name] - deleted
+            return self.run, name, self.steps.get(name, 1), *counts, times.get(name, 0), None
+
+        logged = literal_rows(self.change.spark, map(entry, self.names), _LOG_SCHEMA)
         stamped = logged.withColumn("finished_at", F.localtimestamp())
         self.change.append(PURGE_LOG, stamped.coalesce(1))
         return logged
 
 
-@dataclass
-class _Entry:
-    """The figures of one row of the purge log, in the order of its columns."""
-
-    rows_deleted: int = 0
-    rows_before: int = 0
-    rows_retained: int = 0
-    survivors: int = 0
-    execution_time_ms: int = 0
-
-
 class _Loss:
     """What one stored table loses, from the summaries of its names."""
 
     def __init__(self, names: Sequence[Row]) -> None:
-        self.is_small = sum(name.rows for name in names) <= BROADCAST_ROWS
+        self.rows = Counter({name.table_name: name.rows for name in names})
+        self.is_small = self.rows.total() <= BROADCAST_ROWS
         self.parts = {part for name in names for part in name.parts}
         ids = min(name.lowest for name in names), max(name.highest for name in names)
         # A condition that covers those rows and reaches the scan.

@@ -39,7 +39,8 @@ def compact(
             lengths = _file_lengths(change.spark, warehouse.paths(name))
             file_count = max(1, math.ceil(single_value(lengths, total("length")) / file_bytes))
             spread = rows.repartitionByRange(file_count, *keys)
-            change.lay_out(spread.sortWithinPartitions(*keys), Layout.fitting(name, rows))
+            in_order = spread.sortWithinPartitions(*keys)
+            change.rewrite(Layout.fitting(name, rows), None, lambda _: in_order)
             change.require_size(name, rows)
 
         in_parallel(warehouse.spark, rewrite, names)

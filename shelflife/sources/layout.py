@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.measures import even_cuts, quantiles
-from shelflife.sources.schemas import SIDE_RECORD, id_column
+from shelflife.sources.schemas import LINE_ARCHIVE, LINE_DATES, SIDE_RECORD, id_column
 
 # The name of the folder level whose folders a manifest lists one by one.
 PART = "table_part"
@@ -18,7 +18,10 @@ MOST_SPANS = 256
 
 @dataclass(frozen=True)
 class Layout:
-    """A folder per kind of ``side_record``, or per span of ids that ends at one of ``cuts``."""
+    """A folder per span of ids that ends at one of ``cuts``.
+
+    Instead, ``side_record`` has a folder per kind, and the archive of invoice lines one per year.
+    """
 
     table: str
     cuts: tuple[int, ...] = ()
@@ -26,7 +29,7 @@ class Layout:
     @classmethod
     def fitting(cls, table: str, rows: DataFrame) -> Layout:
         """Spans with equally many rows. Their number and size both grow as the table's root."""
-        if table == SIDE_RECORD:
+        if table in (SIDE_RECORD, LINE_ARCHIVE):
             return cls(table)
         count, ids = rows.agg(F.count("*"), quantiles(id_column(table), MOST_SPANS)).first()
         return cls(table, tuple(even_cuts(ids, 1 + isqrt(count) // 50)))
@@ -35,6 +38,8 @@ class Layout:
         """The name of a row's folder, from the table's own columns or from those named here."""
         if self.table == SIDE_RECORD:
             return F.col(kind)
+        if self.table == LINE_ARCHIVE:
+            return F.year(F.coalesce(*LINE_DATES)).cast("string")
 
         def search(first: int, last: int) -> str:
             if first == last:
@@ -44,3 +49,9 @@ class Layout:
             return f"if({test}, {search(first, middle)}, {search(middle + 1, last)})"
 
         return F.expr(search(0, len(self.cuts)))
+
+    def is_scattered(self, rows: DataFrame) -> bool:
+        """Whether the rows lie so out of order that most tasks would write into many folders."""
+        pairs = rows.select(F.spark_partition_id(), self.part_of()).toDF("task", "part").distinct()
+        files, tasks, parts = pairs.agg(F.count("*"), *map(F.count_distinct, pairs.columns)).first()
+        return files > 2 * (tasks + parts)

@@ -14,6 +14,7 @@ import json
 import logging
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -25,11 +26,11 @@ from pyspark.sql.types import StructType
 
 from shelflife.errors import ConcurrentChange, InputError, VerificationError
 from shelflife.operators.frames import literal_rows, single_value
-from shelflife.session import scratch_folder
+from shelflife.session import scratch_folder, side_by_side
 from shelflife.sources import files
 from shelflife.sources.layout import PART, Layout
 from shelflife.sources.schemas import SIDE_RECORD
-from shelflife.sources.tables import Export, Tables
+from shelflife.sources.tables import Export, Tables, with_labels
 
 logger = logging.getLogger(__name__)
 
@@ -39,20 +40,28 @@ _MANIFESTS = "_manifests"
 Guard = Callable[[Tables, DataFrame, Sequence[str]], None]
 
 
+def _part_in(folder: str) -> str | None:
+    """The part that a folder holds, if it was written by part."""
+    _, level, part = folder.rpartition(f"/{PART}=")
+    return unquote(part).replace("__HIVE_DEFAULT_PARTITION__", "") if level else None
+
+
 class _Version(NamedTuple):
-    """``cuts`` are those of the table's layout, and ``row_counts`` as a purge last read them."""
+    """``cuts`` are those of the table's layout, and ``folder_rows`` the sizes of its parts."""
 
     schema: str
     folders: list[str]
     cuts: list[int] | None = None
-    row_counts: dict[str, int] | None = None
+    folder_rows: Mapping[str, int] = {}
 
     def holding(self, parts: Collection[str]) -> _Version:
         """The folders of the named parts, and those that were not written by part."""
-        level = f"/{PART}="
-        named = ((folder, *folder.rpartition(level)[1:]) for folder in self.folders)
-        folders = [folder for folder, cut, part in named if not cut or unquote(part) in parts]
-        return _Version(self.schema, folders)
+        wanted = {None, *parts}
+        return _Version(self.schema, [path for path in self.folders if _part_in(path) in wanted])
+
+    def without(self, folders: Collection[str]) -> _Version:
+        """All other folders."""
+        return _Version(self.schema, [path for path in self.folders if path not in folders])
 
 
 class Warehouse(Tables):
@@ -90,34 +99,39 @@ class Warehouse(Tables):
         version = self._versions.get(SIDE_RECORD)
         return self._read(version.holding(kinds)) if version else self.table(SIDE_RECORD)
 
-    def parts(self, name: str, parts: Collection[str], schema: str) -> DataFrame:
-        """The rows of a table that lie in the named parts; none if it has not been created."""
-        return self._read(self._versions.get(name, _Version(schema, [])).holding(parts))
-
     def layout(self, name: str) -> Layout | None:
         """How a billing table is cut into folders, if a purge has done so."""
         cuts = self._versions[name].cuts if name in self._versions else None
         return None if cuts is None else Layout(name, tuple(cuts))
 
-    def verified_counts(self, name: str) -> dict[str, int]:
-        """The rows of a stored table, or of its kinds, as far as the last purge counted them."""
-        return (name in self._versions and self._versions[name].row_counts) or {}
-
     def admit(self, ledger: DataFrame, names: Sequence[str], tables: Tables | None = None) -> None:
         """Let the guard, if there is one, refuse that a ledger's rows go."""
         if self.guard:
             self.guard(tables or self, ledger, names)
 
+    @contextmanager
+    def admitted(self, ledger: DataFrame, names: Sequence[str]) -> Iterator[None]:
+        """Ask the guard once for a block that removes a ledger's rows, and no others, in steps."""
+        self.admit(ledger, names)
+        guard, self.guard = self.guard, None
+        try:
+            yield
+        finally:
+            self.guard = guard
+
     def additions(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A stream of the ``added_folder`` of each published append to a table.
 
-        The table's own files cannot be followed, since stopped jobs leave some among them.
+        Each comes with the ``number`` and the ``notes`` of its change. The table's own files cannot
+        be followed, since stopped jobs leave some among them.
         """
-        reader = self.spark.readStream.schema("added map<string, array<string>>")
+        reader = self.spark.readStream.schema(
+            "number bigint, notes map<string, bigint>, added map<string, array<string>>"
+        )
         manifests = reader.option("maxFilesPerTrigger", files_per_batch).json(
             f"{self.folder}/{_MANIFESTS}/*.json", multiLine=True
         )
-        return manifests.select(F.explode(F.col("added")[name]).alias("added_folder"))
+        return manifests.withColumn("added_folder", F.explode(F.col("added")[name])).drop("added")
 
     def added_rows(self, additions: DataFrame, schema: str) -> DataFrame:
         """The rows behind one micro-batch of :meth:`additions`."""
@@ -196,6 +210,7 @@ class Warehouse(Tables):
                 "number": self._number + 1,
                 "export": self.export.folder,
                 "steps": {**self._steps, **change._steps},
+                "notes": change.notes,
                 "added": change._added,
                 "tables": {name: version._asdict() for name, version in versions.items()},
             }
@@ -209,12 +224,16 @@ class Warehouse(Tables):
 
 
 class Change(Tables):
-    """Writes that are not published yet. Reading through it shows the tables as they will be."""
+    """Writes that are not published yet. Reading through it shows the tables as they will be.
+
+    ``notes`` takes a few figures for the streams that follow the warehouse.
+    """
 
     def __init__(self, warehouse: Warehouse, confirmed: bool) -> None:
         super().__init__(warehouse.spark)
         self.warehouse = warehouse
         self.confirmed = confirmed
+        self.notes: dict[str, int] = {}
         self._base = warehouse._versions
         self._written: dict[str, _Version] = {}
         self._added: dict[str, list[str]] = {}
@@ -241,7 +260,6 @@ class Change(Tables):
         """Make ``rows`` the whole table, and return them as stored.
 
         ``folder_per`` names values by which to lay the files out; they do not become columns.
-        Folders per ``PART`` can later be read on their own.
         """
         if self.confirmed:
             self._written[name] = self._write(name, rows, folder_per)
@@ -258,43 +276,56 @@ class Change(Tables):
             self._previewed[name] = self.table(name).unionByName(rows) if exists else rows
             return rows
         if exists:
-            current = self._written.get(name) or self._base.get(name)
             # The export is never written to, so its table is copied before the first addition.
-            current = current or self._write(name, self.table(name), folder_per)
+            current = self._version(name) or self._write(name, self.table(name), folder_per)
             added = self._write(name, rows.to(StructType.fromDDL(current.schema)), folder_per)
-            whole = _Version(current.schema, current.folders + added.folders, current.cuts)
+            whole = current._replace(folders=current.folders + added.folders)
         else:
             added = whole = self._write(name, rows, folder_per)
         self._written[name] = whole
         self._added.setdefault(name, []).extend(added.folders)
         return self.warehouse._read(added)
 
-    def lay_out(self, rows: DataFrame, layout: Layout) -> None:
-        """Make ``rows`` the whole of a billing table, in a folder per part of its layout."""
-        written = self._write(layout.table, rows, {PART: layout.part_of()})
-        self._written[layout.table] = written._replace(cuts=list(layout.cuts))
-
     def rewrite(
-        self, layout: Layout, parts: Collection[str], retain: Callable[[DataFrame], DataFrame]
+        self,
+        layout: Layout,
+        parts: Collection[str] | None,
+        revise: Callable[[DataFrame], DataFrame],
+        check: Callable[[DataFrame], None] = lambda written: None,
     ) -> None:
-        """Pass the named parts of a billing table through ``retain``, and leave the others alone.
+        """Pass the named parts of a table, or all, through ``revise``; leave the others alone.
 
-        A table that does not have this layout yet is passed through whole.
+        Rows that do not lie in this layout yet are passed through too. Only what was written is
+        read back, to be counted and shown to ``check``.
         """
-        name = layout.table
-        if layout != self.warehouse.layout(name):
-            self.lay_out(retain(self.warehouse.table(name)), layout)
-            return
-        current = self._base[name]
-        touched = current.holding(parts)
-        written = self._write(name, retain(self.warehouse._read(touched)), {PART: layout.part_of()})
-        kept = [folder for folder in current.folders if folder not in touched.folders]
-        self._written[name] = _Version(current.schema, kept + written.folders, current.cuts)
-
-    def note_counts(self, name: str, counts: Mapping[str, int]) -> None:
-        """Publish row counts with a rewritten table, which spares the next purge a scan."""
-        known = {**self.warehouse.verified_counts(name), **counts}
-        self._written[name] = self._written[name]._replace(row_counts=known)
+        name, read = layout.table, self.warehouse._read
+        current, kept = self._version(name), {}
+        if parts is not None and current and current.cuts == list(layout.cuts):
+            counted = current.folder_rows.items()
+            kept = {path: rows for path, rows in counted if _part_in(path) not in parts}
+        rows = read(current.without(kept)) if current else self.table(name)
+        written = self._write(name, revise(rows), {PART: layout.part_of()})
+        stored = read(written)
+        sizes = stored.groupBy(layout.part_of()).count()
+        counts, _ = side_by_side(self.spark, lambda: dict(sizes.collect()), lambda: check(stored))
+        kept |= {path: counts[_part_in(path)] for path in written.folders}
+        self._written[name] = _Version(written.schema, list(kept), list(layout.cuts), kept)
+
+    def row_totals(self, name: str) -> Counter[str]:
+        """The rows of a stored table, or of each of its kinds. Counted folders are not read."""
+        version, totals = self._version(name), Counter()
+        counted = version.folder_rows if version else {}
+        for path, rows in counted.items():
+            totals[_part_in(path) if name == SIDE_RECORD else name] += rows
+        if not version or len(counted) < len(version.folders):
+            rest = self.warehouse._read(version.without(counted)) if version else self.table(name)
+            totals.update(dict(with_labels(rest, name).groupBy("table_name").count().collect()))
+        return totals
+
+    def folders(self, name: str) -> list[str] | None:
+        """Where in the warehouse a table will lie; ``None`` if it is still read from the export."""
+        version = self._version(name)
+        return version and version.folders
 
     def finish(self, step: str, position: int = 0) -> None:
         """Record that publishing this change completes ``step``."""
@@ -314,6 +345,9 @@ class Change(Tables):
         if self.confirmed and self.table(name).count() != source.count():
             raise VerificationError(f"{name} does not have as many rows as its source")
 
+    def _version(self, name: str) -> _Version | None:
+        return self._written.get(name) or self._base.get(name)
+
     def _write(
         self, name: str, rows: DataFrame, folder_per: Mapping[str, Column] | None
     ) -> _Version:

@@ -1,6 +1,7 @@
 """A purged table is cut into folders, and later purges leave most of them alone."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -10,8 +11,9 @@ from shelflife.plans.execution import execute
 from shelflife.plans.readings import monthly_cleanup
 from shelflife.plans.storage import compact
 from shelflife.sources.layout import PART
+from shelflife.sources.warehouse import Warehouse
 from tests.comparison import rows_of, values_of
-from tests.exports import LONG_AGO, side
+from tests.exports import LONG_AGO, side, write_rows
 from tests.stops import faulty_write, reopened
 
 IMPORTED = [datetime(2023, 4, 1) + timedelta(hours=n) for n in range(10_000)]
@@ -75,3 +77,35 @@ def test_the_second_contact_phase_rewrites_only_its_own_kinds(warehouse_of, tmp_
     (replaced,) = first - set(warehouse.paths("side_record"))
     assert replaced.endswith(f"{PART}=subscription")
     assert rows_of(reopened(warehouse).row_ids(["side_record", "contact"])) == bystanders
+
+
+def test_only_the_rewritten_folder_is_read_at_all(cleaned_in_may, spark):
+    _, *others = cleaned_in_may.paths("reading")
+    # Made unreadable for the test, so that any scan of them would fail.
+    for file in (file for folder in others for file in Path(folder).glob("*.parquet")):
+        file.write_bytes(bytes(file.stat().st_size))
+    ledger = spark.range(800, 900).selectExpr("'reading' AS table_name", "id AS row_id")
+    with cleaned_in_may.change() as change:
+        counts = removal.remove(change, "test", ledger, ["reading"])
+    assert rows_of(counts) == [("reading", 100, len(IMPORTED) - 30 * 24 - 100)]
+
+
+@pytest.mark.parametrize("export_files", [1, 8])
+@pytest.mark.parametrize(("coalescing", "extra_files"), [("true", 2), ("false", 42)])
+def test_a_large_purge_writes_few_files_to_a_folder(
+    spark, tmp_path, settings, monkeypatch, export_files, coalescing, extra_files
+):
+    monkeypatch.setattr(removal, "BROADCAST_ROWS", 0)
+    settings({"spark.sql.shuffle.partitions": "40"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": coalescing})
+    # With several files, each has ids from the whole table.
+    for file in range(export_files):
+        rows = ({"reading_id": n} for n in range(file, 90_000, export_files))
+        write_rows(tmp_path / f"export/reading.parquet/{file}.parquet", "reading", rows)
+    warehouse = Warehouse(spark, tmp_path / "warehouse", tmp_path / "export")
+    ledger = spark.range(0, 80_000, 4).selectExpr("'reading' AS table_name", "id AS row_id")
+    with warehouse.change() as change:
+        removal.remove(change, "test", ledger, ["reading"])
+    retained, folders = warehouse.table("reading"), len(warehouse.paths("reading"))
+    assert folders == 7 and len(retained.inputFiles()) <= folders + extra_files
+    assert values_of(retained, "reading_id") == [n for n in range(90_000) if n % 4 or n >= 80_000]

@@ -8,9 +8,10 @@ from datetime import date, datetime
 import pytest
 
 from shelflife.errors import VerificationError
+from shelflife.operators.frames import literal_rows
 from shelflife.plans import readings
 from shelflife.plans.execution import execute
-from shelflife.plans.range_purge import OUTLOOK, purge_by_range, resume_purge
+from shelflife.plans.range_purge import OUTLOOK, plan_waves, purge_by_range, resume_purge
 from shelflife.policy import DEFAULT_POLICY
 from shelflife.reports.progress import completion_estimate, post_purge_validation
 from tests.comparison import rows_of, values_of
@@ -180,3 +181,27 @@ def test_a_restored_reading_can_be_archived_again(warehouse):
     readings.archive_and_purge(warehouse, confirm=True)
     assert live_ids(warehouse) == RETAINED
     assert values_of(warehouse.table(readings.READING_ARCHIVE), "reading_id") == [1, 1000, 2001]
+
+
+@pytest.mark.parametrize(
+    ("removed", "waves", "expected"),
+    [
+        ([5] * 300, 100, list(range(3, 301, 3))),
+        ([0] * 90 + [10] * 10, 5, [92, 94, 96, 98, 100]),
+        ([1000, 1, 1, 1, 1], 4, [1, 2, 3, 5]),
+        ([1, 1, 1, 1, 1000], 4, [2, 3, 4, 5]),
+        ([0, 0, 0], 100, [1, 2, 3]),
+        ([], 2, []),
+    ],
+)
+def test_waves_are_cut_by_rows_and_as_many_as_asked(spark, removed, waves, expected):
+    ranges = literal_rows(spark, enumerate(removed, 1), "batch_end_id long, records_deleted long")
+    _, ends = plan_waves(ranges, waves)
+    assert ends == [(end, end, sum(removed[:end])) for end in expected]
+
+
+def test_a_hundred_waves_can_be_spread_over_maintenance_windows(warehouse_of, report):
+    warehouse = warehouse_of(reading=[reading(n, LONG_AGO) for n in range(1, 2001)])
+    logged = purge_by_range(warehouse, report, width=10, waves=100, stop_after=2, confirm=True)
+    assert values_of(logged, "batch_end_id") == [10, 20, 30, 40]
+    assert rows_of(warehouse.table(OUTLOOK), "ranges_left", "records_left") == [(196, 1960)]
