@@ -1,60 +1,92 @@
-"""An audit of everything that has been done to a warehouse, independent of the jobs that did it."""
+"""Audits by id of what a purge has done, independent of the job that did it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.functions.measures import row_hash
+from shelflife.functions.measures import total_if
 from shelflife.operators.frames import single_value, union_all
 from shelflife.operators.links import ROW_KEY
+from shelflife.operators.reconcile import Reconciliation
 from shelflife.plans.backup import PURGED_TABLES
-from shelflife.plans.removal import purge_log
-from shelflife.sources.schemas import by_home
-from shelflife.sources.tables import Tables
+from shelflife.plans.removal import purge_log, row_trail
+from shelflife.session import materialize
+from shelflife.sources.schemas import AFTER_TRIAL, TRIAL_TRAIL, by_home
+from shelflife.sources.tables import Overlay, Tables
 from shelflife.sources.warehouse import Warehouse
 
+FINDINGS = "purge_findings"
 
-def audit_purges(warehouse: Warehouse, names: Sequence[str] | None = None) -> DataFrame:
-    """Compare tables with their exported copies row by row, before those are given up.
 
-    A table or kind has ``passed`` if no row was changed or added, and exactly as many rows are
-    gone as the purge log admits to. Restoring archived rows therefore shows as a difference.
-    By default the audit covers the main tables and every other one that the purge log names.
+def store_findings(
+    warehouse: Warehouse,
+    before: Tables,
+    after: Tables,
+    trail: DataFrame,
+    names: Sequence[str],
+    *,
+    confirm: bool = False,
+) -> DataFrame:
+    """Audit any purge from the tables before and after it and its trail; keep that for review."""
+    findings = Reconciliation(before, after, trail, names).findings()
+    with warehouse.change(confirm) as change:
+        return change.replace(FINDINGS, findings)
+
+
+def audit_trial(warehouse: Warehouse, *, confirm: bool = False) -> DataFrame:
+    """Name each row that the export's trial purge lost unlogged, spared, added, doubled or changed.
+
+    The export must hold the ``_after`` copies and ``purge_trail``. No audited table is changed.
     """
+    export = warehouse.export
+    after = Overlay(export, {name: export.table(copy) for name, copy in AFTER_TRIAL.items()})
+    trail = export.table(TRIAL_TRAIL)
+    return store_findings(warehouse, export, after, trail, list(AFTER_TRIAL), confirm=confirm)
+
+
+def _with_export(warehouse: Warehouse, names: Sequence[str] | None) -> Reconciliation:
+    """The warehouse against its export. A row is logged if it went more often than it came back."""
     if names is None:
         in_log = single_value(purge_log(warehouse), F.collect_set("table_name"))
-        names = list(by_home([*filter(warehouse.has, PURGED_TABLES), *in_log]))
-
-    def hashed(tables: Tables, label: str) -> DataFrame:
-        return union_all(
-            tables.labelled(name).select(
-                *ROW_KEY, row_hash(warehouse.export.table(name).columns).alias(label)
-            )
-            for name in names
-        )
+        names = list(filter(warehouse.export.has, by_home([*PURGED_TABLES, *in_log])))
+    balance = F.sum(F.when(F.col("restored"), -1).otherwise(1)).alias("balance")
+    removed = row_trail(warehouse).groupBy(*ROW_KEY).agg(balance).where("balance > 0")
+    return Reconciliation(warehouse.export, warehouse, materialize(removed), names)
+
+
+def audit_findings(warehouse: Warehouse, names: Sequence[str] | None = None) -> DataFrame:
+    """Name each row in which the warehouse differs from its export beyond the logged removals."""
+    return _with_export(warehouse, names).findings()
+
 
-    exported, current = F.col("exported"), F.col("current")
-    found = (
-        hashed(warehouse.export, "exported")
-        .join(hashed(warehouse, "current"), ROW_KEY, "full")
-        .groupBy("table_name")
+def audit_purges(warehouse: Warehouse, names: Sequence[str] | None = None) -> DataFrame:
+    """Compare tables with their exported copies by id, before those are given up.
+
+    A table or kind has ``passed`` if the very rows that were logged are gone, restored ones aside,
+    and no other was lost, added, doubled or changed; ``audit-findings`` names those that were.
+    By default the audit covers the main tables and every other one that the purge log names.
+    """
+    audit = _with_export(warehouse, names)
+    sizes = warehouse.export.row_ids(audit.names).withColumn("finding", F.lit("exported"))
+    logged = audit.trail.withColumn("finding", F.lit("logged"))
+    facts = union_all([sizes, logged, audit.findings()]).groupBy("table_name", "finding").count()
+
+    def count(*findings: str) -> Column:
+        return total_if(F.col("finding").isin(*findings), "count")
+
+    gone = count("logged", "unlogged_loss") - count("logged_survivor", "unknown_logged")
+    return (
+        facts.groupBy("table_name")
         .agg(
-            F.count(exported).alias("rows_exported"),
-            F.count_if(exported != current).alias("rows_changed"),
-            F.count_if(exported.isNull()).alias("rows_added"),
-            F.count_if(current.isNull()).alias("rows_gone"),
+            count("exported").alias("rows_exported"),
+            count("changed").alias("rows_changed"),
+            count("added", "repeated").alias("rows_added"),
+            gone.alias("rows_gone"),
+            count("logged").alias("rows_logged"),
+            F.bool_and(F.col("finding").isin("exported", "logged")).alias("passed"),
         )
-    )
-    logged = (
-        purge_log(warehouse)
-        .groupBy("table_name")
-        .agg(F.sum("rows_deleted").alias("rows_logged"))
-    )
-    return (
-        found.join(logged, "table_name", "left")
-        .fillna(0, ["rows_logged"])
-        .withColumn("passed", F.expr("rows_changed + rows_added = 0 AND rows_gone = rows_logged"))
+        .where("rows_exported + rows_added > 0")
     )

@@ -11,7 +11,7 @@ from shelflife.functions.dates import before, since
 from shelflife.functions.logic import holds
 from shelflife.operators.frames import single_value, union_all
 from shelflife.operators.joins import lookup, unmatched
-from shelflife.plans.removal import as_ledger, remove, run_name
+from shelflife.plans.removal import add_to_trail, as_ledger, remove, run_name
 from shelflife.plans.staging import stage_old_readings
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import readings as rule
@@ -158,6 +158,8 @@ def restore_from_archive(
     missing = wanted.join(live.where(in_reach), "reading_id", "left_anti")
     with warehouse.change(confirm) as change:
         restored = change.append("reading", missing)
+        run = run_name("restored_readings", policy.reading_horizon)
+        add_to_trail(change, run, as_ledger(restored, "reading"), restored=True)
         change.require_size("reading", live.unionByName(restored))
         merged = change.table("reading").where(in_reach)
         copies = (
