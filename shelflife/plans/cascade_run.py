@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from shelflife.functions.logic import translate
 from shelflife.operators.links import ROW_KEY, owned_rows
 from shelflife.plans.removal import logged_counts, preview, remove
+from shelflife.plans.row_archive import archiving
 from shelflife.rules.cascades import Cascade
 from shelflife.session import materialize
 from shelflife.sources.warehouse import Change, Warehouse
@@ -70,11 +72,13 @@ class CascadeRun:
         *,
         phase: tuple[str, Column] | None = None,
         check: Callable[[Change], None] | None = None,
+        archive: bool = False,
     ) -> DataFrame:
         """Remove the ledger's rows from the named tables, or from all, and return their counts.
 
         Finished tables are skipped. ``phase`` names a part of the ledger, and the condition that
         picks it, to be removed and logged on its own. ``check`` may refuse the written tables.
+        With ``archive``, the rows are first kept whole, so that a contact can be brought back.
         """
         names = names or self.cascade.tables
         part, condition = (f"_{phase[0]}", phase[1]) if phase else ("", F.lit(True))
@@ -83,7 +87,8 @@ class CascadeRun:
             if not self.confirm:
                 return preview(self.warehouse, rows, pending)
             with self.warehouse.change() as change:
-                remove(change, self.name + part, rows, pending, self.cascade.step_of)
+                with archiving(change, "contact", rows, self.cascade) if archive else nullcontext():
+                    remove(change, self.name + part, rows, pending, self.cascade.step_of)
                 if check:
                     check(change)
                 for name in pending:

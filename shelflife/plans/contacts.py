@@ -1,4 +1,7 @@
-"""Purging accounts and communities together with the rows that hang on them."""
+"""Purging accounts and communities together with the rows that hang on them.
+
+With ``archive``, a purge keeps the removed rows whole, and ``restore-contacts`` can undo it.
+"""
 
 from __future__ import annotations
 
@@ -42,6 +45,7 @@ def purge_inactive_accounts(
     policy: Policy = DEFAULT_POLICY,
     *,
     only: str | None = None,
+    archive: bool = False,
     confirm: bool = False,
 ) -> DataFrame:
     """Remove inactive accounts with their mail, invoices, addresses, phones and tenancies.
@@ -52,7 +56,7 @@ def purge_inactive_accounts(
     if only is not None and only not in known:
         raise InputError(f"{only} is not one of {', '.join(known)}")
     run = _inactive_run(warehouse, policy, confirm)
-    return run.with_steps(run.remove([only] if only else known), "delete_order")
+    return run.with_steps(run.remove([only] if only else known, archive=archive), "delete_order")
 
 
 def resume_account_purge(
@@ -85,7 +89,11 @@ def resume_account_purge(
 
 
 def purge_staged_accounts(
-    warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
+    warehouse: Warehouse,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    archive: bool = False,
+    confirm: bool = False,
 ) -> DataFrame:
     """Stage the stale accounts, then remove them with their mail, payments, invoices and bills."""
     run = CascadeRun(
@@ -95,7 +103,7 @@ def purge_staged_accounts(
         lambda: stage_stale_accounts(warehouse, policy, confirm=confirm),
         confirm,
     )
-    return run.with_steps(run.remove(), "step_number")
+    return run.with_steps(run.remove(archive=archive), "step_number")
 
 
 def require_held_contacts_kept(change: Change) -> None:
@@ -106,7 +114,11 @@ def require_held_contacts_kept(change: Change) -> None:
 
 
 def purge_closed_communities(
-    warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
+    warehouse: Warehouse,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    archive: bool = False,
+    confirm: bool = False,
 ) -> DataFrame:
     """Remove closed communities with their addresses, phones, notes and directly linked rows."""
     run = CascadeRun(
@@ -116,11 +128,15 @@ def purge_closed_communities(
         lambda: closed_communities(warehouse, policy),
         confirm,
     )
-    return run.remove(check=require_held_contacts_kept)
+    return run.remove(check=require_held_contacts_kept, archive=archive)
 
 
 def purge_tenant_contacts(
-    warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
+    warehouse: Warehouse,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    archive: bool = False,
+    confirm: bool = False,
 ) -> DataFrame:
     """Remove inactive residents with their details, mail and links; return the audit trail."""
     run = CascadeRun(
@@ -130,12 +146,16 @@ def purge_tenant_contacts(
         lambda: inactive_tenants(warehouse, policy),
         confirm,
     )
-    run.remove()
+    run.remove(archive=archive)
     return run.ledger.select("table_name", "row_id", "contact_id")
 
 
 def purge_contacts_by_level(
-    warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
+    warehouse: Warehouse,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    archive: bool = False,
+    confirm: bool = False,
 ) -> DataFrame:
     """Remove closed contacts of any type with the five levels of rows filed under ``Contact``."""
     warehouse.require(DICTIONARY, "contact", "tenant", SIDE_RECORD, "community_logical_unit")
@@ -150,4 +170,4 @@ def purge_contacts_by_level(
         lambda: closed_contacts(warehouse, policy),
         confirm,
     )
-    return run.with_steps(run.remove(), "delete_level")
+    return run.with_steps(run.remove(archive=archive), "delete_level")

@@ -1,25 +1,9 @@
--- uses: stale_account, account_row, every_row
-WITH owned AS (
-    FROM account_row
-    UNION ALL
-    SELECT source_table, record_id, object_id FROM side_record
-    WHERE source_table IN ('tender', 'journal_entry', 'note') AND object_type_id = 1
-    UNION ALL
-    SELECT d.source_table, d.record_id, t.object_id FROM side_record d
-    JOIN side_record t ON t.source_table = d.parent_table AND t.record_id = d.parent_id
-    WHERE d.source_table = 'tender_detail' AND t.source_table = 'tender' AND t.object_type_id = 1
-    UNION ALL SELECT 'sm_bill', sm_bill_id, contact_id FROM sm_bill JOIN tenant USING (tenant_id)
-    UNION ALL
-    SELECT source_table, record_id, t.contact_id FROM side_record
-    JOIN sm_bill ON parent_table = 'sm_bill' AND sm_bill_id = parent_id
-    JOIN tenant t USING (tenant_id)
-    WHERE source_table = 'sm_bill_note'
-), removed AS (FROM owned SEMI JOIN stale_account USING (contact_id))
+-- uses: stale_account_row, every_row
 SELECT step_number, table_name, count(contact_id) AS rows_deleted,
        count(r.row_id) - count(contact_id) AS rows_retained
 FROM (VALUES (1, 'email'), (1, 'email_attachment'), (2, 'tender'), (2, 'tender_detail'),
              (3, 'invoice'), (3, 'invoice_detail'), (4, 'journal_entry'), (5, 'sm_bill'),
              (5, 'sm_bill_note'), (6, 'phone'), (6, 'address'), (6, 'note'), (7, 'tenant'),
              (8, 'contact')) t(step_number, table_name)
-LEFT JOIN every_row r USING (table_name) LEFT JOIN removed USING (table_name, row_id)
+LEFT JOIN every_row r USING (table_name) LEFT JOIN stale_account_row USING (table_name, row_id)
 GROUP BY ALL
