@@ -1,7 +1,8 @@
-"""Purging invoices, and purging and tiering their lines."""
+"""Purging invoices and their lines."""
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,17 +14,17 @@ from shelflife.operators.frames import union_all
 from shelflife.operators.joins import flag_matches, matched, rekeyed
 from shelflife.operators.links import PARENT_KEY, ROW_KEY, as_parents, references
 from shelflife.operators.ranges import count_under_cutoffs
-from shelflife.plans.removal import as_ledger, logged_counts, remove, remove_where, run_name
+from shelflife.plans.removal import as_ledger, logged_counts, remove, run_name
+from shelflife.plans.row_archive import archiving
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import invoices as rule
 from shelflife.rules.cascades import INVOICE
 from shelflife.rules.invoices import LINES, SUBSCRIPTION_LINES
 from shelflife.sources.warehouse import Warehouse
 
-LINE_ARCHIVE = "invoice_detail_archive"
 
-
-def _line_figures() -> list[Column]:
+def line_figures() -> list[Column]:
+    """The number of some lines, of their invoices, and their amount."""
     return [
         F.count("*").alias("line_count"),
         F.count_distinct("invoice_id").alias("invoices"),
@@ -56,7 +57,7 @@ def purge_lines_with_holds(
         .otherwise("deleted")
     )
     judged = rekeyed(flag_matches(lines, held, "held"), ["invoice_id"])
-    return judged.groupBy(outcome.alias("outcome")).agg(*_line_figures())
+    return judged.groupBy(outcome.alias("outcome")).agg(*line_figures())
 
 
 def purge_lines_by_due_date(
@@ -91,11 +92,16 @@ def purge_lines_by_due_date(
 
 
 def purge_expired_invoices(
-    warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
+    warehouse: Warehouse,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    archive: bool = False,
+    confirm: bool = False,
 ) -> DataFrame:
     """Remove invoices past the archive period with their addresses, mail, lines and bills.
 
     A legal hold spares an invoice with all of those; ``rows_held`` counts what the holds saved.
+    With ``archive``, the removed rows are kept whole, and ``restore-invoices`` can undo the purge.
     """
     run = run_name("expired_invoices", policy.horizon(policy.invoice_archive_years))
     chosen, reviewed, names = f"{run}_chosen", f"{run}_reviewed", INVOICE.tables
@@ -110,9 +116,11 @@ def purge_expired_invoices(
     else:
         with warehouse.change(confirm) as change:
             store = partial(change.append, reviewed)
-            rows = rule.with_dependents(warehouse, store(invoices), store)
+            owners = store(invoices.withColumn("invoice_id", F.col("row_id")))
+            rows = rule.with_dependents(warehouse, owners, store)
             ledger = change.append(run, rows.where("NOT held").drop("held"))
-            counts = remove(change, run, ledger, names, INVOICE.step_of)
+            with archiving(change, "invoice", ledger, INVOICE) if archive else nullcontext():
+                counts = remove(change, run, ledger, names, INVOICE.step_of)
             lost = rows.where("held").join(change.row_ids(names), ROW_KEY, "left_anti")
             change.require_none(lost, "a row of a held invoice would be removed")
             orphaned = references(change, INVOICE.links).join(as_parents(ledger), PARENT_KEY)
@@ -120,37 +128,3 @@ def purge_expired_invoices(
             change.finish(run)
     held = rows.where("held").groupBy("table_name").agg(F.count("*").alias("rows_held"))
     return counts.join(held, "table_name", "left").fillna(0, ["rows_held"])
-
-
-def tier_lines(
-    warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
-) -> DataFrame:
-    """Keep the young lines live, move the middle-aged to a yearly archive and delete the rest.
-
-    Lines that an earlier run archived are deleted from there once they are old enough.
-    """
-    lines, tier = warehouse.table(LINES), rule.line_tier(policy)
-    year = F.year(rule.line_date())
-    deleted = [lines.where(tier == "delete")]
-    with warehouse.change(confirm) as change:
-        if confirm:
-            # Lines that only move to the archive do not count against the deletion limit.
-            warehouse.admit(as_ledger(deleted[0], LINES), [LINES])
-        if warehouse.has(LINE_ARCHIVE):
-            archive = warehouse.table(LINE_ARCHIVE)
-            deleted.append(archive.where(tier == "delete"))
-            if deleted[-1].count():
-                change.replace(LINE_ARCHIVE, archive.where(tier != "delete"), {"line_year": year})
-        change.append(LINE_ARCHIVE, lines.where(tier == "archive"), {"line_year": year})
-        run = run_name("line_tiers", policy.horizon(policy.invoice_live_years))
-        remove_where(change, run, [LINES], tier != "keep")
-    tiers = {
-        "keep": change.table(LINES),
-        "archive": change.table(LINE_ARCHIVE),
-        "delete": union_all(deleted),
-    }
-    return (
-        union_all(rows.withColumn("tier", F.lit(name)) for name, rows in tiers.items())
-        .groupBy("tier", year.alias("line_year"))
-        .agg(*_line_figures())
-    )

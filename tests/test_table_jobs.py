@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from shelflife.errors import InputError
 from shelflife.plans import contacts, copy_table, invoices, loading, readings, side_tables, units
 from shelflife.plans.audit import audit_purges
+from shelflife.plans.line_archive import tier_lines
 from shelflife.plans.rehearsals import reclaimed_storage_report
 from shelflife.plans.storage import compact, reclaim_storage
 from shelflife.policy import DEFAULT_POLICY, Policy
+from shelflife.sources.schemas import LINE_ARCHIVE
 from shelflife.specs import load_specs
 from tests.comparison import assert_matches, connect, rows_of, values_of
 from tests.exports import LATELY, LONG_AGO, side
@@ -37,7 +39,7 @@ JOBS = {
     "purge_staged_accounts": contacts.purge_staged_accounts,
     "purge_tenant_contacts": contacts.purge_tenant_contacts,
     "resume_account_purge": contacts.resume_account_purge,
-    "tier_invoice_lines": invoices.tier_lines,
+    "tier_invoice_lines": tier_lines,
 }
 
 
@@ -76,18 +78,18 @@ def test_lines_pass_through_the_archive_as_they_age(warehouse_of):
     warehouse = warehouse_of(invoice_detail=[*lines, {"invoice_detail_id": 0}])
 
     def stored():
-        names = ("invoice_detail", invoices.LINE_ARCHIVE)
+        names = ("invoice_detail", LINE_ARCHIVE)
         return [values_of(warehouse.table(name), "invoice_detail_id") for name in names]
 
     for _ in range(2):
-        invoices.tier_lines(warehouse, confirm=True)
+        tier_lines(warehouse, confirm=True)
         assert stored() == [[0, 2023, 2025], [2019, 2021]]
-    archive = Path(urlparse(warehouse.paths(invoices.LINE_ARCHIVE)[0]).path)
-    folders = sorted(file.parent.name for file in archive.rglob("*.zstd.parquet"))
-    assert folders == ["line_year=2019", "line_year=2021"]
-    assert warehouse.table(invoices.LINE_ARCHIVE).dtypes == warehouse.table("invoice_detail").dtypes
+    paths = [Path(urlparse(path).path) for path in warehouse.paths(LINE_ARCHIVE)]
+    folders = sorted(file.parent.name for path in paths for file in path.rglob("*.zstd.parquet"))
+    assert folders == ["table_part=2019", "table_part=2021"]
+    assert warehouse.table(LINE_ARCHIVE).dtypes == warehouse.table("invoice_detail").dtypes
 
-    invoices.tier_lines(warehouse, DEFAULT_POLICY.on(date(2026, 8, 1)), confirm=True)
+    tier_lines(warehouse, DEFAULT_POLICY.on(date(2026, 8, 1)), confirm=True)
     assert stored() == [[0, 2025], [2021, 2023]]
 
 
