@@ -1,4 +1,4 @@
-"""The backup that must precede a purge, proven by restoring it."""
+"""The backup that must precede a purge: proven by restoring it, and checked before each use."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.errors import InputError, VerificationError
+from shelflife.errors import BackupRequired, InputError, VerificationError
 from shelflife.functions.logic import translate
 from shelflife.functions.measures import row_hash, total
 from shelflife.operators.frames import pinned, single_value, stacked, union_all
-from shelflife.session import in_parallel
-from shelflife.sources.schemas import key_columns
+from shelflife.operators.links import ROW_KEY
+from shelflife.session import in_parallel, materialize
+from shelflife.sources.schemas import by_home, key_columns
 from shelflife.sources.tables import Export, Tables
 from shelflife.sources.text_dump import TextDump
 
@@ -29,13 +30,14 @@ def back_up(tables: Tables, backup_folder: str, names: Sequence[str] = PURGED_TA
 
 def verify_backup(tables: Tables, dump: TextDump) -> DataFrame:
     """Mark a dump complete if it agrees with the tables that it was made from, or else fail."""
+    checksums = materialize(dump.checksums())
     report = compare_backup(tables, dump)
     dumped = translate("table_name", {name: entry["rows"] for name, entry in dump.manifest.items()})
     damage = report.where((F.col("mismatches") > 0) | (F.col("row_count") != dumped)).first()
     if damage is not None:
         raise VerificationError(f"the backup differs from its source: {damage.asDict()}")
     if not dump.is_complete():
-        dump.mark_complete()
+        dump.mark_complete(checksums)
     return report
 
 
@@ -57,11 +59,52 @@ def compare_backup(tables: Tables, dump: TextDump) -> DataFrame:
     return union_all(in_parallel(tables.spark, compare, dump.manifest)).drop("fingerprint")
 
 
+def require_intact(dump: TextDump) -> None:
+    """Fail unless every file of a verified backup is still as it was verified."""
+    first = F.min(F.concat_ws(" is ", "file", "problem"))
+    count, example = dump.damaged_files().agg(F.count("*"), first).first()
+    if count:
+        raise VerificationError(f"{count} files in {dump.folder} are damaged: {example}")
+
+
+def require_backed_up(tables: Tables, ledger: DataFrame, dump: TextDump) -> None:
+    """Fail unless a backup holds every row of a ledger with the values that it has now.
+
+    Only ids and hashes are shuffled, and only those between the ledger's lowest and highest id.
+    """
+    extents = ledger.groupBy("table_name").agg(F.min("row_id"), F.max("row_id")).collect()
+    ids_of = {name: ids for name, *ids in extents}
+    homes = by_home(ids_of)
+    if lacking := homes.keys() - dump.manifest.keys():
+        raise BackupRequired(f"the backup in {dump.folder} lacks {', '.join(sorted(lacking))}")
+
+    def check(home: str) -> None:
+        schema, ids = tables.table(home).schema, [n for name in homes[home] for n in ids_of[name]]
+        if newer := set(schema.names) - set(dump.table(home).columns):
+            raise VerificationError(f"the backup of {home} lacks the columns {sorted(newer)}")
+        live, saved = (
+            side.labelled(*homes[home])
+            .where(F.col("row_id").between(min(ids), max(ids)))
+            .select(*ROW_KEY, row_hash(schema).alias("content"))
+            for side in (tables, dump)
+        )
+        unsaved = live.join(ledger, ROW_KEY, "left_semi").join(saved, saved.columns, "left_anti")
+        count, example = unsaved.agg(F.count("*"), F.min(F.struct("table_name", "row_id"))).first()
+        if count:
+            raise VerificationError(
+                f"the backup in {dump.folder} lacks {count} rows that are about to go, such as"
+                f" {example.table_name} {example.row_id}; take a new one"
+            )
+
+    in_parallel(tables.spark, check, homes)
+
+
 def restore_backup(spark: SparkSession, backup_folder: str, export_folder: str) -> DataFrame:
-    """Turn a verified backup into a new export, and return the size of its tables."""
+    """Turn a verified, undamaged backup into a new export, and return the size of its tables."""
     dump = TextDump(spark, backup_folder)
     if not dump.is_complete():
         raise InputError(f"the backup in {backup_folder} was never verified")
+    require_intact(dump)
     export = Export.create(spark, export_folder)
 
     def restore(name: str) -> None:
@@ -74,7 +117,7 @@ def restore_backup(spark: SparkSession, backup_folder: str, export_folder: str)
 
 def _fingerprint(rows: DataFrame) -> Column:
     """A sum of row hashes, which does not depend on the order of the rows."""
-    return total(row_hash(rows.columns).cast("decimal(28,0)"))
+    return total(row_hash(rows.schema).cast("decimal(28,0)"))
 
 
 def _profile(name: str, restored: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelflife.errors import BackupRequired
-from shelflife.plans.backup import back_up, verify_backup
+from shelflife.plans.backup import back_up, require_backed_up, require_intact, verify_backup
 from shelflife.plans.removal import enforce_limit, preview
 from shelflife.policy import Policy
 from shelflife.sources import files
@@ -18,46 +19,44 @@ from shelflife.sources.text_dump import TextDump
 from shelflife.sources.warehouse import Warehouse
 
 
-def _require_backup(
-    warehouse: Warehouse, tables: Tables, homes: Sequence[str], folder: str
-) -> None:
-    """Take a backup in a new folder, or verify the one that is there unless that was done before.
-
-    A backup that was verified before an earlier purge holds all that a later one can remove.
-    """
-    spark = warehouse.spark
-    step = f"backup/{files.qualified(spark, folder)}"
-    if not warehouse.is_done(step):
-        with warehouse.change() as change:
-            if files.list_names(spark, folder):
-                verify_backup(tables, TextDump(spark, folder))
-            else:
-                back_up(tables, folder, homes)
-            change.finish(step)
-    if lacking := set(homes) - TextDump(spark, folder).manifest.keys():
-        raise BackupRequired(f"the backup in {folder} lacks {', '.join(sorted(lacking))}")
+def _check_backup(tables: Tables, ledger: DataFrame, folder: str) -> None:
+    """Trust nothing that was true earlier: files get damaged, and tables gain rows."""
+    dump = TextDump(tables.spark, folder)
+    if dump.is_complete():
+        require_intact(dump)
+    else:
+        verify_backup(tables, dump)
+    require_backed_up(tables, ledger, dump)
 
 
 @contextmanager
 def safeguards(
-    warehouse: Warehouse, policy: Policy, backup_folder: str | None = None
+    warehouse: Warehouse, policy: Policy, backup_folder: str | None = None, *, take: bool = True
 ) -> Iterator[None]:
     """Within the block, a job removes nothing unless it keeps the limit and has its backup.
 
-    Every removal asks the warehouse's guard first. A job of several phases or waves asks once for
-    all of them, and a table that has been let through is not asked about again.
+    Every removal asks the warehouse's guard first; a job of several phases or waves asks once for
+    all of them. The backup must be undamaged and hold every row that is about to go. With ``take``,
+    one is made if ``backup_folder`` is new, but never in place of one that has vanished.
     """
-    admitted: set[str] = set()
+    spark = warehouse.spark
 
     def guard(tables: Tables, ledger: DataFrame, names: Sequence[str]) -> None:
-        if admitted.issuperset(names):
-            return
         enforce_limit(preview(tables, ledger, names), policy)
-        if backup_folder:
-            _require_backup(warehouse, tables, list(by_home(names)), backup_folder)
-        elif policy.require_backup:
-            raise BackupRequired("the policy requires a backup; name its folder with --backup")
-        admitted.update(names)
+        if not backup_folder:
+            if policy.require_backup:
+                raise BackupRequired("the policy requires a backup; name its folder with --backup")
+            return
+        step = f"backup/{files.qualified(spark, backup_folder)}"
+        if files.list_names(spark, backup_folder):
+            _check_backup(tables, ledger.where(F.col("table_name").isin(*names)), backup_folder)
+        elif take and not warehouse.is_done(step):
+            back_up(tables, backup_folder, list(by_home(names)))
+        else:
+            raise BackupRequired(f"the backup in {backup_folder} is missing")
+        if not warehouse.is_done(step):
+            with warehouse.change() as change:
+                change.finish(step)
 
     outer, warehouse.guard = warehouse.guard, guard
     try:

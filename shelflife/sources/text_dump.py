@@ -1,27 +1,32 @@
 """Tables as folders of JSON lines, readable without Spark and exact to the microsecond.
 
 JSON is used rather than CSV because it tells null from empty text and escapes line breaks, which
-keeps one row on one line.
+keeps one row on one line. A verified dump also has an inventory, in CSV, with the size and SHA-256
+of each of its files.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelflife.errors import InputError
+from shelflife.errors import InputError, VerificationError
 from shelflife.session import in_parallel
 from shelflife.sources import files
 from shelflife.sources.tables import Tables
 
 _MANIFEST = "manifest.json"
 _COMPLETE = "COMPLETE"
+_INVENTORY = "inventory-"
+_INVENTORY_SCHEMA = "file string, bytes bigint, sha256 string"
 _WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "zlib.compress.level": "BEST_SPEED",
-    # A gzip file is read by one task, so files are kept small enough to restore in parallel.
+    # A gzip file is read by one task, so files are kept small enough to check in parallel.
     "maxRecordsPerFile": "1000000",
 }
 
@@ -64,6 +69,30 @@ class TextDump(Tables):
         """Whether the dump has been verified."""
         return files.exists(self.spark, f"{self.folder}/{_COMPLETE}")
 
-    def mark_complete(self) -> None:
-        """Record that the dump has been verified."""
-        files.create_text(self.spark, f"{self.folder}/{_COMPLETE}", "verified\n")
+    def checksums(self) -> DataFrame:
+        """``file``, ``bytes`` and ``sha256`` of every readable file, computed by the executors."""
+        reader = self.spark.read.format("binaryFile")
+        stored = reader.load(self.folder, recursiveFileLookup=True, ignoreCorruptFiles=True)
+        name = F.regexp_extract("path", r"([^/]+/part-[^/]+|[^/]+)\z", 1)
+        dumped = stored.where((name != _COMPLETE) & ~name.startswith(_INVENTORY))
+        return dumped.select(name, "length", F.sha2("content", 256)).toDF("file", "bytes", "sha256")
+
+    def mark_complete(self, checksums: DataFrame) -> None:
+        """Record that the dump has been verified, and the :meth:`checksums` that it had then."""
+        inventory = f"{_INVENTORY}{uuid.uuid4().hex}"
+        checksums.write.csv(f"{self.folder}/{inventory}", header=True)
+        files.create_text(self.spark, f"{self.folder}/{_COMPLETE}", f"{inventory}\n")
+
+    def damaged_files(self) -> DataFrame:
+        """Each ``file`` of a verified dump that no longer agrees with the inventory, and how."""
+        name = files.read_text(self.spark, f"{self.folder}/{_COMPLETE}").strip()
+        if not name.startswith(_INVENTORY) or not files.exists(self.spark, f"{self.folder}/{name}"):
+            raise VerificationError(f"the dump in {self.folder} has lost its inventory")
+        reader = self.spark.read.options(header=True, ignoreCorruptFiles=True)
+        listed, found = reader.csv(f"{self.folder}/{name}", _INVENTORY_SCHEMA), self.checksums()
+        problem = (
+            F.when(found.sha256.isNull(), "missing or unreadable")
+            .when(listed.sha256.isNull(), "not in the inventory")
+            .when(found.sha256 != listed.sha256, "changed")
+        )
+        return listed.join(found, "file", "full").select("file", problem.alias("problem")).dropna()

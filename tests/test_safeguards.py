@@ -3,14 +3,18 @@
 import inspect
 import json
 import logging
+from shutil import copyfile, copytree, ignore_patterns
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelflife import cli
-from shelflife.errors import BackupRequired, InputError, VerificationError
+from shelflife.errors import BackupRequired, InputError, LimitExceeded, VerificationError
 from shelflife.plans import rehearsals
-from shelflife.plans.backup import back_up
-from shelflife.plans.invoices import tier_lines
+from shelflife.plans.backup import back_up, restore_backup
+from shelflife.plans.copy_table import migrate_copy_rows
+from shelflife.plans.invoices import purge_lines_by_due_date
+from shelflife.plans.line_archive import tier_lines
 from shelflife.plans.safeguards import safeguards
 from shelflife.plans.side_tables import purge_side_tables
 from shelflife.policy import DEFAULT_POLICY, Policy
@@ -22,8 +26,9 @@ from tests.comparison import rows_of, values_of
 from tests.exports import LATELY, LONG_AGO, side
 from tests.stops import reopened
 
-ONLY_ADDING = """load-text-dates migrate-copy restore-readings review-cutoffs stage-accounts
-    stage-communities stage-readings update-cutoffs""".split()
+ONLY_ADDING = """audit-trial load-text-dates migrate-copy restore-contacts restore-invoices
+    restore-readings restore-residents review-cutoffs stage-accounts stage-communities
+    stage-readings update-cutoffs""".split()
 
 
 @pytest.fixture
@@ -108,3 +113,74 @@ def test_a_cutoff_that_requires_review_is_used_with_a_warning(spark, tmp_path, c
         assert [read_cutoff(spark, str(report), table, LONG_AGO) for table in cutoffs] == [1, 2]
     (warning,) = caplog.messages
     assert "REQUIRES_REVIEW" in warning and "contact" in warning
+
+
+def _overwrite(file):
+    file.write_bytes(bytes(file.stat().st_size))
+
+
+# Each kind of damage is made up for the test.
+DAMAGE = {
+    "overwritten": (_overwrite, "damaged"),
+    "cut short": (lambda file: file.write_bytes(b""), "missing or unreadable"),
+    "doubled": (lambda file: copyfile(file, file.with_name("part-9.json.gz")), "not in the inv"),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_a_backup_that_was_damaged_after_its_first_use_refuses_the_next(logs, tmp_path, damage):
+    spoil, message = DAMAGE[damage]
+    with safeguards(logs, DEFAULT_POLICY, f"{tmp_path}/backup"):
+        purge_side_tables(logs, Policy(side_table_years={"log": 99}), confirm=True)
+        spoil(*tmp_path.glob("backup/side_record/part-*"))
+        with pytest.raises(VerificationError, match=message):
+            purge_side_tables(logs, confirm=True)
+    assert reopened(logs).table("side_record").count() == 2
+    with pytest.raises(VerificationError, match=message):
+        restore_backup(logs.spark, f"{tmp_path}/backup", f"{tmp_path}/restored")
+
+
+def test_a_copied_backup_is_judged_by_the_content_of_its_files(spark, logs, tmp_path):
+    back_up(logs, f"{tmp_path}/backup", ["side_record"])
+    copytree(tmp_path / "backup", tmp_path / "copy", ignore=ignore_patterns("*.crc"))
+    copy = TextDump(spark, f"{tmp_path}/copy")
+    assert copy.damaged_files().isEmpty()
+    (file,) = tmp_path.glob("copy/side_record/part-*")
+    _overwrite(file)
+    assert rows_of(copy.damaged_files()) == [(f"side_record/{file.name}", "changed")]
+
+
+@pytest.mark.parametrize("newer", ["record_id + 2 AS record_id", "'edited' AS body_text"])
+def test_a_backup_must_hold_each_row_as_it_is_when_it_goes(logs, tmp_path, newer):
+    back_up(logs, f"{tmp_path}/backup", ["side_record"])
+    with logs.change() as change:
+        value, column = newer.split(" AS ")
+        change.replace("side_record", logs.table("side_record").withColumn(column, F.expr(value)))
+    with safeguards(logs, DEFAULT_POLICY, f"{tmp_path}/backup"):
+        with pytest.raises(VerificationError, match="lacks 1 rows that are about to go"):
+            purge_side_tables(logs, confirm=True)
+    assert reopened(logs).table("side_record").count() == 2
+
+
+def test_a_backup_from_before_a_migration_does_not_cover_the_migrated_rows(warehouse_of, tmp_path):
+    main = "subscription_invoice_detail"
+    warehouse = warehouse_of(
+        side_record=[side("invoice", 1)],
+        sm_bill=[{"sm_bill_id": 1, "invoice_id": 1, "payment_due_date": str(LONG_AGO)}],
+        invoice_detail=[{"invoice_detail_id": n, "invoice_id": n} for n in (1, 2)],
+        subscription_invoice_detail=[{f"{main}_id": 1}],
+        subscription_invoice_detail_1=[{f"{main}_id": 2, "invoice_detail_id": 1}],
+    )
+    back_up(warehouse, f"{tmp_path}/backup", ["invoice_detail", main])
+    migrate_copy_rows(warehouse, confirm=True)
+    with safeguards(warehouse, DEFAULT_POLICY, f"{tmp_path}/backup"):
+        with pytest.raises(VerificationError, match="lacks"):
+            purge_lines_by_due_date(warehouse, confirm=True)
+    assert reopened(warehouse).table(main).count() == 2
+
+
+def test_a_second_job_in_one_block_is_held_to_the_limit_too(logs):
+    with safeguards(logs, Policy(require_backup=False)):
+        purge_side_tables(logs, confirm=True)
+        with pytest.raises(LimitExceeded):
+            purge_side_tables(logs, Policy(side_table_years={"log": 0}), confirm=True)
