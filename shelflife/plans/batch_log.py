@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.measures import total_if
 from shelflife.operators.frames import single_value
-from shelflife.sources.schemas import DELETION_LOG
+from shelflife.sources.schemas import DELETION_LOG, schema_of
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Change
 
@@ -44,6 +44,7 @@ class BatchLog:
         What is measured is the wave: its end by the clock, and the time since the last one. Its
         ranges run in parallel, so each gets an equal share of that time, and their clock times are
         spread over it by id. A share is rounded up or down by a hash, which keeps the total.
+        Further columns of ``ranges`` are logged as they are.
         """
         if not change.confirmed:
             return ranges
@@ -68,6 +69,7 @@ class BatchLog:
             F.col("records_deleted").cast("int"),
             (F.localtimestamp() - ms_before_end * _MILLISECOND).alias("deleted_at"),
             F.floor(wave_ms / wave["ranges"] + rounding).cast("int").alias("execution_time_ms"),
+            *ranges.drop(*schema_of(DELETION_LOG).names).columns,
         )
         logged = change.append(self._log_table, entries).select(*ranges.columns)
         return logged.withColumn("records_deleted", F.col("records_deleted").cast("bigint"))

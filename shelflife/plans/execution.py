@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.errors import InputError
 from shelflife.functions.logic import holds
 from shelflife.functions.measures import exceeds_percent
 from shelflife.operators.frames import union_all
-from shelflife.operators.links import owned_rows
+from shelflife.operators.links import ROW_KEY, owned_rows
 from shelflife.plans.cascade_run import CascadeRun
 from shelflife.plans.cutoffs import identify_cutoffs
 from shelflife.plans.readings import id_rule_ledger
@@ -28,6 +29,7 @@ from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Warehouse
 
 EXECUTED_TABLES = ("reading", "contact", "side_record")
+PLANNED_TABLES = ("reading", *INACTIVE_ACCOUNT.tables)
 PHASES = ("readings", "communities", "others")
 TARGETS = {"reading": PHASES[:1], "community": PHASES[1:2], "contact": PHASES[1:]}
 
@@ -37,29 +39,47 @@ SMALL_TABLE_ROWS, SMALL_TABLE_BATCH = 1_000_000, 10_000
 MEDIUM_TABLE_BATCH = 5000
 
 
+def _batch_size_for(table_rows: Column) -> Column:
+    return (
+        F.when(table_rows > LARGE_TABLE_ROWS, LARGE_TABLE_BATCH)
+        .when(table_rows < SMALL_TABLE_ROWS, SMALL_TABLE_BATCH)
+        .otherwise(MEDIUM_TABLE_BATCH)
+    )
+
+
+def batch_sizes(tables: Tables, names: Collection[str], policy: Policy) -> dict[str, int]:
+    """The rows per batch of each table: as the policy says, or else to suit the table's size."""
+    suited = tables.row_counts(names).select("table_name", _batch_size_for(F.col("row_count")))
+    return {name: policy.batch_sizes.get(name, rows) for name, rows in suited.collect()}
+
+
+def planned_rows(tables: Tables, cutoff: int | None, policy: Policy) -> DataFrame:
+    """The ledger of the deletable readings below a cutoff, and of the inactive accounts."""
+    readings = deletable_readings(tables, policy).where(F.col("reading_id") < F.lit(cutoff))
+    owners = inactive_contacts(tables, policy)
+    accounts = owned_rows(tables, owners, INACTIVE_ACCOUNT.links, materialize)
+    return union_all([as_ledger(readings, "reading"), accounts]).select(*ROW_KEY)
+
+
 def dry_run(tables: Tables, report_path: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Count what the reading and account purges would remove, and hold it against the limits.
 
     The plan starts from the first id, whatever is logged, and writes to no table.
     """
     cutoff = read_cutoff(tables.spark, report_path, "reading", policy.reading_horizon)
-    readings = deletable_readings(tables, policy).where(F.col("reading_id") < F.lit(cutoff))
-    owners = inactive_contacts(tables, policy)
-    accounts = owned_rows(tables, owners, INACTIVE_ACCOUNT.links, materialize)
-    ledger = union_all([as_ledger(readings, "reading"), accounts])
+    return plan_summary(tables, planned_rows(tables, cutoff, policy), policy)
+
+
+def plan_summary(tables: Tables, ledger: DataFrame, policy: Policy) -> DataFrame:
+    """Per planned table: its rows, those to go, a fitting batch size, and the limits' verdict."""
     chosen, size = F.col("rows_deleted"), F.col("rows_deleted") + F.col("rows_retained")
-    batch_size = (
-        F.when(size > LARGE_TABLE_ROWS, LARGE_TABLE_BATCH)
-        .when(size < SMALL_TABLE_ROWS, SMALL_TABLE_BATCH)
-        .otherwise(MEDIUM_TABLE_BATCH)
-    )
     within_limit = ~exceeds_percent(chosen, size, policy.max_deletion_percent)
     # The window sees one row per planned table.
-    return preview(tables, ledger, ["reading", *INACTIVE_ACCOUNT.tables]).select(
+    return preview(tables, ledger, PLANNED_TABLES).select(
         "table_name",
         size.alias("total_rows"),
         chosen.alias("rows_to_delete"),
-        batch_size.alias("batch_size"),
+        _batch_size_for(size).alias("batch_size"),
         exceeds_percent(chosen, size, 10).alias("over_10_percent"),
         exceeds_percent(chosen, size, 50).alias("over_50_percent"),
         F.bool_and(within_limit).over(Window.partitionBy()).alias("may_execute"),
@@ -104,7 +124,20 @@ def execute(
     cutoffs = {
         name: read_cutoff(warehouse.spark, report_path, name, horizons[name]) for name in needed
     }
-    chosen = _admitted(warehouse, cutoffs, phases, policy) if confirm and warehouse.guard else None
+    guarded = confirm and warehouse.guard
+    with _admitted(warehouse, cutoffs, phases, policy) if guarded else nullcontext() as chosen:
+        return _run_phases(warehouse, cutoffs, phases, policy, chosen, confirm)
+
+
+def _run_phases(
+    warehouse: Warehouse,
+    cutoffs: Mapping[str, int | None],
+    phases: tuple[str, ...],
+    policy: Policy,
+    chosen: DataFrame | None,
+    confirm: bool,
+) -> DataFrame:
+    """The counts of each phase. ``chosen`` is the ledger of all, if that has been worked out."""
     is_reading, counts = F.col("table_name") == "reading", {}
 
     def readings() -> DataFrame:
@@ -129,16 +162,17 @@ def execute(
     return union_all(rows.select(F.lit(name).alias("phase"), "*") for name, rows in counts.items())
 
 
+@contextmanager
 def _admitted(
     warehouse: Warehouse, cutoffs: Mapping[str, int | None], phases: tuple[str, ...], policy: Policy
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """The rows of all phases, shown to the guard together before the first of them goes."""
     chosen = due = chosen_rows(warehouse, cutoffs, policy)
     if phases == TARGETS["community"]:
         due = chosen.where(is_community())
     tables = {"reading": ["reading"], "contact": ANY_CONTACT.tables}
-    warehouse.admit(due, [name for cutoff in cutoffs for name in tables[cutoff]])
-    return chosen
+    with warehouse.admitted(due, [name for cutoff in cutoffs for name in tables[cutoff]]):
+        yield chosen
 
 
 def _reading_phase(warehouse: Warehouse, run: str, chosen: DataFrame, confirm: bool) -> DataFrame:

@@ -1,11 +1,8 @@
--- uses: deletable_reading, reading_cutoff, inactive_contact, account_row, every_row
-WITH chosen AS (
-    SELECT table_name FROM account_row SEMI JOIN inactive_contact USING (contact_id)
-    UNION ALL SELECT 'reading' FROM deletable_reading WHERE reading_id < (FROM reading_cutoff)
-), counts AS (
+-- uses: planned_row, every_row
+WITH counts AS (
     SELECT name AS table_name,
            (SELECT count(*) FROM every_row WHERE table_name = name) AS total_rows,
-           (SELECT count(*) FROM chosen WHERE table_name = name) AS rows_to_delete
+           (SELECT count(*) FROM planned_row WHERE table_name = name) AS rows_to_delete
     FROM unnest(['reading', 'email_attachment', 'email', 'invoice_detail', 'invoice', 'address',
                  'phone', 'tenant', 'contact']) t(name)
 )

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflife.functions.logic import translate
 from shelflife.operators.scans import OrderedScan
 from shelflife.sources.schemas import TABLES, id_column
 
@@ -36,11 +37,12 @@ class LiveDatabase:
     ``connect`` runs on executors and returns a connection that does not commit by itself.
     ``placeholder`` is how its statements mark a parameter. A kind's key is named ``<kind>_id``.
     ``rows_by_table`` and ``pause_by_table`` override the two general settings for single tables.
+    Without ``rows_per_transaction``, the policy's batch sizes apply.
     """
 
     connect: Callable[[], Any] = field(repr=False)
     placeholder: str = "%s"
-    rows_per_transaction: int = 1000
+    rows_per_transaction: int | None = None
     pause_seconds: float = 0.1
     connections: int = 4
     rows_by_table: Mapping[str, int] = field(default_factory=dict)
@@ -55,19 +57,20 @@ class LiveDatabase:
         finally:
             connection.close()
 
-    def batches(self, ledger: DataFrame) -> DataFrame:
+    def batches(self, ledger: DataFrame, batch_sizes: Mapping[str, int]) -> DataFrame:
         """Cut a ledger into ``row_ids`` lists of neighbouring ids, one per transaction.
 
-        If the ledger has a ``delete_round``, no list mixes two of them.
+        ``batch_sizes`` holds for the tables that this database sets no size for. If the ledger has
+        a ``delete_round``, no list mixes two of them.
         """
         level = F.col("delete_round") if "delete_round" in ledger.columns else F.lit(1)
         rows = ledger.select("table_name", level.alias("delete_round"), "row_id")
         groups = ["table_name", "delete_round"]
-        own_sizes = (F.when(F.col("table_name") == t, n) for t, n in self.rows_by_table.items())
+        general = {name: self.rows_per_transaction or rows for name, rows in batch_sizes.items()}
         return (
             OrderedScan.over(rows, "row_id", groups)
             .with_running_total("rank", F.lit(1))
-            .rows.withColumn("size", F.coalesce(*own_sizes, F.lit(self.rows_per_transaction)))
+            .rows.withColumn("size", translate("table_name", {**general, **self.rows_by_table}))
             .groupBy(*groups, F.expr("(rank - 1) div size").alias("batch"))
             .agg(F.sort_array(F.collect_list("row_id")).alias("row_ids"))
         )
