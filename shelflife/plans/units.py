@@ -17,11 +17,11 @@ from shelflife.sources.warehouse import Warehouse
 UNITS = "community_logical_unit"
 
 
-def _retired_tops(tables: Tables, policy: Policy) -> DataFrame:
+def _retired_tops(tables: Tables, closed: DataFrame) -> DataFrame:
     """The units that are the ``top`` of a community, and only of closed ones."""
     communities = tables.table("contact").where(is_community())
     return (
-        flag_matches(communities, closed_contacts(tables, policy).select("contact_id"), "closed")
+        flag_matches(communities, closed.select("contact_id"), "closed")
         .groupBy(F.col("object_id").alias("top"))
         .agg(F.bool_and("closed").alias("all_closed"))
         .where("all_closed")
@@ -29,13 +29,18 @@ def _retired_tops(tables: Tables, policy: Policy) -> DataFrame:
     )
 
 
-def retired_units(tables: Tables, policy: Policy) -> DataFrame:
-    """The units in the trees of closed communities that have no legal hold anywhere."""
+def retired_trees(tables: Tables, closed: DataFrame) -> DataFrame:
+    """Each ``node`` in those trees of the ``closed`` contacts that have no legal hold anywhere."""
     units = unit_tree(tables)
     rooted = find_tops(units).where(F.col("status") == "rooted").select("node", "top")
-    retired = lookup(rooted, _retired_tops(tables, policy), "top", "inner")
+    retired = lookup(rooted, _retired_tops(tables, closed), "top", "inner")
     retired = materialize(retired.join(units, "node"))
-    free = materialize(unmatched(retired, retired.where("marked").select("top")))
+    return unmatched(retired, retired.where("marked").select("top"))
+
+
+def retired_units(tables: Tables, policy: Policy) -> DataFrame:
+    """The units of the :func:`retired_trees`, each with its top and its round of deletion."""
+    free = materialize(retired_trees(tables, closed_contacts(tables, policy)))
     return free.join(subtree_totals(free), "node").select(
         F.col("node").alias("logical_unit_id"),
         F.col("top").alias("top_unit_id"),

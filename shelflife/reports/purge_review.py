@@ -2,130 +2,188 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflife.errors import InputError
 from shelflife.functions.measures import exceeds_percent, percent
-from shelflife.operators.frames import pinned, single_value, union_all
-from shelflife.operators.joins import lookup
-from shelflife.operators.links import owned_rows
-from shelflife.plans.execution import chosen_rows
+from shelflife.operators.frames import fan_out, pinned, single_value, union_all
+from shelflife.operators.joins import flag_matches, lookup, matched, rekeyed
+from shelflife.operators.links import owners_along, path_from
+from shelflife.operators.shared_walk import bit_set, shared_walk
 from shelflife.plans.readings import id_rule_ledger
 from shelflife.plans.removal import as_ledger
-from shelflife.plans.units import UNITS, retired_units
+from shelflife.plans.units import UNITS, retired_trees
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules import accounts, cascades, communities, invoices, readings, side_tables
 from shelflife.rules.invoices import LINES, SUBSCRIPTION_LINES
-from shelflife.session import in_parallel, materialize
-from shelflife.sources.schemas import by_home
-from shelflife.sources.tables import Tables
+from shelflife.session import Once, in_parallel, materialize, scratch_scope
+from shelflife.sources.schemas import COMMUNITY_TYPE, TENANT_TYPE, by_home
+from shelflife.sources.tables import Overlay, Tables
 from shelflife.sources.warehouse import open_tables
 
-Rule = Callable[[Tables, Policy], DataFrame]
 
+class _Review:
+    """The rows that the purges would take from untouched tables, by the rules of the jobs.
 
-def _reading_cutoff(tables: Tables, policy: Policy) -> int | None:
-    return single_value(tables.table("reading"), readings.first_recent_id(policy))
+    What several purges need is worked out once, by whichever of them asks first.
+    """
 
+    def __init__(self, tables: Tables, policy: Policy) -> None:
+        self.tables, self.policy = tables, policy
+        self._reading_cutoff = Once(
+            lambda: single_value(tables.table("reading"), readings.first_recent_id(policy))
+        )
+        owner = ("contact_id", "object_type_id")
+        self._closed = Once(
+            lambda: materialize(communities.closed_contacts(tables, policy).select(*owner))
+        )
 
-def _all_targets(tables: Tables, policy: Policy) -> DataFrame:
-    contact = single_value(tables.table("contact"), communities.last_retired_id(policy))
-    cutoffs = {"reading": _reading_cutoff(tables, policy), "contact": contact}
-    return chosen_rows(tables, cutoffs, policy)
+    def closed_contacts(self) -> DataFrame:
+        return self._closed()
 
+    def inactive_contacts(self) -> DataFrame:
+        return accounts.inactive_contacts(self.tables, self.policy)
 
-def _readings_by_range(tables: Tables, policy: Policy) -> DataFrame:
-    in_reach = F.col("reading_id").between(1, F.lit(_reading_cutoff(tables, policy)))
-    return as_ledger(readings.deletable_readings(tables, policy).where(in_reach), "reading")
+    def stale_accounts(self) -> DataFrame:
+        stale = accounts.stale_accounts(self.tables, self.policy)
+        return stale.withColumn("object_type_id", F.lit(None).cast("int"))
 
+    def readings_by_range(self) -> DataFrame:
+        in_reach = F.col("reading_id").between(1, F.lit(self._reading_cutoff()))
+        deletable = readings.deletable_readings(self.tables, self.policy)
+        return as_ledger(deletable.where(in_reach), "reading")
 
-def _readings_by_id_link(tables: Tables, policy: Policy) -> DataFrame:
-    return id_rule_ledger(tables, _reading_cutoff(tables, policy), policy)
+    def readings_by_id_link(self) -> DataFrame:
+        return id_rule_ledger(self.tables, self._reading_cutoff(), self.policy)
 
+    def units(self) -> DataFrame:
+        return retired_trees(self.tables, self._closed()).withColumn("table_name", F.lit(UNITS))
 
-def _cascade(owners: Rule, cascade: cascades.Cascade) -> Rule:
-    def ledger(tables: Tables, policy: Policy) -> DataFrame:
-        return owned_rows(tables, owners(tables, policy), cascade.links, materialize)
+    def orphans(self) -> DataFrame:
+        return side_tables.orphans(self.tables, materialize)
 
-    return ledger
+    def unheld_lines(self) -> DataFrame:
+        return as_ledger(invoices.old_unheld_lines(self.tables, self.policy), LINES)
 
+    def lines_by_due_date(self) -> DataFrame:
+        lines = materialize(as_ledger(invoices.lines_due_long_ago(self.tables, self.policy), LINES))
+        hanging = invoices.subscription_lines_of(self.tables, lines)
+        return lines.union(as_ledger(hanging, SUBSCRIPTION_LINES))
 
-def _rows_of(table: str, rule: Rule) -> Rule:
-    return lambda tables, policy: as_ledger(rule(tables, policy), table)
+    def expired_invoices(self) -> DataFrame:
+        free = materialize(invoices.aged_invoices(self.tables, self.policy).where("NOT held"))
+        return invoices.with_dependents(self.tables, free, materialize)
 
+    def email_attachments(self) -> DataFrame:
+        return side_tables.email_content(self.tables, self.policy).where("expired")
 
-def _lines_by_due_date(tables: Tables, policy: Policy) -> DataFrame:
-    lines = materialize(as_ledger(invoices.lines_due_long_ago(tables, policy), LINES))
-    return lines.union(as_ledger(invoices.subscription_lines_of(tables, lines), SUBSCRIPTION_LINES))
+    def dated_side_records(self) -> DataFrame:
+        dated = self.tables.labelled(*side_tables.horizons(self.policy))
+        return dated.where(side_tables.is_expired(self.policy))
 
+    def delete_tier(self) -> DataFrame:
+        return self.tables.labelled(LINES).where(invoices.line_tier(self.policy) == "delete")
 
-def _expired_invoices(tables: Tables, policy: Policy) -> DataFrame:
-    free = materialize(invoices.aged_invoices(tables, policy).where("NOT held"))
-    return invoices.with_dependents(tables, free, materialize)
 
+class _ContactPurge(NamedTuple):
+    """A cascade under those of a rule's contacts that meet a SQL condition."""
 
-def _email_attachments(tables: Tables, policy: Policy) -> DataFrame:
-    return side_tables.email_content(tables, policy).where("expired")
+    cascade: cascades.Cascade
+    owners: Callable[[_Review], DataFrame]
+    where: str = "true"
 
 
-def _side_tables(tables: Tables, policy: Policy) -> DataFrame:
-    return tables.labelled(*side_tables.horizons(policy)).where(side_tables.is_expired(policy))
+_CONTACT_PURGES = {
+    "purge_all_targets": _ContactPurge(cascades.ANY_CONTACT, _Review.closed_contacts),
+    "purge_staged_accounts": _ContactPurge(cascades.STALE_ACCOUNT, _Review.stale_accounts),
+    "purge_inactive_accounts": _ContactPurge(cascades.INACTIVE_ACCOUNT, _Review.inactive_contacts),
+    "purge_closed_communities": _ContactPurge(
+        cascades.COMMUNITY, _Review.closed_contacts, f"object_type_id = {COMMUNITY_TYPE}"
+    ),
+    "purge_tenant_contacts": _ContactPurge(
+        cascades.TENANT_CONTACT, _Review.inactive_contacts, f"object_type_id = {TENANT_TYPE}"
+    ),
+    "purge_contacts_by_level": _ContactPurge(cascades.FIVE_LEVELS, _Review.closed_contacts),
+}
+# Every other ledger, and the purges that take it.
+_LEDGERS = {
+    _Review.readings_by_range: ["purge_readings_by_range"],
+    _Review.readings_by_id_link: ["purge_readings_by_id_link", "purge_all_targets"],
+    _Review.units: ["purge_community_units"],
+    _Review.orphans: ["purge_orphans"],
+    _Review.unheld_lines: ["purge_invoice_lines_with_holds"],
+    _Review.lines_by_due_date: ["purge_lines_by_due_date"],
+    _Review.expired_invoices: ["purge_expired_invoices"],
+    _Review.email_attachments: ["purge_email_attachments"],
+    _Review.dated_side_records: ["purge_side_tables"],
+    _Review.delete_tier: ["tier_invoice_lines"],
+}
+PURGES = tuple(dict.fromkeys(chain(_CONTACT_PURGES, *_LEDGERS.values())))
+_BITS = {purge: 1 << place for place, purge in enumerate(PURGES)}
 
 
-def _delete_tier(tables: Tables, policy: Policy) -> DataFrame:
-    return tables.labelled(LINES).where(invoices.line_tier(policy) == "delete")
+def _contact_rows(review: _Review, purges: Collection[str]) -> DataFrame:
+    """What several contact purges take, from one run of each owner rule and one walk."""
+    wanted = {_BITS[purge]: _CONTACT_PURGES[purge] for purge in purges}
 
+    def chosen_by(rule: Callable[[_Review], DataFrame]) -> DataFrame:
+        bits = bit_set((F.expr(p.where), bit) for bit, p in wanted.items() if p.owners is rule)
+        return rule(review).select("contact_id", "object_type_id", bits.alias("bits"))
 
-# The ledger of each purge on untouched tables, from the same rules as the job itself.
-PURGES: dict[str, Rule] = {
-    "purge_all_targets": _all_targets,
-    "purge_readings_by_range": _readings_by_range,
-    "purge_readings_by_id_link": _readings_by_id_link,
-    "purge_staged_accounts": _cascade(accounts.stale_accounts, cascades.STALE_ACCOUNT),
-    "purge_inactive_accounts": _cascade(accounts.inactive_contacts, cascades.INACTIVE_ACCOUNT),
-    "purge_closed_communities": _cascade(communities.closed_communities, cascades.COMMUNITY),
-    "purge_tenant_contacts": _cascade(accounts.inactive_tenants, cascades.TENANT_CONTACT),
-    "purge_contacts_by_level": _cascade(communities.closed_contacts, cascades.FIVE_LEVELS),
-    "purge_community_units": _rows_of(UNITS, retired_units),
-    "purge_orphans": lambda tables, _: side_tables.orphans(tables, materialize),
-    "purge_invoice_lines_with_holds": _rows_of(LINES, invoices.old_unheld_lines),
-    "purge_lines_by_due_date": _lines_by_due_date,
-    "purge_expired_invoices": _expired_invoices,
-    "purge_email_attachments": _email_attachments,
-    "purge_side_tables": _side_tables,
-    "tier_invoice_lines": _delete_tier,
-}
-IGNORING_INVOICE_HOLDS = (
-    "purge_lines_by_due_date",
-    "tier_invoice_lines",
-    "purge_inactive_accounts",
-    "purge_staged_accounts",
-)
+    owners = (
+        union_all(map(chosen_by, dict.fromkeys(purge.owners for purge in wanted.values())))
+        .groupBy("contact_id")
+        .agg(F.max("object_type_id").alias("object_type_id"), F.bit_or("bits").alias("bits"))
+    )
+    trees = {bit: purge.cascade.links for bit, purge in wanted.items()}
+    return shared_walk(review.tables, materialize(owners), trees, materialize)
+
+
+def _evaluations(review: _Review, purges: Collection[str]) -> Iterator[Callable[[], DataFrame]]:
+    """The independent pieces of work. Each gives a ledger with the ``bits`` that take each row."""
+
+    def labelled(ledger: Callable[[_Review], DataFrame], bits: int) -> DataFrame:
+        return ledger(review).select("table_name", F.lit(bits).cast("bigint").alias("bits"))
+
+    if of_contacts := [purge for purge in _CONTACT_PURGES if purge in purges]:
+        yield partial(_contact_rows, review, of_contacts)
+    for ledger, takers in _LEDGERS.items():
+        if bits := sum(_BITS[purge] for purge in takers if purge in purges):
+            yield partial(labelled, ledger, bits)
 
 
 def deletion_limit_gate(
     spark: SparkSession,
     folder: str,
     policy: Policy = DEFAULT_POLICY,
-    purges: Sequence[str] = tuple(PURGES),
+    purges: Sequence[str] = PURGES,
 ) -> DataFrame:
     """Count what each purge would remove from each table, and say whether the limit refuses it.
 
     Every purge is judged alone, and tables that it leaves whole are not listed.
     """
-    if not purges or set(purges) - PURGES.keys():
+    if not purges or set(purges) - set(PURGES):
         raise InputError(f"the purges must be among {', '.join(PURGES)}")
     tables = open_tables(spark, folder)
 
-    def count(purge: str) -> DataFrame:
-        per_table = PURGES[purge](tables, policy).groupBy("table_name")
-        return pinned(per_table.agg(F.lit(purge).alias("purge_name"), F.count("*").alias("chosen")))
-
-    losses = union_all(in_parallel(spark, count, dict.fromkeys(purges)))
-    homes = by_home(single_value(losses, F.collect_set("table_name")) or ["reading"])
+    def count(evaluate: Callable[[], DataFrame]) -> DataFrame:
+        return pinned(evaluate().groupBy("table_name", "bits").count())
+
+    with scratch_scope():
+        counts = union_all(in_parallel(spark, count, _evaluations(_Review(tables, policy), purges)))
+    homes = by_home(single_value(counts, F.collect_set("table_name")) or ["reading"])
+    losses = (
+        counts.select("*", fan_out({"purge_name": name, "bit": bit} for name, bit in _BITS.items()))
+        .where("bits & bit <> 0")
+        .groupBy("purge_name", "table_name")
+        .agg(F.sum("count").alias("chosen"))
+    )
     chosen, size = F.col("chosen"), F.col("row_count")
     over_limit = exceeds_percent(chosen, size, policy.max_deletion_percent)
     refused = F.bool_or(over_limit).over(Window.partitionBy("purge_name"))
@@ -140,30 +198,54 @@ def deletion_limit_gate(
     )
 
 
+def _lines_lost_with_accounts(tables: Tables, policy: Policy) -> dict[str, DataFrame]:
+    """The ``invoice_detail_id`` that each contact purge takes, for those that reach any lines.
+
+    The lines climb to their contacts, once per distinct path, and only those contacts are judged.
+    """
+    paths = {name: path_from(LINES, purge.cascade.links) for name, purge in _CONTACT_PURGES.items()}
+    lost = {}
+    for path in dict.fromkeys(filter(None, paths.values())):
+        owned = materialize(owners_along(tables, path).toDF("invoice_detail_id", "contact_id"))
+        tenancies = matched(tables.table("tenant"), owned.select("contact_id"))
+        review = _Review(Overlay(tables, {"tenant": tenancies}), policy)
+        for name, purge in _CONTACT_PURGES.items():
+            if paths[name] == path:
+                chosen = purge.owners(review).where(purge.where).select("contact_id")
+                lost[name] = lookup(owned, chosen, "contact_id", "left_semi").drop("contact_id")
+    return lost
+
+
 def held_invoices_at_risk(
     spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """List the invoices under legal hold that would lose lines to a purge that ignores holds."""
-    tables = open_tables(spark, folder)
-
-    def lost_lines(purge: str) -> DataFrame:
-        ledger = PURGES[purge](tables, policy).where(F.col("table_name") == LINES)
-        return ledger.select(F.col("row_id").alias("invoice_detail_id"), F.lit(True).alias(purge))
+    """List the invoices under legal hold that would lose lines to a purge that ignores holds.
 
+    The rules run on the held invoices' lines and bills alone, and no cascade is built.
+    """
+    tables = open_tables(spark, folder)
     holds = invoices.held_invoices(tables).groupBy("invoice_id").agg(F.count("*").alias("holds"))
-    lines = lookup(tables.table(LINES), holds, "invoice_id", "inner")
-    for lost in in_parallel(spark, lost_lines, IGNORING_INVOICE_HOLDS):
-        lines = lines.join(lost, "invoice_detail_id", "left")
+    lines = materialize(lookup(tables.table(LINES), holds, "invoice_id", "inner"))
+    bills = matched(tables.table("sm_bill"), lines.select("invoice_id"))
+    held = Overlay(tables, {LINES: lines, "sm_bill": rekeyed(bills, ["invoice_id"])})
+    lost = {
+        "purge_lines_by_due_date": invoices.expired_invoices(held, policy),
+        **_lines_lost_with_accounts(held, policy),
+    }
+    for purge, keys in lost.items():
+        lines = flag_matches(lines, keys, purge)
+    taken = {purge: F.col(purge) for purge in lost}
+    taken["tier_invoice_lines"] = invoices.line_tier(policy) == "delete"
     risks = (
         F.struct(
             F.lit(purge).alias("purge_name"),
             "invoice_id",
             "holds",
             F.count("*").alias("line_count"),
-            F.count(purge).alias("lines_at_risk"),
-            F.sum(F.when(F.col(purge), F.col("amount"))).alias("amount_at_risk"),
+            F.count_if(goes).alias("lines_at_risk"),
+            F.sum(F.when(goes, F.col("amount"))).alias("amount_at_risk"),
         )
-        for purge in IGNORING_INVOICE_HOLDS
+        for purge, goes in taken.items()
     )
     per_invoice = lines.groupBy("invoice_id", "holds").agg(F.array(*risks).alias("risks"))
     return per_invoice.select(F.inline("risks")).where("lines_at_risk > 0")

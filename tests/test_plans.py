@@ -1,6 +1,8 @@
 """The heavy reports read and shuffle their large tables as seldom as they can."""
 
 import re
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from shelflife.plans.rehearsals import dry_run_plan
 from shelflife.reports.integrity import reference_integrity_audit
 from shelflife.reports.progress import post_purge_validation
+from shelflife.reports.purge_review import PURGES, deletion_limit_gate, held_invoices_at_risk
 from tests.comparison import shuffled_columns
 
 
@@ -18,6 +21,8 @@ def frames_of(spark, tangled_export, settings, monkeypatch):
     write, frames = DataFrameWriter.parquet, []
 
     def note_and_write(writer, *arguments, **options):
+        # Planned now, since the scratch that the frame reads may be freed before the query ends.
+        plan_of(writer._df)
         frames.append(writer._df)
         write(writer, *arguments, **options)
 
@@ -48,3 +53,23 @@ def test_the_dry_run_applies_the_account_rule_once(frames_of):
 def test_the_reference_audit_scans_the_side_records_twice(frames_of):
     (returned,) = frames_of(reference_integrity_audit)
     assert len(re.findall(r"FileScan parquet \[[^\]]*source_table", plan_of(returned))) == 2
+
+
+def scans_with(column, frames):
+    plans = "\n".join(map(plan_of, frames))
+    return len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", plans))
+
+
+def test_the_gate_runs_each_owner_rule_once_and_shares_one_walk(frames_of):
+    purges = [name for name in PURGES if re.search("targets|accounts|contacts|communities", name)]
+    closed, owners, *levels, _ = frames_of(partial(deletion_limit_gate, purges=purges))
+    assert len(purges) == 6 and scans_with("to_date", [closed, owners]) == 3
+    assert [scans_with("source_table", [level]) for level in levels] == [1, 1, 1]
+
+
+def test_the_hold_review_reads_the_lines_once_and_no_mail(frames_of):
+    lines, owners, returned = frames_of(held_invoices_at_risk)
+    assert "invoice_legal_hold" in plan_of(lines)
+    later = {Path(file).name for frame in (owners, returned) for file in frame.inputFiles()}
+    assert "invoice_detail.parquet" not in later
+    assert scans_with("source_table", [owners]) == 1 and "email" not in plan_of(owners)
