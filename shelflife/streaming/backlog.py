@@ -1,158 +1,158 @@
 """Each meter's backlog of deletable readings, as readings and billing usage both arrive.
 
-Usage may follow its reading by years and must then withdraw it. A stream-to-stream join cannot do
-that: it needs a time bound and never retracts a row. So the billed guids and the backlog are kept
-as tables, to which a batch only appends. They are cut into buckets by a hash of the guid, with
-subtotals per bucket and meter, and a batch reads only the buckets of its own guids.
+Every old reading enters the backlog, and is withdrawn when it meets the first use of its guid,
+which may come years before or after it. Two kinds of keyed state make that incremental. A join of
+the two streams, which has no time limit, looks a batch's guids up and emits the withdrawals. Then
+each meter that the batch touches revises its own waiting readings, since a minimum cannot simply be
+taken back. A batch reads no other state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
-from shelflife.operators.frames import single_value, union_all
-from shelflife.operators.joins import matched, unmatched
+from shelflife.functions.dates import from_microseconds, to_microseconds
+from shelflife.operators.frames import literal_rows, union_all
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.rules.readings import billing_key, is_old
-from shelflife.sources.layout import PART
+from shelflife.session import in_parallel
+from shelflife.sources import files
 from shelflife.sources.tables import Tables
-from shelflife.sources.warehouse import Change, Warehouse
-from shelflife.streaming.sink import Monitor, compaction_due
-
-_READING = ("reading_id", "billing_key", "unit", "date_imported")
-_SHARE = ("bucket", "unit")
-_FOLDS = {
-    "deletable_readings": F.sum,
-    "min_reading_id": F.min,
-    "max_reading_id": F.max,
-    "oldest_import": F.min,
-}
-
-# The meter is wrapped in a struct, so that the null meter joins like any other.
-_SHARE_SCHEMA = "bucket string, unit struct<logical_unit_id: bigint>"
-_SCHEMAS = {
-    "billed": "bucket string, billing_key string",
-    "entries": f"""{_SHARE_SCHEMA}, reading_id bigint, billing_key string,
-        date_imported timestamp_ntz, withdrawn boolean""",
-    "subtotals": f"""{_SHARE_SCHEMA}, deletable_readings bigint, min_reading_id bigint,
-        max_reading_id bigint, oldest_import timestamp_ntz, batch_id bigint""",
-}
-
-
-class _Backlog:
-    """The stored state for one horizon and number of buckets; any other starts afresh."""
-
-    def __init__(self, policy: Policy, buckets: int) -> None:
-        self.policy, self.buckets = policy, buckets
-        self.name = f"unbilled_backlog_{policy.reading_horizon:%Y%m%dT%H%M%S}_{buckets}"
-
-    def arrivals(self, warehouse: Warehouse, files_per_batch: int) -> DataFrame:
-        """Old readings and usage as one stream, in which usage has no ``reading_id``."""
-        readings = warehouse.export.stream("reading", files_per_batch).where(is_old(self.policy))
-        readings = readings.select("*", billing_key(), F.struct("logical_unit_id").alias("unit"))
-        usage = warehouse.export.stream("sm_usage", files_per_batch).select(billing_key()).dropna()
-        bucket = F.pmod(F.xxhash64("billing_key"), self.buckets).cast("string")
-        return union_all([readings.select(*_READING), usage]).withColumn("bucket", bucket)
-
-    def store(self, change: Change, batch: DataFrame, batch_id: int) -> None:
-        """Record a batch's guids and readings, and bring the subtotals it affects up to date."""
-
-        def append(table: str, rows: DataFrame) -> DataFrame:
-            return change.append(f"{self.name}_{table}", *_by_bucket(rows))
-
-        with _cached(batch):
-            touched = single_value(batch, F.collect_set("bucket"))
-            billed, entries, subtotals = (
-                change.warehouse.parts(f"{self.name}_{table}", touched, schema)
-                for table, schema in _SCHEMAS.items()
-            )
-            is_usage, key = F.col("reading_id").isNull(), "billing_key"
-            # Stored rows are filtered by the batch, so a small batch never shuffles them.
-            with _cached(matched(billed, batch.select(key)).select(key)) as used_before:
-                used_now = batch.where(is_usage).select("bucket", key).distinct()
-                first_used = append("billed", used_now.join(used_before, key, "left_anti"))
-                used = used_before.union(first_used.select(key))
-                # A guid is first used once, so no reading is withdrawn twice.
-                news = {
-                    False: batch.where(~is_usage).join(used, key, "left_anti"),
-                    True: entries.join(first_used, key, "left_semi"),
-                }
-                flagged = (rows.withColumn("withdrawn", F.lit(flag)) for flag, rows in news.items())
-                entered = append("entries", union_all(flagged))
-        updated = _updated_subtotals(subtotals, entries, entered)
-        append("subtotals", updated.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if compaction_due(batch_id):
-            folds = {"billed": lambda guids: guids, "entries": _waiting, "subtotals": _latest}
-            for table, fold in folds.items():
-                name = f"{self.name}_{table}"
-                change.replace(name, *_by_bucket(fold(change.table(name))))
-
-    def read(self, tables: Tables) -> DataFrame:
-        """The units that have a backlog."""
-        subtotals = tables.table_or_empty(f"{self.name}_subtotals", _SCHEMAS["subtotals"])
-        totals = _summed(_latest(subtotals), "unit.logical_unit_id")
-        return totals.where(F.col("deletable_readings") > 0)
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several uses. Counting them lets the joins that follow see their true size."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def _by_bucket(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    """Rows and their folders, with few files to a bucket. Rebalancing splits a crowded one."""
-    return rows.hint("rebalance", "bucket"), {PART: F.col("bucket")}
-
-
-def _waiting(entries: DataFrame) -> DataFrame:
-    """The entries of the readings that have not been withdrawn."""
-    net = entries.groupBy("bucket", *_READING).agg(F.bool_or("withdrawn").alias("withdrawn"))
-    return net.where("NOT withdrawn")
-
-
-def _latest(subtotals: DataFrame) -> DataFrame:
-    figures = (F.max_by(name, "batch_id").alias(name) for name in (*_FOLDS, "batch_id"))
-    return subtotals.groupBy(*_SHARE).agg(*figures)
-
-
-def _summed(subtotals: DataFrame, *keys: str) -> DataFrame:
-    return subtotals.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in _FOLDS.items()))
-
-
-def _updated_subtotals(subtotals: DataFrame, entries: DataFrame, entered: DataFrame) -> DataFrame:
-    """The subtotals that the newly ``entered`` rows change.
-
-    Additions are merged into the stored figures. A minimum cannot be taken back, so where there is
-    a withdrawal the meter's entries in that bucket are counted again, starting from zero.
-    """
-    recounted = entered.where("withdrawn").select(*_SHARE)
-    added = unmatched(entered, recounted)
-    counted = added.unionByName(_waiting(matched(entries.unionByName(entered), recounted)))
-    singles = counted.select(*_SHARE, F.lit(1), "reading_id", "reading_id", "date_imported")
-    parts = [
-        _latest(matched(subtotals, added.select(*_SHARE))),
-        recounted.withColumn("deletable_readings", F.lit(0)),
-        singles.toDF(*_SHARE, *_FOLDS),
-    ]
-    return _summed(union_all(parts), *_SHARE)
-
-
-def unbilled_backlog(policy: Policy = DEFAULT_POLICY, buckets: int = 16) -> Monitor:
+from shelflife.sources.warehouse import Warehouse
+from shelflife.streaming.sink import KeyedTable, Monitor
+
+# The placeholder that readings without a guid of their own share.
+BLANK_GUID = "00000000-0000-0000-0000-000000000000"
+
+# A key is hot if it has more than this share of a table, and this many rows.
+HOT_SHARE, HOT_ROWS = 0.001, 1000
+# A hot guid's readings are dealt out over this many keys, and a hot meter's by this span of ids.
+GUID_SALTS, METER_SPAN = 256, 1 << 16
+
+_SUBTOTALS = """share string, deletable_readings bigint, min_reading_id bigint,
+    max_reading_id bigint, oldest_import bigint"""
+
+
+def _frequent(rows: DataFrame, key: Column) -> list:
+    """The hot values of a key, at most one over ``HOT_SHARE``, found without a large shuffle."""
+    keys = rows.select(key.alias("key")).dropna()
+    likely = keys.freqItems(["key"], HOT_SHARE).select(F.explode("key_freqItems").alias("key"))
+    counts = keys.join(F.broadcast(likely), "key").groupBy("key").count()
+    least = max(HOT_ROWS, HOT_SHARE * rows.count())
+    return [row.key for row in counts.where(F.col("count") > least).collect()]
+
+
+def _hot_keys(warehouse: Warehouse, name: str) -> Row:
+    """The ``guids`` and ``meters`` to spread. State is filed by them, so they never change."""
+    export = warehouse.export
+
+    def hot(table: str, key: Column) -> list:
+        arrived = files.list_names(export.spark, export.path(table))
+        return _frequent(export.table(table), key) if arrived else []
+
+    if not warehouse.has(name):
+        meter = F.col("logical_unit_id")
+        keys = ("reading", billing_key()), ("sm_usage", billing_key()), ("reading", meter)
+        read, used, meters = in_parallel(export.spark, lambda key: hot(*key), keys)
+        found = [(sorted({BLANK_GUID, *read, *used}), meters)]
+        schema = "guids array<string>, meters array<bigint>"
+        with warehouse.change() as change:
+            change.replace(name, literal_rows(export.spark, found, schema))
+    return warehouse.table(name).first()
+
+
+def _withdrawals(readings: DataFrame, usage: DataFrame, hot_guids: list[str]) -> DataFrame:
+    """Each reading once, as soon as both it and any use of its guid have arrived."""
+    is_hot = F.col("billing_key").isin(hot_guids)
+
+    def salted(rows: DataFrame, row_id: str) -> DataFrame:
+        salt = F.when(is_hot, F.pmod(F.hash(row_id), GUID_SALTS)).otherwise(0)
+        return rows.dropna(subset="billing_key").withColumn("salt", salt)
+
+    uses = salted(usage.select("*", billing_key()), "sm_usage_id").select("billing_key", "salt")
+    thinned = uses.where(is_hot).dropDuplicates().union(uses.where(~is_hot))
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, GUID_SALTS - 1).otherwise(0)))
+    first_uses = thinned.select("billing_key").dropDuplicates().withColumn("salt", salts)
+    return salted(readings, "reading_id").join(first_uses, ["billing_key", "salt"])
+
+
+def _revised_subtotals(events: DataFrame) -> DataFrame:
+    """The new subtotal of each ``share`` of a meter that a reading enters or is withdrawn from."""
+    names = StructType.fromDDL(_SUBTOTALS).names
+
+    # This closure refers to nothing else in this package, so executors need not install it.
+    def revise(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        columns = ("reading_id", "imported", "withdrawn")
+        news = np.vstack([np.column_stack([part[name] for name in columns]) for part in parts])
+        stored = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, 2)
+        waiting = np.vstack([stored, news[news[:, 2] == 0, :2]])
+        waiting = waiting[~np.isin(waiting[:, 0], news[news[:, 2] == 1, 0])]
+        figures = [0, 0, 0]
+        if len(waiting):
+            state.update((waiting.astype("<i8").tobytes(),))
+            figures = [waiting[:, 0].min(), waiting[:, 0].max(), waiting[:, 1].min()]
+        elif state.exists:
+            state.remove()
+        if len(waiting) or len(stored):
+            yield pd.DataFrame([[*key, len(waiting), *figures]], columns=names)
+
+    return events.groupBy("share").applyInPandasWithState(
+        revise, _SUBTOTALS, "waiting binary", "append", "NoTimeout"
+    )
+
+
+def _updates(name: str, policy: Policy, warehouse: Warehouse, files_per_batch: int) -> DataFrame:
+    hot, meter = _hot_keys(warehouse, f"{name}_hot_keys"), F.col("logical_unit_id")
+    span = F.when(meter.isNull() | meter.isin(hot.meters), F.expr(f"reading_id div {METER_SPAN}"))
+    readings = warehouse.export.stream("reading", files_per_batch).where(is_old(policy))
+    readings = readings.select(
+        # As text, a null meter and a large id both pass through pandas unharmed.
+        F.to_json(F.struct(meter, span.alias("span"))).alias("share"),
+        "reading_id",
+        to_microseconds("date_imported").alias("imported"),
+        billing_key(),
+    )
+    usage = warehouse.export.stream("sm_usage", files_per_batch)
+    events = union_all(
+        rows.select("share", "reading_id", "imported", F.lit(withdrawn).alias("withdrawn"))
+        for withdrawn, rows in enumerate([readings, _withdrawals(readings, usage, hot.guids)])
+    )
+    return _revised_subtotals(events)
+
+
+def unbilled_backlog(policy: Policy = DEFAULT_POLICY) -> Monitor:
     """The job that keeps the backlog for a policy's reading horizon current.
 
-    A batch skips most of the state only while it has fewer guids than there are ``buckets``.
+    Readings without a guid never enter the join. The blank guid, the null meter, and the guids and
+    meters that are hot in the files of the first start are spread over many keys.
     """
-    backlog = _Backlog(policy, buckets)
-    return Monitor(backlog.name, backlog.arrivals, backlog.store, backlog.read)
+    name = f"unbilled_backlog_{policy.reading_horizon:%Y%m%dT%H%M%S}"
+    subtotals = KeyedTable(name, ("share",), _SUBTOTALS)
+
+    def read(tables: Tables) -> DataFrame:
+        meter = F.from_json("share", "logical_unit_id bigint")["logical_unit_id"]
+        return (
+            subtotals.read(tables)
+            .where("deletable_readings > 0")
+            .groupBy(meter.alias("logical_unit_id"))
+            .agg(
+                F.sum("deletable_readings").alias("deletable_readings"),
+                F.min("min_reading_id").alias("min_reading_id"),
+                F.max("max_reading_id").alias("max_reading_id"),
+                from_microseconds(F.min("oldest_import")).alias("oldest_import"),
+            )
+        )
+
+    updates = partial(_updates, name, policy)
+    return Monitor(name, updates, subtotals.upsert, read, output_mode="append")
 
 
 def stream_unbilled_backlog(

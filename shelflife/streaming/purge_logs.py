@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.functions.dates import hour_start
 from shelflife.functions.measures import percent, total
-from shelflife.operators.frames import union_all
+from shelflife.operators.frames import single_value, union_all
 from shelflife.operators.scans import OrderedScan
-from shelflife.plans.range_purge import OUTLOOK, OUTLOOK_SCHEMA
 from shelflife.sources.schemas import DELETION_LOG, TABLES
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Change, Warehouse
@@ -62,41 +63,57 @@ DELETION_RATE = Monitor(
 )
 
 
-def _milestones(ranges: DataFrame, outlook: DataFrame, every: int) -> DataFrame:
-    """Every so many logged ranges, and the last, as a share of those logged and still to come."""
-    logged, deleted = ranges.agg(F.count("*"), total("records_deleted")).first()
-    ranges_left, records_left = outlook.agg(total("ranges_left"), total("records_left")).first()
-    done, planned = F.col("batches_done"), F.lit(logged + ranges_left).cast("bigint")
+def _milestones(
+    earlier: DataFrame, ranges: DataFrame, left: Mapping[str, int], every: int
+) -> DataFrame:
+    """Every so many ranges, and the last, as a share of those logged and those ``left``.
+
+    The last of the ``earlier`` milestones has the totals so far, so only new ``ranges`` are ranked.
+    """
+    carried = earlier.agg(F.max("batches_done"), F.max("total_deleted")).fillna(0).first()
+    added = ranges.agg(F.count("*"), total("records_deleted")).first()
+    logged, deleted = map(sum, zip(carried, added))
+    reached = (
+        OrderedScan.over(ranges, "batch_end_id")
+        .with_running_total("batches", F.lit(1))
+        .with_running_total("records", F.col("records_deleted"))
+        .rows.select(
+            (F.col("batches") + carried[0]).alias("batches_done"),
+            F.col("batch_end_id").alias("progress_id"),
+            (F.col("records") + carried[1]).alias("total_deleted"),
+        )
+    )
+    done, planned = F.col("batches_done"), F.lit(logged + left["ranges_left"]).cast("bigint")
     return (
-        OrderedScan.over(ranges, "batch_start_id")
-        .with_running_total("batches_done", F.lit(1))
-        .with_running_total("total_deleted", F.col("records_deleted"))
-        .rows.where((done % every == 0) | (done == logged))
+        union_all([earlier, reached])
+        .where((done % every == 0) | (done == logged))
         .select(
             "batches_done",
             planned.alias("total_batches"),
-            F.col("batch_end_id").alias("progress_id"),
+            "progress_id",
             "total_deleted",
-            (deleted + records_left - F.col("total_deleted")).alias("records_remaining"),
+            (deleted + left["records_left"] - F.col("total_deleted")).alias("records_remaining"),
             percent(done, planned).alias("percent_complete"),
         )
     )
 
 
 def purge_progress(log_table: str = DELETION_LOG, every: int = 1000) -> Monitor:
-    """The job that reports this warehouse's own reading purge after ``every`` so many ranges."""
+    """The job that reports this warehouse's own reading purge after ``every`` so many ranges.
+
+    What is left comes from the change that published the log rows, so the totals are right however
+    far the job lags behind the purge.
+    """
     name = f"{log_table}_progress"
 
     def arrivals(warehouse: Warehouse, files_per_batch: int) -> DataFrame:
         return warehouse.additions(log_table, files_per_batch)
 
     def store(change: Change, batch: DataFrame, batch_id: int) -> None:
-        log = change.warehouse.added_rows(batch, TABLES[DELETION_LOG])
-        news = log.where(F.col("table_name") == "reading")
-        seen = f"{name}_ranges"
-        change.append(seen, news.select("batch_start_id", "batch_end_id", "records_deleted"))
-        outlook = change.table_or_empty(OUTLOOK, OUTLOOK_SCHEMA)
-        change.replace(name, _milestones(change.table(seen), outlook, every))
+        waves = batch.where(F.map_contains_key("notes", "ranges_left"))
+        if left := single_value(waves, F.max_by("notes", "number")):
+            ranges = change.warehouse.added_rows(waves, "batch_end_id bigint, records_deleted int")
+            change.replace(name, _milestones(read(change), ranges, left, every))
 
     def read(tables: Tables) -> DataFrame:
         return tables.table_or_empty(name, _MILESTONE_SCHEMA)

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelflife.session import scratch_scope
 from shelflife.sources.tables import Tables
 from shelflife.sources.warehouse import Change, Warehouse
 
 BATCHES_PER_COMPACTION = 32
 
-# Account activity keeps a row of state per account, which must not have to fit on the heap.
+# Streams keep a row of state per account or guid, which must not have to fit on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -86,6 +87,7 @@ class Monitor:
     store: Callable[[Change, DataFrame, int], None]
     read: Callable[[Tables], DataFrame]
     follows_warehouse: bool = False
+    output_mode: str = "update"
 
     def start(
         self, warehouse: Warehouse, *, every: str | None = None, files_per_batch: int = 1000
@@ -104,14 +106,14 @@ class Monitor:
             if self.follows_warehouse and batch.isEmpty():
                 return
             warehouse.refresh()
-            with warehouse.change() as change:
+            with scratch_scope(), warehouse.change() as change:
                 self.store(change, batch, batch_id)
                 change.finish(step, batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.updates(warehouse, files_per_batch)
-            .writeStream.outputMode("update")
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{warehouse.folder}/_streams/{self.name}")
             .trigger(**trigger)
             .foreachBatch(publish)

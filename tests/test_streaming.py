@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from shelflife.plans.range_purge import purge_by_range
 from shelflife.sources.warehouse import Warehouse
 from shelflife.specs import load_specs
-from shelflife.streaming import aggregates, purge_logs, sink
+from shelflife.streaming import aggregates, backlog, purge_logs, sink
 from shelflife.streaming.backlog import unbilled_backlog
 from tests.comparison import assert_matches, rows_of, values_of
 from tests.exports import LONG_AGO, tangled_tables, write_rows
@@ -80,36 +80,59 @@ def test_late_usage_withdraws_readings_and_early_usage_protects_them(warehouse,
     def reading(number, guid, unit):
         return dict(reading_id=number, guid=guid, logical_unit_id=unit, date_imported=LONG_AGO)
 
-    def backlog():
+    def waiting():
         result = unbilled_backlog().catch_up(reopened(warehouse))
         return rows_of(result, "logical_unit_id", "deletable_readings", "min_reading_id")
 
     arrive("reading", 0, [reading(1, "a", 7), reading(2, "b", 7), reading(3, "a", None)])
-    assert backlog() == [(None, 1, 3), (7, 2, 1)]
+    assert waiting() == [(None, 1, 3), (7, 2, 1)]
     arrive("sm_usage", 0, [{"sm_usage_id": 1, "guid": "A"}, {"sm_usage_id": 2, "guid": "c"}])
-    assert backlog() == [(7, 1, 2)]
+    assert waiting() == [(7, 1, 2)]
     arrive("reading", 1, [reading(4, "c", 8), reading(5, None, None)])
-    assert backlog() == [(None, 1, 5), (7, 1, 2)]
+    assert waiting() == [(None, 1, 5), (7, 1, 2)]
 
 
 def test_before_any_file_arrives_the_result_is_empty(warehouse):
     assert aggregates.READING_CUTOFFS.catch_up(warehouse).count() == 0
 
 
-def test_a_small_batch_reads_only_its_own_bucket(warehouse, arrive, monkeypatch):
-    old = {"logical_unit_id": 7, "date_imported": LONG_AGO}
-    arrive("reading", 0, [{"reading_id": n, "guid": str(n), **old} for n in range(400)])
+def test_a_batch_looks_up_only_the_state_of_its_own_guids(warehouse, arrive):
+    old = {"date_imported": LONG_AGO}
+    rows = [dict(reading_id=n, guid=str(n), logical_unit_id=n // 100, **old) for n in range(10**5)]
+    arrive("reading", 0, rows)
     unbilled_backlog().catch_up(warehouse)
-    parts, read = Warehouse.parts, []
-
-    def counted_parts(*arguments):
-        read.append(parts(*arguments).count())
-        return parts(*arguments)
+    arrive("sm_usage", 0, [{"sm_usage_id": n, "guid": str(n)} for n in range(50, 1050)])
+    query = unbilled_backlog().start(warehouse)
+    query.awaitTermination()
+
+    (operators,) = (batch.stateOperators for batch in query.recentProgress if batch.numInputRows)
+    metrics = [operator.customMetrics for operator in operators]
+    assert sum(operator.numRowsTotal for operator in operators) > 10**5
+    assert 1000 <= sum(figures["rocksdbGetCount"] for figures in metrics) < 15 * 1000
+    assert sum(figures["rocksdbTotalBytesReadThroughIterator"] for figures in metrics) == 0
+    touched = unbilled_backlog().read(warehouse).where("logical_unit_id <= 10")
+    assert rows_of(touched) == [(0, 50, 0, 49, LONG_AGO), (10, 50, 1050, 1099, LONG_AGO)]
+
+
+def test_null_blank_and_hot_guids_and_a_hot_meter_stay_spread(spark, warehouse, arrive):
+    def readings(first, guid):
+        ids = range(first, 3_000_000, 1000)
+        return [dict(reading_id=n, guid=guid, logical_unit_id=7, date_imported=LONG_AGO) for n in ids]
+
+    monitor = unbilled_backlog()
+    arrive("reading", 0, readings(1, None) + readings(2, "hot"))
+    monitor.catch_up(warehouse)
+    arrive("reading", 1, readings(3, backlog.BLANK_GUID))
+    arrive("sm_usage", 0, [{"sm_usage_id": n, "guid": "HOT"} for n in range(500)])
+    assert rows_of(monitor.catch_up(warehouse)) == [(7, 6000, 1, 2_999_003, LONG_AGO)]
+    assert max(values_of(warehouse.table(monitor.name), "deletable_readings")) < 200
 
-    monkeypatch.setattr(Warehouse, "parts", counted_parts)
-    arrive("sm_usage", 0, [{"sm_usage_id": 1, "guid": "0"}])
-    assert rows_of(unbilled_backlog().catch_up(warehouse)) == [(7, 399, 1, 399, LONG_AGO)]
-    assert 0 < sum(read) < 400 / 8
+    checkpoint = f"{warehouse.folder}/_streams/{monitor.name}"
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    join = operators.where("operatorName = 'symmetricHashJoin'").first().operatorId
+    state = spark.read.format("statestore").load(checkpoint, operatorId=join, joinSide="left")
+    per_task = values_of(state.groupBy("partition_id").count(), "count")
+    assert sum(per_task) == 6000 and max(per_task) < 6000 / 4
 
 
 def test_account_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, warehouse, arrive):
@@ -140,3 +163,24 @@ def test_monitors_see_what_a_purge_publishes_and_nothing_else(warehouse_of, tmp_
     purge_by_range(reopened(warehouse), str(report), width=10, confirm=True)
     assert values_of(progress.catch_up(warehouse), "total_deleted") == [40, 80, 100]
     assert deleted() == 5 + 100
+
+
+def test_a_lagging_monitor_stores_true_totals_and_ranks_each_range_once(
+    warehouse_of, tmp_path, monkeypatch
+):
+    old = [{"reading_id": n, "date_imported": LONG_AGO} for n in range(1, 91)]
+    warehouse, report = warehouse_of(reading=old), tmp_path / "report.json"
+    report.write_text(json.dumps({"reading_cutoff": 90}))
+    purge_by_range(warehouse, str(report), width=10, waves=3, confirm=True)
+    milestones, ranked, stored = purge_logs._milestones, [], []
+
+    def watched(earlier, ranges, *arguments):
+        result = milestones(earlier, ranges, *arguments)
+        ranked.append(ranges.count())
+        stored.append(rows_of(result, "batches_done", "total_batches", "records_remaining"))
+        return result
+
+    monkeypatch.setattr(purge_logs, "_milestones", watched)
+    purge_logs.purge_progress(every=4).catch_up(warehouse, files_per_batch=1)
+    assert ranked == [3, 3, 3]
+    assert stored == [[(3, 9, 60)], [(4, 9, 50), (6, 9, 30)], [(4, 9, 50), (8, 9, 10), (9, 9, 0)]]
