@@ -21,6 +21,7 @@ from shelflife.catalog import REHEARSALS, REPORTS
 from shelflife.errors import InputError, RetentionError
 from shelflife.operators.frames import literal_rows
 from shelflife.plans import (
+    approved_plan,
     audit,
     backup,
     contacts,
@@ -28,10 +29,12 @@ from shelflife.plans import (
     cutoffs,
     execution,
     invoices,
+    line_archive,
     loading,
     range_purge,
     readings,
     removal,
+    row_archive,
     side_tables,
     source_database,
     staging,
@@ -77,7 +80,8 @@ def superseded(warehouse: Warehouse) -> DataFrame:
     return literal_rows(warehouse.spark, zip(warehouse.superseded()), "folder string")
 
 
-# These run under the deletion limit and need a backup. `execute` and `full` see to that themselves.
+# These run under the deletion limit and need a backup. Commands that take the backup's folder as a
+# parameter see to that themselves.
 SAFEGUARDED = {
     "purge-readings": range_purge.purge_by_range,
     "resume-readings": range_purge.resume_purge,
@@ -97,13 +101,16 @@ SAFEGUARDED = {
     "purge-invoice-lines": invoices.purge_lines_with_holds,
     "purge-lines-by-due-date": invoices.purge_lines_by_due_date,
     "purge-invoices": invoices.purge_expired_invoices,
-    "tier-invoice-lines": invoices.tier_lines,
+    "tier-invoice-lines": line_archive.tier_lines,
+    "roll-archive": line_archive.roll_archive,
     "apply-deletes": source_database.apply_deletes,
     "apply-run": source_database.apply_run,
 }
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "identify": cutoffs.identify_cutoffs,
     "dry-run": execution.dry_run,
+    "save-dry-run": approved_plan.save_dry_run,
+    "execute-plan": approved_plan.execute_plan,
     "execute": execution.guarded_execute,
     "full": execution.full_cleanup,
     "progress": REPORTS["deletion_progress_report"],
@@ -116,12 +123,18 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "stage-communities": staging.stage_closed_communities,
     **SAFEGUARDED,
     "restore-readings": readings.restore_from_archive,
+    "restore-contacts": row_archive.restore_contacts,
+    "restore-residents": row_archive.restore_current_residents,
+    "restore-invoices": row_archive.restore_invoices,
     "migrate-copy": copy_table.migrate_copy_rows,
     "load-text-dates": loading.load_text_dates,
     "backup": backup.back_up,
     "restore-backup": backup.restore_backup,
     "purge-log": removal.purge_log,
+    "row-trail": removal.row_trail,
     "audit": audit.audit_purges,
+    "audit-findings": audit.audit_findings,
+    "audit-trial": audit.audit_trial,
     "reclaim-storage": storage.reclaim_storage,
     "superseded": superseded,
     "extract": source_database.extract,
@@ -133,6 +146,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 # The option that stands for each parameter name. Parameters not listed keep their defaults.
 OPTIONS = {
     "confirm": ("--confirm", {"action": "store_true", "help": "write; otherwise only preview"}),
+    "archive": ("--archive", {"action": "store_true", "help": "keep whole rows for an undo"}),
     "report_path": ("--report", {"help": "the cutoff report"}),
     "backup_folder": ("--backup", {"help": "the folder of the backup"}),
     "export_folder": ("--to", {"help": "a new folder for the export"}),
@@ -150,6 +164,7 @@ OPTIONS = {
     "root": ("--root", {"help": "the table to start from"}),
     "max_depth": ("--max-depth", {"type": int, "help": "how many levels to follow"}),
     "contact_ids": ("--contact-ids", {"type": int, "nargs": "+", "help": "just these contacts"}),
+    "invoice_ids": ("--invoice-ids", {"type": int, "nargs": "+", "help": "just these invoices"}),
     "rows_per_range": ("--rows-per-range", {"type": int, "help": "rows per statement"}),
     "connections": ("--connections", {"type": int, "help": "connections open at once"}),
     "run": ("--run", {"help": "a run in the purge log, up to its timestamp"}),
@@ -157,7 +172,14 @@ OPTIONS = {
     "every": ("--every", {"help": "keep running at an interval such as '1 minute'"}),
     "rehearsal": ("--job", {"choices": list(REHEARSALS)}),
 }
-_PERIODS = ("reading_years", "account_years", "community_years", "invoice_years")
+_PERIODS = (
+    "reading_years",
+    "account_years",
+    "community_years",
+    "invoice_years",
+    "invoice_live_years",
+    "invoice_archive_years",
+)
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:

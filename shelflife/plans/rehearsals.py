@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflife.errors import LimitExceeded
+from shelflife.errors import LimitExceeded, VerificationError
+from shelflife.operators.frames import union_all
 from shelflife.plans import (
+    approved_plan,
     audit,
     backup,
     contacts,
@@ -22,17 +25,21 @@ from shelflife.plans import (
     cutoffs,
     execution,
     invoices,
+    line_archive,
     loading,
     range_purge,
     readings,
+    row_archive,
     side_tables,
     staging,
     storage,
     units,
 )
+from shelflife.plans.safeguards import safeguards
 from shelflife.policy import DEFAULT_POLICY
 from shelflife.rules.cascades import ANY_CONTACT
-from shelflife.session import scratch_folder
+from shelflife.session import scratch_folder, side_by_side
+from shelflife.sources.schemas import SIDE_RECORD, by_home
 from shelflife.sources.tables import Export
 from shelflife.sources.warehouse import Warehouse
 from shelflife.streaming.purge_logs import purge_progress
@@ -81,6 +88,18 @@ def dry_run_plan(spark: SparkSession, folder: str) -> DataFrame:
     return execution.dry_run(*_with_cutoffs(spark, folder, "reading"))
 
 
+def execute_approved_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the dry run, back its tables up, and execute it in logged batches."""
+    warehouse, report_path = _with_cutoffs(spark, folder, "reading")
+    saved = f"{warehouse.folder}/backup"
+    side_by_side(
+        spark,
+        partial(approved_plan.save_dry_run, warehouse, report_path),
+        partial(backup.back_up, warehouse.export, saved, list(by_home(execution.PLANNED_TABLES))),
+    )
+    return approved_plan.execute_plan(warehouse, report_path, backup_folder=saved, confirm=True)
+
+
 def purge_all_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Identify the cutoffs, execute all three phases and list the tables that lost rows."""
     counts = execution.execute(*_with_cutoffs(spark, folder, "reading", "contact"), confirm=True)
@@ -180,6 +199,26 @@ def purge_staged_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return contacts.purge_staged_accounts(Warehouse.temporary(spark, folder), confirm=True)
 
 
+def restore_purged_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Purge the stale accounts into the archive, and bring back those that may still be residents.
+
+    The restore runs twice, to show that is safe, and all tables are then audited by id against the
+    export. Returns the live rows that are archived too.
+    """
+    warehouse = Warehouse.temporary(spark, folder)
+    contacts.purge_staged_accounts(warehouse, archive=True, confirm=True)
+    for _ in range(2):
+        row_archive.restore_current_residents(warehouse, confirm=True)
+    archive = row_archive.RowArchive(warehouse)
+    if finding := audit.audit_findings(warehouse, archive.homes).first():
+        raise VerificationError(f"the restored tables differ from the export: {finding.asDict()}")
+    shown = {SIDE_RECORD: ["row.record_date", "row.body_text"], "invoice_detail": ["row.amount"]}
+    return union_all(
+        archive.restored(home).select("table_name", "row_id", "contact_id", *shown.get(home, ()))
+        for home in archive.homes
+    )
+
+
 def purge_inactive_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the inactive accounts from eight tables."""
     return contacts.purge_inactive_accounts(Warehouse.temporary(spark, folder), confirm=True)
@@ -242,7 +281,20 @@ def purge_expired_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 def tier_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Split the invoice lines into live, archived and deleted."""
-    return invoices.tier_lines(Warehouse.temporary(spark, folder), confirm=True)
+    return line_archive.tier_lines(Warehouse.temporary(spark, folder), confirm=True)
+
+
+def roll_invoice_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Tier the lines, then roll the archive on by a month and by a year, and try to shorten it."""
+    warehouse, runs = Warehouse.temporary(spark, folder), []
+    line_archive.tier_lines(warehouse, confirm=True)
+    next_month, next_year = (DEFAULT_POLICY.on(_month_start(-months)) for months in (1, 12))
+    shortened = replace(next_year, invoice_archive_years=next_year.invoice_live_years)
+    for number, policy in enumerate([next_month, next_year, shortened], 1):
+        with safeguards(warehouse, policy, f"{warehouse.folder}/backup_{number}"):
+            figures = line_archive.roll_archive(warehouse, policy, confirm=True)
+        runs.append(figures.select(F.lit(number).alias("run_number"), "*"))
+    return union_all(runs)
 
 
 def migrate_copy_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,12 +313,17 @@ def backup_and_verify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purge_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Execute all three phases, then compare the purged tables with the export row by row."""
+    """Execute all three phases, then compare the purged tables with the export by id."""
     warehouse, report_path = _with_cutoffs(spark, folder, "reading", "contact")
     execution.execute(warehouse, report_path, confirm=True)
     return audit.audit_purges(warehouse, execution.EXECUTED_TABLES)
 
 
+def trial_purge_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit the export's trial purge by id, and store the findings."""
+    return audit.audit_trial(Warehouse.temporary(spark, folder), confirm=True)
+
+
 def reclaimed_storage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Execute all three phases, compact the purged tables and measure the space gained."""
     warehouse, report_path = _with_cutoffs(spark, folder, "reading", "contact")
