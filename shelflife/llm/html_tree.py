@@ -33,15 +33,25 @@ _ENDED_BY = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_COMMENT_END = re.compile("--!?>")
+
+_FULL_PARAGRAPH_CHARS = 25
+_CHARS_PER_POINT = 100
+MAX_LINK_DENSITY = 0.5
 
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. ``hints`` holds its class, id and role."""
+    """A block-level element. ``classes`` holds its role too."""
 
     tag: str
     parent: Element | None
-    hints: str = ""
+    classes: str = ""
+    id: str = ""
+
+    @property
+    def names(self) -> str:
+        return f"{self.classes} {self.id}".strip()
 
 
 @dataclass(frozen=True)
@@ -52,6 +62,17 @@ class Block:
     text: str
     link_chars: int
 
+    @property
+    def points(self) -> float:
+        """One for being a full paragraph, one per comma, and one per hundred characters."""
+        size = len(self.text)
+        return (size >= _FULL_PARAGRAPH_CHARS) + self.text.count(",") + size / _CHARS_PER_POINT
+
+    @property
+    def is_prose(self) -> bool:
+        """Whether it is a full paragraph, and not mostly links."""
+        return len(self.text) >= max(_FULL_PARAGRAPH_CHARS, self.link_chars / MAX_LINK_DENSITY)
+
 
 @dataclass(frozen=True)
 class _Open:
@@ -59,15 +80,17 @@ class _Open:
     element: Element
     unseen: bool = False
     in_link: bool = False
+    # The classes of an inline widget, such as a share button, that holds the text here.
+    widget: str = ""
 
 
 class _TreeBuilder(HTMLParser):
     CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
 
-    def __init__(self, is_clutter: Callable[[str], bool]) -> None:
+    def __init__(self, is_widget: Callable[[str], bool]) -> None:
         super().__init__()
         self.elements, self.blocks = [Element("html", None)], []
-        self._is_clutter = is_clutter
+        self._is_widget = is_widget
         self._stack, self._open_tags = [_Open("", self.elements[0])], Counter()
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
@@ -108,21 +131,24 @@ class _TreeBuilder(HTMLParser):
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         outer = self._stack[-1]
-        hints = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
+        classes = " ".join(filter(None, map(attributes.get, ("class", "role", "itemprop"))))
         unseen = (
             outer.unseen
             or tag in _UNSEEN
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-            or (tag not in BLOCKS and not self._open_tags["pre"] and self._is_clutter(hints))
         )
-        element = outer.element
+        element, widget = outer.element, outer.widget
         if tag in BLOCKS and not unseen:
-            element = Element(tag, element, hints)
+            # A block inside a widget is scored like any other, under the widget's name.
+            classes, widget = f"{widget} {classes}".strip(), ""
+            element = Element(tag, element, classes, attributes.get("id") or "")
             self.elements.append(element)
+        elif classes and element.tag not in HEADINGS and not self._open_tags["pre"]:
+            widget = classes if self._is_widget(classes) else widget
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        self._stack.append(_Open(tag, element, unseen, in_link))
+        self._stack.append(_Open(tag, element, unseen, in_link, widget))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -131,33 +157,35 @@ class _TreeBuilder(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unseen:
+        if not (self._stack[-1].unseen or self._stack[-1].widget):
             self._pieces.append(data)
             self._after_break = self._after_break and data.isspace()
             if self._stack[-1].in_link:
                 self._link_chars += len(" ".join(data.split()))
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        # As in browsers, a comment that is never closed runs to the end of the page.
+        end = _COMMENT_END.search(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         # Browsers read "<![" as a comment, whereas the base class may raise.
         return self.parse_bogus_comment(i)
 
 
-def _without_unfinished_markup(html: str) -> str:
-    """Drop a comment or tag that never ends, as browsers do."""
-    comment = html.find("<!--", html.rfind("-->") + 1)
-    if comment >= 0:
-        html = html[:comment]
+def _without_unfinished_tag(html: str) -> str:
+    """Drop a tag that the page breaks off in, as browsers do."""
     tag = _MARKUP_START.search(html, html.rfind(">") + 1)
     return html[: tag.start()] if tag else html
 
 
-def parse_page(html: str, is_clutter: Callable[[str], bool]) -> tuple[list[Element], list[Block]]:
+def parse_page(html: str, is_widget: Callable[[str], bool]) -> tuple[list[Element], list[Block]]:
     """The block-level elements, parents first, and the visible text blocks in page order.
 
-    Inline elements for whose hints ``is_clutter`` is true are left out, like hidden ones.
+    The loose text of inline elements for whose classes ``is_widget`` is true is left out.
     """
-    builder = _TreeBuilder(is_clutter)
-    builder.feed(_without_unfinished_markup(html.removeprefix("\ufeff")))
+    builder = _TreeBuilder(is_widget)
+    builder.feed(_without_unfinished_tag(html.removeprefix("\ufeff")))
     builder.close()
     builder.end_block()
     return builder.elements, builder.blocks

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -13,117 +12,69 @@ from pyspark.sql.types import StringType
 
 from shelflife.llm.batches import decoded
 from shelflife.llm.documents import text_bytes
-from shelflife.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Block, Element, parse_page
-
-# Tags, and words in a class, id or role, that mark page furniture or the article.
-_CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_CLUTTER_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
-    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
-    " dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo recommended related replies reply respond share sharing sidebar"
-    " signup social sponsor sponsored subscribe toolbar topbar widget".split()
+from shelflife.llm.html_tree import (
+    CONTAINERS,
+    HEADINGS,
+    MAX_LINK_DENSITY,
+    PARAGRAPHS,
+    Block,
+    Element,
+    parse_page,
 )
-_HEADER_WORDS = frozenset("banner header masthead".split())
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-# A class such as "has-sidebar" describes the page, not its element.
-_STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
-# Captions with which furniture gives itself away even if its names do not.
-_CLUTTER_CAPTION = re.compile(
-    r"(\d+ |reader |user )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)"
-    r"|advertisement|sponsored( content| links)?|related (articles|posts|stories)",
-    re.IGNORECASE,
+from shelflife.llm.page_furniture import (
+    ARTICLE_WORDS,
+    SLIGHT,
+    SUBSTANTIAL_POINTS,
+    Furniture,
+    names_only_furniture,
+    words_of,
 )
-_HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # What share of a paragraph's points its container and the containers above that receive.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
-_FULL_PARAGRAPH_CHARS = 25
-_CHARS_PER_POINT = 100
 # A name that speaks of an article multiplies a container's score by this.
 _ARTICLE_FACTOR = 1.5
-# A sibling unlike the best container needs this share of its points, and this many.
-_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 6
-_MAX_LINK_DENSITY = 0.5
-
-
-def _words_of(hints: str) -> set[str]:
-    return {word.lower() for word in _HINT_WORD.findall(_STATE_CLASS.sub("", hints))}
-
-
-def _names_clutter(hints: str) -> bool:
-    return bool(hints and _words_of(hints) & _CLUTTER_WORDS)
-
-
-def _captioned_as_clutter(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The containers whose first block is a caption such as "12 Comments"."""
-    first_block = {block.element: at for at, block in reversed(list(enumerate(blocks)))}
-    for element in filter(first_block.__contains__, reversed(elements[1:])):
-        earliest = first_block.get(element.parent, len(blocks))
-        first_block[element.parent] = min(earliest, first_block[element])
-    captioned = set()
-    for at, block in enumerate(blocks):
-        container = block.element if block.element.tag in CONTAINERS else block.element.parent
-        if first_block[container] == at and _CLUTTER_CAPTION.fullmatch(block.text):
-            captioned.add(container)
-    return captioned
-
-
-def _without_clutter(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks outside menus, adverts and the like. An article's own header keeps its titles."""
-    names = {element: _words_of(element.hints) | {element.tag} for element in elements}
-    # Whatever wraps the main element or the headline is layout, such as a form around the page.
-    wrappers = {element for element in elements if element.tag in ("body", "h1", "html", "main")}
-    for element in reversed(elements[1:]):
-        if element in wrappers and not names[element.parent] & (_HEADER_WORDS | {"aside", "nav"}):
-            wrappers.add(element.parent)
-
-    clutter = _captioned_as_clutter(elements, blocks) - wrappers
-    in_article, in_header = set(), set()
-    for element in elements[1:]:
-        parent = element.parent
-        if parent in in_article or names[element] & {"article", "entry", "post"}:
-            in_article.add(element)
-        marks = (names[element] & _CLUTTER_WORDS) | ({element.tag} & _CLUTTER_TAGS)
-        own_header = marks == {"header"} and element in in_article
-        # A heading's id usually repeats its words, which say nothing about its role.
-        exempt = own_header or element in wrappers or element.tag in HEADINGS
-        if parent in clutter or (marks and not exempt):
-            clutter.add(element)
-        elif own_header or parent in in_header:
-            in_header.add(element)
-    clutter.update(element for element in in_header if element.tag not in HEADINGS)
-    return [block for block in blocks if block.element not in clutter]
-
-
-class _ScoredTree:
+# A sibling unlike the best container needs this share of its points.
+_SIBLING_SHARE = 0.2
+
+
+class ScoredTree:
     """The points that paragraphs pass to the containers above them.
 
     Nested elements with the same text count as one, the outermost, which takes all their names.
+    Neither points nor link text pass out of suspected furniture.
     """
 
     def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
-        self._elements, self._blocks = elements, blocks
+        self._furniture, self._blocks = Furniture(elements, blocks), blocks
+        self._elements = list(filter(self._furniture.opening.get, elements))
+        doubts = self._furniture.doubts
         self._chars, self._link_chars, block_counts = Counter(), Counter(), Counter()
         for block in blocks:
             self._chars[block.element] += len(block.text)
             self._link_chars[block.element] += block.link_chars
             block_counts[block.element] += 1
-        for totals in (self._chars, self._link_chars, block_counts):
-            for element in reversed(elements[1:]):
-                totals[element.parent] += totals[element]
+        for element in reversed(self._elements[1:]):
+            if element not in doubts:
+                for totals in (self._chars, self._link_chars, block_counts):
+                    totals[element.parent] += totals[element]
 
         self._tags, self._names = defaultdict(set), defaultdict(set)
         outermost, self._container_of = {}, {None: None}
-        for element in filter(self._chars.get, elements):
-            wrapped = self._chars[element] == self._chars[element.parent]
-            outer = outermost[element] = outermost[element.parent] if wrapped else element
+        # Per element, how many suspects it lies in, and the strongest doubt among them.
+        self._suspects = {None: (0, SLIGHT)}
+        for element in self._elements:
+            parent, doubt = element.parent, doubts.get(element)
+            depth, strongest = self._suspects[parent]
+            self._suspects[element] = depth + bool(doubt), min(strongest, doubt or strongest)
+            wrapped = not doubt and parent and self._chars[element] == self._chars[parent]
+            outer = outermost[element] = outermost[parent] if wrapped else element
             self._tags[outer].add(element.tag)
-            self._names[outer] |= _words_of(element.hints) | {element.tag}
+            self._names[outer].update([element.tag, *words_of(element.names)])
             # A division around a single block is only a paragraph.
             holds_several = element.tag in CONTAINERS and block_counts[element] > 1
-            contains = holds_several or element.tag in ("article", "html", "main")
-            self._container_of[element] = outer if contains else self._container_of[element.parent]
+            contains = holds_several or doubt or element.tag in ("article", "html", "main")
+            self._container_of[element] = outer if contains else self._container_of[parent]
 
         self._points, self._own_points, self._headed = Counter(), Counter(), set()
         for block in blocks:
@@ -135,10 +86,11 @@ class _ScoredTree:
             element = container.parent
 
     def _pass_points(self, block: Block, paragraph: Element) -> None:
-        full = len(block.text) >= _FULL_PARAGRAPH_CHARS
-        points = full + block.text.count(",") + len(block.text) / _CHARS_PER_POINT
+        points = block.points
         for share, container in zip(_ANCESTOR_SHARES, self._containers_around(block.element)):
             self._points[container] += share * points
+            if container in self._furniture.doubts:
+                break
         for owner in {paragraph, self._container_of[block.element]}:
             self._own_points[owner] += points
         if block.element.tag == "h1":
@@ -146,24 +98,34 @@ class _ScoredTree:
 
     def _prose_share(self, element: Element) -> float:
         """One less the link density."""
-        return 1 - self._link_chars[element] / max(1, self._chars[element])
+        return max(0, 1 - self._link_chars[element] / max(1, self._chars[element]))
 
     def _score(self, container: Element) -> float:
         """Its points, discounted by link density. Paragraphs beside the headline count twice."""
         points = self._points[container] + self._own_points[container] * (container in self._headed)
-        factor = _ARTICLE_FACTOR if self._names[container] & _ARTICLE_WORDS else 1
-        return factor * points * self._prose_share(container)
+        if self._names[container] & ARTICLE_WORDS:
+            points = _ARTICLE_FACTOR * points + ("article" in self._tags[container])
+        score, (depth, doubt) = points * self._prose_share(container), self._suspects[container]
+        return doubt.lowered(score) / depth if depth else score
+
+    def scores(self) -> dict[Element, float]:
+        """The score of each container that has points."""
+        return {container: self._score(container) for container in self._points}
 
     def _is_whole_article(self, container: Element) -> bool:
         """Whether the markup says so: by the tag, or by a name together with the headline."""
-        named = container in self._headed and self._names[container] & _ARTICLE_WORDS
+        named = container in self._headed and self._names[container] & ARTICLE_WORDS
         return "article" in self._tags[container] or bool(named)
 
-    def _best_container(self) -> Element:
-        """The top scorer, or the whole article that it is part of."""
-        best = max(self._points, key=self._score)
-        around = (best, *self._containers_around(best.parent))
-        return next(filter(self._is_whole_article, around), best)
+    def _outweighs_its_name(self, element: Element) -> bool:
+        """Whether an element is above suspicion, or its own prose reads like part of an article."""
+        if not (doubt := self._furniture.doubts.get(element)):
+            return True
+        headed = self._furniture.opening[element].element.tag in HEADINGS
+        # With that allowance, a section needs only one full paragraph.
+        allowance = (SUBSTANTIAL_POINTS - 1) * (headed or element.tag == "section")
+        score = (self._own_points[element] + allowance) * self._prose_share(element)
+        return doubt.lowered(score) >= SLIGHT.lowered(SUBSTANTIAL_POINTS)
 
     def _belongs_beside(self, sibling: Element, best: Element) -> bool:
         """A headline does; beyond that, a marked-up article is taken at its word.
@@ -171,39 +133,52 @@ class _ScoredTree:
         Only a sibling's own paragraphs count for it, which a thread of comments does not have.
         """
         own_score = self._own_points[sibling] * self._prose_share(sibling)
-        scores_well = own_score >= max(_SIBLING_SHARE * self._points[best], _SIBLING_POINTS)
-        alike = (sibling.tag, sibling.hints) == (best.tag, best.hints)
+        scores_well = own_score >= max(_SIBLING_SHARE * self._points[best], SUBSTANTIAL_POINTS)
+        alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
         if "h1" in self._tags[sibling] and best not in self._headed:
             return True
         if self._is_whole_article(best) or "main" in self._tags[best]:
-            return alike and scores_well and self._tags[sibling] == self._tags[best]
-        is_next_part = alike and (best.tag == "section" or bool(best.hints))
+            same = (sibling.id, self._tags[sibling]) == (best.id, self._tags[best])
+            return alike and same and scores_well
+        is_next_part = alike and (best.tag == "section" or (best.classes and sibling.id == best.id))
         return scores_well or is_next_part or sibling.tag not in CONTAINERS
 
     def article_blocks(self) -> list[Block]:
-        """The blocks of the best container and its fitting siblings, without lists of links."""
-        best, kept = self._best_container(), set()
+        """The blocks of the best container and its fitting siblings, less furniture and link lists.
+
+        The best container is the top scorer, or the whole article that this is part of.
+        """
+        scores = self.scores()
+        top = max(scores, key=scores.get)
+        if scores[top] <= 0:
+            return []
+        around = (top, *self._containers_around(top.parent))
+        best = next(filter(self._is_whole_article, around), top)
+        kept, titles = {best}, set()
+        while top is not best:
+            kept.add(top)
+            top = top.parent
         for element in self._elements:
-            prose = self._prose_share(element) >= 1 - _MAX_LINK_DENSITY
-            if element is best:
-                keep = self._prose_share(best) > 0
-            elif element.parent is best.parent:
-                keep = prose and self._belongs_beside(element, best)
+            parent, prose = element.parent, self._prose_share(element) >= 1 - MAX_LINK_DENSITY
+            if parent is best.parent:
+                fits = prose and self._belongs_beside(element, best)
             else:
-                whole = self._chars[element] == self._chars[element.parent]
-                keep = element.parent in kept and (prose or whole or element.tag in PARAGRAPHS)
-            if keep:
+                whole = self._chars[element] == self._chars[parent]
+                fits = parent in kept and (prose or whole or element.tag in PARAGRAPHS)
+            if fits and self._outweighs_its_name(element):
                 kept.add(element)
+            elif parent in titles or (parent in kept and element in self._furniture.own_headers):
+                titles.add(element)
+        kept.update(element for element in titles if element.tag in HEADINGS)
         return [block for block in self._blocks if block.element in kept]
 
 
 def extract_article(html: str) -> str:
     """The main text of one page: its blocks in page order, one to a line."""
-    elements, blocks = parse_page(html, _names_clutter)
-    blocks = _without_clutter(elements, blocks)
+    elements, blocks = parse_page(html, names_only_furniture)
     if not blocks:
         return ""
-    return "\n".join(block.text for block in _ScoredTree(elements, blocks).article_blocks())
+    return "\n".join(block.text for block in ScoredTree(elements, blocks).article_blocks())
 
 
 @F.arrow_udf(StringType())
@@ -215,9 +190,10 @@ def main_text(html: Column | str) -> Column:
     """The article of each page, without furniture, scripts, markup and reader comments.
 
     Each paragraph earns points for its length and commas and passes them to its ancestors, whose
-    totals are discounted by their share of link text. The best container is kept, with those
-    siblings that look like more of it; of equal scores the first wins. Character references are
-    decoded, and white space inside a block becomes one space.
+    totals are discounted by their share of link text, and lowered where names suggest furniture.
+    The best container is kept, whatever wraps it, with those siblings that look like more of it; of
+    equal scores the first wins. Character references are decoded, and white space inside a block
+    becomes one space.
 
     A null or empty page, or one without an article, gives the empty text. Pages are read whole at
     any length or depth of nesting. The result depends on the page alone: repeated rows agree, other

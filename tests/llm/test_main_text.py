@@ -4,11 +4,12 @@ import html
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelflife.llm import queries
-from shelflife.llm.main_text import extract_article, main_text
+from shelflife.llm.html_tree import parse_page
+from shelflife.llm.main_text import ScoredTree, extract_article, main_text
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import frame, stored_rows
 
@@ -47,7 +48,33 @@ LAYOUTS = {
     "table layout": f"<table><tr><td>{LINKS}<td><h1>Flood</h1>{ONE}<br> <br>{TWO}</table>",
     "never closed": f"""<title>Site</title><script>var end = "</p></article>";</script><article>
         <h1>Flood<p><b>{ONE}<br><p hidden>{NOISE}</p><![if old]><p>{TWO}<!-- {NOISE} <p""",
+    "comment mark in a script": f'<script>var s="<!--";</script><div><h1>Flood</h1>{BODY}</div>',
+    "comment mark in an attribute": f'<div><h1>Flood</h1><img alt="<!-- x">{BODY}</div>',
+    "wrapper named like a header": f"""<div class="page sticky-header"><main><article>
+        <h1>Flood</h1>{BODY}</article></main></div>""",
+    "wrapper named like a sidebar": f"""<div><h1><a href="/">Site</a></h1></div>
+        <div class="content-sidebar-wrap"><div><h2>Flood</h2>{BODY}</div>
+        <div class="sidebar">{BODY * 5}</div></div>""",
+    "second headline in a form": f"<form><nav>{LINKS}</nav><div><h2>Flood</h2>{BODY}</div></form>",
+    "open for comments": f'<article class="post comments-open"><h2>Flood</h2>{BODY}</article>',
+    "posted in a widget": f"""<div class="widget"><div class="post"><h3>Flood</h3>{BODY}</div>
+        </div><div>{NOISE}</div>""",
+    "menu never closed": f"<nav>{LINKS}<div><h1>Flood</h1>{BODY}</div>",
 }
+WRAPPERS = [
+    *("div", "form", "main", "section", 'div id="page"', 'div class="page sticky-header"'),
+    *('div class="content-sidebar-wrap"', 'div class="nav-open"', 'div class="sidebar-right"'),
+    *('div class="layout fixed-footer"', 'div class="ad-free"', 'x-shell class="menu-closed"'),
+]
+HOLDERS = ["div", "article", 'div class="story"', 'article class="post comments-open"']
+FURNITURE = [
+    *("footer", "aside", 'div class="cookie-notice"', 'section id="comments"', 'div role="dialog"'),
+    *('div class="ad-slot"', 'div class="related-posts"', 'div class="sidebar clearfix"'),
+]
+
+
+def wrapped(tag, content):
+    return f"<{tag}>{content}</{tag.split()[0]}>"
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -55,6 +82,87 @@ def test_only_the_article_is_kept(layout):
     assert extract_article(LAYOUTS[layout]) == f"Flood\n{ONE}\n{TWO}"
 
 
+@st.composite
+def furniture(draw):
+    heading = draw(st.sampled_from(["", "<h1>From us</h1>", "<h3>From us</h3>"]))
+    content = draw(st.sampled_from([NOISE, LINKS, f"<p>{NOISE}</p>", f"<p>{NOISE}</p>" * 40]))
+    return draw(st.sampled_from(["", *(wrapped(tag, heading + content) for tag in FURNITURE)]))
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.data(), st.sampled_from(["h1", "h2"]), st.integers(1, 5))
+def test_an_article_is_found_in_any_layout_beside_any_furniture(data, heading, length):
+    def with_furniture(content):
+        return data.draw(furniture()) + content + data.draw(furniture())
+
+    paragraphs = ([ONE, TWO] * 3)[:length]
+    story = wrapped(heading, "Flood") + "".join(wrapped("p", text) for text in paragraphs)
+    page = wrapped(data.draw(st.sampled_from(HOLDERS)), story + data.draw(furniture()))
+    for wrapper in data.draw(st.lists(st.sampled_from(WRAPPERS), max_size=3)):
+        page = wrapped(wrapper, with_furniture(page))
+    assert extract_article(with_furniture(page)).split("\n") == ["Flood", *paragraphs]
+
+
+@pytest.mark.parametrize("holder", HOLDERS)
+@pytest.mark.parametrize(
+    ("section", "heading"),
+    [
+        ('section id="related-work"', "Related work"),
+        ('section id="social-impact"', "What it meant"),
+        ('div class="cookie-recipe"', "Baking"),
+        ('section id="baking-cookies"', "Baking cookies"),
+        ("section", "Responses"),
+        ("div", '<span id="Social_effects">Social effects</span>'),
+    ],
+)
+def test_a_section_is_kept_though_its_topic_sounds_like_furniture(holder, section, heading):
+    part = wrapped(section, f"<h2>{heading}</h2><p>{TWO}</p>")
+    teasers = wrapped('div class="related-reading"', f"<h2>More</h2>{LINKS}")
+    text = extract_article(wrapped(holder, f"<h1>Flood</h1><p>{ONE}</p>{part}{teasers}"))
+    assert text.split("\n") == ["Flood", ONE, re.sub("<.*?>", "", heading), TWO]
+
+
+def test_a_page_of_nothing_but_furniture_has_no_article():
+    assert extract_article("".join(wrapped(tag, BODY) for tag in FURNITURE)) == ""
+
+
+def test_of_equal_scores_the_first_wins():
+    first, second = (f'<div class="story {n}"><h1>{n}</h1>{BODY}</div>' for n in "ab")
+    assert [extract_article(page)[0] for page in (first + second, second + first)] == ["a", "b"]
+
+
+PARAGRAPHS = st.lists(st.tuples(st.text("x,", min_size=1, max_size=60), st.booleans()), min_size=2)
+TREES = st.recursive(
+    st.tuples(PARAGRAPHS, st.just([])), lambda inner: st.tuples(PARAGRAPHS, st.lists(inner))
+)
+
+
+@settings(deadline=None)
+@given(TREES)
+def test_scores_are_those_of_a_plain_recursive_scorer(tree):
+    expected = []
+
+    def render(paragraphs, children):
+        """The markup, and each paragraph inside with the number of divisions above it."""
+        markup = [wrapped("p", wrapped("a href=x", t) if link else t) for t, link in paragraphs]
+        inside = [(text, link, 0) for text, link in paragraphs]
+        for child in children:
+            child_markup, below = render(*child)
+            markup.append(child_markup)
+            inside += [(text, link, depth + 1) for text, link, depth in below]
+        points = sum(
+            ((len(text) >= 25) + text.count(",") + len(text) / 100) / (1, 2, 6, 9)[depth]
+            for text, _, depth in inside
+            if depth < 4
+        )
+        plain = sum(len(text) for text, link, _ in inside if not link)
+        expected.append(points * plain / sum(len(text) for text, _, _ in inside))
+        return wrapped("div", "".join(markup)), inside
+
+    scores = ScoredTree(*parse_page(render(*tree)[0], bool)).scores()
+    assert sorted(scores.values()) == pytest.approx(sorted(expected))
+
+
 def test_all_kinds_of_blocks_stay_in_page_order():
     page = f"""<div><h2> A&nbsp;&amp;\n B&#33; </h2><p>{ONE}</p>
         <ul><li>un<i>broken</i><li>x<br>y</ul>
