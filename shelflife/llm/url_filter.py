@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.operators.joins import lookup
+from shelflife.operators.joins import lookup, rekeyed
 from shelflife.session import materialize
 
 # Common public suffixes of more than one label. Any other host's suffix is its last label.
@@ -33,9 +33,9 @@ COMPOUND_SUFFIXES = (
     "org.uk",
 )
 
-_LEVELS = ("suffix", "domain", "site")
-# A prior counts for at least and at most this many pages.
-_WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 200.0
+_LEVELS = ("web", "suffix", "domain", "site")
+# The least and the most pages that a parent's rate may be found to be worth to its children.
+STRENGTH_LIMITS = (0.1, 200.0)
 
 
 @dataclass(frozen=True)
@@ -76,27 +76,64 @@ def _with_ancestors(sites: DataFrame, suffixes: Collection[str]) -> DataFrame:
     is_address = F.col("site").rlike(r"^([0-9.]+|\[.*\])\z")
     suffix = F.when(is_address, "").otherwise(suffix)
     domain = F.when(is_address, F.col("site")).otherwise(domain)
-    return sites.withColumns({"suffix": suffix, "domain": domain})
+    return sites.withColumns({"web": F.lit(0), "suffix": suffix, "domain": domain})
 
 
-def _prior_strength(groups: DataFrame) -> float:
-    """The pages that a prior is worth, by the method of moments over all groups of a level.
+def _summed(children: DataFrame, parent: Sequence[str], weight: Column) -> DataFrame:
+    totals = (F.sum(weight * F.col(name)).alias(name) for name in ("pages", "bad"))
+    return children.groupBy(*parent).agg(*totals)
 
-    Under a beta prior of strength s, the bad pages among n vary 1 + (n - 1) / (s + 1) times as much
-    as a binomial count. No group weighs more than the strongest prior, so none decides alone.
+
+def _strength(
+    children: DataFrame, parent: Sequence[str], confidence: float, limits: tuple[float, float]
+) -> float:
+    """The strength s of the beta law by which children scatter around their parents, by moments.
+
+    Two pages of one child differ s / (s + 1) times as often as two pages of siblings. Too strong a
+    prior would make every bound too sure, so the gap between the two is taken at its upper bound of
+    ``confidence``. No child weighs more than the upper limit, which also holds without siblings.
     """
-    pages, prior = F.col("pages"), F.col("prior")
-    weight = F.least(pages - 1, F.lit(_STRONGEST_PRIOR))
-    variance = prior * (1 - prior)
-    excess = F.pow(F.col("bad") / pages - prior, 2) - variance / pages
-    observed, possible = (
-        groups.where(pages > 1)
-        .agg(F.sum(weight * excess), F.sum(weight * variance * (1 - 1 / pages)))
+    families = _summed(children, parent, F.lit(1)).toDF(*parent, "all_pages", "all_bad")
+    pages, rate = F.col("pages"), F.expr("bad / pages")
+    siblings_rate = F.expr("(all_bad - bad) / (all_pages - pages)")
+    weight = F.least(pages - 1, F.lit(limits[1]))
+    between = weight * (rate + siblings_rate - 2 * rate * siblings_rate)
+    gap = between - weight * 2 * rate * (1 - rate) * pages / (pages - 1)
+    # Siblings are compared with each other, so it is whole families that are independent.
+    differing, gaps, *products = (
+        rekeyed(lookup(children, families, parent), parent)
+        .where("pages > 1.01 AND all_pages - pages > 0.5")
+        .groupBy(*parent)
+        .agg(F.sum(between).alias("b"), F.sum(gap).alias("g"))
+        .selectExpr("sum(b)", "sum(g)", "sum(g * g)", "sum(g * b)", "sum(b * b)")
         .first()
     )
-    if not observed or observed <= 0:
-        return _STRONGEST_PRIOR
-    return min(_STRONGEST_PRIOR, max(_WEAKEST_PRIOR, possible / observed - 1))
+    if not differing:
+        return limits[1]
+    share = gaps / differing
+    variance = max(0.0, products[0] - 2 * share * products[1] + share**2 * products[2])
+    highest = max(0.0, share) + NormalDist().inv_cdf(confidence) * variance**0.5 / differing
+    return max(limits[0], 1 / max(highest, 1 / (limits[1] + 1)) - 1)
+
+
+def _worth(strength: float) -> Column:
+    """What each of a child's pages counts for its parent. Together they never exceed s + 1."""
+    return (strength + 1) / (F.col("pages") + strength)
+
+
+def _posteriors(
+    children: DataFrame, parents: DataFrame, parent: Sequence[str], strength: float
+) -> DataFrame:
+    """Each child's ``alpha`` and ``beta``, from its own counts and its parent's posterior.
+
+    The prior is that posterior less what the child itself gave to it, so no page counts twice. It
+    is then widened by the children's scatter, so it is never surer than the parent.
+    """
+    bad, good = F.col("bad"), F.col("pages") - F.col("bad")
+    alpha, beta = F.col("alpha") - _worth(strength) * bad, F.col("beta") - _worth(strength) * good
+    widening = strength / (alpha + beta + strength + 1)
+    posterior = {"alpha": widening * alpha + bad, "beta": widening * beta + good}
+    return lookup(children, parents.drop("pages", "bad"), parent).withColumns(posterior)
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
@@ -114,36 +151,34 @@ def host_reputation(
     outcomes: DataFrame,
     confidence: float = 0.95,
     suffixes: Collection[str] = COMPOUND_SUFFIXES,
+    strength_limits: tuple[float, float] = STRENGTH_LIMITS,
 ) -> DataFrame:
     """Per ``site`` in ``outcomes`` (``url``, ``bad``): a ``bad_rate`` and its ``lower_bound``.
 
     A suffix's rate is shrunk towards that of all pages, a registered domain's towards its suffix's
     and a host's towards its domain's, each by a beta-binomial prior whose strength the data gives.
+    That strength is held within ``strength_limits``, as a few siblings cannot prove that all are
+    alike. Evidence is first passed up the levels, and then posteriors down.
+
     A null outcome teaches nothing but lists its host, which then inherits from its ancestors.
     """
     bad = F.col("bad").cast("boolean")
     counted = outcomes.groupBy(_site_of(host_of("url")).alias("site")).agg(
         F.count(bad).alias("pages"), F.count_if(bad).alias("bad")
     )
-    sites = materialize(_with_ancestors(counted.where("site != ''"), suffixes))
-    totals = [F.sum(column).alias(column) for column in ("pages", "bad")]
-    pages, bad_pages = sites.agg(*totals).first()
-    overall = ((bad_pages or 0) + 1) / ((pages or 0) + 2)
-
-    parents = None
-    for depth in range(len(_LEVELS)):
-        groups = sites.groupBy(*_LEVELS[: depth + 1]).agg(*totals)
-        if parents is None:
-            groups = groups.withColumn("prior", F.lit(overall))
-        else:
-            priors = parents.select(*_LEVELS[:depth], F.col("bad_rate").alias("prior"))
-            groups = lookup(groups, priors, _LEVELS[:depth])
-        strength = _prior_strength(groups)
-        alpha, evidence = strength * F.col("prior") + F.col("bad"), strength + F.col("pages")
-        posterior = {"alpha": alpha, "beta": evidence - alpha, "bad_rate": alpha / evidence}
-        parents = groups.withColumns(posterior)
+    groups, levels = materialize(_with_ancestors(counted.where("site != ''"), suffixes)), []
+    for depth in reversed(range(1, len(_LEVELS))):
+        parent = _LEVELS[:depth][::-1]
+        strength = _strength(groups, parent, confidence, strength_limits)
+        levels.append((groups, parent, strength))
+        groups = materialize(_summed(groups, parent, _worth(strength)))
+
+    parents = groups.withColumns({"alpha": F.expr("1 + bad"), "beta": F.expr("1 + pages - bad")})
+    for children, parent, strength in reversed(levels):
+        parents = _posteriors(children, parents, parent, strength)
     bound = beta_lower_bound(F.col("alpha"), F.col("beta"), confidence)
-    return materialize(parents.select("site", "bad_rate", bound.alias("lower_bound")))
+    rate = F.expr("alpha / (alpha + beta) AS bad_rate")
+    return materialize(parents.select("site", rate, bound.alias("lower_bound")))
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -169,6 +204,7 @@ def judge_urls(
     suffixes: Collection[str] = COMPOUND_SUFFIXES,
     page_id: str = "page_id",
     url: str = "url",
+    strength_limits: tuple[float, float] = STRENGTH_LIMITS,
 ) -> DataFrame:
     """For every row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the reputation.
 
@@ -181,7 +217,8 @@ def judge_urls(
     """
     unlabelled = pages.select(F.col(url).alias("url"), F.lit(None).cast("boolean").alias("bad"))
     labelled = outcomes.select("url", F.col("bad").cast("boolean"))
-    reputation = host_reputation(labelled.unionByName(unlabelled), confidence, suffixes)
+    seen = labelled.unionByName(unlabelled)
+    reputation = host_reputation(seen, confidence, suffixes, strength_limits)
 
     parts = pages.select(page_id, host_of(url), path_of(url)).toDF("page_id", "host", "path")
     rule = _longest_rule(F.col("host"), F.col("path"), rules)

@@ -1,5 +1,7 @@
 """Rules decide first, and hosts earn or inherit a reputation. All hosts here are made up."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -70,17 +72,80 @@ def test_the_labels_of_documents_reach_the_hosts_that_show_them(spark, folder_of
     assert rows_of(verdicts.where("verdict = 'block'"), "host") == [("spam.example",)] * 40
 
 
+def simulated(spark, truth, per_domain, pages, random):
+    """For hosts with the true rates: their bad pages, and their estimated rates and bounds."""
+    bad = random.binomial(pages, truth)
+    hosts = [f"h{n:04}.d{n // per_domain}.example" for n in range(len(truth))]
+    outcomes = [row for host, n in zip(hosts, bad) for row in labelled(host, n, pages - n)]
+    reputation = rows_of(host_reputation(literal_rows(spark, outcomes, OUTCOMES)))
+    return bad, *map(np.array, list(zip(*reputation))[1:])
+
+
 def test_shrunk_rates_are_nearer_the_truth_than_observed_ones(spark):
     random = np.random.default_rng(0)
     domains = random.beta(2, 6, 40).repeat(10)
     truth = random.beta(30 * domains, 30 * (1 - domains))
-    bad = random.binomial(6, truth).tolist()
-    hosts = [f"h{n:03}.d{n // 10}.example" for n in range(len(truth))]
-    outcomes = [row for host, count in zip(hosts, bad) for row in labelled(host, count, 6 - count)]
-    reputation = rows_of(host_reputation(literal_rows(spark, outcomes, OUTCOMES)))
-    _, rates, bounds = map(np.array, zip(*reputation))
-    assert np.mean((rates - truth) ** 2) < 0.5 * np.mean((np.array(bad) / 6 - truth) ** 2)
-    assert np.mean(bounds <= truth) > 0.8
+    bad, rates, _ = simulated(spark, truth, 10, 6, random)
+    assert np.mean((rates - truth) ** 2) < 0.5 * np.mean((bad / 6 - truth) ** 2)
+
+
+@pytest.mark.parametrize(("per_domain", "strength"), [(1, 1e9), (10, 30), (10, 4)])
+def test_the_bound_holds_as_often_as_it_claims(spark, per_domain, strength):
+    random = np.random.default_rng(0)
+    domains = random.beta(1, 3, 3000 // per_domain).repeat(per_domain)
+    truth = random.beta(strength * domains, strength * (1 - domains))
+    _, _, bounds = simulated(spark, truth, per_domain, 5, random)
+    assert 0.93 <= np.mean(bounds <= truth) <= 0.98
+
+
+def plain_posteriors(counts):
+    """Alpha and beta for each path, from its bad and good pages, by recursion over the levels."""
+    if () in counts:
+        return {(): counts[()] + 1}
+    sums = defaultdict(float)
+    for path, own in counts.items():
+        siblings = [counts[other] for other in counts if other[:-1] == path[:-1] and other != path]
+        if (pages := own.sum()) > 1.01 and siblings:
+            within = 2 * own.prod() / (pages * (pages - 1))
+            between = own @ sum(siblings)[::-1] / (pages * np.sum(siblings))
+            sums[path[:-1]] += min(pages - 1, 200) * np.array([between, between - within])
+    differing, gaps = np.transpose(list(sums.values()))
+    share = gaps.sum() / differing.sum()
+    margin = 1.644853627 * np.linalg.norm(gaps - share * differing) / differing.sum()
+    strength = 1 / np.clip(max(share, 0) + margin, 1 / 201, 1 / 1.1) - 1
+    passed_up = {path: n * (strength + 1) / (n.sum() + strength) for path, n in counts.items()}
+    families = defaultdict(float)
+    for path, evidence in passed_up.items():
+        families[path[:-1]] += evidence
+    parents = plain_posteriors(dict(families))
+    priors = {path: parents[path[:-1]] - evidence for path, evidence in passed_up.items()}
+    return {
+        path: counts[path] + prior * strength / (prior.sum() + strength + 1)
+        for path, prior in priors.items()
+    }
+
+
+def test_the_query_agrees_with_plain_python(spark, folder_of):
+    random, pages, labels, counts = np.random.default_rng(1), [], [], {}
+    for domain in range(30):
+        rate = random.beta(1, 2)
+        for host in range(random.integers(1, 5)):
+            path = (("example", "co.uk", "test")[domain % 3], f"d{domain}", f"h{host}")
+            bad = random.random(random.integers(1, 20)) < random.beta(8 * rate, 8 - 8 * rate)
+            counts[path] = np.array([bad.sum(), (~bad).sum()], float)
+            for is_bad in bad:
+                labels.append((len(pages), int(not is_bad), 0))
+                pages.append((len(pages), f"http://{'.'.join(path[::-1])}/{len(pages)}", None))
+    plain = [(".".join(path[::-1]), *shape) for path, shape in plain_posteriors(counts).items()]
+    bound = beta_lower_bound(F.col("alpha"), F.col("beta"), 0.95)
+    shapes = literal_rows(spark, plain, "host string, alpha double, beta double")
+    expected = rows_of(shapes.select("host", F.expr("alpha / (alpha + beta)"), bound))
+
+    verdicts = queries.url_verdicts(spark, folder_of(pages=pages, labels=labels))
+    found = sorted(set(rows_of(verdicts, "host", "bad_rate", "lower_bound", "verdict")))
+    assert [row[:3] for row in found] == [pytest.approx(row) for row in expected]
+    blocked = [host for host, _, _, verdict in found if verdict == "block"]
+    assert blocked and blocked == [host for host, _, lowest in expected if lowest > 0.5]
 
 
 def test_the_bound_is_close_to_the_beta_quantile(spark):
