@@ -8,6 +8,9 @@ import numpy as np
 
 from shelflife.llm.batches import offsets_of, places_within
 
+# About this many tokens of a very long sequence are decoded as one.
+_STRETCH = 256
+
 
 class Lattice:
     """Sequences of tokens rearranged by position: all first tokens, all second ones, and so on.
@@ -47,6 +50,31 @@ class ChainModel:
             total += self.weights.take(features, axis=0)
         return np.ascontiguousarray(total.T)
 
+    def surely_outside(self, features: np.ndarray) -> np.ndarray:
+        """Which tokens favour label 0 by more than any labels of their neighbours could make up.
+
+        Every best path has label 0 there, so a sequence can be decoded from one such to the next.
+        """
+        scores = sum(self.weights.take(template, axis=0) for template in features)
+        entering = (self.transitions - self.transitions[:, :1]).max(axis=0)
+        leaving = (self.transitions - self.transitions[:1]).max(axis=1)
+        return ((scores + entering + leaving)[:, 1:] < scores[:, :1]).all(axis=1)
+
+    def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """:meth:`viterbi`, with the stretches of a very long sequence decoded side by side."""
+        long = np.flatnonzero(np.repeat(lengths > 8 * _STRETCH, lengths))
+        if not len(long):
+            return self.viterbi(Lattice(features, lengths))
+        sure = long[self.surely_outside(features[:, long])]
+        joints = sure[np.diff(sure // _STRETCH, prepend=-1) > 0]
+        # A joint is taken twice: it ends one stretch and begins the next.
+        tokens = np.insert(np.arange(lengths.sum()), joints, joints)
+        firsts = tokens.searchsorted(offsets_of(lengths))
+        starts = np.union1d(firsts, tokens.searchsorted(joints) + 1)
+        labels = np.empty(lengths.sum(), np.int64)
+        labels[tokens] = self.viterbi(Lattice(features[:, tokens], np.diff(starts)))
+        return labels
+
     def viterbi(self, lattice: Lattice) -> np.ndarray:
         """The likeliest labelling of each sequence, in the tokens' own order."""
         best = self._emissions(lattice)

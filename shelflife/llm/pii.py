@@ -17,7 +17,7 @@ from shelflife.llm.batches import decoded, offsets_of, slices_by_size
 from shelflife.llm.crf import ChainModel, Lattice
 from shelflife.llm.documents import text_bytes
 from shelflife.llm.pii_patterns import Span, pattern_spans
-from shelflife.llm.word_shapes import FEATURE_COUNT, Tokens
+from shelflife.llm.word_shapes import CONTEXT, FEATURE_COUNT, Tokens
 
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "tagged": pa.bool_()})
@@ -57,7 +57,7 @@ class Tagger:
         tokens = Tokens(texts)
         if not len(tokens.starts):
             return
-        labels = self._model.viterbi(Lattice(tokens.features(), tokens.line_lengths))
+        labels = self._model.decode(tokens.features(), tokens.line_lengths)
         kinds = (labels - 1) // 2
         is_cut = np.append((labels % 2 == 1) | (np.diff(kinds, prepend=-1) != 0), True)
         is_cut[offsets_of(tokens.line_lengths)] = True
@@ -68,26 +68,45 @@ class Tagger:
             bounds = [tokens.starts[first], tokens.ends[end - 1]] - tokens.text_offsets[text]
             yield text, self.kinds[kinds[first]], *bounds.tolist()
 
+    def _pieces(self, text: str) -> Iterator[tuple[slice, range]]:
+        """Parts of a text that fit a batch, each with the starts of the spans that it answers for.
+
+        A part ends with a line if it can. Within one very long line, parts overlap around a token
+        that is surely outside, so they give the very spans that the whole line would.
+        """
+        start, answered, size = 0, 0, _BATCH_SIZE
+        while (limit := start + size) < len(text):
+            if end := text.rfind("\n", answered, limit) + 1:
+                yield slice(start, end), range(answered, end)
+                start, answered, size = end, end, _BATCH_SIZE
+                continue
+            tokens = Tokens([text[start:limit]])
+            sure = self._model.surely_outside(tokens.features()) if len(tokens.starts) else []
+            joints = np.flatnonzero(sure[CONTEXT + 1 : -CONTEXT]) + CONTEXT + 1
+            if len(joints):
+                context, joint = (start + tokens.starts[joints[-1] - [CONTEXT, 0]]).tolist()
+                yield slice(start, limit), range(answered, joint)
+                start, answered, size = context, joint, _BATCH_SIZE
+            else:
+                size *= 2
+        yield slice(start, len(text)), range(answered, len(text))
+
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans on the likeliest path through each line of each text."""
         found: list[list[Span]] = [[] for _ in texts]
-        pieces = [(spans, *piece) for spans, text in zip(found, texts) for piece in _pieces(text)]
-        for part in slices_by_size([len(piece) for _, _, piece in pieces], _BATCH_SIZE):
-            spans, offsets, batch = zip(*pieces[part])
+        pieces = [
+            (spans, part.start, own, text[part])
+            for spans, text in zip(found, texts)
+            for part, own in self._pieces(text)
+        ]
+        for group in slices_by_size([len(piece[-1]) for piece in pieces], _BATCH_SIZE):
+            spans, offsets, owned, batch = zip(*pieces[group])
             for at, kind, start, end in self._decode(batch):
-                spans[at].append((kind, offsets[at] + start, offsets[at] + end))
+                if offsets[at] + start in owned[at]:
+                    spans[at].append((kind, offsets[at] + start, offsets[at] + end))
         return found
 
 
-def _pieces(text: str) -> Iterator[tuple[int, str]]:
-    """A text in runs of whole lines that fit a batch, each with its offset."""
-    start = 0
-    while start < len(text):
-        end = text.find("\n", start + _BATCH_SIZE) + 1 or len(text)
-        yield start, text[start:end]
-        start = end
-
-
 def train_tagger(examples: DataFrame, max_examples: int = 20_000, epochs: int = 8) -> Tagger:
     """Learn from a table of lines: ``text`` and ``spans`` of ``kind``, ``start`` and ``end``.
 

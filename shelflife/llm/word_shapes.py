@@ -54,6 +54,8 @@ _ATTRIBUTES = {
 }
 _TEMPLATES = [(name, size, at) for name, (size, places) in _ATTRIBUTES.items() for at in places]
 _REACH = max(abs(at) for _, _, at in _TEMPLATES)
+# A token's features are the same in any part of its line that has this many tokens on either side.
+CONTEXT = _REACH + 2
 FEATURE_COUNT = sum(size for _, size, _ in _TEMPLATES)
 
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelflife.llm import pii, queries
+from shelflife.llm import crf, pii, queries
 from shelflife.llm.crf import ChainModel, Lattice
 from shelflife.llm.pii import personal_data, redact, train_tagger
 from shelflife.llm.pii_examples import EXAMPLES, labelled, starter_examples
@@ -146,6 +146,26 @@ def test_a_text_of_many_batches_is_tagged_as_it_is_whole(tagger, monkeypatch):
     assert tagger.tag([text]) == whole and len(whole[0]) == 20
 
 
+def test_one_very_long_line_is_tagged_in_short_steps_as_it_is_whole(tagger, monkeypatch):
+    # The people and numbers are made up for the test.
+    marked = ("Write to Dr. Ada Quill today.", "Her password is x7!kq92z", "call 555 010 4477 now")
+    line = " ".join(f"{prose(n % 40 + 1, n)} {marked[n % 3]}" for n in range(600))
+    monkeypatch.setattr(crf, "_STRETCH", len(line))
+    (whole,) = tagger.tag([line])
+
+    viterbi, sizes = crf.ChainModel.viterbi, []
+
+    def measured(model, lattice):
+        sizes.append((len(lattice.tokens), len(list(lattice.steps()))))
+        return viterbi(model, lattice)
+
+    monkeypatch.setattr(crf.ChainModel, "viterbi", measured)
+    monkeypatch.setattr(crf, "_STRETCH", 16)
+    monkeypatch.setattr(pii, "_BATCH_SIZE", 5000)
+    assert len(whole) > 300 and tagger.tag([line]) == [whole]
+    assert all(tokens < 2500 and steps < 500 for tokens, steps in sizes)
+
+
 def test_a_new_kind_is_learned_from_a_table_with_odd_rows(spark):
     lines = [labelled(f"{prose(4, n)} <plate:AB-{n + 100}> {prose(4, -n)}") for n in range(100)]
     incomplete = {"kind": "plate", "start": None, "end": 1}
