@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from shelflife.errors import InputError
 
 
 def text_bytes(text: Column | str) -> Column:
@@ -11,6 +14,13 @@ def text_bytes(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def require_integer_ids(docs: DataFrame, doc_id: str) -> None:
+    """Refuse ids of any other type before work begins; ``xxhash64`` can make numbers of them."""
+    kind = docs.select(doc_id).schema[0].dataType
+    if not isinstance(kind, IntegralType):
+        raise InputError(f"{doc_id} must hold integers, not {kind.simpleString()}")
+
+
 def document_key(doc_id: str, *content: str) -> Column:
     """A small, never-null key that still tells documents apart where ids repeat or are null."""
     # The cast gives it the type of a stored key; a join across two types would shuffle again.

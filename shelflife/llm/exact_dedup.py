@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType
 
 from shelflife.llm.batches import rebatched
-from shelflife.llm.documents import document_key, take_documents, text_bytes
+from shelflife.llm.documents import document_key, require_integer_ids, take_documents, text_bytes
 from shelflife.operators.joins import lookup
 from shelflife.session import materialize
 
@@ -124,8 +124,9 @@ def exact_duplicates(
 
     Null and empty texts form one group, and long ones are compared to their end. Exactly one row
     of a group is kept, even where rows repeat; one with a null id only if the group has no other.
-    Other columns are ignored, and an empty table gives an empty result.
+    Other columns are ignored, and an empty table gives an empty result. Ids must be integers.
     """
+    require_integer_ids(docs, doc_id)
     rows = docs.select(document_key(doc_id, text).alias("key"), normalise(text).alias("content"))
     ordered = _sorted_by_content(rows, keep)
     runs = materialize(ordered.mapInArrow(_compare_neighbours, from_arrow_schema(_RUNS)))

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType
 
 from shelflife.errors import InputError
+from shelflife.llm.documents import require_integer_ids
 from shelflife.llm.hash_tree import HashTree
 from shelflife.operators.frames import union_all
 from shelflife.operators.joins import lookup
@@ -87,12 +88,12 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 @F.arrow_udf(StringType())
 def _top_of(digests: pa.Array, heights: pa.Array) -> pa.Array:
-    trees = (HashTree.over(block.as_py(), height.as_py()) for block, height in zip(digests, heights))
+    trees = map(HashTree.over, (block.as_py() for block in digests), heights.to_pylist())
     return pa.array([tree.root.digest for tree in trees], pa.string())
 
 
 def _paths_to_top(nodes: DataFrame, levels: int) -> DataFrame:
-    """For the ``digest`` at each ``place`` of a ``tree``: the tree's ``top`` and the ``path`` there.
+    """For the ``digest`` at each ``place`` of a ``tree``: its ``top`` and the ``path`` there.
 
     Each tier of blocks is hashed in parallel, and its tops are the nodes of the next.
     """
@@ -165,6 +166,7 @@ class Manifest:
         return self.spark.read.parquet(f"{self.folder}/{table}")
 
     def _leaves_of(self, rows: DataFrame, *more: Column) -> DataFrame:
+        require_integer_ids(rows, self.fields[0])
         doc_id = F.col(self.fields[0]).cast("long").alias("doc_id")
         return rows.select(doc_id, leaf_digest(self.fields).alias("digest"), *more)
 
@@ -233,7 +235,7 @@ def build_manifest(
     """Record the ``fields`` of every row in a new ``folder``, or else in scratch space.
 
     Each ``group`` has a tree whose leaves ascend by id, and the groups follow in the order of their
-    UTF-8 bytes. A block holds two to the power of ``block_levels`` nodes; no digest depends on that.
+    UTF-8 bytes. A block holds 2 ** ``block_levels`` nodes; no digest depends on that.
 
     A null field differs from an empty one, and a long text is hashed whole. The null group and null
     ids come first. Equal ids are ordered by digest, and every repeat of a row is a leaf. Other

@@ -1,4 +1,4 @@
-"""Mixing sources to target weights, with each source's budget of words filled exactly."""
+"""Mixing sources to target weights, with each source's budget of words fitted as a subset sum."""
 
 from __future__ import annotations
 
@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.llm.documents import document_key, take_documents
+from shelflife.llm.documents import document_key, require_integer_ids, take_documents
 from shelflife.operators.joins import lookup
 from shelflife.operators.scans import OrderedScan
 from shelflife.session import materialize
 
-# How many words of a budget the knapsack places, after the rest was shared out in proportion.
-KNAPSACK_WORDS = 1 << 16
+# How many words of a budget the knapsack places, at the first try and after each miss.
+KNAPSACK_WORDS = (1 << 16, 1 << 19, 1 << 22)
 
 _QUOTAS = "source string, size long, source_size long, target double, epochs long, extra long"
 
@@ -78,11 +78,17 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int)
     """How many of the ``counts`` documents of each positive length add up to ``budget`` words.
 
     All but ``KNAPSACK_WORDS`` are taken in proportion, which keeps the distribution of lengths.
-    The bounded knapsack's table then depends on the longest document, not on the corpus.
+    The bounded knapsack's table then depends on the longest document, not on the corpus. If it
+    misses the budget, it is given more of it to place; the nearest try wins.
     """
-    random = np.random.default_rng(seed)
-    taken = _in_proportion(lengths, counts, max(0, budget - KNAPSACK_WORDS), random)
-    return taken + _knapsack(lengths, counts - taken, budget - int(lengths @ taken), random)
+    random, tries = np.random.default_rng(seed), []
+    for window in KNAPSACK_WORDS:
+        taken = _in_proportion(lengths, counts, max(0, budget - window), random)
+        taken += _knapsack(lengths, counts - taken, budget - int(lengths @ taken), random)
+        tries.append(taken)
+        if lengths @ taken == budget or window >= budget:
+            break
+    return min(tries, key=lambda taken: abs(lengths @ taken - budget))
 
 
 def _with_stratum(rows: DataFrame) -> DataFrame:
@@ -155,8 +161,9 @@ def plan_mix(
     Null is a source like any other; one without a positive weight gets nothing. A null or wordless
     text is never taken, and no text is cut, so a source of a few long ones may miss its target.
     Repeated rows and null ids count as documents. Other columns are ignored, and an empty table
-    gives an empty result.
+    gives an empty result. Ids must be integers.
     """
+    require_integer_ids(docs, doc_id)
     key = document_key(doc_id, text, source).alias("key")
     sizes = docs.select(key, F.col(source).alias("source"), word_count(text).alias("size"))
     sizes = _with_stratum(materialize(sizes))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelflife.errors import InputError
 from shelflife.llm.components import connected_components
-from shelflife.llm.documents import document_key, take_documents, text_bytes
+from shelflife.llm.documents import document_key, require_integer_ids, take_documents, text_bytes
 from shelflife.llm.pigeonhole import BITS, hamming_edges
 from shelflife.operators.joins import lookup
 from shelflife.session import materialize
@@ -63,7 +63,9 @@ def near_duplicates(
     Null and wordless texts have fingerprint 0 and link like any other; long texts count whole.
     Repeated rows get the same answer, and a shared id links nothing. A null id represents only a
     component that has no other. Other columns are ignored; an empty table gives an empty result.
+    Ids must be integers.
     """
+    require_integer_ids(docs, doc_id)
     fingerprint = simhash(text, shingle_words).alias("fingerprint")
     rows = materialize(docs.select(document_key(doc_id, text).alias("key"), fingerprint))
     precedence = F.struct(F.col("key.id").isNull().alias("id_is_null"), "key")

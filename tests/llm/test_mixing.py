@@ -82,6 +82,11 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_lengths_in_proportion():
     assert taken / counts == pytest.approx(0.3, abs=0.001)
 
 
+def test_few_long_lengths_still_meet_a_budget_that_they_can_reach():
+    taken = fit_budget(np.array([7001, 9000]), np.array([30, 30]), 210_030, seed=0)
+    assert taken.tolist() == [30, 0]
+
+
 def test_the_choice_follows_the_seed_and_not_the_partitioning(spark):
     docs = frame(spark, "documents", [(n, "word " * (1 + n % 3), "web") for n in range(200)])
     weights = literal_rows(spark, [("web", 1.0)], WEIGHTS)
