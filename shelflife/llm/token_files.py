@@ -1,8 +1,8 @@
 """A corpus as token files for training, written and read by the executors.
 
-A folder holds one :mod:`~shelflife.llm.seekable` file per range of ids, and a Parquet manifest that
-lists them. Each attempt of a task writes under a name of its own, and Spark commits one manifest
-row per task, so what a lost executor leaves behind is never read.
+A folder holds :mod:`~shelflife.llm.seekable` files of bounded size, each with a range of ids, and a
+Parquet manifest that lists them. Each attempt of a task writes under names of its own, and Spark
+commits the manifest rows of one attempt, so what a lost executor leaves behind is never read.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from shelflife.errors import InputError
@@ -35,12 +37,17 @@ from shelflife.llm.batches import (
     slices_by_size,
 )
 from shelflife.llm.chunks import encode_by_chunk, safe_cuts
-from shelflife.llm.documents import text_bytes
+from shelflife.llm.documents import require_integer_ids, text_bytes
 from shelflife.llm.seekable import TokenFileReader, TokenFileWriter
-from shelflife.operators.joins import matched
+from shelflife.operators.frames import union_all
+from shelflife.operators.scans import OrderedScan
 from shelflife.sources import files
 
-_MANIFEST = "part long, file string, n_tokens long, doc_ids array<long>"
+_MANIFEST = pa.schema(
+    {"file": pa.string(), **dict.fromkeys(("part", "n_tokens", "first_id", "last_id"), pa.int64())}
+)
+# What a document's entry in a file's directory counts as, so that short texts fill a file too.
+_ENTRY_TOKENS = 16
 _STRING_BYTES = 2 << 10
 _CALL_BYTES = 256 << 10
 
@@ -110,6 +117,19 @@ def _locate(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
 
 
+def _numbered_by_file(
+    batches: Iterator[pa.RecordBatch], file_tokens: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Batches of encoded documents, cut wherever a file is full, with that file's number."""
+    written = 0
+    for batch in batches:
+        starts = written + offsets_of(batch["ids"].value_lengths().to_numpy() + _ENTRY_TOKENS)
+        numbers, firsts = np.unique(starts[:-1] // file_tokens, return_index=True)
+        for number, first, end in zip(numbers, firsts, [*firsts[1:], len(batch)]):
+            yield int(number), batch[first:end]
+        written = starts[-1]
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -118,17 +138,20 @@ def write_token_files(
     doc_id: str = "doc_id",
     text: str = "text",
     frame_tokens: int = 32_768,
+    file_tokens: int = 1 << 26,
 ) -> None:
     """Encode every text, append ``end_id``, and store the ids in ascending order of ``doc_id``.
 
     ``folder`` must be new and shared by the executors. A frame holds whole documents, about
     ``frame_tokens`` ids of them: smaller frames make single reads cheaper and compress less well.
+    A file ends after about ``file_tokens`` ids, which bounds the memory of its writer and readers.
     The spelling of a special token inside a text is ordinary text.
 
     A null or empty text is stored as the end id alone, and a long one whole. Every row is stored,
     repeats too; null ids come first and equal ids are ordered by a hash of their texts. Other
-    columns are ignored. An empty table gives a manifest without files.
+    columns are ignored. An empty table gives a manifest without files. Ids must be integers.
     """
+    require_integer_ids(docs, doc_id)
     spark = docs.sparkSession
     if not 0 <= end_id < 1 << 31:
         raise InputError(f"{end_id} cannot be a token id")
@@ -139,30 +162,35 @@ def write_token_files(
     files.create_folder(spark, folder)
     folder = files.qualified(spark, folder)
 
-    def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is None:
-            return
-        part = TaskContext.get().partitionId()
-        name = f"tokens-{part:06d}-{uuid.uuid4().hex}.zst"
+    def write_file(part: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        name = f"tokens-{part:012x}-{uuid.uuid4().hex}.zst"
         system, path = _locate(f"{folder}/{name}")
         with system.open_output_stream(path, compression=None) as sink:
             writer = TokenFileWriter(sink, id_bytes, frame_tokens)
-            for batch in tokenizer.encode(chain([first], batches)):
+            for batch in batches:
                 ids, offsets = flat_lists(batch["ids"])
                 ended = np.insert(ids, offsets[1:], end_id)
                 writer.append(batch["doc_id"], list_array(ended, offsets + np.arange(len(offsets))))
             stored = writer.finish()
-        listed = np.unique(stored["doc_id"][~stored["id_is_null"]])
-        tokens = int(stored["tokens"].sum())
-        row = {"part": part, "file": name, "n_tokens": tokens, "doc_ids": listed}
-        yield pa.RecordBatch.from_pylist([row])
+        listed = stored["doc_id"][~stored["id_is_null"]]
+        extent = listed[[0, -1]].tolist() if len(listed) else [None, None]
+        row = (name, part, int(stored["tokens"].sum()), *extent)
+        return pa.record_batch([[value] for value in row], schema=_MANIFEST)
+
+    def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is None:
+            return
+        numbered = _numbered_by_file(tokenizer.encode(chain([first], batches)), file_tokens)
+        for number, pieces in groupby(numbered, itemgetter(0)):
+            part = (TaskContext.get().partitionId() << 28) + number
+            yield write_file(part, map(itemgetter(1), pieces))
 
     content = text_bytes(F.make_valid_utf8(text)).alias("text")
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), content)
     order = [F.col("doc_id"), F.xxhash64("text")]
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges.mapInArrow(write_range, _MANIFEST).write.parquet(f"{folder}/manifest")
+    ranges.mapInArrow(write_range, from_arrow_schema(_MANIFEST)).write.parquet(f"{folder}/manifest")
 
 
 def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -171,6 +199,25 @@ def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.drop_columns("ids").append_column("ids", content)
 
 
+def _wanted_by_file(manifest: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each ``part`` whose range holds wanted documents, their ``ids`` in bounded lists.
+
+    An id lies in the last file that begins below it, or in any that begin with it.
+    """
+    ids = wanted.select(F.col("doc_id").cast("long")).dropna().distinct()
+    starts = manifest.selectExpr("first_id AS doc_id", "struct(part, last_id) AS file").dropna()
+    events = union_all([ids, starts]).withColumn("order", F.struct("doc_id", "file"))
+    inside = (
+        OrderedScan.over(events, "order")
+        .with_earlier("open", F.max, F.col("file"))
+        .with_running_total("rank", F.lit(1))
+        .rows.where("file IS NULL AND doc_id <= open.last_id")
+        .select("doc_id", "open.part", F.shiftright("rank", 20).alias("list"))
+    )
+    found = union_all([inside, starts.join(ids, "doc_id").select("doc_id", "file.part")])
+    return found.groupBy("part", "list").agg(F.collect_list("doc_id").alias("ids"))
+
+
 def read_token_files(
     spark: SparkSession, folder: str, wanted: DataFrame | None = None, packed: bool = False
 ) -> DataFrame:
@@ -181,14 +228,12 @@ def read_token_files(
     With ``packed``, ``ids`` is not a list but the bytes of little-endian 32-bit numbers.
     """
     folder = files.qualified(spark, folder)
-    manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
+    manifest = spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(f"{folder}/manifest")
     # This window sees one short row per file.
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
-    reads = manifest.select("file", start.alias("start"))
+    reads = manifest.select("part", "file", start.alias("start"))
     if wanted is not None:
-        stored = manifest.select("file", F.explode("doc_ids").alias("doc_id"))
-        found = matched(stored, wanted.select("doc_id"))
-        reads = reads.join(found.groupBy("file").agg(F.collect_list("doc_id").alias("ids")), "file")
+        reads = reads.join(_wanted_by_file(manifest, wanted), "part")
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for read in chain.from_iterable(batch.to_struct_array() for batch in batches):

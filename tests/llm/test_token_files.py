@@ -111,6 +111,23 @@ def test_chosen_documents_are_read_and_lost_attempts_are_not(
         write_token_files(*arguments)
 
 
+def test_one_task_writes_several_files_and_an_id_may_span_them(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    doc_ids = [*[None] * 12, *range(0, 40, 2), *[40] * 30, *range(42, 80, 2)]
+    docs = frame(spark, "documents", [(doc_id, prose(20, 1), None) for doc_id in doc_ids])
+    tokenizer = tokenizer_path(queries.TOKENIZER_FILE)
+    write_token_files(docs, str(tmp_path), tokenizer, 2, file_tokens=400)
+    manifest = spark.read.parquet(f"{tmp_path}/manifest")
+    assert manifest.count() > 10 and manifest.where("n_tokens > 400").isEmpty()
+    assert {kind for _, kind in manifest.dtypes} == {"bigint", "string"}
+
+    length = len(library_encoder()(prose(20, 1))) + 1
+    expected = [(doc_id, at * length) for at, doc_id in enumerate(doc_ids)]
+    assert rows_of(read_token_files(spark, str(tmp_path)), "doc_id", "start") == expected
+    chosen = read_token_files(spark, str(tmp_path), spark.range(-5, 99).toDF("doc_id"))
+    assert rows_of(chosen, "doc_id", "start") == expected[12:]
+
+
 def test_the_checksums_of_a_corpus(spark, sample_export):
     expected, start = [], 0
     for doc_id, text in sorted(stored_rows(sample_export, "documents", "doc_id", "text")):
