@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelflife.llm import queries
-from shelflife.llm.quality import drop_poor_documents, fit_moments, fit_quality_model
+from shelflife.llm.quality import QualityModel, drop_poor_documents, fit_moments, fit_quality_model
 from tests.comparison import rows_of, values_of
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
@@ -33,22 +33,46 @@ def test_held_out_documents_are_judged_rightly(spark, sample_export):
         assert np.mean([row.predicted == label for row in tested]) >= 0.95
 
 
+def plain_scores(classes, scored, pooling, shrinkage):
+    everything = np.vstack(classes)
+    own = [np.cov(rows.T, bias=True) for rows in classes]
+    pooled = sum(len(rows) * covariance for rows, covariance in zip(classes, own)) / len(everything)
+    sphere = (shrinkage * everything.var(axis=0).mean() + 1e-4) * np.eye(len(pooled))
+    logs = []
+    for rows, covariance in zip(classes, own):
+        shrunk = (1 - shrinkage) * ((1 - pooling) * covariance + pooling * pooled) + sphere
+        centred = scored - rows.mean(axis=0)
+        distance = (centred @ np.linalg.inv(shrunk) * centred).sum(axis=1)
+        logs.append(np.log(len(rows) + 1) - distance / 2 - np.linalg.slogdet(shrunk)[1] / 2)
+    return np.exp(logs[1] - np.logaddexp(*logs))
+
+
 def test_scores_are_those_of_the_shrunk_normal_densities():
     random = np.random.default_rng(0)
     classes = [random.normal(n, 1, (50 + 30 * n, 3)) @ random.normal(size=(3, 3)) for n in (0, 1)]
     extended = [np.insert(rows, 0, 1, axis=1) for rows in classes]
     model = fit_moments(np.array([rows.T @ rows for rows in extended]), pooling=0.3, shrinkage=0.2)
-
-    everything = np.vstack(classes)
-    own = [np.cov(rows.T, bias=True) for rows in classes]
-    weighted = []
-    for rows, covariance in zip(classes, own):
-        blended = 0.7 * covariance + 0.3 * (50 * own[0] + 80 * own[1]) / 130
-        shrunk = 0.8 * blended + (0.2 * everything.var(axis=0).mean() + 1e-4) * np.eye(3)
-        centred = everything - rows.mean(axis=0)
-        distance = (centred @ np.linalg.inv(shrunk) * centred).sum(axis=1)
-        weighted.append((len(rows) + 1) * np.exp(-distance / 2) / np.sqrt(np.linalg.det(shrunk)))
-    assert model.probabilities(everything) == pytest.approx(weighted[1] / sum(weighted))
+    scored = np.vstack(classes)
+    assert model.probabilities(scored) == pytest.approx(plain_scores(classes, scored, 0.3, 0.2))
+
+
+def test_the_query_scores_what_its_training_labels_alone_teach(spark, sample_export):
+    docs = spark.read.parquet(f"{sample_export}/documents.parquet")
+    statistics = dict(rows_of(queries.measured(docs)))
+    labels = stored_rows(sample_export, "labels", "doc_id", "quality")
+    classes = [
+        np.array([statistics[n] for n, given in labels if given == label and not is_held_out(n)])
+        for label in (0, 1)
+    ]
+    expected = plain_scores(classes, np.array(list(statistics.values())), 0.5, 0.02)
+    found = rows_of(queries.quality_scores(spark, sample_export), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_score_on_the_threshold_stays(spark):
+    docs, undecided = frame(spark, "documents", [(1, "text", None)]), QualityModel(0.0)
+    kept = [drop_poor_documents(docs, undecided, limit).count() for limit in (0.5, 0.5000001)]
+    assert kept == [1, 0]
 
 
 def test_odd_rows_are_scored_and_only_sound_training_labels_count(spark, tmp_path):

@@ -63,7 +63,8 @@ def test_odd_rows_match_brute_force(spark, folder_of):
 
 
 @pytest.mark.parametrize(
-    ("distance", "partitions", "probe_cost"), [(4, 3, 64), (4, 4, 0), (3, 2, 64), (0, 3, 64)]
+    ("distance", "partitions", "probe_cost"),
+    [(4, 3, 64), (4, 2, 64), (4, 4, 0), (3, 2, 64), (0, 3, 64)],
 )
 def test_no_link_is_lost_in_chains_crowds_or_skewed_bits(
     spark, monkeypatch, distance, partitions, probe_cost
