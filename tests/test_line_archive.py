@@ -76,7 +76,8 @@ def test_a_roll_touches_only_its_years_and_logs_what_it_deletes(spark, tiered, t
 def test_expiry_over_the_limit_or_without_its_backup_removes_nothing(tiered, tmp_path):
     shortened = replace(DEFAULT_POLICY, invoice_archive_years=3, require_backup=False)
     with safeguards(tiered, shortened):
-        assert set(values_of(roll_archive(tiered, shortened, confirm=True), "status")) == {"REFUSED"}
+        figures = roll_archive(tiered, shortened, confirm=True)
+        assert set(values_of(figures, "status")) == {"REFUSED"}
         with pytest.raises(LimitExceeded, match=LINE_ARCHIVE):
             tier_lines(tiered, shortened, confirm=True)
 

@@ -69,8 +69,8 @@ def test_nothing_goes_unless_the_archive_is_complete(accounts):
 def test_an_invoice_comes_back_unless_another_row_has_taken_an_id(accounts):
     purge_expired_invoices(accounts, archive=True, confirm=True)
     purged = contents(accounts)
-    restored = restore_invoices(accounts, [2], confirm=True)
-    assert values_of(restored, "table_name") == "invoice invoice_detail sm_bill sm_bill_note".split()
+    restored = values_of(restore_invoices(accounts, [2], confirm=True), "table_name")
+    assert restored == ["invoice", "invoice_detail", "sm_bill", "sm_bill_note"]
     expected = [row for row in contents(accounts.export) if row in purged or row[1] == 2]
     assert contents(accounts) == expected != purged
 

@@ -116,8 +116,8 @@ def test_a_batch_looks_up_only_the_state_of_its_own_guids(warehouse, arrive):
 
 def test_null_blank_and_hot_guids_and_a_hot_meter_stay_spread(spark, warehouse, arrive):
     def readings(first, guid):
-        ids = range(first, 3_000_000, 1000)
-        return [dict(reading_id=n, guid=guid, logical_unit_id=7, date_imported=LONG_AGO) for n in ids]
+        alike = {"guid": guid, "logical_unit_id": 7, "date_imported": LONG_AGO}
+        return [{"reading_id": n, **alike} for n in range(first, 3_000_000, 1000)]
 
     monitor = unbilled_backlog()
     arrive("reading", 0, readings(1, None) + readings(2, "hot"))
