@@ -80,6 +80,24 @@ def _ancestry(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _holder(block: Block) -> Element:
+    return block.element if block.element.tag in CONTAINERS else block.element.parent
+
+
+class _Place(NamedTuple):
+    """What an element lies in, itself included.
+
+    ``plain`` furniture has a tag, name or caption that leaves room for nothing else. It ends an
+    ``article`` around it, though another may begin inside it.
+    """
+
+    article: bool = False
+    main: bool = False
+    doubted: bool = False
+    plain: bool = False
+    tagged: bool = False
+
+
 class Furniture:
     """The ``doubts`` about a page's elements, and the ``own_headers`` that hold articles' titles.
 
@@ -94,89 +112,110 @@ class Furniture:
                     break
                 self.opening[element] = block
         self._elements = list(filter(self.opening.get, elements))
+        self._around_forms = {element.parent for element in elements if element.tag == "form"}
 
         self.doubts: dict[Element, Doubt] = {}
         self.own_headers: set[Element] = set()
-        # Those that lie in an article, and those in what can hardly be anything but furniture.
-        self._in_article, self._in_plain_furniture = set(), set()
+        self._places = {None: _Place()}
         for element in self._elements:
-            self._judge(element)
+            around, is_page = self._places[element.parent], element.tag in ("body", "html")
+            self._places[element] = around if is_page else self._judged(element, around)
         if self.doubts:
-            for element in self._layout():
+            for element in list(self._layout()):
                 self.doubts.pop(element, None)
 
     def _names_of(self, element: Element) -> str:
-        """An id that repeats the element's heading is an anchor, and says nothing of its role."""
+        """An id that repeats the heading of a section is an anchor, and names no role."""
         opening = self.opening[element]
         if element.tag in HEADINGS:
             return ""
         if element.id and opening.element.tag in HEADINGS:
-            if set(words_of(element.id)) == set(words_of(opening.text)):
+            is_section = element.tag == "section" or not names_only_furniture(element.id)
+            if is_section and set(words_of(element.id)) == set(words_of(opening.text)):
                 return element.classes
         return element.names
 
     def _is_captioned(self, element: Element) -> bool:
-        """Whether the element is the nearest container of a caption, and begins with it."""
+        """Whether the element is a caption, or its nearest container and begins with it."""
         opening = self.opening[element]
-        holder = opening.element if opening.element.tag in CONTAINERS else opening.element.parent
-        return holder is element and bool(_CAPTION.fullmatch(opening.text))
-
-    def _judge(self, element: Element) -> None:
-        if element.tag in ("body", "html"):
-            return
-        names, parent = self._names_of(element), element.parent
-        says_article = {"article", "entry", "post"} & {element.tag, *words_of(names)}
-        if says_article or parent in self._in_article:
-            self._in_article.add(element)
-        telling = _telling_names(names) + [[element.tag]] * (element.tag in _FURNITURE_TAGS)
-        captioned = self._is_captioned(element)
-        if captioned or element.tag == "form" or any(w[-1] in _FURNITURE_WORDS for w in telling):
-            self.doubts[element] = STRONG
-        elif telling:
-            self.doubts[element] = SLIGHT
-
-        plain = captioned or any(map(_FURNITURE_WORDS.issuperset, telling))
-        if element in self._in_article and {words[-1] for words in telling} == {"header"}:
+        holds_it = element is _holder(opening) or element.tag == "p"
+        return holds_it and bool(_CAPTION.fullmatch(opening.text))
+
+    def _judged(self, element: Element, around: _Place) -> _Place:
+        """Note the doubt about an element, and return its place."""
+        names, tagged = self._names_of(element), element.tag in _FURNITURE_TAGS
+        telling = _telling_names(names) + [[element.tag]] * tagged
+        heads = {words[-1] for words in telling} & _FURNITURE_WORDS
+        plain = self._is_captioned(element) or any(map(_FURNITURE_WORDS.issuperset, telling))
+        with_form = element.tag == "form" or (bool(telling) and element in self._around_forms)
+        strong = plain or bool(heads) or with_form
+        if strong or telling:
+            self.doubts[element] = STRONG if strong else SLIGHT
+
+        says_article = not {"article", "entry", "post"}.isdisjoint([element.tag, *words_of(names)])
+        if heads == {"header"} and (says_article or around.article or around.main):
             self.own_headers.add(element)
-            plain = False
-        if plain or parent in self._in_plain_furniture:
-            self._in_plain_furniture.add(element)
+            return around._replace(article=True)
+        return _Place(
+            article=(says_article and not heads) or (around.article and not plain),
+            main=around.main or element.tag == "main",
+            doubted=around.doubted or strong,
+            plain=around.plain or plain,
+            tagged=around.tagged or tagged,
+        )
+
+    def _is_doubted_itself(self, block: Block) -> bool:
+        """Whether a block is the furniture's own, rather than in a container inside it."""
+        return self.doubts.get(_holder(block)) is STRONG and _holder(block).tag != "article"
+
+    def _possible_text(self) -> list[Block]:
+        """The blocks that could be the article's.
+
+        Those in containers inside plainly named furniture could, if there is little prose besides.
+        """
+        clean = [block for block in self._blocks if not self._places[block.element].plain]
+        points = sum(block.points for block in clean if block.is_prose)
 
-    def _runs(self) -> list[tuple[Block | None, list[Block]]]:
-        """Each heading that could be the article's, with the prose from there to the next."""
-        runs: list[tuple[Block | None, list[Block]]] = [(None, [])]
-        for block in self._blocks:
-            if block.element in self._in_plain_furniture and block.element not in self._in_article:
-                continue
-            if block.element.tag in HEADINGS:
-                runs.append((block, []))
-            elif block.is_prose:
-                runs[-1][1].append(block)
-        return [(heading, prose) for heading, prose in runs if prose]
+        def is_possible(block: Block) -> bool:
+            place = self._places[block.element]
+            if not place.plain or place.tagged or self._is_doubted_itself(block):
+                return not place.plain
+            return points < (SUBSTANTIAL_POINTS if place.article else 1)
+
+        return list(filter(is_possible, self._blocks))
+
+    def _unlikeliness(self, heading: Block, text: list[Block]) -> tuple:
+        """Orders headings, with the text up to the next, from the likeliest headline down."""
+        place, tag = self._places[heading.element], heading.element.tag
+        marked_up = place.article and tag <= "h2"
+        points = marked_up * SUBSTANTIAL_POINTS + sum(b.points for b in text if b.is_prose)
+        suspicion = not points, place.plain, self._is_doubted_itself(text[0])
+        return *suspicion, -min(points, SUBSTANTIAL_POINTS), not marked_up, place.doubted, tag
 
     def _layout(self) -> Iterator[Element]:
         """The elements that wrap the page's content whatever they are called, such as a form.
 
         They hold the main element, or the likeliest headline together with its first paragraph.
+        Without any headline, they hold most of the text outside plain furniture.
         """
         main = next((element for element in self._elements if element.tag == "main"), None)
         yield from _ancestry(main)
 
-        def unlikeliness(run: tuple[Block, list[Block]]) -> tuple:
-            heading, points = run[0].element, sum(block.points for block in run[1])
-            marked_up = heading in self._in_article and heading.tag <= "h2"
-            substance = min(points + marked_up * SUBSTANTIAL_POINTS, SUBSTANTIAL_POINTS)
-            return heading in self._in_plain_furniture, -substance, not marked_up, heading.tag
-
-        runs = self._runs()
-        if headed := [run for run in runs if run[0] and not _CAPTION.fullmatch(run[0].text)]:
-            heading, (first, *_) = min(headed, key=unlikeliness)
+        runs: list[tuple[Block | None, list[Block]]] = [(None, [])]
+        for block in self._possible_text():
+            if block.element.tag in HEADINGS:
+                runs.append((block, []))
+            else:
+                runs[-1][1].append(block)
+        if headed := [run for run in runs[1:] if run[1] and not _CAPTION.fullmatch(run[0].text)]:
+            heading, text = min(headed, key=lambda run: self._unlikeliness(*run))
+            first = max(text, key=lambda block: block.is_prose)
             yield from set(_ancestry(heading.element)).intersection(_ancestry(first.element))
-        elif runs:
-            # Without any headline, they hold most of the prose outside plain furniture.
-            holders = (block.element for block in runs[0][1])
-            held = Counter(holder for holder in holders if holder not in self._in_plain_furniture)
-            half = held.total() / 2
-            for element in reversed(self._elements):
-                held[element.parent] += held[element]
-            yield from (element for element in self._elements if held[element] > half)
+            return
+        held = Counter()
+        for block in runs[0][1]:
+            held[block.element] += len(block.text) * (not self._places[block.element].plain)
+        half = held.total() / 2
+        for element in reversed(self._elements):
+            held[element.parent] += held[element]
+        yield from (element for element in self._elements if held[element] > half)

@@ -59,6 +59,14 @@ LAYOUTS = {
     "open for comments": f'<article class="post comments-open"><h2>Flood</h2>{BODY}</article>',
     "posted in a widget": f"""<div class="widget"><div class="post"><h3>Flood</h3>{BODY}</div>
         </div><div>{NOISE}</div>""",
+    "wrapper named only like furniture": f"""<div class="sidebar-wrapper"><div><h2>Flood</h2>
+        {BODY}</div></div>""",
+    "header of the main element": f"<main><header><h1>Flood</h1></header>{BODY}</main>",
+    "caption before the headline": f"<article><p>Advertisement</p><h1>Flood</h1>{BODY}</article>",
+    "footer that names itself": f"""<div><h2>Flood</h2>{BODY}</div>
+        <div id="footer"><h1>Footer</h1>{f"<p>{NOISE}</p>" * 9}</div>""",
+    "box around a form": f"""<article><h1>Flood</h1>{BODY}<div class="newsletter-offer">
+        <h3>Join us</h3><p>{NOISE}</p><form><input></form></div></article>""",
     "menu never closed": f"<nav>{LINKS}<div><h1>Flood</h1>{BODY}</div>",
 }
 WRAPPERS = [
@@ -70,6 +78,7 @@ HOLDERS = ["div", "article", 'div class="story"', 'article class="post comments-
 FURNITURE = [
     *("footer", "aside", 'div class="cookie-notice"', 'section id="comments"', 'div role="dialog"'),
     *('div class="ad-slot"', 'div class="related-posts"', 'div class="sidebar clearfix"'),
+    *('div class="site-footer"', 'div class="post-comments"', 'div class="eu-cookie-banner"'),
 ]
 
 
@@ -123,7 +132,13 @@ def test_a_section_is_kept_though_its_topic_sounds_like_furniture(holder, sectio
 
 
 def test_a_page_of_nothing_but_furniture_has_no_article():
-    assert extract_article("".join(wrapped(tag, BODY) for tag in FURNITURE)) == ""
+    assert extract_article("".join(wrapped(tag, BODY) for tag in FURNITURE[:8])) == ""
+
+
+@pytest.mark.parametrize("tag", FURNITURE[:8])
+def test_the_only_headline_of_a_page_does_not_shield_furniture(tag):
+    page = wrapped("article", BODY + wrapped(tag, f"<h1>From us</h1><p>{NOISE}</p>"))
+    assert extract_article(page) == f"{ONE}\n{TWO}"
 
 
 def test_of_equal_scores_the_first_wins():
