@@ -7,8 +7,8 @@ between its own top and the root, and that is all a task needs to prove or to ch
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +22,13 @@ from shelflife.llm.hash_tree import HashTree
 from shelflife.operators.frames import union_all
 from shelflife.operators.joins import lookup
 from shelflife.operators.scans import OrderedScan
-from shelflife.session import materialize, scratch_folder
+from shelflife.session import materialize, scratch_folder, scratch_scope
+from shelflife.sources import files
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
+# Written last, so a manifest that was stopped half way cannot be opened.
+_FIELDS = "fields.json"
 _STEPS = pa.list_(pa.struct({"left": pa.string(), "right": pa.string()}))
 _PATHS = pa.schema({"tree": pa.binary(), "place": pa.int64(), "top": pa.string(), "path": _STEPS})
 _ENTRIES = pa.schema(
@@ -154,22 +157,24 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(list, zip(*rows))), schema=_ENTRIES)
 
 
-@dataclass(frozen=True)
+def _leaves(rows: DataFrame, fields: Sequence[str], *more: Column) -> DataFrame:
+    require_integer_ids(rows, fields[0])
+    doc_id = F.col(fields[0]).cast("long").alias("doc_id")
+    return rows.select(doc_id, leaf_digest(fields).alias("digest"), *more)
+
+
 class Manifest:
-    """The manifest stored in ``folder``. The first of its ``fields`` is the integer id."""
+    """The manifest that :func:`build_manifest` has stored in ``folder``."""
 
-    spark: SparkSession
-    folder: str
-    fields: Sequence[str] = DOCUMENT_FIELDS
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        if not files.exists(spark, f"{folder}/{_FIELDS}"):
+            raise InputError(f"there is no finished manifest in {folder}")
+        self.spark, self.folder = spark, folder
+        self.fields = json.loads(files.read_text(spark, f"{folder}/{_FIELDS}"))
 
     def _stored(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}")
 
-    def _leaves_of(self, rows: DataFrame, *more: Column) -> DataFrame:
-        require_integer_ids(rows, self.fields[0])
-        doc_id = F.col(self.fields[0]).cast("long").alias("doc_id")
-        return rows.select(doc_id, leaf_digest(self.fields).alias("digest"), *more)
-
     def _expanded(self, blocks: DataFrame) -> DataFrame:
         anchored = blocks.join(self._stored("anchors"), _BLOCK_KEY)
         return anchored.mapInArrow(_entries, from_arrow_schema(_ENTRIES))
@@ -199,12 +204,12 @@ class Manifest:
         members = F.posexplode(F.arrays_zip("doc_id", "digest")).alias("at", "member")
         recorded = self._stored("blocks").select(*_BLOCK_KEY, members)
         recorded = recorded.select(*_BLOCK_KEY, "at", "member.*")
-        sides = {True: recorded.select("doc_id", "digest"), False: self._leaves_of(presented)}
+        sides = {True: recorded.select("doc_id", "digest"), False: _leaves(presented, self.fields)}
         one_sided = materialize(
-            union_all(leaves.withColumn("lost", F.lit(side)) for side, leaves in sides.items())
+            union_all(leaves.withColumn("recorded", F.lit(side)) for side, leaves in sides.items())
             .groupBy("doc_id", "digest")
-            .agg(F.min("lost").alias("lost"), F.max("lost").alias("recorded"))
-            .where("lost = recorded")
+            .agg(F.expr("every(recorded) AS lost"), F.expr("every(NOT recorded) AS new"))
+            .where("lost OR new")
             .select(F.struct("doc_id").alias("id"), "digest", "lost")
         )
         lost, new = one_sided.where("lost"), one_sided.where("NOT lost")
@@ -234,8 +239,9 @@ def build_manifest(
 ) -> Manifest:
     """Record the ``fields`` of every row in a new ``folder``, or else in scratch space.
 
-    Each ``group`` has a tree whose leaves ascend by id, and the groups follow in the order of their
-    UTF-8 bytes. A block holds 2 ** ``block_levels`` nodes; no digest depends on that.
+    The first field is the integer id. Each ``group`` has a tree whose leaves ascend by id, and the
+    groups follow in the order of their UTF-8 bytes. A block holds 2 ** ``block_levels`` nodes; no
+    digest depends on that.
 
     A null field differs from an empty one, and a long text is hashed whole. The null group and null
     ids come first. Equal ids are ordered by digest, and every repeat of a row is a leaf. Other
@@ -244,11 +250,14 @@ def build_manifest(
     if not 1 <= block_levels <= 20:
         raise InputError("block_levels must lie between 1 and 20")
     spark = docs.sparkSession
-    manifest = Manifest(spark, folder or scratch_folder(spark, "manifest"), fields)
-    # The serial number only lets the repeats of one row spread over several tasks.
-    more = _tree_of(group).alias("tree"), F.monotonically_increasing_id().alias("serial")
-    leaves = materialize(manifest._leaves_of(docs, *more))
-    placed = _placed(leaves.select("tree", F.struct("doc_id", "digest", "serial").alias("node")))
-    _in_blocks(placed, block_levels, "doc_id", "digest").write.parquet(f"{manifest.folder}/blocks")
-    _anchors(manifest._stored("blocks"), block_levels).write.parquet(f"{manifest.folder}/anchors")
-    return manifest
+    folder = folder or scratch_folder(spark, "manifest")
+    with scratch_scope():
+        # The serial number only lets the repeats of one row spread over several tasks.
+        more = _tree_of(group).alias("tree"), F.monotonically_increasing_id().alias("serial")
+        leaves = materialize(_leaves(docs, fields, *more))
+        placed = _placed(leaves.selectExpr("tree", "struct(doc_id, digest, serial) AS node"))
+        _in_blocks(placed, block_levels, "doc_id", "digest").write.parquet(f"{folder}/blocks")
+        anchors = _anchors(spark.read.parquet(f"{folder}/blocks"), block_levels)
+        anchors.write.parquet(f"{folder}/anchors")
+    files.create_text(spark, f"{folder}/{_FIELDS}", json.dumps(list(fields)))
+    return Manifest(spark, folder)
