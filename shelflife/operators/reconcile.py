@@ -1,8 +1,8 @@
 """Naming every row in which two states of some tables differ, beyond what a trail admits to.
 
-The comparison descends in three steps, each over less data than the last. Buckets of neighbouring
-ids are compared by their counts and sums of row hashes, which shuffles next to nothing. Ids are
-compared only within the buckets that differ or that the trail touches, by their hashes. Whole rows
+Every row is reduced to a hash, and the comparison then descends in three steps, each over less data
+than the last. Buckets of neighbouring ids are balanced by their counts and sums of hashes, less
+those of the logged rows. Ids are compared only within the buckets that do not balance. Whole rows
 are fetched only for the ids whose hashes differ, to name the columns.
 """
 
@@ -23,7 +23,7 @@ from shelflife.session import materialize
 from shelflife.sources.schemas import by_home
 from shelflife.sources.tables import Tables
 
-# The numbers of the buckets that differ are sent to every task, so there are never more than this.
+# Sets of bucket numbers are sent to every task, so there are never more than this many.
 BUCKETS = 1 << 20
 
 _FINDINGS = {
@@ -34,11 +34,14 @@ _FINDINGS = {
     "repeated": "after_rows > 1",
     "changed": "before_rows > 0 AND after_rows > 0 AND versions_differ",
 }
-_SIDES = ("before", "after", "trail")
 
 
-def _rows_per_side() -> list[Column]:
-    return [F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in _SIDES]
+def _rows_of(*sides: str) -> list[Column]:
+    return [F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in sides]
+
+
+def _within(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(chosen.select("bucket").distinct()), "bucket", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -76,18 +79,24 @@ class Reconciliation:
         return union_all([*states, logged]).withColumn("bucket", F.pmod(span, BUCKETS))
 
     def suspects(self) -> DataFrame:
-        """The hashed rows of the buckets that differ or that the trail touches."""
-        rows, content = self._hashed(), F.col("content").cast("decimal(28,0)")
-        balance = total(F.when(F.col("side") == "before", content).otherwise(-content))
+        """The hashed rows of the buckets in which the trail does not explain all that differs."""
+        rows, side = materialize(self._hashed()), F.col("side")
+        logged = rows.where(side == "trail").distinct()
+        # Only the buckets that the trail touches are joined to it; the others need no shuffle.
+        touched = _within(rows.where(side == "before"), logged)
+        gone = touched.join(logged, ROW_KEY, "left_semi").withColumn("side", F.lit("gone"))
+        content = F.col("content").cast("decimal(28,0)")
+        balance = total(F.when(side == "before", content).otherwise(-content)).alias("balance")
         buckets = materialize(
-            rows.groupBy("bucket", "table_name").agg(*_rows_per_side(), balance.alias("balance"))
+            union_all([rows.where(side != "trail"), logged, gone])
+            .groupBy("bucket", "table_name")
+            .agg(*_rows_of("before", "after", "trail", "gone"), balance)
         )
-        unequal = buckets.where("before_rows <> after_rows OR balance <> 0 OR trail_rows > 0")
-        numbers = F.broadcast(unequal.select("bucket").distinct())
+        unequal = "before_rows <> after_rows + gone_rows OR gone_rows <> trail_rows OR balance <> 0"
         # The trail may name tables of which neither state has any row.
         filled = buckets.where("before_rows + after_rows > 0")
         compared = F.col("table_name").isin(single_value(filled, F.collect_set("table_name")))
-        return rows.where(compared).join(numbers, "bucket", "left_semi")
+        return _within(rows.where(compared), buckets.where(unequal))
 
     def _changed_columns(self, changed: DataFrame) -> DataFrame:
         """For a ledger of changed ids, the columns in which any of their rows now differs."""
@@ -119,10 +128,11 @@ class Reconciliation:
         null, also inside lists. A column that only one state has is not compared.
         """
         applying = F.array(*(F.when(F.expr(test), name) for name, test in _FINDINGS.items()))
+        differing = F.min("content") != F.max("content")
         found = materialize(
             self.suspects()
             .groupBy(*ROW_KEY)
-            .agg(*_rows_per_side(), (F.min("content") != F.max("content")).alias("versions_differ"))
+            .agg(*_rows_of("before", "after", "trail"), differing.alias("versions_differ"))
             .withColumn("finding", F.explode(applying))
             .dropna(subset="finding")
         )

@@ -5,7 +5,6 @@ from datetime import timedelta
 import pytest
 
 from shelflife.operators import reconcile
-from shelflife.operators.frames import literal_rows
 from shelflife.operators.reconcile import Reconciliation
 from shelflife.plans.audit import FINDINGS, audit_findings, audit_purges, audit_trial
 from shelflife.plans.side_tables import purge_side_tables
@@ -91,11 +90,11 @@ def test_the_slightest_changes_are_found(warehouse_of, monkeypatch, buckets):
     )
 
 
-def test_only_the_buckets_that_differ_are_compared_by_id(spark, warehouse_of):
+def test_only_the_buckets_that_do_not_balance_are_compared_by_id(spark, warehouse_of):
     before = warehouse_of(contact=[{"contact_id": n} for n in range(20_000)])
-    after = Overlay(before, {"contact": before.table("contact").where("contact_id <> 777")})
-    nothing = literal_rows(spark, [], "table_name string, row_id bigint")
-    audit = Reconciliation(before, after, nothing, ["contact"])
+    left = before.table("contact").where("contact_id % 10 > 0 AND contact_id <> 777")
+    logged = spark.range(0, 20_000, 10).selectExpr("'contact' AS table_name", "id AS row_id")
+    audit = Reconciliation(before, Overlay(before, {"contact": left}), logged, ["contact"])
     assert audit.suspects().count() < 200
     assert values_of(audit.findings(), "row_id") == [777]
 
