@@ -129,6 +129,10 @@ def execute(
         return _run_phases(warehouse, cutoffs, phases, policy, chosen, confirm)
 
 
+def _contact_run(cutoffs: Mapping[str, int | None], policy: Policy) -> str:
+    return run_name(f"closed_contacts_to_{cutoffs['contact']}", policy.community_horizon)
+
+
 def _run_phases(
     warehouse: Warehouse,
     cutoffs: Mapping[str, int | None],
@@ -154,8 +158,7 @@ def _run_phases(
         name = run_name(f"readings_to_{cutoffs['reading']}", policy.reading_horizon)
         counts["readings"] = _reading_phase(warehouse, name, readings(), confirm)
     if "contact" in cutoffs:
-        name = run_name(f"closed_contacts_to_{cutoffs['contact']}", policy.community_horizon)
-        run = CascadeRun(warehouse, name, ANY_CONTACT, contacts, confirm)
+        run = CascadeRun(warehouse, _contact_run(cutoffs, policy), ANY_CONTACT, contacts, confirm)
         counts["communities"] = run.remove(COMMUNITY.tables, phase=("communities", is_community()))
         if "others" in phases:
             counts["others"] = run.remove(phase=("others", ~holds(is_community())))
@@ -167,7 +170,14 @@ def _admitted(
     warehouse: Warehouse, cutoffs: Mapping[str, int | None], phases: tuple[str, ...], policy: Policy
 ) -> Iterator[DataFrame]:
     """The rows of all phases, shown to the guard together before the first of them goes."""
-    chosen = due = chosen_rows(warehouse, cutoffs, policy)
+
+    def rows_up_to(name: str) -> DataFrame:
+        if name == "contact" and warehouse.has(run := _contact_run(cutoffs, policy)):
+            # A restart goes on from its stored ledger, whatever the rule would choose now.
+            return warehouse.table(run).join(warehouse.row_ids(ANY_CONTACT.tables), ROW_KEY)
+        return chosen_rows(warehouse, {name: cutoffs[name]}, policy)
+
+    chosen = due = union_all(map(rows_up_to, cutoffs))
     if phases == TARGETS["community"]:
         due = chosen.where(is_community())
     tables = {"reading": ["reading"], "contact": ANY_CONTACT.tables}

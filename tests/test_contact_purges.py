@@ -180,3 +180,16 @@ def test_a_restart_keeps_the_backup_of_the_untouched_tables(tangled_warehouse, r
     backup = TextDump(tangled_warehouse.spark, options["backup_folder"])
     assert backup.is_complete() and counts.rows_deleted > 0
     assert backup.table("reading").count() == counts.rows_deleted + counts.rows_retained
+
+
+def test_a_restart_is_judged_by_its_stored_ledger(warehouse_of, tmp_path):
+    closed = {"contact_type_id": 3, "last_updated_on": LONG_AGO}
+    warehouse, report = warehouse_of(contact=[{"contact_id": 1, **closed}]), tmp_path / "ids.json"
+    report.write_text('{"contact_cutoff": 1}')
+    with stop_at_write("contact"):
+        execution.execute(warehouse, str(report), target="contact", confirm=True)
+    with warehouse.change() as change:
+        change.replace("contact", warehouse.table("contact").replace(3, 1, "contact_type_id"))
+    policy = replace(DEFAULT_POLICY, require_backup=False)
+    with pytest.raises(LimitExceeded):
+        execution.guarded_execute(warehouse, str(report), policy, target="contact", confirm=True)
