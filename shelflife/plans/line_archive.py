@@ -11,7 +11,7 @@ from contextlib import AbstractContextManager, nullcontext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflife.operators.frames import union_all
+from shelflife.operators.frames import single_value, union_all
 from shelflife.operators.joins import flag_matches
 from shelflife.plans.invoices import line_figures
 from shelflife.plans.removal import as_ledger, remove, remove_where, run_name
@@ -43,7 +43,9 @@ def _admitted(change: Change, deleted: DataFrame) -> AbstractContextManager:
     """Lines that only move to the archive do not count against the deletion limit."""
     if not change.confirmed:
         return nullcontext()
-    return change.warehouse.admitted(deleted, list(filter(change.has, (LINES, LINE_ARCHIVE))))
+    losing = single_value(deleted, F.collect_set("table_name"))
+    last_tier = LINE_ARCHIVE if change.has(LINE_ARCHIVE) else LINES
+    return change.warehouse.admitted(deleted, losing or [last_tier])
 
 
 def _expire(change: Change, ledger: DataFrame, policy: Policy) -> None:

@@ -51,7 +51,9 @@ class Layout:
         return F.expr(search(0, len(self.cuts)))
 
     def is_scattered(self, rows: DataFrame) -> bool:
-        """Whether the rows lie so out of order that most tasks would write into many folders."""
+        """Whether the ids lie so out of order that most tasks would write into many spans."""
+        if not self.cuts:
+            return False
         pairs = rows.select(F.spark_partition_id(), self.part_of()).toDF("task", "part").distinct()
         files, tasks, parts = pairs.agg(F.count("*"), *map(F.count_distinct, pairs.columns)).first()
         return files > 2 * (tasks + parts)

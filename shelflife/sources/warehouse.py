@@ -190,7 +190,8 @@ class Warehouse(Tables):
         self._number: int = manifest.get("number", 0)
         self._steps: dict[str, int] = manifest.get("steps", {})
         self._versions = {
-            name: _Version(**version) for name, version in manifest.get("tables", {}).items()
+            name: _Version(**{key: version[key] for key in version.keys() & _Version._fields})
+            for name, version in manifest.get("tables", {}).items()
         }
 
     def _read(self, version: _Version) -> DataFrame:
