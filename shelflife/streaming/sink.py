@@ -18,11 +18,12 @@ from shelflife.sources.warehouse import Change, Warehouse
 BATCHES_PER_COMPACTION = 32
 
 # Streams keep a row of state per account or guid, which must not have to fit on the heap.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per task for a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _STARTING = threading.Lock()
 
@@ -31,7 +32,8 @@ _STARTING = threading.Lock()
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Lend the session those settings that its owner left open. A stream copies them at start."""
     with _STARTING:
-        lent = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+        on_disk = spark.conf.get(_PROVIDER, None) in (None, STATE_ON_DISK[_PROVIDER])
+        lent = [key for key in STATE_ON_DISK if on_disk and spark.conf.get(key, None) is None]
         try:
             for key in lent:
                 spark.conf.set(key, STATE_ON_DISK[key])

@@ -139,7 +139,7 @@ def test_account_state_is_kept_on_disk_and_the_session_left_as_it_was(spark, war
     arrive("side_record", 0, tangled_tables(seed=2)["side_record"])
     aggregates.account_activity().catch_up(warehouse)
     assert list(Path(warehouse.folder, "_streams").rglob("*.changelog"))
-    assert [spark.conf.get(key, None) for key in sink.STATE_ON_DISK] == [None, None]
+    assert [spark.conf.get(key, None) for key in sink.STATE_ON_DISK] == [None] * 3
 
 
 def test_monitors_see_what_a_purge_publishes_and_nothing_else(warehouse_of, tmp_path):
