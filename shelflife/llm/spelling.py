@@ -74,7 +74,7 @@ def spelling_variants(
     ratio: float = 5,
     word: str = "word",
 ) -> DataFrame:
-    """The vocabulary of ``occurrences``, one row per use of a word, with each word's usual spelling.
+    """The vocabulary of ``occurrences``, a row per use of a word, with each usual spelling.
 
     The vocabulary holds each ``word`` of ``min_length`` code points that occurs ``n`` times, at
     least ``min_count``. ``n_near`` of its other words are one edit away. The most frequent of those
