@@ -3,8 +3,8 @@
 Every old reading enters the backlog, and is withdrawn when it meets the first use of its guid,
 which may come years before or after it. Two kinds of keyed state make that incremental. A join of
 the two streams, which has no time limit, looks a batch's guids up and emits the withdrawals. Then
-each meter that the batch touches revises its own waiting readings, since a minimum cannot simply be
-taken back. A batch reads no other state.
+the meters that the batch touches revise their own waiting readings, since a minimum cannot simply
+be taken back. A batch reads no other state.
 """
 
 from __future__ import annotations
@@ -36,8 +36,10 @@ BLANK_GUID = "00000000-0000-0000-0000-000000000000"
 HOT_SHARE, HOT_ROWS = 0.001, 1000
 # A hot guid's readings are dealt out over this many keys, and a hot meter's by this span of ids.
 GUID_SALTS, METER_SPAN = 256, 1 << 16
+# A key has a fixed cost, so the meters in a span of this many ids share one.
+METERS_PER_KEY = 128
 
-_SUBTOTALS = """share string, deletable_readings bigint, min_reading_id bigint,
+_SUBTOTALS = """share string, meter bigint, deletable_readings bigint, min_reading_id bigint,
     max_reading_id bigint, oldest_import bigint"""
 
 
@@ -85,24 +87,37 @@ def _withdrawals(readings: DataFrame, usage: DataFrame, hot_guids: list[str]) ->
 
 
 def _revised_subtotals(events: DataFrame) -> DataFrame:
-    """The new subtotal of each ``share`` of a meter that a reading enters or is withdrawn from."""
+    """The new subtotal of each ``meter`` in a ``share`` that gains or loses a reading."""
     names = StructType.fromDDL(_SUBTOTALS).names
 
     # This closure refers to nothing else in this package, so executors need not install it.
     def revise(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        columns = ("reading_id", "imported", "withdrawn")
+        columns = ("meter", "reading_id", "imported", "withdrawn")
         news = np.vstack([np.column_stack([part[name] for name in columns]) for part in parts])
-        stored = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, 2)
-        waiting = np.vstack([stored, news[news[:, 2] == 0, :2]])
-        waiting = waiting[~np.isin(waiting[:, 0], news[news[:, 2] == 1, 0])]
-        figures = [0, 0, 0]
+        entered, withdrawn = (news[news[:, 3] == flag, :3] for flag in (0, 1))
+        stored = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, 3)
+        waiting = np.vstack([stored, entered])
+        waiting = waiting[~np.isin(waiting[:, 1], withdrawn[:, 1])]
         if len(waiting):
             state.update((waiting.astype("<i8").tobytes(),))
-            figures = [waiting[:, 0].min(), waiting[:, 0].max(), waiting[:, 1].min()]
         elif state.exists:
             state.remove()
-        if len(waiting) or len(stored):
-            yield pd.DataFrame([[*key, len(waiting), *figures]], columns=names)
+
+        touched, limits = np.unique(news[:, 0]), np.iinfo(np.int64)
+        meters, ids, times = waiting[np.isin(waiting[:, 0], touched)].T
+
+        def per_meter(fold: np.ufunc, start: int, values: np.ndarray | int) -> np.ndarray:
+            folded = np.full(len(touched), start)
+            fold.at(folded, touched.searchsorted(meters), values)
+            return folded
+
+        figures = (
+            per_meter(np.add, 0, 1),
+            per_meter(np.minimum, limits.max, ids),
+            per_meter(np.maximum, limits.min, ids),
+            per_meter(np.minimum, limits.max, times),
+        )
+        yield pd.DataFrame(dict(zip(names, (*key, touched, *figures))))
 
     return events.groupBy("share").applyInPandasWithState(
         revise, _SUBTOTALS, "waiting binary", "append", "NoTimeout"
@@ -112,17 +127,19 @@ def _revised_subtotals(events: DataFrame) -> DataFrame:
 def _updates(name: str, policy: Policy, warehouse: Warehouse, files_per_batch: int) -> DataFrame:
     hot, meter = _hot_keys(warehouse, f"{name}_hot_keys"), F.col("logical_unit_id")
     span = F.when(meter.isNull() | meter.isin(hot.meters), F.expr(f"reading_id div {METER_SPAN}"))
+    neighbours = F.expr(f"logical_unit_id div {METERS_PER_KEY}")
     readings = warehouse.export.stream("reading", files_per_batch).where(is_old(policy))
     readings = readings.select(
-        # As text, a null meter and a large id both pass through pandas unharmed.
-        F.to_json(F.struct(meter, span.alias("span"))).alias("share"),
+        # Pandas would turn ids beside a null into floats, so only the share tells the null meter.
+        F.to_json(F.struct(neighbours.alias("meters"), span.alias("span"))).alias("share"),
+        F.coalesce(meter, F.lit(0)).alias("meter"),
         "reading_id",
         to_microseconds("date_imported").alias("imported"),
         billing_key(),
     )
     usage = warehouse.export.stream("sm_usage", files_per_batch)
     events = union_all(
-        rows.select("share", "reading_id", "imported", F.lit(withdrawn).alias("withdrawn"))
+        rows.select("share", "meter", "reading_id", "imported", F.lit(withdrawn).alias("withdrawn"))
         for withdrawn, rows in enumerate([readings, _withdrawals(readings, usage, hot.guids)])
     )
     return _revised_subtotals(events)
@@ -135,10 +152,10 @@ def unbilled_backlog(policy: Policy = DEFAULT_POLICY) -> Monitor:
     meters that are hot in the files of the first start are spread over many keys.
     """
     name = f"unbilled_backlog_{policy.reading_horizon:%Y%m%dT%H%M%S}"
-    subtotals = KeyedTable(name, ("share",), _SUBTOTALS)
+    subtotals = KeyedTable(name, ("share", "meter"), _SUBTOTALS)
 
     def read(tables: Tables) -> DataFrame:
-        meter = F.from_json("share", "logical_unit_id bigint")["logical_unit_id"]
+        meter = F.when(F.get_json_object("share", "$.meters").isNotNull(), F.col("meter"))
         return (
             subtotals.read(tables)
             .where("deletable_readings > 0")
