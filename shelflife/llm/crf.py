@@ -10,6 +10,8 @@ from shelflife.llm.batches import offsets_of, places_within
 
 # About this many tokens of a very long sequence are decoded as one.
 _STRETCH = 256
+# A joint is proven from this many tokens of its sequence on either side.
+JOINT_REACH = 8
 
 
 class Lattice:
@@ -50,27 +52,40 @@ class ChainModel:
             total += self.weights.take(features, axis=0)
         return np.ascontiguousarray(total.T)
 
-    def surely_outside(self, features: np.ndarray) -> np.ndarray:
-        """Which tokens favour label 0 by more than any labels of their neighbours could make up.
+    def joints(self, features: np.ndarray, first: int, end: int) -> np.ndarray:
+        """Some tokens in part of a sequence that have label 0 on every best path.
 
-        Every best path has label 0 there, so a sequence can be decoded from one such to the next.
+        The most by which another label could lead over 0 is carried towards a token from both
+        sides, starting from the worst case. If none can lead there, the rest of the sequence does
+        not matter, and it can be decoded from one such joint to the next.
         """
-        scores = sum(self.weights.take(template, axis=0) for template in features)
-        entering = (self.transitions - self.transitions[:, :1]).max(axis=0)
-        leaving = (self.transitions - self.transitions[:1]).max(axis=1)
-        return ((scores + entering + leaving)[:, 1:] < scores[:, :1]).all(axis=1)
+        places = np.arange(first + JOINT_REACH, end - JOINT_REACH, JOINT_REACH)
+
+        def own_lead(offset: int) -> np.ndarray:
+            scores = self.weights[features[:, places + offset]].sum(axis=0)
+            return scores - scores[:, :1]
+
+        def lead_from(side: int, transitions: np.ndarray) -> np.ndarray:
+            lead = (transitions - transitions[:, :1]).max(axis=0)
+            for distance in reversed(range(1, JOINT_REACH)):
+                paths = (lead + own_lead(side * distance))[:, :, None] + transitions
+                lead = paths.max(axis=1) - transitions[0, 0]
+                lead[:, 0] = 0
+            return lead
+
+        lead = lead_from(-1, self.transitions) + own_lead(0) + lead_from(1, self.transitions.T)
+        return places[(lead[:, 1:] < 0).all(axis=1)]
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """:meth:`viterbi`, with the stretches of a very long sequence decoded side by side."""
-        long = np.flatnonzero(np.repeat(lengths > 8 * _STRETCH, lengths))
+        offsets, long = offsets_of(lengths), np.flatnonzero(lengths > 8 * _STRETCH)
         if not len(long):
             return self.viterbi(Lattice(features, lengths))
-        sure = long[self.surely_outside(features[:, long])]
-        joints = sure[np.diff(sure // _STRETCH, prepend=-1) > 0]
+        found = np.concatenate([self.joints(features, *offsets[at : at + 2]) for at in long])
+        joints = found[np.diff(found // _STRETCH, prepend=-1) > 0]
         # A joint is taken twice: it ends one stretch and begins the next.
         tokens = np.insert(np.arange(lengths.sum()), joints, joints)
-        firsts = tokens.searchsorted(offsets_of(lengths))
-        starts = np.union1d(firsts, tokens.searchsorted(joints) + 1)
+        starts = np.union1d(tokens.searchsorted(offsets), tokens.searchsorted(joints) + 1)
         labels = np.empty(lengths.sum(), np.int64)
         labels[tokens] = self.viterbi(Lattice(features[:, tokens], np.diff(starts)))
         return labels

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelflife.llm.batches import decoded, offsets_of, slices_by_size
-from shelflife.llm.crf import ChainModel, Lattice
+from shelflife.llm.crf import JOINT_REACH, ChainModel, Lattice
 from shelflife.llm.documents import text_bytes
 from shelflife.llm.pii_patterns import Span, pattern_spans
 from shelflife.llm.word_shapes import CONTEXT, FEATURE_COUNT, Tokens
@@ -81,10 +81,11 @@ class Tagger:
                 start, answered, size = end, end, _BATCH_SIZE
                 continue
             tokens = Tokens([text[start:limit]])
-            sure = self._model.surely_outside(tokens.features()) if len(tokens.starts) else []
-            joints = np.flatnonzero(sure[CONTEXT + 1 : -CONTEXT]) + CONTEXT + 1
+            inner = CONTEXT + 1, len(tokens.starts) - CONTEXT
+            joints = self._model.joints(tokens.features(), *inner)
             if len(joints):
-                context, joint = (start + tokens.starts[joints[-1] - [CONTEXT, 0]]).tolist()
+                places = joints[-1] - [CONTEXT + JOINT_REACH, 0]
+                context, joint = (start + tokens.starts[places]).tolist()
                 yield slice(start, limit), range(answered, joint)
                 start, answered, size = context, joint, _BATCH_SIZE
             else:

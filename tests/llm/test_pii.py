@@ -150,6 +150,7 @@ def test_one_very_long_line_is_tagged_in_short_steps_as_it_is_whole(tagger, monk
     # The people and numbers are made up for the test.
     marked = ("Write to Dr. Ada Quill today.", "Her password is x7!kq92z", "call 555 010 4477 now")
     line = " ".join(f"{prose(n % 40 + 1, n)} {marked[n % 3]}" for n in range(600))
+    line = f"{line} {prose(8000, seed=1)}".replace("\n", " ")
     monkeypatch.setattr(crf, "_STRETCH", len(line))
     (whole,) = tagger.tag([line])
 
