@@ -144,6 +144,8 @@ class Furniture:
     def _judged(self, element: Element, around: _Place) -> _Place:
         """Note the doubt about an element, and return its place."""
         names, tagged = self._names_of(element), element.tag in _FURNITURE_TAGS
+        if not (names or tagged or element.tag in CONTAINERS or self._is_captioned(element)):
+            return around
         telling = _telling_names(names) + [[element.tag]] * tagged
         heads = {words[-1] for words in telling} & _FURNITURE_WORDS
         plain = self._is_captioned(element) or any(map(_FURNITURE_WORDS.issuperset, telling))
