@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Callable, Iterator
 from typing import Literal
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -24,7 +23,6 @@ Normaliser = Callable[[str], Column]
 Keep = Literal["smallest", "largest"]
 
 _SPLITTER_BYTES = 32
-_BATCH_ROWS = 10_000
 _BATCH_BYTES = 4 << 20
 
 # A run is a stretch of equal texts within one range, named by the position of its first row.
@@ -51,28 +49,49 @@ def ascii_lowercase(text: str) -> Column:
     return _lower_ascii(text_bytes(text))
 
 
-def _runs_of(rows: Iterable[dict]) -> Iterator[dict]:
-    """Compare each sorted row in full with the one before. Only the heads of runs are held."""
-    heads: list[dict] = []
-    for number, (_, same_splitter) in enumerate(groupby(rows, itemgetter("start", "digest"))):
-        # The runs under the first splitter key, like those under the last, keep their content.
-        yield from (head if number == 1 else {**head, "content": None} for head in heads)
-        heads = []
-        for content, run in groupby(same_splitter, itemgetter("content")):
-            head = next(run)
-            head.update(run=head["position"], size=1, sha256=hashlib.sha256(content).hexdigest())
-            heads.append(head)
-            for row in run:
-                head["size"] += 1
-                yield {"key": row["key"], "position": row["position"], "run": head["run"]}
-    yield from heads
+def _changes(values: pa.Array) -> np.ndarray:
+    """Whether each value differs from the one before it. The first one does."""
+    return np.append(True, pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False))
+
+
+def _as_runs(rows: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    columns |= {"key": rows["key"], "position": rows["position"]}
+    filled = [columns.get(field.name, pa.nulls(len(rows), field.type)) for field in _RUNS]
+    return pa.record_batch(filled, schema=_RUNS)
+
+
+def _finished(heads: pa.RecordBatch, at_edge: bool) -> pa.RecordBatch:
+    digests = [hashlib.sha256(content).hexdigest() for content in heads["content"].to_pylist()]
+    edge = {"content": heads["content"]} if at_edge else {}
+    sha256 = pa.array(digests, pa.string())
+    return _as_runs(heads, run=heads["position"], size=heads["size"], sha256=sha256, **edge)
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = rebatched(batches, "content", _BATCH_BYTES)
-    runs = _runs_of(row for part in parts for row in part.to_pylist())
-    while found := list(islice(runs, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(found, _RUNS)
+    """Compare each sorted row in full with the one before, a batch at a time.
+
+    The runs under a batch's last splitter key may go on, so their heads, with their sizes so far,
+    are put in front of the next batch. Those under a range's first and last key keep their content.
+    """
+    held, at_start = [], True
+    for part in rebatched(batches, "content", _BATCH_BYTES):
+        counted = part.append_column("size", pa.array(np.ones(len(part), np.int64)))
+        rows = pa.concat_batches([*held, counted])
+        new_key = _changes(rows["start"]) | _changes(rows["digest"])
+        is_head = new_key | _changes(rows["content"])
+        firsts, positions = np.flatnonzero(is_head), rows["position"].to_numpy()
+        runs = pa.array(positions[firsts][np.cumsum(is_head) - 1])
+        yield _as_runs(rows, run=runs).filter(~is_head)
+
+        sizes = pa.array(np.add.reduceat(rows["size"].to_numpy(), firsts))
+        heads = rows.drop_columns("size").take(firsts).append_column("size", sizes)
+        key_starts = np.flatnonzero(new_key[firsts])
+        if len(key_starts) > 1:
+            yield _finished(heads[: key_starts[1]], at_edge=at_start)
+            yield _finished(heads[key_starts[1] : key_starts[-1]], at_edge=False)
+            at_start = False
+        held = [heads[key_starts[-1] :]]
+    yield from (_finished(heads, at_edge=True) for heads in held)
 
 
 def _sorted_by_content(rows: DataFrame, keep: Keep) -> DataFrame:

@@ -1,8 +1,12 @@
 """The content sort finds the groups that grouping by the text does."""
 
 from hashlib import sha256
+from unittest import mock
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelflife.llm import exact_dedup, queries
@@ -46,6 +50,28 @@ def test_groups_are_joined_across_ranges_even_if_all_digests_collide(
     assert rows_of(exact_duplicates(frame(spark, "documents", CROWDED)).drop("key")) == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab", max_size=3).map(str.encode), min_size=1), st.integers(1, 200))
+def test_runs_do_not_depend_on_where_batches_end(contents, batch_bytes):
+    contents.sort()
+    starts = [content[:2] for content in contents]
+    rows = [
+        dict(key={"id": at, "hash": 0}, content=content, start=starts[at], digest=0, position=at)
+        for at, content in enumerate(contents)
+    ]
+    with mock.patch.object(exact_dedup, "_BATCH_BYTES", batch_bytes):
+        batches = list(exact_dedup._compare_neighbours([pa.RecordBatch.from_pylist(rows)]))
+
+    def expected(at, content):
+        if contents.index(content) < at:
+            return at, contents.index(content), None, None, None
+        kept = content if starts[at] in (starts[0], starts[-1]) else None
+        return at, at, contents.count(content), sha256(content).hexdigest(), kept
+
+    found = pa.Table.from_batches(batches).sort_by("position").drop_columns("key").to_pylist()
+    assert [tuple(row.values()) for row in found] == [expected(*row) for row in enumerate(contents)]
+
+
 def test_a_large_group_is_spread_over_several_ranges(spark, many_partitions):
     docs = frame(spark, "documents", CROWDED)
     rows = docs.select(document_key("doc_id", "text"), text_bytes("text")).toDF("key", "content")
