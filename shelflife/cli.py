@@ -18,7 +18,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.catalog import REHEARSALS, REPORTS
-from shelflife.errors import InputError, RetentionError
+from shelflife.errors import DryRunRequired, InputError, RetentionError
 from shelflife.operators.frames import literal_rows
 from shelflife.plans import (
     approved_plan,
@@ -39,8 +39,10 @@ from shelflife.plans import (
     source_database,
     staging,
     storage,
+    undo,
     units,
 )
+from shelflife.plans.approval import approval_code
 from shelflife.plans.safeguards import safeguards
 from shelflife.policy import DEFAULT_POLICY, Policy
 from shelflife.reports.purge_review import PURGES
@@ -106,6 +108,8 @@ SAFEGUARDED = {
     "apply-deletes": source_database.apply_deletes,
     "apply-run": source_database.apply_run,
 }
+# These are confirmed with the code of their preview. A saved dry run does that for execute-plan.
+NEEDING_APPROVAL = {*SAFEGUARDED, "execute", "full"}
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "identify": cutoffs.identify_cutoffs,
     "dry-run": execution.dry_run,
@@ -126,6 +130,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "restore-contacts": row_archive.restore_contacts,
     "restore-residents": row_archive.restore_current_residents,
     "restore-invoices": row_archive.restore_invoices,
+    "undo-run": undo.undo_run,
     "migrate-copy": copy_table.migrate_copy_rows,
     "load-text-dates": loading.load_text_dates,
     "backup": backup.back_up,
@@ -172,6 +177,8 @@ OPTIONS = {
     "every": ("--every", {"help": "keep running at an interval such as '1 minute'"}),
     "rehearsal": ("--job", {"choices": list(REHEARSALS)}),
 }
+# These have no say in which rows go, so they may differ from the preview's.
+_FREE_OPTIONS = {"confirm", "archive", "report_path", "backup_folder", "waves"}
 _PERIODS = (
     "reading_years",
     "account_years",
@@ -220,6 +227,8 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(function)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_options(command, function)
+        if name in NEEDING_APPROVAL:
+            command.add_argument("--approval", metavar="CODE", help="as the preview showed it")
     return parser
 
 
@@ -268,10 +277,24 @@ BUILT_ARGUMENTS = {
 }
 
 
+def _approval(spark: SparkSession, options: argparse.Namespace) -> str | None:
+    """The code that confirms a command on the tables as they are now, if it needs one."""
+    if options.command not in NEEDING_APPROVAL or not (policy := _policy(options)).require_dry_run:
+        return None
+    deciding = {"command", "database", *OPTIONS} - _FREE_OPTIONS
+    job = {name: value for name, value in vars(options).items() if name in deciding}
+    return approval_code(_tables(spark, options), policy, job, vars(options).get("report_path"))
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Call the chosen command with the arguments that it asks for."""
     if options.output and files.exists(spark, options.output):
         raise InputError(f"{options.output} exists already")
+    if "confirm" in options and (code := _approval(spark, options)) and code != options.approval:
+        raise DryRunRequired(
+            "the policy requires a preview with the same tables, cutoffs and options; run the"
+            " command without --confirm, and pass the code that it shows as --approval"
+        )
     function = COMMANDS[options.command]
     wanted = inspect.signature(function).parameters.keys() & BUILT_ARGUMENTS.keys()
     built = {name: BUILT_ARGUMENTS[name](spark, options) for name in wanted}
@@ -287,8 +310,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelflife").setLevel(logging.INFO)
+    spark = build_session(f"shelflife {options.command}")
     try:
-        result = run(build_session(f"shelflife {options.command}"), options)
+        code = None if "confirm" in options else _approval(spark, options)
+        result = run(spark, options)
     except RetentionError as error:
         print(f"shelflife: {error}", file=sys.stderr)
         return 1
@@ -298,5 +323,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.orderBy(*result.columns).show(options.show, truncate=False)
     previewed = "confirm" in inspect.signature(COMMANDS[options.command]).parameters
     if previewed and "confirm" not in options:
-        print("This was a preview and no table has changed. Add --confirm to go ahead.")
+        flags = f"--confirm --approval {code}" if code else "--confirm"
+        print(f"This was a preview and no table has changed. Add {flags} to go ahead.")
     return 0

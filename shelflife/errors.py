@@ -22,7 +22,7 @@ class BackupRequired(RetentionError):
 
 
 class DryRunRequired(RetentionError):
-    """The policy asks for a saved dry run of the same tables and cutoffs, and there is none."""
+    """The policy asks for a dry run of the same tables and cutoffs, and there is none."""
 
 
 class ConcurrentChange(RetentionError):

@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from shelflife.errors import DryRunRequired
 from shelflife.functions.logic import translate
-from shelflife.functions.measures import total
 from shelflife.operators.frames import pinned, single_value
 from shelflife.operators.links import ROW_KEY
 from shelflife.operators.scans import OrderedScan
@@ -51,12 +50,9 @@ class _Terms:
         spark, export = warehouse.spark, warehouse.export
         self.cutoff = read_cutoff(spark, report_path, "reading", policy.reading_horizon)
         export.require(*_INPUTS)
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        stamp = F.xxhash64("path", "length", "modificationTime").cast("decimal(28,0)")
-        listing = single_value(reader.load(list(map(export.path, _INPUTS))), total(stamp))
         horizons = policy.reading_horizon, policy.account_horizon
         limits = policy.max_deletion_percent, sorted(policy.batch_sizes.items())
-        self._fixed = self.cutoff, listing, horizons, limits
+        self._fixed = self.cutoff, export.stamp(_INPUTS), horizons, limits
 
     def seal(self, run: str, change: Change) -> str:
         """The step that approves a run on the tables as a change leaves them."""

@@ -67,6 +67,15 @@ def require_intact(dump: TextDump) -> None:
         raise VerificationError(f"{count} files in {dump.folder} are damaged: {example}")
 
 
+def intact_backup(spark: SparkSession, backup_folder: str) -> TextDump:
+    """A backup to restore from: one that was verified, and is still as it was then."""
+    dump = TextDump(spark, backup_folder)
+    if not dump.is_complete():
+        raise InputError(f"the backup in {backup_folder} was never verified")
+    require_intact(dump)
+    return dump
+
+
 def require_backed_up(tables: Tables, ledger: DataFrame, dump: TextDump) -> None:
     """Fail unless a backup holds every row of a ledger with the values that it has now.
 
@@ -101,10 +110,7 @@ def require_backed_up(tables: Tables, ledger: DataFrame, dump: TextDump) -> None
 
 def restore_backup(spark: SparkSession, backup_folder: str, export_folder: str) -> DataFrame:
     """Turn a verified, undamaged backup into a new export, and return the size of its tables."""
-    dump = TextDump(spark, backup_folder)
-    if not dump.is_complete():
-        raise InputError(f"the backup in {backup_folder} was never verified")
-    require_intact(dump)
+    dump = intact_backup(spark, backup_folder)
     export = Export.create(spark, export_folder)
 
     def restore(name: str) -> None:

@@ -7,6 +7,7 @@ session and the export's folder; what it writes is gone when the application end
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.errors import LimitExceeded, VerificationError
+from shelflife.functions.measures import total
 from shelflife.operators.frames import union_all
 from shelflife.plans import (
     approved_plan,
@@ -33,6 +35,7 @@ from shelflife.plans import (
     side_tables,
     staging,
     storage,
+    undo,
     units,
 )
 from shelflife.plans.safeguards import safeguards
@@ -61,6 +64,11 @@ def _month_start(months_ago: int) -> date:
     return date(year, month + 1, 1)
 
 
+def _require_clean_audit(warehouse: Warehouse, names: Sequence[str]) -> None:
+    if finding := audit.audit_findings(warehouse, names).first():
+        raise VerificationError(f"the restored tables differ from the export: {finding.asDict()}")
+
+
 def identify_cutoffs_report(spark: SparkSession, folder: str) -> DataFrame:
     """Find the reading and contact cutoffs, save the report and read it back."""
     report_path = f"{scratch_folder(spark, 'report')}/cutoff_report.json"
@@ -210,8 +218,7 @@ def restore_purged_accounts(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         row_archive.restore_current_residents(warehouse, confirm=True)
     archive = row_archive.RowArchive(warehouse)
-    if finding := audit.audit_findings(warehouse, archive.homes).first():
-        raise VerificationError(f"the restored tables differ from the export: {finding.asDict()}")
+    _require_clean_audit(warehouse, archive.homes)
     shown = {SIDE_RECORD: ["row.record_date", "row.body_text"], "invoice_detail": ["row.amount"]}
     return union_all(
         archive.restored(home).select("table_name", "row_id", "contact_id", *shown.get(home, ()))
@@ -219,6 +226,31 @@ def restore_purged_accounts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def undo_contact_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Execute all three phases, then undo those of the contacts from the backup.
+
+    The readings stay purged, and all tables are audited by id against the export. Returns, for each
+    table that lost rows, how many went, came back and are live now.
+    """
+    warehouse, report_path = _with_cutoffs(spark, folder, "reading", "contact")
+    saved = f"{warehouse.folder}/backup"
+    with safeguards(warehouse, replace(DEFAULT_POLICY, max_deletion_percent=100), saved):
+        phases = execution.execute(warehouse, report_path, confirm=True)
+    undone = undo.undo_run(warehouse, "closed_contacts", saved, confirm=True)
+    _require_clean_audit(warehouse, execution.EXECUTED_TABLES)
+    figures = {
+        "rows_removed": phases.selectExpr("table_name", "rows_deleted AS row_count"),
+        "rows_restored": undone.where("outcome = 'restored'"),
+        "rows_live": warehouse.row_counts(["reading", *ANY_CONTACT.tables]),
+    }
+    return (
+        union_all(rows.withColumnRenamed("row_count", name) for name, rows in figures.items())
+        .groupBy("table_name")
+        .agg(*(total(name).alias(name) for name in figures))
+        .where("rows_removed > 0")
+    )
+
+
 def purge_inactive_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the inactive accounts from eight tables."""
     return contacts.purge_inactive_accounts(Warehouse.temporary(spark, folder), confirm=True)

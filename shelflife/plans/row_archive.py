@@ -41,7 +41,21 @@ def _differences(stored: DataFrame, intended: DataFrame, home: str) -> DataFrame
     return balances.where("surplus <> 0").drop("content")
 
 
-def _insert(change: Change, home: str, entries: DataFrame) -> None:
+def compared_with_live(warehouse: Warehouse, entries: DataFrame, home: str) -> DataFrame:
+    """Stored entries with the ``state`` of each ``row``: missing, live, or its id taken."""
+    live_row = F.struct(*entries.select("row.*").columns).alias("live_row")
+    live = warehouse.labelled(home).join(entries, ROW_KEY, "left_semi")
+    state = (
+        F.when(F.col("live_row").isNull(), "missing")
+        .when(F.col("live_row").eqNullSafe(F.col("row")), "live")
+        .otherwise("taken")
+    )
+    compared = entries.join(live.select(*ROW_KEY, live_row), ROW_KEY, "left")
+    return materialize(compared.withColumn("state", state).drop("live_row"))
+
+
+def insert_rows(change: Change, home: str, entries: DataFrame) -> None:
+    """Add each entry's ``row`` to a table, and abandon the change unless all arrive unchanged."""
     rows = entries.select("row.*")
     differing = _differences(change.append(home, rows), rows, home)
     change.require_none(differing, "the restored rows differ from the archived ones")
@@ -109,10 +123,11 @@ class RowArchive:
             at_depth = (F.col("state") == "missing") & (F.col("depth") == depth)
             run, level = f"restored_{self.owner}s", states.where(at_depth)
             with self.warehouse.change() as change:
+                insert = partial(insert_rows, change)
                 side_by_side(
                     spark,
                     partial(add_to_trail, change, run, level, restored=True),
-                    *(partial(_insert, change, h, due[h].where(at_depth)) for h in by_home(names)),
+                    *(partial(insert, home, due[home].where(at_depth)) for home in by_home(names)),
                 )
         return states.groupBy("table_name").agg(
             F.count("*").alias("rows_archived"),
@@ -124,15 +139,7 @@ class RowArchive:
         latest = (F.max_by(name, "archived_at").alias(name) for name in ("depth", "row"))
         owned = matched(self.entries(home), owners.select(self.owner_id))
         wanted = materialize(owned.groupBy(*ROW_KEY).agg(*latest))
-        live_row = F.struct(*wanted.select("row.*").columns).alias("live_row")
-        live = self.warehouse.labelled(home).join(wanted, ROW_KEY, "left_semi")
-        state = (
-            F.when(F.col("live_row").isNull(), "missing")
-            .when(F.col("live_row").eqNullSafe(F.col("row")), "live")
-            .otherwise("taken")
-        )
-        compared = wanted.join(live.select(*ROW_KEY, live_row), ROW_KEY, "left")
-        return materialize(compared.withColumn("state", state).drop("live_row"))
+        return compared_with_live(self.warehouse, wanted, home)
 
     def restored(self, home: str) -> DataFrame:
         """Each live ``row`` of a stored table that is archived too, with its owner."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.errors import InputError
-from shelflife.operators.frames import literal_rows, union_all
+from shelflife.operators.frames import literal_rows, single_value, union_all
 from shelflife.session import in_parallel
 from shelflife.sources import files
 from shelflife.sources.schemas import DECLARED, SIDE_RECORD, by_home, checked, id_column, schema_of
@@ -148,6 +148,12 @@ class Export(Tables):
             self._opened[name] = checked(name, rows) if name in DECLARED else rows
         return self._opened[name]
 
+    def stamp(self, names: Iterable[str]) -> int:
+        """A number that changes when any file of the tables does. No file is opened for it."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        stamp = F.xxhash64("path", "length", "modificationTime").cast("decimal(28,0)")
+        return int(single_value(reader.load(list(map(self.path, names))), F.sum(stamp)) or 0)
+
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table's files, present and future, as a stream with the declared schema."""
         if files.list_names(self.spark, self.path(name)):

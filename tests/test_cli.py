@@ -7,8 +7,9 @@ import pytest
 
 from shelflife import cli
 from shelflife.sources.warehouse import Warehouse
+from tests.commands import confirmation, run
 from tests.comparison import rows_of, values_of
-from tests.exports import LATELY, LONG_AGO
+from tests.exports import LATELY, LONG_AGO, write_rows
 
 
 @pytest.fixture
@@ -19,10 +20,6 @@ def export(export_of):
     )
 
 
-def run(*arguments):
-    return cli.main(list(map(str, arguments)))
-
-
 @pytest.mark.parametrize("command", cli.COMMANDS)
 def test_every_required_parameter_has_an_option(command):
     parameters = inspect.signature(cli.COMMANDS[command]).parameters.values()
@@ -38,15 +35,58 @@ def test_from_identify_to_execute(spark, export, tmp_path, capsys):
     assert run(*execute, "--target", "reading") == 0
     assert "preview" in capsys.readouterr().out and not warehouse.exists()
 
-    assert run(*execute, "--target", "reading", "--confirm") == 1
+    confirm = confirmation(capsys, *execute, "--target", "reading")
+    assert run(*execute, "--target", "reading", *confirm) == 1
     assert "requires a backup" in capsys.readouterr().err and not warehouse.exists()
-    assert run(*execute, "--target", "reading", "--backup", tmp_path / "backup", "--confirm") == 0
+    assert run(*execute, "--target", "reading", "--backup", tmp_path / "backup", *confirm) == 0
     assert values_of(Warehouse(spark, warehouse).table("reading"), "reading_id") == [2, 3]
     assert run("size", "--warehouse", warehouse, "--output", tmp_path / "sizes") == 0
     sizes = spark.read.parquet(str(tmp_path / "sizes"))
     assert ("reading", 2) in rows_of(sizes, "table_name", "row_count")
 
 
+def test_a_purge_needs_a_preview_with_the_same_inputs(spark, export, tmp_path, capsys):
+    report, warehouse = tmp_path / "report.json", tmp_path / "warehouse"
+    places = ["--export", export, "--warehouse", warehouse, "--report", report]
+    purge = ["purge-readings", *places]
+
+    def assert_refused(*arguments):
+        assert run(*arguments, "--backup", tmp_path / "backup") == 1
+        assert "requires a preview" in capsys.readouterr().err
+
+    report.write_text('{"reading_cutoff": 2}')
+    confirm = confirmation(capsys, *purge)
+    assert_refused(*purge, "--confirm")
+    assert_refused("purge-readings-by-id", *places, *confirm)
+    assert_refused(*purge, *confirm, "--reading-years", 0)
+    assert_refused(*purge, *confirm, "--up-to", 1)
+    report.write_text('{"reading_cutoff": 3}')
+    assert_refused(*purge, *confirm)
+
+    confirm = confirmation(capsys, *purge)
+    write_rows(Path(export, "sm_usage.parquet"), "sm_usage", [{"sm_usage_id": 1}])
+    assert_refused(*purge, *confirm)
+    assert not warehouse.exists() and not (tmp_path / "backup").exists()
+
+    confirm = confirmation(capsys, *purge)
+    assert run(*purge, *confirm, "--waves", 2, "--backup", tmp_path / "backup") == 0
+    assert values_of(Warehouse(spark, warehouse).table("reading"), "reading_id") == [2, 3]
+    assert_refused(*purge, *confirm)
+
+
+def test_the_full_cleanup_is_approved_although_it_writes_a_new_report(export, tmp_path, capsys):
+    full = ["full", "--export", export, "--warehouse", tmp_path / "w", "--backup", tmp_path / "b"]
+    confirm = confirmation(capsys, *full, "--report", tmp_path / "previewed.json")
+    assert run(*full, "--report", tmp_path / "executed.json", *confirm) == 0
+
+
+def test_a_policy_for_scheduled_jobs_waives_the_preview(spark, export, tmp_path):
+    (tmp_path / "policy.toml").write_text("require_dry_run = false\nrequire_backup = false")
+    cleanup = ["monthly-cleanup", "--run-date", "2025-08-01", "--policy", tmp_path / "policy.toml"]
+    assert run(*cleanup, "--export", export, "--warehouse", tmp_path / "work", "--confirm") == 0
+    assert values_of(Warehouse(spark, tmp_path / "work").table("reading"), "reading_id") == [2, 3]
+
+
 @pytest.mark.parametrize(("overrides", "staged"), [([], 3), (["--reading-years", 20], 0)])
 def test_the_policy_file_and_the_options_reach_the_job(spark, export, tmp_path, overrides, staged):
     policy = tmp_path / "policy.toml"

@@ -22,13 +22,14 @@ from shelflife.reports.purge_review import deletion_limit_gate
 from shelflife.sources.cutoff_report import read_cutoff
 from shelflife.sources.schemas import TABLES
 from shelflife.sources.text_dump import TextDump
+from tests.commands import confirmation, run
 from tests.comparison import rows_of, values_of
 from tests.exports import LATELY, LONG_AGO, side
 from tests.stops import reopened
 
 ONLY_ADDING = """audit-trial load-text-dates migrate-copy restore-contacts restore-invoices
     restore-readings restore-residents review-cutoffs stage-accounts stage-communities
-    stage-readings update-cutoffs""".split()
+    stage-readings undo-run update-cutoffs""".split()
 
 
 @pytest.fixture
@@ -41,7 +42,8 @@ def logs(warehouse_of):
 def test_every_command_that_writes_is_safeguarded_or_removes_nothing():
     parameters = {name: inspect.signature(job).parameters for name, job in cli.COMMANDS.items()}
     writing = {name for name in parameters if "confirm" in parameters[name]}
-    guarding_itself = {name for name in writing if "backup_folder" in parameters[name]}
+    guarding_itself = {n for n in writing if {"backup_folder", "policy"} <= parameters[n].keys()}
+    assert guarding_itself - cli.NEEDING_APPROVAL == {"execute-plan"}
     assert sorted(writing - guarding_itself - cli.SAFEGUARDED.keys()) == ONLY_ADDING
     assert all({"warehouse", "policy"} <= parameters[name].keys() for name in cli.SAFEGUARDED)
 
@@ -56,7 +58,8 @@ def test_a_command_over_the_limit_removes_nothing(tangled_warehouse, tmp_path, c
     options = ["--export", tangled_warehouse.export.folder, "--warehouse", tangled_warehouse.folder]
     if command == "purge-readings":
         options += ["--report", f"{tmp_path}/report.json"]
-    assert cli.main([command, *options, "--policy", f"{tmp_path}/policy.toml", "--confirm"]) == 1
+    arguments = [command, *options, "--policy", f"{tmp_path}/policy.toml"]
+    assert run(*arguments, *confirmation(capsys, *arguments)) == 1
     assert "over 0 percent" in capsys.readouterr().err
     after = reopened(tangled_warehouse)
     assert all(after.paths(name) == [after.export.path(name)] for name in TABLES)
