@@ -89,7 +89,8 @@ def test_a_stopped_and_a_repeated_undo_restore_each_row_once(spark, notes, backu
     repeated = undo_run(warehouse, "mistake", backup, confirm=True)
     assert values_of(repeated, "outcome") == ["already_back"] * 2
     assert set(scratch.iterdir()) == in_scratch
-    assert rows_of(warehouse.kinds("note"), "record_id", "body_text") == [(1, None), (3, " Ünï\n")]
+    texts = rows_of(warehouse.kinds("note"), "record_id", "body_text")
+    assert texts == [(1, None), (3, " Ünï\n")]
     assert audit_findings(warehouse, TABLES).collect() == []
 
 
