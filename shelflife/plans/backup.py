@@ -76,10 +76,11 @@ def intact_backup(spark: SparkSession, backup_folder: str) -> TextDump:
     return dump
 
 
-def require_backed_up(tables: Tables, ledger: DataFrame, dump: TextDump) -> None:
+def require_backed_up(tables: Tables, ledger: DataFrame, dump: TextDump) -> list[str]:
     """Fail unless a backup holds every row of a ledger with the values that it has now.
 
     Only ids and hashes are shuffled, and only those between the ledger's lowest and highest id.
+    Returns the stored tables in which rows were compared.
     """
     extents = ledger.groupBy("table_name").agg(F.min("row_id"), F.max("row_id")).collect()
     ids_of = {name: ids for name, *ids in extents}
@@ -106,6 +107,7 @@ def require_backed_up(tables: Tables, ledger: DataFrame, dump: TextDump) -> None
             )
 
     in_parallel(tables.spark, check, homes)
+    return list(homes)
 
 
 def restore_backup(spark: SparkSession, backup_folder: str, export_folder: str) -> DataFrame:

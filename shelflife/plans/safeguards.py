@@ -19,14 +19,19 @@ from shelflife.sources.text_dump import TextDump
 from shelflife.sources.warehouse import Warehouse
 
 
-def _check_backup(tables: Tables, ledger: DataFrame, folder: str) -> None:
+def acceptance_step(dump: TextDump, home: str) -> str:
+    """The step by which a warehouse remembers that a purge of a table relied on a backup."""
+    return f"backup/{dump.inventory_name()}/{home}"
+
+
+def _check_backup(tables: Tables, ledger: DataFrame, folder: str) -> list[str]:
     """Trust nothing that was true earlier: files get damaged, and tables gain rows."""
     dump = TextDump(tables.spark, folder)
     if dump.is_complete():
         require_intact(dump)
     else:
         verify_backup(tables, dump)
-    require_backed_up(tables, ledger, dump)
+    return require_backed_up(tables, ledger, dump)
 
 
 @contextmanager
@@ -49,14 +54,19 @@ def safeguards(
             return
         step = f"backup/{files.qualified(spark, backup_folder)}"
         if files.list_names(spark, backup_folder):
-            _check_backup(tables, ledger.where(F.col("table_name").isin(*names)), backup_folder)
+            going = ledger.where(F.col("table_name").isin(*names))
+            homes = _check_backup(tables, going, backup_folder)
         elif take and not warehouse.is_done(step):
-            back_up(tables, backup_folder, list(by_home(names)))
+            homes = list(by_home(names))
+            back_up(tables, backup_folder, homes)
         else:
             raise BackupRequired(f"the backup in {backup_folder} is missing")
-        if not warehouse.is_done(step):
+        dump = TextDump(spark, backup_folder)
+        steps = [step, *(acceptance_step(dump, home) for home in homes)]
+        if not all(map(warehouse.is_done, steps)):
             with warehouse.change() as change:
-                change.finish(step)
+                for name in steps:
+                    change.finish(name)
 
     outer, warehouse.guard = warehouse.guard, guard
     try:

@@ -14,17 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.errors import InputError, VerificationError
+from shelflife.functions.measures import row_hash
 from shelflife.operators.frames import pinned, single_value, union_all
 from shelflife.operators.joins import flag_matches, lookup
 from shelflife.operators.links import PARENT_KEY, ROW_KEY, Link, as_parents, references
 from shelflife.plans.backup import intact_backup
+from shelflife.plans.copy_table import COPY_DROPPABLE
 from shelflife.plans.removal import ROW_TRAIL, add_to_trail, purge_log, row_trail
 from shelflife.plans.row_archive import compared_with_live, insert_rows
+from shelflife.plans.safeguards import acceptance_step
 from shelflife.rules.cascades import ALL_REFERENCES
+from shelflife.rules.copy_table import COPY, MAIN
 from shelflife.rules.invoices import LINES
 from shelflife.session import in_parallel, materialize, scratch_scope, side_by_side
 from shelflife.sources.schemas import LINE_ARCHIVE, by_home
-from shelflife.sources.tables import Overlay
+from shelflife.sources.tables import Overlay, with_labels
 from shelflife.sources.text_dump import TextDump
 from shelflife.sources.warehouse import Warehouse
 
@@ -40,8 +44,8 @@ def undo_run(
     ``run`` is a name in the purge log, or the part of several names before an underscore. A row is
     ``restored`` unless it is ``already_back``, was ``removed_again`` by another run, or is an
     invoice line that only ``moved`` to the archive. All tables are published together, so the undo
-    can be stopped or repeated. Nothing is restored if the backup is damaged or lacks a row, if
-    another row has taken an id, or if a later run has removed a row's parent.
+    can be stopped or repeated. Nothing is restored if the backup is damaged, lacks a row or was
+    taken of other data, if another row has taken an id, or if a later run has removed a parent.
     """
     of_run = (F.col("run") == run) | F.col("run").startswith(f"{run}_")
     if purge_log(warehouse).where(of_run).isEmpty():
@@ -110,6 +114,7 @@ def _restore(
     side_by_side(
         spark,
         partial(_require_restorable, dump, ledger, saved),
+        *(partial(_require_original, warehouse, dump, *table) for table in saved.items()),
         partial(_require_parents, warehouse, fates.dropna(subset="gone_by"), saved),
     )
     if confirm:
@@ -149,6 +154,37 @@ def _require_restorable(dump: TextDump, ledger: DataFrame, saved: Mapping[str, D
         raise VerificationError(example)
 
 
+def _exported_as(warehouse: Warehouse, home: str) -> tuple[str, ...]:
+    """The exported tables that a stored table's rows came from. All have the first's columns."""
+    if home == MAIN and warehouse.is_done(COPY_DROPPABLE):
+        return COPY, MAIN
+    return (LINES if home == LINE_ARCHIVE else home,)
+
+
+def _require_original(warehouse: Warehouse, dump: TextDump, home: str, saved: DataFrame) -> None:
+    """An intact backup of another export can hold the same ids with other values.
+
+    No job alters a row, so each saved one must be as it was exported. Once the export's copy of the
+    table has been removed, only a backup that a purge of that table relied on is trusted.
+    """
+    export, sources = warehouse.export, _exported_as(warehouse, home)
+    if not all(map(export.has, sources)):
+        if not warehouse.is_done(acceptance_step(dump, home)):
+            raise VerificationError(
+                f"no purge of {home} relied on the backup in {dump.folder}, and the export no"
+                " longer has the rows to check it against"
+            )
+        return
+    content = row_hash(export.table(sources[0]).schema).alias("content")
+    rows = union_all(with_labels(export.table(name), home) for name in sources)
+    span = F.col("row_id").between(*saved.agg(F.min("row_id"), F.max("row_id")).first())
+    exported = rows.where(span).join(saved, ROW_KEY, "left_semi").select(*ROW_KEY, content)
+    returning = saved.select(*ROW_KEY, "row.*").select(*ROW_KEY, content)
+    foreign = returning.join(exported, exported.columns, "left_anti")
+    if example := single_value(foreign, F.min(F.concat_ws(" ", "table_name", "row_id"))):
+        raise VerificationError(f"{example} in the backup in {dump.folder} is not the exported row")
+
+
 def _require_parents(warehouse: Warehouse, gone: DataFrame, saved: Mapping[str, DataFrame]) -> None:
     """Rows may come back as the orphans that they were, but must not become new ones."""
     returning = Overlay(warehouse, {home: rows.select("row.*") for home, rows in saved.items()})

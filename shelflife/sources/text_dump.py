@@ -83,9 +83,13 @@ class TextDump(Tables):
         checksums.write.csv(f"{self.folder}/{inventory}", header=True)
         files.create_text(self.spark, f"{self.folder}/{_COMPLETE}", f"{inventory}\n")
 
+    def inventory_name(self) -> str:
+        """The name of a verified dump's inventory. Only a copy of the dump has the same."""
+        return files.read_text(self.spark, f"{self.folder}/{_COMPLETE}").strip()
+
     def damaged_files(self) -> DataFrame:
         """Each ``file`` of a verified dump that no longer agrees with the inventory, and how."""
-        name = files.read_text(self.spark, f"{self.folder}/{_COMPLETE}").strip()
+        name = self.inventory_name()
         if not name.startswith(_INVENTORY) or not files.exists(self.spark, f"{self.folder}/{name}"):
             raise VerificationError(f"the dump in {self.folder} has lost its inventory")
         reader = self.spark.read.options(header=True, ignoreCorruptFiles=True)

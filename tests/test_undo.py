@@ -8,6 +8,7 @@ from shelflife.errors import InputError, VerificationError
 from shelflife.operators.frames import literal_rows
 from shelflife.plans.audit import audit_findings
 from shelflife.plans.backup import back_up
+from shelflife.plans.copy_table import migrate_copy_rows
 from shelflife.plans.invoices import purge_expired_invoices
 from shelflife.plans.line_archive import tier_lines
 from shelflife.plans.removal import purge_log, remove
@@ -16,11 +17,13 @@ from shelflife.plans.side_tables import purge_orphans
 from shelflife.plans.undo import undo_run
 from shelflife.plans.units import purge_community_units
 from shelflife.policy import Policy
+from shelflife.rules.copy_table import COPY, LINE_ID, MAIN
 from shelflife.sources.schemas import LINE_ARCHIVE, by_home
+from shelflife.sources.tables import Export
 from shelflife.sources.warehouse import Warehouse
 from tests.commands import run
 from tests.comparison import rows_of, values_of
-from tests.exports import side
+from tests.exports import side, write_export
 from tests.stops import faulty_write, reopened, stop_at_write
 
 TABLES = ("contact", "side_record")
@@ -46,6 +49,15 @@ def notes(warehouse_of, backup):
     return warehouse
 
 
+@pytest.fixture
+def foreign_backup(spark, tmp_path):
+    """An intact backup of another export, in which contact 2 has an empty name instead of none."""
+    people = [{"contact_id": 1}, {"contact_id": 2, "first_name": ""}]
+    other = Export(spark, write_export(tmp_path / "other", contact=people))
+    back_up(other, f"{tmp_path}/foreign", ["contact"])
+    return f"{tmp_path}/foreign"
+
+
 def purge(warehouse, name, **ids):
     rows = [(table, n) for table in ids for n in ids[table]]
     ledger = literal_rows(warehouse.spark, rows, "table_name string, row_id bigint")
@@ -136,6 +148,36 @@ def test_nothing_comes_from_a_wrong_or_damaged_backup_or_over_another_row(notes,
     assert_refused(backup, "damaged")
 
 
+def test_the_backup_of_another_export_gives_only_rows_that_are_the_same(notes, foreign_backup):
+    purge(notes, "first", contact=[1])
+    purge(notes, "second", contact=[2])
+    with pytest.raises(VerificationError, match="contact 2 .* is not the exported row"):
+        undo_run(notes, "second", foreign_backup, confirm=True)
+    undo_run(notes, "first", foreign_backup, confirm=True)
+    assert values_of(reopened(notes).table("contact"), "contact_id") == [1, 3]
+
+
+def test_without_the_export_only_the_accepted_backup_is_trusted(notes, backup, foreign_backup):
+    before = contents(notes)
+    with safeguards(notes, UNLIMITED, backup):
+        purge(notes, "first", contact=[2])
+    Path(notes.export.path("contact").removeprefix("file:")).unlink()
+    warehouse = reopened(notes)
+    with pytest.raises(VerificationError, match="no purge of contact relied on"):
+        undo_run(warehouse, "first", foreign_backup, confirm=True)
+    undo_run(warehouse, "first", backup, confirm=True)
+    assert contents(warehouse) == before
+
+
+def test_a_migrated_row_is_checked_against_the_copy_that_it_came_from(warehouse_of, backup):
+    warehouse = warehouse_of(**{MAIN: [{LINE_ID: 1}], COPY: [{LINE_ID: 2}]})
+    merged = rows_of(migrate_copy_rows(warehouse, confirm=True))
+    back_up(warehouse, backup, [MAIN])
+    purge(warehouse, "first", **{MAIN: [1, 2]})
+    undo_run(warehouse, "first", backup, confirm=True)
+    assert rows_of(warehouse.table(MAIN)) == merged
+
+
 def test_an_unknown_run_is_refused_and_an_idle_one_has_no_rows(notes, backup):
     with pytest.raises(InputError, match="no run idle"):
         undo_run(notes, "idle", backup)
