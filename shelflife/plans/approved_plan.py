@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelflife.errors import DryRunRequired
+from shelflife.errors import DryRunRequired, InputError
 from shelflife.functions.logic import translate
 from shelflife.operators.frames import pinned, single_value
 from shelflife.operators.links import ROW_KEY
@@ -27,8 +27,10 @@ from shelflife.plans.batch_log import BatchLog
 from shelflife.plans.execution import PLANNED_TABLES, plan_summary, planned_rows
 from shelflife.plans.range_purge import default_waves
 from shelflife.plans.removal import remove
+from shelflife.plans.row_archive import RowArchive
 from shelflife.plans.safeguards import safeguards
 from shelflife.policy import DEFAULT_POLICY, Policy
+from shelflife.rules.cascades import INACTIVE_ACCOUNT
 from shelflife.session import materialize, scratch_scope
 from shelflife.sources.cutoff_report import read_cutoff
 from shelflife.sources.schemas import by_home
@@ -89,7 +91,8 @@ def _save(warehouse: Warehouse, terms: _Terms, policy: Policy) -> DataFrame:
             OrderedScan.over(ledger, "row_id", ["table_name"])
             .with_running_total("rank", F.lit(1))
             .rows.withColumns(batching)
-            .selectExpr(*ROW_KEY, "first_batch + (rank - 1) div batch_size AS batch_number", "rank")
+            .withColumn("batch_number", F.expr("first_batch + (rank - 1) div batch_size"))
+            .select(*ledger.columns, "batch_number", "rank")
         )
         change.replace(run, batched)
         change.finish(terms.seal(run, change))
@@ -132,6 +135,18 @@ def _logged(warehouse: Warehouse, run: str) -> DataFrame:
     return log.where(F.col("run") == run).to(StructType.fromDDL(_LOG_SCHEMA))
 
 
+def _archive_accounts(warehouse: Warehouse, run: str, finished: int) -> None:
+    """Keep a plan's accounts whole, once for all its batches, before the first takes any row."""
+    step, owned = f"{run}/archived", warehouse.table(run).dropna(subset="contact_id")
+    if warehouse.is_done(step):
+        return
+    if not owned.where(F.col("batch_number") <= finished).isEmpty():
+        raise InputError("too late for --archive: the plan has removed rows of its accounts")
+    with warehouse.change() as change:
+        RowArchive(warehouse).keep(change, owned, INACTIVE_ACCOUNT)
+        change.finish(step)
+
+
 def execute_plan(
     warehouse: Warehouse,
     report_path: str,
@@ -139,6 +154,7 @@ def execute_plan(
     *,
     backup_folder: str | None = None,
     waves: int | None = None,
+    archive: bool = False,
     confirm: bool = False,
 ) -> DataFrame:
     """Remove the rows of the saved dry run, children first, and return the log of its batches.
@@ -146,7 +162,8 @@ def execute_plan(
     Every start refuses to go on without a dry run of the same tables and cutoffs, and without a
     backup, taken beforehand, that is undamaged and holds every row still to go. A plan that the
     deletion limit stopped removes nothing. Each table is published with its log rows, a large one
-    in several ``waves``, so a restart logs no batch twice.
+    in several ``waves``, so a restart logs no batch twice. With ``archive``, the accounts are first
+    kept whole for ``restore-contacts``.
     """
     terms = _Terms(warehouse, report_path, policy)
     plan = _approved(warehouse, terms)
@@ -167,6 +184,8 @@ def execute_plan(
         safeguards(warehouse, policy, backup_folder, take=False),
         warehouse.admitted(pending, PLANNED_TABLES),
     ):
+        if archive:
+            _archive_accounts(warehouse, run, finished)
         log = BatchLog(warehouse, PLANNED_TABLES, BATCH_LOG)
         for first, last, name in (step for step in steps if step[1] > finished):
             rows = pending.where(number.between(first, last))

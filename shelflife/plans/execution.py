@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,11 +55,14 @@ def batch_sizes(tables: Tables, names: Collection[str], policy: Policy) -> dict[
 
 
 def planned_rows(tables: Tables, cutoff: int | None, policy: Policy) -> DataFrame:
-    """The ledger of the deletable readings below a cutoff, and of the inactive accounts."""
+    """The ledger of the deletable readings below a cutoff, and of the inactive accounts.
+
+    The rows of an account carry its ``contact_id``.
+    """
     readings = deletable_readings(tables, policy).where(F.col("reading_id") < F.lit(cutoff))
     owners = inactive_contacts(tables, policy)
     accounts = owned_rows(tables, owners, INACTIVE_ACCOUNT.links, materialize)
-    return union_all([as_ledger(readings, "reading"), accounts]).select(*ROW_KEY)
+    return union_all([as_ledger(readings, "reading"), accounts]).select(*ROW_KEY, "contact_id")
 
 
 def dry_run(tables: Tables, report_path: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -108,6 +112,7 @@ def execute(
     policy: Policy = DEFAULT_POLICY,
     *,
     target: str | None = None,
+    archive: bool = False,
     confirm: bool = False,
 ) -> DataFrame:
     """Purge readings, then closed communities, then other closed contacts; count by phase.
@@ -115,6 +120,7 @@ def execute(
     ``target`` picks ``reading``, ``community`` or ``contact``, which includes communities. Each
     phase is published with its log rows, and a restart skips the phases that are finished. A
     report with other cutoffs starts new phases, so a rollout can raise them step by step.
+    With ``archive``, the contacts and their rows are kept whole for ``restore-contacts``.
     """
     if target is not None and target not in TARGETS:
         raise InputError(f"the target must be one of {', '.join(TARGETS)}, not {target}")
@@ -126,7 +132,7 @@ def execute(
     }
     guarded = confirm and warehouse.guard
     with _admitted(warehouse, cutoffs, phases, policy) if guarded else nullcontext() as chosen:
-        return _run_phases(warehouse, cutoffs, phases, policy, chosen, confirm)
+        return _run_phases(warehouse, cutoffs, phases, policy, chosen, archive, confirm)
 
 
 def _contact_run(cutoffs: Mapping[str, int | None], policy: Policy) -> str:
@@ -139,6 +145,7 @@ def _run_phases(
     phases: tuple[str, ...],
     policy: Policy,
     chosen: DataFrame | None,
+    archive: bool,
     confirm: bool,
 ) -> DataFrame:
     """The counts of each phase. ``chosen`` is the ledger of all, if that has been worked out."""
@@ -159,9 +166,10 @@ def _run_phases(
         counts["readings"] = _reading_phase(warehouse, name, readings(), confirm)
     if "contact" in cutoffs:
         run = CascadeRun(warehouse, _contact_run(cutoffs, policy), ANY_CONTACT, contacts, confirm)
-        counts["communities"] = run.remove(COMMUNITY.tables, phase=("communities", is_community()))
+        purge = partial(run.remove, archive=archive)
+        counts["communities"] = purge(COMMUNITY.tables, phase=("communities", is_community()))
         if "others" in phases:
-            counts["others"] = run.remove(phase=("others", ~holds(is_community())))
+            counts["others"] = purge(phase=("others", ~holds(is_community())))
     return union_all(rows.select(F.lit(name).alias("phase"), "*") for name, rows in counts.items())
 
 
@@ -209,6 +217,7 @@ def guarded_execute(
     *,
     target: str | None = None,
     backup_folder: str | None = None,
+    archive: bool = False,
     confirm: bool = False,
 ) -> DataFrame:
     """Purge readings and closed contacts, after checking the deletion limit and taking a backup.
@@ -216,7 +225,9 @@ def guarded_execute(
     A restart keeps the backup that its first start verified.
     """
     with safeguards(warehouse, policy, backup_folder):
-        return _per_table(execute(warehouse, report_path, policy, target=target, confirm=confirm))
+        return _per_table(
+            execute(warehouse, report_path, policy, target=target, archive=archive, confirm=confirm)
+        )
 
 
 def full_cleanup(
@@ -225,6 +236,7 @@ def full_cleanup(
     backup_folder: str,
     policy: Policy = DEFAULT_POLICY,
     *,
+    archive: bool = False,
     confirm: bool = False,
 ) -> DataFrame:
     """Identify the cutoffs, preview, check the limit, back up and purge, in one go.
@@ -233,5 +245,10 @@ def full_cleanup(
     """
     identify_cutoffs(warehouse, report_path, policy)
     return guarded_execute(
-        warehouse, report_path, policy, backup_folder=backup_folder, confirm=confirm
+        warehouse,
+        report_path,
+        policy,
+        backup_folder=backup_folder,
+        archive=archive,
+        confirm=confirm,
     )

@@ -3,9 +3,12 @@
 import pytest
 
 from shelflife.errors import InputError, VerificationError
+from shelflife.plans.approved_plan import execute_plan
 from shelflife.plans.contacts import purge_staged_accounts
+from shelflife.plans.execution import full_cleanup
 from shelflife.plans.invoices import purge_expired_invoices
 from shelflife.plans.row_archive import restore_contacts, restore_invoices
+from shelflife.policy import Policy
 from tests.comparison import rows_of, values_of
 from tests.exports import LONG_AGO, side
 from tests.stops import faulty_write, reopened, stop_at_write
@@ -14,6 +17,7 @@ TABLES = ("contact", "tenant", "side_record", "invoice_detail", "sm_bill")
 OWNED = ("email", "tender", "invoice", "journal_entry", "address", "phone", "note")
 BELOW = {"email_attachment": "email", "tender_detail": "tender", "sm_bill_note": "sm_bill"}
 TEXTS = (None, "", " Ünï\n")
+UNGUARDED = Policy(max_deletion_percent=100, require_backup=False, require_dry_run=False)
 
 
 @pytest.fixture
@@ -57,6 +61,51 @@ def test_a_stopped_and_a_repeated_restore_give_back_exactly_one_account(accounts
     assert contents(warehouse) == [row for row in contents(accounts.export) if row[1] == 1]
 
 
+@pytest.fixture
+def start_plan(accounts, tmp_path):
+    """Start or restart the batched purge of both accounts."""
+    report = tmp_path / "cutoffs.json"
+    report.write_text('{"reading_cutoff": 1}')
+
+    def start(archive):
+        execute_plan(reopened(accounts), str(report), UNGUARDED, archive=archive, confirm=True)
+
+    return start
+
+
+def test_a_restarted_plan_has_archived_each_account_once_and_whole(accounts, start_plan):
+    with stop_at_write("invoice_detail"):
+        start_plan(archive=True)
+    start_plan(archive=True)
+    warehouse = reopened(accounts)
+    assert warehouse.table("contact").isEmpty()
+    assert values_of(warehouse.table("contact_archive_contact"), "row_id") == [1, 2]
+    restored = restore_contacts(warehouse, [1, 2], confirm=True)
+    assert values_of(restored, "rows_restored") == [2] * 8
+    assert contents(warehouse) == contents(accounts.export)
+
+
+def test_a_plan_does_not_archive_accounts_that_are_half_gone(accounts, start_plan):
+    with stop_at_write("side_record", occurrence=2):
+        start_plan(archive=False)
+    with pytest.raises(InputError, match="too late"):
+        start_plan(archive=True)
+    assert values_of(reopened(accounts).kinds("email"), "record_id") == [1, 2]
+
+
+def test_the_full_cleanup_archives_communities_and_other_contacts(warehouse_of, tmp_path):
+    types, closed = {1: 49, 2: 94, 3: 94}, {"contact_type_id": 3, "last_updated_on": LONG_AGO}
+    warehouse = warehouse_of(
+        contact=[{"contact_id": n, "object_type_id": types[n], **closed} for n in types],
+        side_record=[side("note", n, object_type_id=types[n], object_id=n) for n in types],
+    )
+    report, backup = f"{tmp_path}/cutoffs.json", f"{tmp_path}/backup"
+    full_cleanup(warehouse, report, backup, UNGUARDED, archive=True, confirm=True)
+    assert contents(warehouse) == []
+    restore_contacts(warehouse, [1, 2], confirm=True)
+    assert contents(warehouse) == [row for row in contents(warehouse.export) if row[1] != 3]
+
+
 def test_nothing_goes_unless_the_archive_is_complete(accounts):
     with faulty_write("contact_archive_side_record", lambda rows: rows.where("depth < 3")):
         with pytest.raises(VerificationError, match="archive differs"):
