@@ -131,6 +131,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "restore-residents": row_archive.restore_current_residents,
     "restore-invoices": row_archive.restore_invoices,
     "undo-run": undo.undo_run,
+    "undo-for-residents": undo.undo_for_residents,
     "migrate-copy": copy_table.migrate_copy_rows,
     "load-text-dates": loading.load_text_dates,
     "backup": backup.back_up,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelflife.errors import LimitExceeded, VerificationError
 from shelflife.functions.measures import total
 from shelflife.operators.frames import union_all
+from shelflife.operators.links import ROW_KEY
 from shelflife.plans import (
     approved_plan,
     audit,
@@ -40,7 +41,7 @@ from shelflife.plans import (
 )
 from shelflife.plans.safeguards import safeguards
 from shelflife.policy import DEFAULT_POLICY
-from shelflife.rules.cascades import ANY_CONTACT
+from shelflife.rules.cascades import ANY_CONTACT, INACTIVE_ACCOUNT
 from shelflife.session import scratch_folder, side_by_side
 from shelflife.sources.schemas import SIDE_RECORD, by_home
 from shelflife.sources.tables import Export
@@ -251,6 +252,22 @@ def undo_contact_purge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def undo_for_current_residents(spark: SparkSession, folder: str) -> DataFrame:
+    """Purge the inactive accounts with no archive, then fetch possible residents from the backup.
+
+    That rule takes an account even beside a tenancy that is still open. All tables are audited by
+    id against the export. Returns the rows that the purge chose and that are live again.
+    """
+    warehouse, names = Warehouse.temporary(spark, folder), INACTIVE_ACCOUNT.tables
+    saved, run = f"{warehouse.folder}/backup", "inactive_accounts"
+    with safeguards(warehouse, replace(DEFAULT_POLICY, max_deletion_percent=100), saved):
+        contacts.purge_inactive_accounts(warehouse, confirm=True)
+    undo.undo_for_residents(warehouse, run, saved, confirm=True)
+    _require_clean_audit(warehouse, list(by_home(names)))
+    back = undo.owned_ledger(warehouse, run, "contact_id").join(warehouse.row_ids(names), ROW_KEY)
+    return back.select("table_name", "row_id", "contact_id")
+
+
 def purge_inactive_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the inactive accounts from eight tables."""
     return contacts.purge_inactive_accounts(Warehouse.temporary(spark, folder), confirm=True)

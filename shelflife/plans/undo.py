@@ -1,7 +1,8 @@
 """Undo for any purge: the rows that the trail names, taken from the backup that preceded it.
 
 No command removes a row that its backup lacks, so this needs no archive. Unlike a restore of the
-whole backup, it keeps what all other jobs have done since.
+whole backup, it keeps what all other jobs have done since. The ledger of a cascade knows the owner
+of each row, so such a run can also be undone for single contacts or invoices.
 """
 
 from __future__ import annotations
@@ -15,14 +16,16 @@ from pyspark.sql import functions as F
 
 from shelflife.errors import InputError, VerificationError
 from shelflife.functions.measures import row_hash
-from shelflife.operators.frames import pinned, single_value, union_all
-from shelflife.operators.joins import flag_matches, lookup
+from shelflife.operators.frames import literal_rows, pinned, single_value, union_all
+from shelflife.operators.joins import flag_matches, lookup, matched
 from shelflife.operators.links import PARENT_KEY, ROW_KEY, Link, as_parents, references
 from shelflife.plans.backup import intact_backup
 from shelflife.plans.copy_table import COPY_DROPPABLE
 from shelflife.plans.removal import ROW_TRAIL, add_to_trail, purge_log, row_trail
 from shelflife.plans.row_archive import compared_with_live, insert_rows
 from shelflife.plans.safeguards import acceptance_step
+from shelflife.policy import DEFAULT_POLICY, Policy
+from shelflife.rules.accounts import moved_out_before
 from shelflife.rules.cascades import ALL_REFERENCES
 from shelflife.rules.copy_table import COPY, MAIN
 from shelflife.rules.invoices import LINES
@@ -37,7 +40,13 @@ _LINKS = (*ALL_REFERENCES, Link((_UNITS,), "logical_unit_parent_id", _UNITS))
 
 
 def undo_run(
-    warehouse: Warehouse, run: str, backup_folder: str, *, confirm: bool = False
+    warehouse: Warehouse,
+    run: str,
+    backup_folder: str,
+    *,
+    contact_ids: Sequence[int] | None = None,
+    invoice_ids: Sequence[int] | None = None,
+    confirm: bool = False,
 ) -> DataFrame:
     """Bring back from its backup what one run removed; count its rows by table and outcome.
 
@@ -46,15 +55,56 @@ def undo_run(
     invoice line that only ``moved`` to the archive. All tables are published together, so the undo
     can be stopped or repeated. Nothing is restored if the backup is damaged, lacks a row or was
     taken of other data, if another row has taken an id, or if a later run has removed a parent.
+
+    With ``contact_ids`` or ``invoice_ids``, only those come back, with all that went with them.
     """
-    of_run = (F.col("run") == run) | F.col("run").startswith(f"{run}_")
-    if purge_log(warehouse).where(of_run).isEmpty():
-        raise InputError(f"the purge log has no run {run}")
+    if contact_ids is not None and invoice_ids is not None:
+        raise InputError("name contacts or invoices, not both")
+    owner, ids = ("invoice", invoice_ids) if contact_ids is None else ("contact", contact_ids)
+    owners = None if ids is None else literal_rows(warehouse.spark, zip(ids), f"{owner}_id bigint")
+    return undo_for(warehouse, run, backup_folder, owners, confirm=confirm)
+
+
+def undo_for_residents(
+    warehouse: Warehouse,
+    run: str,
+    backup_folder: str,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    confirm: bool = False,
+) -> DataFrame:
+    """Undo a run for each contact with a tenancy that is not known to have ended by the horizon.
+
+    Some purges take the tenancies along and others leave them, so both live and saved ones count.
+    """
+    sides = (warehouse, TextDump(warehouse.spark, backup_folder))
+    tenancies = union_all(side.table("tenant") for side in sides if side.has("tenant"))
+    residents = tenancies.where(~moved_out_before(policy.account_horizon)).select("contact_id")
+    return undo_for(warehouse, run, backup_folder, residents, confirm=confirm)
+
+
+def undo_for(
+    warehouse: Warehouse,
+    run: str,
+    backup_folder: str,
+    owners: DataFrame | None,
+    *,
+    confirm: bool = False,
+) -> DataFrame:
+    """Like :func:`undo_run`, for any number of owners, or for all if ``owners`` is ``None``.
+
+    The frame has one column, ``contact_id`` or ``invoice_id``. Repeated ids count once; nulls, and
+    ids that the run did not remove, are ignored.
+    """
+    logged, wanted = _logged_names(warehouse, run), None
+    if owners is not None:
+        (owner_id,) = owners.columns
+        wanted = matched(owned_ledger(warehouse, run, owner_id), owners).select(*ROW_KEY)
     with scratch_scope():
         dump, fates = side_by_side(
             warehouse.spark,
             partial(intact_backup, warehouse.spark, backup_folder),
-            lambda: materialize(_fates(warehouse, of_run)),
+            lambda: materialize(_fates(warehouse, F.col("run").isin(logged), wanted)),
         )
         own = fates.dropna(subset="outcome")
         counts = pinned(own.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count")))
@@ -63,6 +113,27 @@ def undo_run(
     return counts
 
 
+def _logged_names(warehouse: Warehouse, run: str) -> list[str]:
+    """The names in the purge log that ``run`` stands for: one per phase and horizon."""
+    of_run = (F.col("run") == run) | F.col("run").startswith(f"{run}_")
+    names = single_value(purge_log(warehouse).where(of_run), F.collect_set("run"))
+    if not names:
+        raise InputError(f"the purge log has no run {run}")
+    return names
+
+
+def owned_ledger(warehouse: Warehouse, run: str, owner_id: str) -> DataFrame:
+    """The rows that a logged cascade chose, each with the ``owner_id`` that it went with."""
+    logged, columns = _logged_names(warehouse, run), [*ROW_KEY, owner_id]
+    # A phase is logged under its ledger's name with one more word.
+    names = {*logged, *(name.rpartition("_")[0] for name in logged)}
+    stored = (warehouse.table(name) for name in sorted(names) if warehouse.has(name))
+    ledgers = [rows.select(*columns) for rows in stored if set(columns) <= set(rows.columns)]
+    if not ledgers:
+        raise InputError(f"{run} did not choose its rows by {owner_id}; undo it as a whole")
+    return union_all(ledgers)
+
+
 def _ordered_trail(warehouse: Warehouse) -> DataFrame:
     """The trail with the ``position`` of each write. Unlike a clock, that never runs backwards."""
     if not warehouse.has(ROW_TRAIL):
@@ -72,15 +143,18 @@ def _ordered_trail(warehouse: Warehouse) -> DataFrame:
     return row_trail(warehouse).withColumn("position", F.array_position(F.lit(writes), write))
 
 
-def _fates(warehouse: Warehouse, of_run: Column) -> DataFrame:
+def _fates(warehouse: Warehouse, of_run: Column, wanted: DataFrame | None) -> DataFrame:
     """Each row that went or came back since a run began; older parts of the trail stay unread.
 
-    The run's own rows have an ``outcome``. A row that another run took has ``gone_by``.
+    The run's own rows have an ``outcome``, or only the ``wanted`` ones if those are named. A row
+    that another run took has ``gone_by``.
     """
     trail, own = _ordered_trail(warehouse), of_run & ~F.col("restored")
     since = F.col("position") >= F.lit(single_value(trail.where(own), F.min("position")))
     latest = (F.max_by(name, "position").alias(name) for name in ("run", "restored"))
     rows = trail.where(since).groupBy(*ROW_KEY).agg(*latest, F.bool_or(own).alias("own"))
+    if wanted is not None:
+        rows = flag_matches(rows, wanted, "wanted").withColumn("own", F.expr("own AND wanted"))
     moved = F.lit(False)
     if warehouse.has(LINE_ARCHIVE):
         expired = trail.where(since & (F.col("table_name") == LINE_ARCHIVE))

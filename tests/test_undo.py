@@ -9,12 +9,13 @@ from shelflife.operators.frames import literal_rows
 from shelflife.plans.audit import audit_findings
 from shelflife.plans.backup import back_up
 from shelflife.plans.copy_table import migrate_copy_rows
+from shelflife.plans.execution import guarded_execute
 from shelflife.plans.invoices import purge_expired_invoices
 from shelflife.plans.line_archive import tier_lines
 from shelflife.plans.removal import purge_log, remove
 from shelflife.plans.safeguards import safeguards
 from shelflife.plans.side_tables import purge_orphans
-from shelflife.plans.undo import undo_run
+from shelflife.plans.undo import undo_for_residents, undo_run
 from shelflife.plans.units import purge_community_units
 from shelflife.policy import Policy
 from shelflife.rules.copy_table import COPY, LINE_ID, MAIN
@@ -23,7 +24,7 @@ from shelflife.sources.tables import Export
 from shelflife.sources.warehouse import Warehouse
 from tests.commands import run
 from tests.comparison import rows_of, values_of
-from tests.exports import side, write_export
+from tests.exports import LONG_AGO, side, write_export
 from tests.stops import faulty_write, reopened, stop_at_write
 
 TABLES = ("contact", "side_record")
@@ -106,6 +107,54 @@ def test_a_stopped_and_a_repeated_undo_restore_each_row_once(spark, notes, backu
     assert audit_findings(warehouse, TABLES).collect() == []
 
 
+def test_single_contacts_of_either_phase_come_back_with_their_rows(warehouse_of, backup, tmp_path):
+    types, report = {1: 49, 2: 94, 3: 94, 4: 94}, tmp_path / "cutoffs.json"
+    closed = {"contact_type_id": 3, "last_updated_on": LONG_AGO}
+    warehouse = warehouse_of(
+        contact=[{"contact_id": n, "object_type_id": types[n], **closed} for n in types],
+        # Each note has the number of another contact than its owner.
+        side_record=[side("note", 5 - n, object_type_id=types[n], object_id=n) for n in types],
+        tenant=[
+            {"tenant_id": 1, "contact_id": 3},
+            {"tenant_id": 2, "contact_id": 4, "to_date": str(LONG_AGO)},
+            {"tenant_id": 3},
+        ],
+    )
+    report.write_text('{"contact_cutoff": 4}')
+    options = {"target": "contact", "backup_folder": backup, "confirm": True}
+    guarded_execute(warehouse, str(report), UNLIMITED, **options)
+
+    command = ["undo-run", "--warehouse", warehouse.folder, "--run", "closed", "--backup", backup]
+    assert run(*command, "--contact-ids", 1, 2, 2, 99, "--confirm") == 0
+    warehouse = reopened(warehouse)
+    back = [("contact", 1), ("contact", 2), ("note", 3), ("note", 4)]
+    assert rows_of(warehouse.row_ids(TABLES)) == back
+    undo_for_residents(warehouse, "closed", backup, confirm=True)
+    assert rows_of(warehouse.row_ids(TABLES)) == sorted([*back, ("contact", 3), ("note", 2)])
+    assert undo_run(warehouse, "closed", backup, contact_ids=[], confirm=True).collect() == []
+
+    rest = undo_run(warehouse, "closed", backup, confirm=True).where("table_name = 'note'")
+    assert rows_of(rest, "outcome", "row_count") == [("already_back", 3), ("restored", 1)]
+    assert contents(warehouse) == contents(warehouse.export)
+
+
+def test_a_single_invoice_comes_back_with_its_lines(warehouse_of, backup):
+    warehouse = warehouse_of(
+        side_record=[side("invoice", n, record_date=LONG_AGO) for n in (1, 2)],
+        invoice_detail=[{"invoice_detail_id": n, "invoice_id": 1 + n % 2} for n in (1, 2, 3)],
+    )
+    names = ["side_record", "invoice_detail"]
+    back_up(warehouse, backup, names)
+    purge_expired_invoices(warehouse, confirm=True)
+    with pytest.raises(InputError, match="did not choose its rows by contact_id"):
+        undo_run(warehouse, "expired_invoices", backup, contact_ids=[2])
+    with pytest.raises(InputError, match="not both"):
+        undo_run(warehouse, "expired_invoices", backup, contact_ids=[2], invoice_ids=[2])
+    undo_run(warehouse, "expired_invoices", backup, invoice_ids=[2], confirm=True)
+    back = [("invoice", 2), ("invoice_detail", 1), ("invoice_detail", 3)]
+    assert rows_of(warehouse.row_ids(names)) == back
+
+
 def test_a_row_that_another_run_has_removed_again_stays_gone(notes, backup):
     purge(notes, "first", note=[1, 2])
     undo_run(notes, "first", backup, confirm=True)
