@@ -29,7 +29,7 @@ from tests.stops import reopened
 
 ONLY_ADDING = """audit-trial load-text-dates migrate-copy restore-contacts restore-invoices
     restore-readings restore-residents review-cutoffs stage-accounts stage-communities
-    stage-readings undo-run update-cutoffs""".split()
+    stage-readings undo-for-residents undo-run update-cutoffs""".split()
 
 
 @pytest.fixture
@@ -42,7 +42,8 @@ def logs(warehouse_of):
 def test_every_command_that_writes_is_safeguarded_or_removes_nothing():
     parameters = {name: inspect.signature(job).parameters for name, job in cli.COMMANDS.items()}
     writing = {name for name in parameters if "confirm" in parameters[name]}
-    guarding_itself = {n for n in writing if {"backup_folder", "policy"} <= parameters[n].keys()}
+    guarding_itself = {"execute", "execute-plan", "full"}
+    assert all({"backup_folder", "policy"} <= parameters[name].keys() for name in guarding_itself)
     assert guarding_itself - cli.NEEDING_APPROVAL == {"execute-plan"}
     assert sorted(writing - guarding_itself - cli.SAFEGUARDED.keys()) == ONLY_ADDING
     assert all({"warehouse", "policy"} <= parameters[name].keys() for name in cli.SAFEGUARDED)
