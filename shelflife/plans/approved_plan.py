@@ -183,16 +183,19 @@ def execute_plan(
     with (
         safeguards(warehouse, policy, backup_folder, take=False),
         warehouse.admitted(pending, PLANNED_TABLES),
+        scratch_scope(),
     ):
         if archive:
             _archive_accounts(warehouse, run, finished)
+        batches = materialize(_batches(pending, plan).withColumn("run", F.lit(run)))
         log = BatchLog(warehouse, PLANNED_TABLES, BATCH_LOG)
         for first, last, name in (step for step in steps if step[1] > finished):
-            rows = pending.where(number.between(first, last))
+            in_step = number.between(first, last)
+            rows = pending.where(in_step)
             with warehouse.change() as change:
                 if not warehouse.is_done(terms.seal(run, change)):
                     raise DryRunRequired("another job has changed the tables since the dry run")
                 remove(change, run, rows, [name], {name: PLANNED_TABLES.index(name) + 1})
-                log.append(change, _batches(rows, plan).withColumn("run", F.lit(run)))
+                log.append(change, batches.where(in_step))
                 change.finish(terms.seal(run, change))
     return _logged(warehouse, run)

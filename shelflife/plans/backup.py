@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.errors import BackupRequired, InputError, VerificationError
@@ -14,7 +15,7 @@ from shelflife.operators.frames import pinned, single_value, stacked, union_all
 from shelflife.operators.links import ROW_KEY
 from shelflife.session import in_parallel, materialize
 from shelflife.sources.schemas import by_home, key_columns
-from shelflife.sources.tables import Export, Tables
+from shelflife.sources.tables import Export, Overlay, Tables
 from shelflife.sources.text_dump import TextDump
 
 PURGED_TABLES = ("reading", "contact", "tenant", "side_record", "invoice_detail", "sm_bill")
@@ -23,15 +24,26 @@ PURGED_TABLES = ("reading", "contact", "tenant", "side_record", "invoice_detail"
 def back_up(tables: Tables, backup_folder: str, names: Sequence[str] = PURGED_TABLES) -> DataFrame:
     """Dump tables as text, restore them and check every value; return the figures per column.
 
-    The backup is marked complete only if no row is missing and no value has changed.
+    The backup is marked complete only if no row is missing and no value has changed. Each table is
+    read once, and fingerprinted on its way into the dump.
     """
-    return verify_backup(tables, TextDump.create(tables, names, backup_folder))
+    seen = {name: Observation() for name in names}
 
+    def watched(name: str) -> DataFrame:
+        rows = tables.table(name)
+        return rows.observe(seen[name], _fingerprint(rows).alias("fingerprint"))
 
-def verify_backup(tables: Tables, dump: TextDump) -> DataFrame:
+    sources = Overlay(tables, dict(zip(seen, in_parallel(tables.spark, watched, seen))))
+    dump = TextDump.create(sources, names, backup_folder)
+    return verify_backup(tables, dump, {name: seen[name].get["fingerprint"] for name in names})
+
+
+def verify_backup(
+    tables: Tables, dump: TextDump, fingerprints: Mapping[str, Decimal] | None = None
+) -> DataFrame:
     """Mark a dump complete if it agrees with the tables that it was made from, or else fail."""
     checksums = materialize(dump.checksums())
-    report = compare_backup(tables, dump)
+    report = compare_backup(tables, dump, fingerprints)
     dumped = translate("table_name", {name: entry["rows"] for name, entry in dump.manifest.items()})
     damage = report.where((F.col("mismatches") > 0) | (F.col("row_count") != dumped)).first()
     if damage is not None:
@@ -41,17 +53,21 @@ def verify_backup(tables: Tables, dump: TextDump) -> DataFrame:
     return report
 
 
-def compare_backup(tables: Tables, dump: TextDump) -> DataFrame:
+def compare_backup(
+    tables: Tables, dump: TextDump, fingerprints: Mapping[str, Decimal] | None = None
+) -> DataFrame:
     """Profile each restored column and count the rows in which it differs from the source.
 
     Joining a backup to its source would shuffle the whole database twice. Both are fingerprinted
     instead, without a shuffle, and only a table whose fingerprints differ is joined row by row.
+    A caller that has just read the source tables passes their ``fingerprints``.
     """
 
     def compare(name: str) -> DataFrame:
         source, restored = tables.table(name), dump.table(name)
         profile = pinned(_profile(name, restored))
-        if profile.first().fingerprint == single_value(source, _fingerprint(source)):
+        wanted = fingerprints[name] if fingerprints else single_value(source, _fingerprint(source))
+        if profile.first().fingerprint == wanted:
             return profile.withColumn("mismatches", F.lit(0).cast("bigint"))
         mismatches = pinned(_mismatches(source, restored, key_columns(name)))
         return profile.join(mismatches, "column_name").select(*profile.columns, "mismatches")

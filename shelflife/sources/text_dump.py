@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelflife.errors import InputError, VerificationError
@@ -50,9 +50,10 @@ class TextDump(Tables):
             raise InputError(f"{folder} is not empty; a dump needs a folder of its own")
 
         def dump(name: str) -> dict:
-            rows = tables.table(name)
+            size = Observation()
+            rows = tables.table(name).observe(size, F.count("*").alias("rows"))
             rows.write.options(**_WRITE_OPTIONS).json(f"{folder}/{name}", compression=compression)
-            return {"schema": rows.schema.toNullable().toDDL(), "rows": rows.count()}
+            return {"schema": rows.schema.toNullable().toDDL(), "rows": size.get["rows"]}
 
         manifest = dict(zip(names, in_parallel(tables.spark, dump, names)))
         files.create_text(tables.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest, indent=1))

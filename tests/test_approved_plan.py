@@ -12,6 +12,7 @@ from shelflife.plans.backup import back_up
 from shelflife.policy import Policy
 from tests.comparison import rows_of, values_of
 from tests.exports import LATELY, LONG_AGO, write_rows
+from tests.reads import written_plans
 from tests.stops import reopened, stop_at_write
 
 TOUCHED = ("reading", "tenant", "contact")
@@ -79,6 +80,15 @@ def test_a_restart_checks_the_backup_again_and_logs_each_batch_once(warehouse, r
     assert reopened(warehouse).table(BATCH_LOG).dropna().count() == len(BATCHES)
 
 
+def test_the_batches_are_summed_up_once_for_all_steps(warehouse, report_of):
+    save_dry_run(warehouse, report_of(4), UNSAVED)
+    with written_plans() as plans:
+        log = execute_plan(warehouse, report_of(4), UNSAVED, waves=2, confirm=True)
+    assert rows_of(log) == BATCHES
+    assert sum(f"/{BATCH_LOG}/" in folder for folder in plans) == 4
+    assert sum("max(rank" in plan for plan in plans.values()) == 1
+
+
 def test_the_dry_run_must_be_of_the_same_tables_and_cutoffs(warehouse, report_of):
     def assert_refused(cutoff=4, policy=UNSAVED):
         with pytest.raises(DryRunRequired):

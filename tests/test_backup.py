@@ -6,9 +6,10 @@ import pytest
 
 from shelflife.errors import InputError, VerificationError
 from shelflife.plans import backup
-from shelflife.sources.tables import Export
+from shelflife.sources.tables import Export, Overlay
 from shelflife.sources.text_dump import TextDump
 from tests.comparison import rows_of
+from tests.reads import counted
 
 
 def test_every_value_survives_the_round_trip(spark, tangled_export, tmp_path):
@@ -23,6 +24,25 @@ def test_every_value_survives_the_round_trip(spark, tangled_export, tmp_path):
         backup.back_up(source, str(tmp_path / "backup"))
 
 
+@pytest.mark.parametrize("ids", [[], [1, 2, 2, None]])
+def test_a_backup_reads_its_source_once(spark, export_of, tmp_path, ids):
+    export = Export(spark, export_of(contact=[{"contact_id": n} for n in ids]))
+    contacts, read = counted(export.table("contact"))
+    report = backup.back_up(Overlay(export, {"contact": contacts}), f"{tmp_path}/b", ["contact"])
+    assert set(rows_of(report, "row_count", "mismatches")) == {(len(ids), 0)}
+    assert TextDump(spark, f"{tmp_path}/b").manifest["contact"]["rows"] == len(ids)
+    assert read.value == len(ids)
+
+
+def test_a_new_backup_that_reads_back_changed_is_refused(spark, export_of, tmp_path, monkeypatch):
+    source, restored = Export(spark, export_of(contact=[{"contact_id": 1}])), TextDump.table
+    # The damage is made up for the test.
+    monkeypatch.setattr(TextDump, "table", lambda dump, name: restored(dump, name).fillna(""))
+    with pytest.raises(VerificationError, match="differs from its source"):
+        backup.back_up(source, f"{tmp_path}/backup", ["contact"])
+    assert not TextDump(spark, f"{tmp_path}/backup").is_complete()
+
+
 # The names and the damage done to the dump are made up for the test.
 @pytest.mark.parametrize(
     ("text", "damaged", "mismatched"),
