Join readings with usage once for consecutive monthly cleanups

Symptom: monthly_reading_cleanup read and shuffled all usage and all old readings again for each of its four runs.
Evidence: every run grouped sm_usage by guid and joined it to the old readings, although a reading goes in the first run that finds it old or in none.
Fix: due_readings gives each removable reading its run date in one join, and consecutive runs share that stored result; each run still rewrites, verifies and logs on its own.
Effect: at 1 GB of input CPU 607 -> 490 s, shuffle 2.95 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.94 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2194 -> 1664 s, shuffle 17.83 -> 10.74 GB, spill 0.00 -> 0.00 GB, read 17.77 -> 11.32 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 655 -> 507 s, shuffle 2.94 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.95 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -64,29 +65,57 @@ def purge_by_id_link(
     )
 
 
+def due_readings(
+    tables: Tables, run_dates: Collection[date], policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The readings that cleanups on these dates remove in turn, each with its ``run_date``.
+
+    A later run sees all the usage that an earlier one saw. So a reading goes in the first run that
+    finds it old, or in none, and one join with the usage settles all runs.
+    """
+    runs = {day: policy.on(day) for day in sorted(run_dates)}
+    seen = (F.when(~holds(since("created_on", run.as_of)), day) for day, run in runs.items())
+    aged = (F.when(rule.is_old(run), day) for day, run in runs.items())
+    usage = (
+        tables.table("sm_usage")
+        .groupBy(rule.billing_key())
+        .agg(F.min(F.coalesce(*seen, F.lit(date.max))).alias("first_seen"))
+    )
+    old = (
+        tables.table("reading")
+        .where(rule.is_old(runs[max(runs)]))
+        .select("reading_id", rule.billing_key(), F.coalesce(*aged).alias("run_date"))
+    )
+    return (
+        lookup(old, usage, "billing_key")
+        .where(~holds(F.col("first_seen") <= F.col("run_date")))
+        .select("reading_id", "run_date", F.col("first_seen").isNotNull().alias("billed_later"))
+    )
+
+
 def monthly_cleanup(
-    warehouse: Warehouse, run_date: date, policy: Policy = DEFAULT_POLICY, *, confirm: bool = False
+    warehouse: Warehouse,
+    run_date: date,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    due: DataFrame | None = None,
+    confirm: bool = False,
 ) -> DataFrame:
     """Run the scheduled cleanup for one date, unless it has run, and return the whole run log.
 
     A run sees only the usage written before its date. ``billed_later`` counts the removed
-    readings that later usage refers to, which tells whether the period is long enough.
+    readings that later usage refers to, which tells whether the period is long enough. Runs that
+    follow each other at once, in order of date, can share their stored :func:`due_readings` as
+    ``due``.
     """
     policy = policy.on(run_date)
     run = run_name("monthly_readings", policy.reading_horizon)
     if warehouse.is_done(run):
         return warehouse.table(CLEANUP_RUNS)
-    usage = (
-        warehouse.table("sm_usage")
-        .groupBy(rule.billing_key())
-        .agg(F.bool_or(~holds(since("created_on", policy.as_of))).alias("seen"))
-    )
-    old = warehouse.table("reading").where(rule.is_old(policy)).select("*", rule.billing_key())
-    chosen = (
-        lookup(old, usage, "billing_key")
-        .where(~holds(F.col("seen")))
-        .withColumn("billed_later", F.col("seen").isNotNull())
-    )
+    if due is None:
+        chosen = due_readings(warehouse, [run_date], policy)
+    else:
+        chosen = due.where(F.col("run_date") == run_date)
     with warehouse.change(confirm) as change:
         ledger = change.append(run, as_ledger(chosen, "reading", "billed_later"))
         entry = remove(change, run, ledger, ["reading"]).select(

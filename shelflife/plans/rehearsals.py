@@ -42,7 +42,7 @@ from shelflife.plans import (
 from shelflife.plans.safeguards import safeguards
 from shelflife.policy import DEFAULT_POLICY
 from shelflife.rules.cascades import ANY_CONTACT, INACTIVE_ACCOUNT
-from shelflife.session import scratch_folder, side_by_side
+from shelflife.session import materialize, scratch_folder, scratch_scope, side_by_side
 from shelflife.sources.schemas import SIDE_RECORD, by_home
 from shelflife.sources.tables import Export
 from shelflife.sources.warehouse import Warehouse
@@ -168,8 +168,11 @@ def purge_readings_by_id_link(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_reading_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the last four monthly cleanups, each on what the one before it left."""
     warehouse = Warehouse.temporary(spark, folder)
-    for months_ago in (3, 2, 1, 0):
-        readings.monthly_cleanup(warehouse, _month_start(months_ago), confirm=True)
+    run_dates = [_month_start(months_ago) for months_ago in (3, 2, 1, 0)]
+    with scratch_scope():
+        due = materialize(readings.due_readings(warehouse, run_dates))
+        for run_date in run_dates:
+            readings.monthly_cleanup(warehouse, run_date, due=due, confirm=True)
     return warehouse.table(readings.CLEANUP_RUNS)
 
 

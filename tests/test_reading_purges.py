@@ -9,13 +9,15 @@ import pytest
 
 from shelflife.errors import VerificationError
 from shelflife.operators.frames import literal_rows
-from shelflife.plans import readings
+from shelflife.plans import readings, rehearsals
 from shelflife.plans.execution import execute
 from shelflife.plans.range_purge import OUTLOOK, plan_waves, purge_by_range, resume_purge
 from shelflife.policy import DEFAULT_POLICY
 from shelflife.reports.progress import completion_estimate, post_purge_validation
+from shelflife.sources.warehouse import Warehouse
 from tests.comparison import rows_of, values_of
 from tests.exports import LATELY, LONG_AGO
+from tests.reads import written_plans
 from tests.stops import faulty_write, losing_first_attempts, reopened, stop_at_write
 
 NOT_QUITE_THREE_YEARS = datetime(2023, 1, 1)
@@ -149,6 +151,46 @@ def test_repeating_a_monthly_run_changes_nothing(warehouse):
     assert again.paths("reading") == warehouse.paths("reading")
 
 
+def test_replayed_monthly_runs_read_the_usage_once_and_equal_separate_runs(
+    spark, export_of, tmp_path
+):
+    run_dates, may = [date(2025, month, 1) for month in (5, 6, 7, 8)], datetime(2023, 5, 20)
+    used = [
+        ("EARLY", datetime(2025, 5, 31)),
+        ("early", datetime(2025, 9, 1)),
+        ("late", datetime(2025, 6, 1)),
+        ("undated", None),
+        ("future", datetime(2026, 1, 1)),
+        (None, None),
+    ]
+    folder = export_of(
+        reading=[
+            reading(1, LONG_AGO, "early"),
+            reading(2, may, "early"),
+            *[reading(3, may, "Late")] * 2,
+            reading(4, may, "undated"),
+            reading(5, may),
+            reading(6, None, "unused"),
+            reading(7, datetime(2023, 7, 1), "future"),
+            reading(8, datetime(2023, 8, 1), "unused"),
+        ],
+        sm_usage=[
+            {"sm_usage_id": n, "guid": guid, "created_on": when}
+            for n, (guid, when) in enumerate(used)
+        ],
+    )
+    with written_plans() as plans:
+        replayed = rows_of(rehearsals.monthly_reading_cleanup(spark, folder))
+    assert sum("created_on" in plan for plan in plans.values()) == 1
+    assert [run[2:] for run in replayed] == [(1, 8, 1), (3, 5, 2), (0, 5, 0), (1, 4, 1)]
+
+    separate = Warehouse(spark, tmp_path / "separate", folder)
+    for run_date in run_dates:
+        readings.monthly_cleanup(separate, run_date, confirm=True)
+    assert rows_of(separate.table(readings.CLEANUP_RUNS)) == replayed
+    assert live_ids(separate) == [2, 4, 6, 8]
+
+
 def test_a_restarted_archive_run_archives_no_row_twice(warehouse):
     original = rows_of(warehouse.table("reading"))
     with stop_at_write("reading"):
